@@ -14,6 +14,7 @@ from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from crewledger.operators.frames import can_broadcast
 
@@ -30,6 +31,7 @@ class HotKeys:
     """The keys that would fill over half an average task, grouped by how many pieces they need."""
 
     key: str
+    key_type: DataType
     hashes_by_pieces: Mapping[int, Sequence[int]]
 
     @classmethod
@@ -45,14 +47,14 @@ class HotKeys:
             slots_filled = count * slots / all_sightings
             if slots_filled > 1 and count >= _FEWEST_SIGHTINGS:
                 hashes_by_pieces[2 ** ceil(log2(slots_filled) + 1)].append(key_hash)
-        return cls(key, dict(hashes_by_pieces))
+        return cls(key, rows.schema[key].dataType, dict(hashes_by_pieces))
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_pieces)
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key is split; 1 for an ordinary key."""
-        key_hash = F.xxhash64(self.key)
+        key_hash = F.xxhash64(F.col(self.key).try_cast(self.key_type))
         cases = [F.when(key_hash.isin(hashes), n) for n, hashes in self.hashes_by_pieces.items()]
         return F.coalesce(*cases, F.lit(1))
 

@@ -35,7 +35,7 @@ UNIQUE_KEYS = (
 def duplicate_keys(tables: Tables, keys: Sequence[Unique] = UNIQUE_KEYS) -> DataFrame:
     """Every key value that occurs more than once, with its number of rows."""
     repeated = repeated_values(dict(enumerate(keys)), tables)
-    return lookup(repeated, rule_names(keys, tables), "rule_id").selectExpr(
+    return repeated.join(F.broadcast(rule_names(keys, tables)), "rule_id").selectExpr(
         "table_name", "column_name", "value AS key_value", "n AS occurrences"
     )
 

@@ -24,7 +24,7 @@ from crewledger.warehouse import history
 from crewledger.warehouse.staging import stage_events, stage_surveys
 
 
-class _DepartmentTotals(TotalsJob):
+class DepartmentTotals(TotalsJob):
     """Totals by the employee's current department.
 
     A batch is summed per employee before it meets the roster, so a busy id cannot skew the join.
@@ -38,7 +38,7 @@ class _DepartmentTotals(TotalsJob):
         return per_employee.join(self._departments, "employee_id", "left").drop("employee_id")
 
 
-class MonthlyFlows(_DepartmentTotals):
+class MonthlyFlows(DepartmentTotals):
     """Hires and exits per month and department, from ``workforce_events``."""
 
     keys = ("month_start", "dept_id")
@@ -61,7 +61,7 @@ class MonthlyFlows(_DepartmentTotals):
         return self.table.read().withColumn("net_change", net_change)
 
 
-class QuarterlyEnps(_DepartmentTotals):
+class QuarterlyEnps(DepartmentTotals):
     """eNPS and mean engagement per quarter and department, from ``survey_responses``."""
 
     keys = ("quarter_start", "dept_id")
