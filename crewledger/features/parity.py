@@ -20,10 +20,12 @@ def profile(features: DataFrame) -> DataFrame:
     def spread(column: str, name: str, statistics: tuple[str, ...] = tuple(_SPREAD)) -> list[str]:
         return [f"{_SPREAD[statistic]}({column}) AS {statistic}_{name}" for statistic in statistics]
 
+    # Counted apart, so that the other aggregates are not carried through its shuffle of all ids.
+    employee_count = features.agg(F.count_distinct("employee_id")).scalar()
     return features.selectExpr(
         f"'{FEATURE_MART}' AS table_name",
         "count(*) AS row_count",
-        "count(DISTINCT employee_id) AS employee_count",
+        "NULL AS employee_count",
         *spread("snapshot_date", "snapshot_date", ("min", "max")),
         "count_if(voluntary_exit_label) AS label_positive_count",
         "try_divide(count_if(voluntary_exit_label), count(*)) AS label_positive_rate",
@@ -33,7 +35,7 @@ def profile(features: DataFrame) -> DataFrame:
         *[f"count_if(gender = '{code}') AS count_gender_{code.lower()}" for code in GENDERS],
         "count_if(is_critical_role) AS count_critical_role",
         *spread("successor_count", "successor_count", ("min", "max", "avg")),
-    )
+    ).withColumn("employee_count", employee_count)
 
 
 def compare_profiles(a: DataFrame, b: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:

@@ -1,12 +1,13 @@
 """Exporting the raw tables as CSV, with proof that they read back unchanged."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.frames import Tables, named, total, union_all
+from crewledger.operators.frames import Tables, total, union_all
 from crewledger.schemas import BIGINT, RAW_SCHEMAS, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.csv_files import read_csv, write_csv
@@ -19,6 +20,14 @@ _EXPORT_REPORT = declare(
 )
 
 
+class RoundTrip(NamedTuple):
+    """What reading an export back found."""
+
+    row_count: int
+    empty_fields: int
+    differing_rows: int
+
+
 def export_tables(raw: Tables, target: str) -> DataFrame:
     """Write each raw table as CSV under ``<target>/<table>``, read it back and report on it.
 
@@ -31,7 +40,7 @@ def export_tables(raw: Tables, target: str) -> DataFrame:
         schema, subfolder = RAW_SCHEMAS[name], f"export-{uuid4().hex}"
         folder = join_path(target, name, subfolder)
         write_csv(raw[name], schema, folder)
-        findings = compare_round_trip(raw[name], read_csv(spark, schema, folder), schema).first()
+        findings = compare_round_trip(raw[name], read_csv(spark, schema, folder), schema)
         if not findings.differing_rows:
             _journal(spark, target, name).append({"folder": subfolder})
         return name, ",".join(schema.names), *findings
@@ -47,34 +56,29 @@ def current_export(spark: SparkSession, target: str, table: str) -> str:
     return join_path(target, table, record["folder"])
 
 
-def compare_round_trip(sent: DataFrame, returned: DataFrame, schema: StructType) -> DataFrame:
-    """One row: the returned ``row_count`` and ``empty_fields``, and the ``differing_rows``.
+def compare_round_trip(sent: DataFrame, returned: DataFrame, schema: StructType) -> RoundTrip:
+    """Compare two frames as multisets of rows. CSV cannot tell empty text from null; nor does this.
 
-    CSV cannot tell empty text from null, so neither does this. Copies count one by one. Rows are
-    matched by a 64-bit digest, which is all that gets shuffled.
+    Each row is reduced to a 64-bit digest. If their sums agree, the rows do and nothing has to be
+    shuffled. Only otherwise are the digests matched up, to count the rows that differ.
     """
     values = [f"nullif({f.name}, '')" if f.dataType == STRING else f.name for f in schema]
     blanks = [f"int({value} IS NULL)" for value in values]
     digest = f"xxhash64({', '.join(values + blanks)}) AS digest"
-    sides = [
-        sent.selectExpr(digest, "1 AS sent"),
-        returned.selectExpr(digest, "1 AS returned", f"{' + '.join(blanks)} AS blanks"),
-    ]
-    sums = [total(name).alias(name) for name in ("sent", "returned", "blanks")]
-    lost = total(F.expr("greatest(sent - returned, 0)"))
-    invented = total(F.expr("greatest(returned - sent, 0)"))
-    return (
-        union_all(sides)
-        .groupBy("digest")
-        .agg(*sums)
-        .agg(
-            *named(
-                row_count=total("returned"),
-                empty_fields=total("blanks"),
-                differing_rows=F.greatest(lost, invented),
-            )
-        )
+    digests = union_all(
+        [
+            sent.selectExpr(digest, "-1 AS sign"),
+            returned.selectExpr(digest, "1 AS sign", f"{' + '.join(blanks)} AS blanks"),
+        ]
     )
+    row_count, empty_fields, imbalance = digests.agg(
+        F.count("blanks"), total("blanks"), F.expr("sum(sign * CAST(digest AS DECIMAL(20)))")
+    ).first()
+    if not imbalance:
+        return RoundTrip(row_count, empty_fields, 0)
+    surplus = digests.groupBy("digest").agg(F.sum("sign").alias("n"))
+    invented, lost = surplus.selectExpr("sum(greatest(n, 0))", "sum(greatest(-n, 0))").first()
+    return RoundTrip(row_count, empty_fields, max(invented, lost))
 
 
 def _journal(spark: SparkSession, target: str, table: str) -> Journal:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +37,8 @@ def join_as_of(
     if hot is None:
         hot = HotKeys.find(union_all([probes.select(key), records.select(key)]), key)
     if hot:
-        thinned = latest_record(records.where(hot.pieces() > 1), [key, record_time], payload[1:])
-        ordinary = records.where(hot.pieces() == 1).withColumn(SALT, F.lit(0))
-        records = union_all([ordinary, hot.replicate(thinned)])
+        one_per_time = partial(latest_record, keys=[key, record_time], order=payload[1:])
+        records = hot.replicate(hot.thin(records, one_per_time))
         probes, timeline_key = hot.scatter(probes), [key, SALT]
 
     record_marks = named(

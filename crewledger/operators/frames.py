@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,24 +60,19 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for a broadcast join."""
-    return _estimated_bytes(rows) <= _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's size limit for a broadcast.
 
+    Spark estimates a join at the product of its sides. The joins in this library multiply no rows,
+    so the size of everything that a plan reads bounds its result too.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if _estimated_bytes(plan) <= limit:
+        return True
+    inputs = plan.collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size())) <= limit
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's target size for one partition."""
-    limit = _bytes_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _estimated_bytes(rows) <= limit
 
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _bytes_setting(rows: DataFrame, name: str) -> int:
-    spark = rows.sparkSession
-    value = spark.conf.get(name).strip()
-    if value.startswith("-"):
-        return -1
-    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(value)
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -24,7 +24,7 @@ def trace_to_root(nodes: DataFrame) -> DataFrame:
     that never ends is ``in_loop`` or ``below_loop`` and has neither root nor depth.
     """
     linked = _link(nodes)
-    climbed, _ = _climb(linked, [])
+    climbed = _climb(linked, [])
     outcome = ["is_rooted", "is_dangling"]
     inner = climbed.select("node", "ancestor", "steps", *outcome, "in_loop")
     above = climbed.select(
@@ -56,9 +56,9 @@ def total_below(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     itself; in a loop every member is below every other, and each node still counts once.
     """
     linked = _link(nodes)
-    climbed, has_loops = _climb(linked, measures)
+    climbed = _climb(linked, measures)
     with_self = climbed.where("NOT in_loop").select("node", *measures, "height")
-    if has_loops:
+    if not climbed.where("in_loop").isEmpty():
         with_self = with_self.unionByName(_total_around_loops(linked, climbed, measures))
     own = linked.where("has_children").select("node", F.struct(*measures).alias("own"))
     return (
@@ -104,12 +104,12 @@ def _absorb(rows: DataFrame, folded: DataFrame, measures: Sequence[str]) -> Data
     return absorbed.withColumns({**sums, "height": F.greatest("height", "below.height")}).drop("below")
 
 
-def _climb(linked: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, bool]:
+def _climb(linked: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Double the reach of every inner node until all lines have ended or gone around their loop.
 
     With a reach of r, a node holds its r-th ``ancestor`` (or its root), the ``lowest`` id among
     the r nodes from itself upward, and the measures and height of the inner nodes fewer than r
-    steps below it together with their leaves. Also returns whether there is any loop.
+    steps below it together with their leaves.
     """
     own = linked.withColumn("height", F.lit(0).cast("long"))
     lowest = F.struct(*named(id=F.col("node"), steps=F.lit(0).cast("long"))).alias("lowest")
@@ -124,9 +124,8 @@ def _climb(linked: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, bool]
         # exactly one short of the cap, those at the cap can only be going around a loop.
         in_loop = F.col("height") == reach
         unsettled = (F.col("height") == reach - 1) | (in_loop & ~F.col("went_around"))
-        counts = state.agg(*named(unsettled=F.count_if(unsettled), looping=F.count_if(in_loop))).first()
-        if not counts.unsettled:
-            return state.withColumn("in_loop", in_loop), counts.looping > 0
+        if state.where(unsettled).isEmpty():
+            return state.withColumn("in_loop", in_loop)
 
 
 def _double(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import fits_one_task, named
+from crewledger.operators.frames import is_small, named
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize
 
 
-def _preceding(keys: Sequence[str], order: Sequence[str]) -> Window:
+def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -28,7 +28,7 @@ def _running(
     is then combined with the aggregate of the blocks before it. The blocks are stored because
     their bounds come from a sample and both steps have to see the same ones.
     """
-    if fits_one_task(rows):
+    if is_small(rows):
         return rows.withColumns(
             {
                 "before": combine(aggregate(value).over(_preceding(keys, order)), F.lit(None)),
@@ -90,21 +90,25 @@ def spearman(
     out per distinct value, so heavily tied data shrinks to a few rows before any is ordered.
     """
     pairs = rows.dropna(subset=[x, y]).groupBy(*keys, *named(x=F.col(x), y=F.col(y)))
-    cells = materialize(pairs.agg(F.sum(weight or F.lit(1)).alias("count")), "pairs")
-    count = F.col("count")
-    centred_rank = F.col("before") + (count - F.col("overall")) / 2
-
-    ranked = cells
-    for side in ("x", "y"):
-        value_key = F.struct(*keys, side).alias("_value")
-        counts = cells.groupBy(*keys, side).agg(F.sum(count).alias("count"))
-        ranks = running_sum(counts, keys, [side], "count").select(
-            value_key, centred_rank.alias(f"{side}_rank")
+    cells = materialize(pairs.agg(F.sum(weight or F.lit(1)).alias("n")), "pairs")
+    centred_rank = F.expr("before + (n - overall) / 2")
+    x_value = F.struct(*keys, "x").alias("x_value")
+
+    per_x = cells.groupBy(*keys, "x").agg(F.sum("n").alias("n"))
+    x_ranks = running_sum(per_x, keys, ["x"], "n").select(x_value, centred_rank.alias("x_rank"))
+    per_y = (
+        lookup(cells.select("*", x_value), x_ranks, "x_value")
+        .groupBy(*keys, "y")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * x_rank) AS x_ranks"),
+            F.expr("sum(n * x_rank * x_rank) AS x_squares"),
         )
-        ranked = lookup(ranked.select("*", value_key), ranks, "_value").drop("_value")
-
-    x_rank, y_rank = F.col("x_rank"), F.col("y_rank")
-    spread = F.sqrt(F.sum(count * x_rank * x_rank) * F.sum(count * y_rank * y_rank))
-    return ranked.groupBy(*keys).agg(
-        *named(n=F.sum(count), rho=F.try_divide(F.sum(count * x_rank * y_rank), spread))
+    )
+    rho = "try_divide(sum(x_ranks * y_rank), sqrt(sum(x_squares) * sum(n * y_rank * y_rank)))"
+    return (
+        running_sum(per_y, keys, ["y"], "n")
+        .withColumn("y_rank", centred_rank)
+        .groupBy(*keys)
+        .agg(*named(n=F.sum("n"), rho=F.expr(rho)))
     )

@@ -19,6 +19,7 @@ from crewledger.operators.latest import smallest
 from crewledger.operators.skew import lookup
 from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.scratch import materialize
 
 RULE_COLUMNS = ("table_name", "column_name", "rule")
 
@@ -154,8 +155,8 @@ def repeated_values(rules: Mapping[int, Rule], tables: Tables) -> DataFrame:
     return values.groupBy("rule_id", "value").agg(F.count("*").alias("n")).where("n > 1")
 
 
-def foreign_values(rules: Mapping[int, Relationship], tables: Tables) -> DataFrame:
-    """Per ``rule_id``, each ``value`` of its column, its ``n`` rows and whether it ``is_orphan``.
+def orphan_values(rules: Mapping[int, Relationship], tables: Tables) -> DataFrame:
+    """Per ``rule_id``, each ``value`` of its column that has no parent, and its ``n`` rows.
 
     Values are counted before they meet the parents, so a popular one costs a single join row.
     """
@@ -172,8 +173,8 @@ def foreign_values(rules: Mapping[int, Relationship], tables: Tables) -> DataFra
         union_all(children)
         .groupBy("rule_id", "parent_id", "value")
         .agg(F.count("*").alias("n"))
-        .join(parents.distinct().withColumn("found", F.lit(True)), ["parent_id", "value"], "left")
-        .selectExpr("rule_id", "value", "n", "found IS NULL AS is_orphan")
+        .join(parents, ["parent_id", "value"], "left_anti")
+        .select("rule_id", "value", "n")
     )
 
 
@@ -205,12 +206,12 @@ def _offences(rules: Sequence[Rule], tables: Tables, with_keys: bool) -> DataFra
 
     found = [_row_offences(of_table, tables[table]) for table, of_table in row_rules.items()]
     if unique:
-        found.append(repeated_values(unique, tables).selectExpr("rule_id", "value AS row_key", "1L AS n"))
-    if relationships:
-        orphans = foreign_values(relationships, tables).where("is_orphan")
-        found.append(
-            _orphan_rows(relationships, tables, orphans) if with_keys else orphans.select("rule_id", "n")
-        )
+        repeated = repeated_values(unique, tables)
+        found.append(repeated.selectExpr("rule_id", "value AS row_key", "1L AS n"))
+    if relationships and with_keys:
+        found.append(_orphan_rows(relationships, tables))
+    elif relationships:
+        found.append(orphan_values(relationships, tables).drop("value"))
     return union_all(found)
 
 
@@ -224,10 +225,12 @@ def _row_offences(rules: Mapping[int, RowRule], table: DataFrame) -> DataFrame:
     )
 
 
-def _orphan_rows(rules: Mapping[int, Relationship], tables: Tables, orphans: DataFrame) -> DataFrame:
+def _orphan_rows(rules: Mapping[int, Relationship], tables: Tables) -> DataFrame:
+    """Orphan values are usually few. Storing them shows that, and spares the rows a shuffle."""
+    link = "concat(rule_id, ':', value) AS link"
+    orphans = materialize(orphan_values(rules, tables).selectExpr(link, "1L AS n"), "orphans")
     children = union_all(
-        _values(rule_id, rule, tables, _row_key(tables[rule.table])) for rule_id, rule in rules.items()
+        _values(rule_id, rule, tables, _row_key(tables[rule.table]))
+        for rule_id, rule in rules.items()
     )
-    link = "struct(rule_id, value) AS link"
-    marked = lookup(children.selectExpr("*", link), orphans.selectExpr(link, "is_orphan"), "link")
-    return marked.where("is_orphan").selectExpr("rule_id", "row_key", "1L AS n")
+    return lookup(children.selectExpr("rule_id", "row_key", link), orphans, "link").where("n = 1")

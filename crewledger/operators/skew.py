@@ -8,7 +8,7 @@ and salted here.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from crewledger.operators.frames import can_broadcast
+from crewledger.operators.frames import is_small
 
 SALT = "_salt"
 
@@ -58,6 +58,13 @@ class HotKeys:
         cases = [F.when(key_hash.isin(hashes), n) for n, hashes in self.hashes_by_pieces.items()]
         return F.coalesce(*cases, F.lit(1))
 
+    def thin(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Aggregate the rows of the hot keys and pass the others on, sparing them the shuffle."""
+        if not self:
+            return rows
+        is_hot = self.pieces() > 1
+        return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Send each row to one piece of its key.
 
@@ -74,11 +81,11 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, so no row is lost or multiplied.
 
-    A table within the session's broadcast limit is left for Spark to broadcast. Beyond it the
-    join is shuffled with its hot keys salted. Pass ``hot`` if ``rows`` is costly to compute twice.
+    A table within the session's broadcast limit is broadcast. Beyond it the join is shuffled with
+    its hot keys salted. Pass ``hot`` if ``rows`` is costly to compute twice.
     """
-    if can_broadcast(table):
-        return rows.join(table, key, "left")
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, "left")
     if hot is None:
         hot = HotKeys.find(rows, key)
     if not hot:

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import utc_literal
-from crewledger.operators.asof import join_as_of
 from crewledger.operators.frames import named, union_all
+from crewledger.operators.skew import HotKeys
 
 OPEN_END = datetime(9999, 12, 31)
+CONFLICT = "has two different rows for"
+TOO_LATE = "would rewrite the past of"
 
 
 @dataclass(frozen=True)
@@ -20,45 +22,55 @@ class Versioning:
 
     A version opens at a key's first observation and whenever a ``tracked`` column differs from
     the observation before; null equals null. It keeps the other columns of the row that opened
-    it. Copies are collapsed before any window, so a key's window holds one row per observation
-    time, however often a row was sent.
+    it. An exact copy differs in nothing, so it never opens one.
     """
 
     key: str
     tracked: Sequence[str]
 
-    def with_previous(self, observations: DataFrame) -> DataFrame:
-        """Add ``previous``, the tracked columns as last observed, to rows that hold no copies."""
-        return observations.withColumn("previous", F.lag(self._state()).over(self._timeline()))
+    def thinned(self, observations: DataFrame) -> DataFrame:
+        """Collapse the copies of hot keys, which leaves their windows one row per point in time."""
+        return HotKeys.find(observations, self.key).thin(observations, lambda rows: rows.distinct())
+
+    def with_previous(self, observations: DataFrame, *tie_breakers: str) -> DataFrame:
+        """Add ``previous``, the tracked columns as last observed."""
+        previous = F.lag(F.struct(*self.tracked)).over(self.timeline(*tie_breakers))
+        return observations.withColumn("previous", previous)
 
     def opens_version(self) -> Column:
         """Whether a row of ``with_previous`` starts a version."""
-        return ~self._state().eqNullSafe(F.col("previous"))
+        return ~F.struct(*self.tracked).eqNullSafe(F.col("previous"))
 
-    def versions(self, observations: DataFrame) -> DataFrame:
-        """The history of the observations, with ``valid_to`` and ``seen_through`` added.
+    def versions(self, observations: DataFrame, history: DataFrame | None = None) -> DataFrame:
+        """The versions that the observations give, alone or on top of an earlier ``history``.
 
-        ``seen_through`` is the time of the key's latest observation, kept on its open version.
+        Besides ``valid_to`` this adds ``seen_through``, the time of the key's latest observation,
+        and ``problem``. The result is sound only if that is null throughout: a row is there for
+        each ``CONFLICT`` at one time, and for each observation ``TOO_LATE`` to change a version.
         """
-        return self._versions(observations.distinct().withColumn("seen_through", F.col("valid_from")))
-
-    def merge(self, history: DataFrame, observations: DataFrame) -> DataFrame:
-        """Continue a history with those observations that are newer than what it has seen.
-
-        Closed versions pass through without a shuffle.
-        """
-        is_open = F.col("seen_through").isNotNull()
-        current = history.where(is_open).drop("valid_to")
-        timeline = union_all([current, observations.distinct()]).withColumn(
-            "_seen", F.max("seen_through").over(Window.partitionBy(self.key))
+        columns = observations.columns
+        # The hash skips nulls, so it is also told which columns they are in.
+        digest = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+        rows = self.thinned(observations).withColumns(
+            {"_digest": digest, "seen_through": F.lit(None).cast("timestamp_ntz")}
         )
-        unseen = F.col("_seen").isNull() | (F.col("valid_from") > F.col("_seen"))
-        continued = (
-            timeline.where(is_open | unseen)
-            .withColumn("seen_through", F.coalesce("seen_through", "valid_from"))
-            .drop("_seen")
+        if history is not None:
+            rows = union_all([rows, history.drop("valid_to")])
+
+        # A stored version has no digest, which puts it before the observations of its own time.
+        in_order = self.timeline("_digest")
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        time, seen = F.col("valid_from"), F.max("seen_through").over(whole_key)
+        same_time = F.lag(time).over(in_order) == time
+        problem = F.when(same_time & (F.lag("_digest").over(in_order) != F.col("_digest")), CONFLICT)
+        problem = problem.when(F.isnotnull("_digest") & (time <= seen), TOO_LATE)
+        marked = self.with_previous(rows, "_digest").withColumns(
+            {"problem": problem, "seen_through": F.greatest(seen, F.max(time).over(whole_key))}
+        )
+        valid_to = F.coalesce(F.lead(time).over(self.timeline()), utc_literal(OPEN_END))
+        return marked.where(self.opens_version() | (F.col("problem") == CONFLICT)).select(
+            *columns, valid_to.alias("valid_to"), "seen_through", "problem"
         )
-        return history.where(~is_open).unionByName(self._versions(continued))
 
     def with_ends(self, observations: DataFrame) -> DataFrame:
         """Keep all observations, which hold no copies, and give version openers a ``valid_to``."""
@@ -71,7 +83,7 @@ class Versioning:
     def revise(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
         """The rows of ``with_ends`` that are new or end otherwise once ``arrived`` is added.
 
-        Unlike ``merge`` this accepts observations of any age, at the price of keeping them all.
+        Unlike ``versions`` this accepts observations of any age, at the price of keeping them all.
         """
         both = union_all([arrived, known.withColumn("was_known", F.lit(True))])
         distinct = both.groupBy(*arrived.columns).agg(
@@ -80,43 +92,6 @@ class Versioning:
         changed = self.with_ends(distinct).where("was_known IS NULL OR NOT valid_to <=> old_end")
         return changed.drop("old_end", "was_known")
 
-    def conflicts(self, observations: DataFrame) -> DataFrame:
-        """The keys and times that have more than one different row."""
-        columns = observations.columns
-        # The hash skips nulls, so it is also told which columns they are in.
-        digest = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-        return (
-            observations.groupBy(self.key, "valid_from")
-            .agg((F.min(digest) != F.max(digest)).alias("differ"))
-            .where("differ")
-            .drop("differ")
-        )
-
-    def contradictions(self, history: DataFrame, observations: DataFrame) -> DataFrame:
-        """The keys and times of observations that ``merge`` skips though the history disagrees."""
-        seen = history.where("seen_through IS NOT NULL").select(self.key, "seen_through")
-        observed = observations.select(self.key, "valid_from", self._state().alias("observed"))
-        skipped = observed.distinct().join(seen, self.key).where("valid_from <= seen_through")
-        recorded = history.select(self.key, *named(since=F.col("valid_from"), recorded=self._state()))
-        compared = join_as_of(skipped, recorded, self.key, F.col("valid_from"), ["since"], True)
-        return compared.where("NOT observed <=> recorded").select(self.key, "valid_from")
-
-    def _versions(self, observations: DataFrame) -> DataFrame:
-        whole_key = self._timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        marked = self.with_previous(observations).withColumn(
-            "seen_through", F.max("seen_through").over(whole_key)
-        )
-        next_start = F.lead("valid_from").over(self._timeline())
-        return marked.where(self.opens_version()).select(
-            *[name for name in observations.columns if name != "seen_through"],
-            *named(
-                valid_to=F.coalesce(next_start, utc_literal(OPEN_END)),
-                seen_through=F.when(next_start.isNull(), F.col("seen_through")),
-            ),
-        )
-
-    def _state(self) -> Column:
-        return F.struct(*self.tracked)
-
-    def _timeline(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy("valid_from")
+    def timeline(self, *tie_breakers: str) -> WindowSpec:
+        """Each key's rows, oldest first."""
+        return Window.partitionBy(self.key).orderBy("valid_from", *tie_breakers)

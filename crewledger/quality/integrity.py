@@ -1,6 +1,6 @@
 """Whether keys hold, and whether the roster and the event log tell a possible, single story."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,14 @@ from crewledger.operators.latest import smallest
 from crewledger.operators.rules import (
     Relationship,
     Unique,
-    foreign_values,
+    orphan_values,
     repeated_values,
     rule_names,
 )
 from crewledger.operators.skew import lookup
 from crewledger.quality.suites import FOREIGN_KEYS, MANAGER_KEY
 from crewledger.schemas import RAW_SCHEMAS
+from crewledger.sources.scratch import materialize
 from crewledger.warehouse.overview import monthly_flows, monthly_headcount
 from crewledger.warehouse.staging import events_from_roster
 
@@ -47,32 +48,44 @@ def orphan_keys(
 
     A key whose column a table does not have is reported as ``SKIP``.
     """
-    checked = {
-        rule_id: key
-        for rule_id, key in enumerate(keys)
-        if key.column in tables[key.table].columns and key.parent_column in tables[key.parent].columns
-    }
-    names = rule_names(keys, tables)
-    values = names.limit(0).selectExpr("rule_id", "'' AS value", "0L AS n", "false AS is_orphan")
+
+    def can_check(key: Relationship) -> bool:
+        ends = ((key.table, key.column), (key.parent, key.parent_column))
+        return all(column in tables[table].columns for table, column in ends)
+
+    checked = {rule_id: key for rule_id, key in enumerate(keys) if can_check(key)}
+    report = rule_names(keys, tables)
     if checked:
-        values = foreign_values(checked, tables)
-    counts = values.groupBy("rule_id").agg(*named(rows=F.sum("n"), orphans=F.count_if("is_orphan")))
+        report = report.join(_orphan_findings(checked, tables), "rule_id", "left")
+    else:
+        report = report.selectExpr("*", "0L AS rows", "0L AS orphans", "string(NULL) AS examples")
+    is_checked = F.col("rule_id").isin(list(checked))
+    verdict = F.when(~is_checked, "SKIP").when(F.col("orphans") > 0, "FAIL").otherwise("PASS")
+    return report.select(
+        "table_name",
+        "column_name",
+        *named(checked_rows=F.zeroifnull("rows"), orphan_values=F.zeroifnull("orphans")),
+        "examples",
+        verdict.alias("verdict"),
+    )
+
+
+def _orphan_findings(keys: Mapping[int, Relationship], tables: Tables) -> DataFrame:
+    filled = union_all(
+        tables[key.table].where(F.isnotnull(key.column)).selectExpr(f"{rule_id} AS rule_id")
+        for rule_id, key in keys.items()
+    )
+    orphans = materialize(orphan_values(keys, tables), "orphans")
     examples = (
-        smallest(values.where("is_orphan"), ["rule_id"], "value", ORPHAN_EXAMPLES, "place")
+        smallest(orphans, ["rule_id"], "value", ORPHAN_EXAMPLES, "place")
         .groupBy("rule_id")
         .agg(F.array_join(F.sort_array(F.collect_list("value")), "|").alias("examples"))
     )
-    verdict = F.when(~F.col("rule_id").isin(list(checked)), "SKIP").when(F.col("orphans") > 0, "FAIL")
     return (
-        names.join(counts, "rule_id", "left")
+        filled.groupBy("rule_id")
+        .agg(F.count("*").alias("rows"))
+        .join(orphans.groupBy("rule_id").agg(F.count("*").alias("orphans")), "rule_id", "left")
         .join(examples, "rule_id", "left")
-        .select(
-            "table_name",
-            "column_name",
-            *named(checked_rows=F.zeroifnull("rows"), orphan_values=F.zeroifnull("orphans")),
-            "examples",
-            verdict.otherwise("PASS").alias("verdict"),
-        )
     )
 
 

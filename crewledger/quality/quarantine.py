@@ -77,8 +77,12 @@ def quarantine_tally(raw: Tables, tables: dict[str, Table]) -> DataFrame:
 
 
 def _split(table: Table, rows: DataFrame, columns: list[str], broken: dict[str, Column]) -> Draft:
-    labels = F.array_compact(F.array(*[F.when(is_so, label) for label, is_so in broken.items()]))
-    marked = rows.select(*columns, labels.alias("broken_rules")).distinct()
+    labels = F.concat_ws(",", *[F.when(is_so, label) for label, is_so in broken.items()])
+    marked = (
+        rows.select(*columns, labels.alias("broken_rules"))
+        .distinct()
+        .withColumn("broken_rules", F.array_remove(F.split("broken_rules", ","), ""))
+    )
     draft = Draft(table, marked, F.expr("if(size(broken_rules) = 0, 'clean', 'quarantined')"))
     table.quarantine.publish(draft, split="quarantined")
     table.publish(draft, split="clean", columns=columns)

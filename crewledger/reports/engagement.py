@@ -14,8 +14,8 @@ from crewledger.reports.workforce import headcount_trend
 from crewledger.schemas import STRING, declare
 from crewledger.sources.literals import literal_rows
 
-# 2^15 registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2^14 registers give a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def enps_by_group(responses: DataFrame, employees: DataFrame) -> DataFrame:

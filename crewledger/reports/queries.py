@@ -9,7 +9,7 @@ from crewledger.periods import CLOSING_DATE, HISTORY_START, LOG_START, SNAPSHOT_
 from crewledger.reports import attrition, engagement, organisation, pay, reviews, tenure, workforce
 from crewledger.warehouse import overview
 from crewledger.warehouse.dimensions import observed_months
-from crewledger.warehouse.exits import terminations, with_last_rating, with_tenure
+from crewledger.warehouse.exits import terminations, with_rating_and_tenure, with_tenure
 from crewledger.warehouse.facts import with_employee
 from crewledger.warehouse.staging import Staging, staged
 
@@ -72,8 +72,8 @@ def exit_tenure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def attrition_by_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exits against the leaver's last rating."""
     data = staged(spark, data_dir)
-    rated = with_last_rating(terminations(data.events), data.ratings)
-    return attrition.attrition_by_performance(with_tenure(rated, data.employees))
+    exits = with_rating_and_tenure(terminations(data.events), data.employees, data.ratings)
+    return attrition.attrition_by_performance(exits)
 
 
 def regrettable_risk(spark: SparkSession, data_dir: str) -> DataFrame:

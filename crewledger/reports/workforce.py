@@ -4,7 +4,7 @@
 Rates divide a period's flow by its mean monthly headcount and are not annualised.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import MonthRange, month_number
@@ -64,31 +64,25 @@ def historical_headcount(employees: DataFrame, extracts: DataFrame, months: Mont
 
     Before someone's first extract that extract's department applies; without any, the roster's.
     """
-    just_before = F.col("extracted_at") - F.expr("INTERVAL 1 MICROSECOND")
-    sighting = F.struct("extracted_at", "dept_id")
-    monthly = extracts.groupBy("employee_id", (month_number(just_before) + 1).alias("month")).agg(
-        *named(earliest=F.min(sighting).dept_id, latest=F.max(sighting).dept_id)
-    )
-    in_order = Window.partitionBy("employee_id").orderBy("month")
-    is_first = F.row_number().over(in_order) == 1
-    # Each month yields the span up to the next one. The first also yields the open span before
-    # it; for the others that second span is empty.
-    spans = monthly.withColumns(
-        {"until": F.lead("month").over(in_order), "since": F.when(~is_first, F.col("month"))}
-    ).selectExpr(
+    in_order = EMPLOYEE_VERSIONING.timeline()
+    takes_effect = month_number(F.expr("valid_from - INTERVAL 1 MICROSECOND")) + 1
+    spans = EMPLOYEE_VERSIONING.thinned(placements(extracts)).select(
         "employee_id",
-        "stack(2, month, until, latest, since, month, earliest) AS (from_month, to_month, seen_in)",
-        "true AS was_seen",
+        *named(
+            seen_in=F.col("dept_id_safe"),
+            from_month=F.when(F.row_number().over(in_order) > 1, takes_effect),
+            to_month=F.lead(takes_effect).over(in_order),
+        ),
+    )
+    placed = employees.join(spans, "employee_id", "left").withColumn(
+        "dept_id_safe", F.coalesce("seen_in", "dept_id", F.lit(NO_DEPT))
     )
-    department = F.when(F.col("was_seen"), F.col("seen_in")).otherwise(F.col("dept_id"))
-    placed = employees.join(spans.where("NOT from_month <=> to_month"), "employee_id", "left")
-    placed = placed.withColumn("dept_id_safe", F.coalesce(department, F.lit(NO_DEPT)))
     return monthly_headcount(placed, months, ["dept_id_safe"])
 
 
 def workforce_movement(extracts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Internal moves per run and pair of departments, and how many changed job, manager or site."""
-    observed = EMPLOYEE_VERSIONING.with_previous(placements(extracts))
+    observed = EMPLOYEE_VERSIONING.with_previous(EMPLOYEE_VERSIONING.thinned(placements(extracts)))
     moves = observed.where(F.col("previous").isNotNull() & EMPLOYEE_VERSIONING.opens_version())
     seniority = F.nullifzero(F.array_position(F.lit(list(JOB_LEVELS)), F.col("job_level")))
     for side, job in (("old", "previous.job_id"), ("new", "job_id")):

@@ -129,7 +129,7 @@ class EmployeeHistory(UpsertJob):
     keys = ("employee_id", "valid_from")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return history.as_observations(stream).select(*self.keys, *history.TRACKED_COLUMNS)
+        return history.placements(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         versioning = history.EMPLOYEE_VERSIONING

@@ -18,8 +18,16 @@ from crewledger.sources.files import join_path
 from crewledger.sources.table import Table
 
 _BATCH_PREFIX = "batch-"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Nothing is ever too late for these jobs, so their state only grows and must not be on the heap.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def batch_label(batch_id: int) -> str:
@@ -128,14 +136,12 @@ class UpsertJob(StreamJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Nothing is ever too late for these jobs, so their state only grows and must not be on the
-    heap. A query takes the setting along when it starts; a provider chosen by the user stands.
-    """
-    is_chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_PROVIDER, _ON_DISK_STATE)
+    """Lend the session those state settings that it lacks; a query takes them along as it starts."""
+    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_PROVIDER)
+        for name in lent:
+            spark.conf.unset(name)

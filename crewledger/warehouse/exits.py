@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import months_crossed
 from crewledger.operators.asof import join_as_of
-from crewledger.operators.frames import named
+from crewledger.operators.frames import named, union_all
+from crewledger.operators.skew import HotKeys
 from crewledger.warehouse.facts import with_employee, with_job
 
 _OF_JOB = ("job_level", "job_family", "is_critical_role", "skill_scarcity_tier")
@@ -28,14 +29,19 @@ def terminations(events: DataFrame) -> DataFrame:
     )
 
 
-def with_tenure(exits: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:
+def with_tenure(
+    exits: DataFrame, employees: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the time from the roster's hire date to each exit, and any other roster columns."""
     months = months_crossed("hire_date", "exit_date")
-    tenure = {"tenure_months": months, "tenure_years": F.round(months / 12, 2)}
-    return with_employee(exits, employees, "hire_date", *columns).withColumns(tenure).drop("hire_date")
+    return (
+        with_employee(exits, employees, "hire_date", *columns, hot=hot)
+        .withColumns({"tenure_months": months, "tenure_years": F.round(months / 12, 2)})
+        .drop("hire_date")
+    )
 
 
-def with_last_rating(exits: DataFrame, ratings: DataFrame) -> DataFrame:
+def with_last_rating(exits: DataFrame, ratings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the latest review strictly before each exit; someone who left twice gets two answers."""
     reviews = ratings.selectExpr(
         "employee_id",
@@ -45,17 +51,26 @@ def with_last_rating(exits: DataFrame, ratings: DataFrame) -> DataFrame:
         "potential_flag AS last_potential_flag",
     )
     order = ["review_date", "rating_id"]
-    rated = join_as_of(exits, reviews, "employee_id", F.col("exit_date"), order, inclusive=False)
-    return rated.drop(*order)
+    return join_as_of(
+        exits, reviews, "employee_id", F.col("exit_date"), order, inclusive=False, hot=hot
+    ).drop(*order)
+
+
+def with_rating_and_tenure(
+    exits: DataFrame, employees: DataFrame, ratings: DataFrame, *columns: str
+) -> DataFrame:
+    """Both of the above, with one search for hot employees serving both joins."""
+    ids = union_all([exits.select("employee_id"), ratings.select("employee_id")])
+    hot = HotKeys.find(ids, "employee_id")
+    return with_tenure(with_last_rating(exits, ratings, hot), employees, *columns, hot=hot)
 
 
 def attrition_analysis(
     events: DataFrame, employees: DataFrame, jobs: DataFrame, ratings: DataFrame
 ) -> DataFrame:
     """Each exit with tenure, last rating, and the employee's current organisation and job."""
-    exits = terminations(events)
-    rated = with_last_rating(exits, ratings)
-    return with_tenure(rated, with_job(employees, jobs, *_OF_JOB), *_OF_EMPLOYEE).select(
+    exits, described = terminations(events), with_job(employees, jobs, *_OF_JOB)
+    return with_rating_and_tenure(exits, described, ratings, *_OF_EMPLOYEE).select(
         *exits.columns,
         "tenure_months",
         "tenure_years",

@@ -6,17 +6,20 @@ today, see ``history.events_as_of``.
 
 from pyspark.sql import DataFrame
 
-from crewledger.operators.skew import lookup
+from crewledger.operators.skew import HotKeys, lookup
 
 
-def with_employee(rows: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:
+def with_employee(
+    rows: DataFrame, employees: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add columns of each row's employee; they are null for an unknown one."""
-    return _with(rows, employees, "employee_id", columns)
+    joined = lookup(rows, employees.select("employee_id", *columns), "employee_id", hot)
+    return joined.select(*rows.columns, *columns)
 
 
 def with_job(rows: DataFrame, jobs: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's job; they are null for a missing or unknown one."""
-    return _with(rows, jobs, "job_id", columns)
+    return lookup(rows, jobs.select("job_id", *columns), "job_id").select(*rows.columns, *columns)
 
 
 def event_fact(events: DataFrame, employees: DataFrame) -> DataFrame:
@@ -43,7 +46,3 @@ def survey_fact(responses: DataFrame, employees: DataFrame) -> DataFrame:
     fact = with_employee(responses, employees, "dept_id", "location_id", "gender")
     scores = ("engagement_score", "manager_relationship_score")
     return fact.select(*fact.drop(*scores).columns, *scores)
-
-
-def _with(rows: DataFrame, table: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    return lookup(rows, table.select(key, *columns), key).select(*rows.columns, *columns)

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import utc_literal
 from crewledger.operators.asof import join_as_of
 from crewledger.operators.frames import named
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.tags import IMMUTABLE, MUTABLE, SLOWLY_MUTABLE, with_tags
 from crewledger.operators.versions import Versioning
 from crewledger.schemas import NO_DEPT, NO_LOCATION, NO_MANAGER
-from crewledger.sources.table import Table
+from crewledger.sources.table import Draft, Table
 
 PERSONAL_COLUMNS = (
     "employee_id",
@@ -59,13 +60,14 @@ def as_observations(extracts: DataFrame) -> DataFrame:
 
 
 def placements(extracts: DataFrame) -> DataFrame:
-    """Only the tracked columns of each employee and run, without copies."""
-    return as_observations(extracts).select("employee_id", *TRACKED_COLUMNS, "valid_from").distinct()
+    """Only the tracked columns of each employee and run."""
+    return as_observations(extracts).select("employee_id", *TRACKED_COLUMNS, "valid_from")
 
 
 def employee_history(extracts: DataFrame) -> DataFrame:
     """The history that these extracts give by themselves."""
-    return with_tags(EMPLOYEE_VERSIONING.versions(as_observations(extracts)), HISTORY_TAGS)
+    versions = EMPLOYEE_VERSIONING.versions(as_observations(extracts))
+    return with_tags(versions.drop("problem"), HISTORY_TAGS)
 
 
 def merge_extracts(history: Table, extracts: DataFrame) -> Table:
@@ -75,13 +77,15 @@ def merge_extracts(history: Table, extracts: DataFrame) -> Table:
     the history left as it was, if a run has two different rows for one employee or if a row older
     than what has been merged disagrees with it.
     """
-    observations = as_observations(extracts)
-    _refuse(EMPLOYEE_VERSIONING.conflicts(observations), "has two different rows for")
-    if not history.exists():
-        return history.replace(employee_history(extracts))
-    stored = history.read()
-    _refuse(EMPLOYEE_VERSIONING.contradictions(stored, observations), "would rewrite the past of")
-    return history.replace(with_tags(EMPLOYEE_VERSIONING.merge(stored, observations), HISTORY_TAGS))
+    stored = history.read() if history.exists() else None
+    merged = EMPLOYEE_VERSIONING.versions(as_observations(extracts), stored)
+    draft = Draft(history, with_tags(merged, HISTORY_TAGS))
+    problems = draft.read().where("problem IS NOT NULL")
+    if found := problems.select("valid_from", "problem", "employee_id").first():
+        draft.discard()
+        raise RefusedExtractError("the extract of {} {} {}".format(*found))
+    history.publish(draft, columns=merged.drop("problem").columns)
+    return history
 
 
 def for_consumers(history: DataFrame) -> DataFrame:
@@ -95,20 +99,15 @@ def events_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
 
     An event older than the employee's first version takes that one, marked ``before_history``.
     """
-    is_first = F.row_number().over(Window.partitionBy("employee_id").orderBy("valid_from")) == 1
+    is_first = F.row_number().over(EMPLOYEE_VERSIONING.timeline()) == 1
     applies_from = F.when(is_first, utc_literal(datetime.min)).otherwise(F.col("valid_from"))
     versions = history.select(
         "employee_id", applies_from.alias("applies_from"), "valid_from", *TRACKED_COLUMNS
     )
+    # An employee has at most one version per run, so only the events can make a key hot.
+    hot = HotKeys.find(events, "employee_id")
     midnight = F.col("event_date").cast("timestamp_ntz")
-    placed = join_as_of(events, versions, "employee_id", midnight, ["applies_from"], inclusive=True)
+    placed = join_as_of(
+        events, versions, "employee_id", midnight, ["applies_from"], inclusive=True, hot=hot
+    )
     return placed.drop("applies_from").withColumn("before_history", midnight < F.col("valid_from"))
-
-
-def _refuse(offenders: DataFrame, problem: str) -> None:
-    found = offenders.agg(F.count("*"), F.min(F.struct("valid_from", "employee_id"))).first()
-    count, example = found
-    if count:
-        raise RefusedExtractError(
-            f"the extract of {example.valid_from} {problem} {example.employee_id} ({count} in all)"
-        )

@@ -30,7 +30,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Nothing counts as small, so every operator takes the path that it takes on a cluster."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, limits):

@@ -147,7 +147,7 @@ def test_the_comparison_notices_changed_moved_and_lost_values(spark):
     sent = [("A", "x"), ("A", "x"), ("B", ""), ("C", None), ("D", "y")]
     returned = [("A", "x"), ("B", None), (None, "C"), ("D", "y ")]
     sides = [spark.createDataFrame(rows, schema.toNullable()) for rows in (sent, returned)]
-    assert rows_of(compare_round_trip(*sides, schema)) == [(4, 2, 3)]
+    assert compare_round_trip(*sides, schema) == (4, 2, 3)
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tidy_dir, empty_dir, tmp_path):
