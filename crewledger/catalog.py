@@ -3,17 +3,17 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("ingest", "warehouse", "plans", "features", "quality", "reports", "modeling", "streaming")
-
 
 def all_queries() -> dict[str, Query]:
     """Each query takes a session and a folder of input tables, and returns a DataFrame."""
-    modules = [import_module(f"crewledger.{package}.queries") for package in PACKAGES]
+    files = sorted(Path(__file__).parent.glob("*/queries.py"))
+    modules = [import_module(f"crewledger.{file.parent.name}.queries") for file in files]
     return {
         name: function
         for module in modules

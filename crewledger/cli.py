@@ -135,8 +135,8 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _parity(spark: SparkSession, args: Namespace) -> int:
     """Compare two feature marts; each is a warehouse, a published table or Parquet."""
-    profiles = [parity.profile(_read_mart(spark, path)) for path in (args.mart_a, args.mart_b)]
-    comparison = parity.compare_profiles(*profiles).cache()
+    a, b = _read_mart(spark, args.mart_a), _read_mart(spark, args.mart_b)
+    comparison = parity.compare_marts(a, b)
     _show(comparison)
     return _show(parity.parity_totals(comparison), fails_if="mismatched > 0")
 

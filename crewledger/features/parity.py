@@ -8,6 +8,8 @@ from crewledger.features.declaration import FEATURE_MART
 from crewledger.functions.statistics import nearly_equal
 from crewledger.operators.frames import union_all
 from crewledger.schemas import GENDERS
+from crewledger.session import run_together
+from crewledger.sources.literals import computed
 
 TOLERANCE = 0.001
 
@@ -56,6 +58,13 @@ def compare_profiles(a: DataFrame, b: DataFrame, tolerance: float = TOLERANCE) -
     return both.withColumn("verdict", F.when(passed, "PASS").otherwise("MISMATCH"))
 
 
+def compare_marts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Profile two marts side by side and compare the profiles."""
+    marts = {"a": a, "b": b}
+    profiles = run_together(a.sparkSession, lambda side: computed(profile(marts[side])), marts)
+    return compare_profiles(profiles["a"], profiles["b"])
+
+
 def parity_totals(comparison: DataFrame) -> DataFrame:
     """One row: how many metrics ``passed`` and how many ``mismatched``."""
     return comparison.selectExpr(

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger import periods
 from crewledger.features import declaration, parity, snapshots
 from crewledger.features.snapshots import features_of
-from crewledger.features.store import FeatureStore
+from crewledger.features.store import ROW_KEY, FeatureStore
 from crewledger.operators.compare import diff_rows
 from crewledger.operators.tags import LABEL, MUTABLE, tag_catalog
 from crewledger.periods import SNAPSHOT_DATE
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
-from crewledger.sources.scratch import materialize, scratch_folder
+from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.table import Table
 from crewledger.warehouse.history import employee_history
 from crewledger.warehouse.staging import staged
@@ -29,9 +29,8 @@ log = logging.getLogger(__name__)
 
 def active_cohort(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """Who was employed on a day, for how long and how old, and whether they resigned in a year."""
-    return snapshots.active_cohort(staged(spark, data_dir).employees, [day]).select(
-        "employee_id", "snapshot_date", "tenure_months", "age_at_window_close", "voluntary_exit_label"
-    )
+    cohort = snapshots.active_cohort(staged(spark, data_dir).employees, [day])
+    return cohort.select(*ROW_KEY, "tenure_months", "age_at_window_close", "voluntary_exit_label")
 
 
 def survey_signals(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
@@ -109,12 +108,16 @@ def mutability_catalog(spark: SparkSession, data_dir: str, target: str | None =
     return tag_catalog(run_together(spark, store, tagged))
 
 
-def feature_contract_check(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def feature_contract_check(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Test the feature mart against its declared names, types and value rules."""
     return declaration.check_features(features_of(staged(spark, data_dir), [day]))
 
 
-def survey_coverage_check(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
+def survey_coverage_check(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Test that enough of a day's employees have an engagement score."""
     data = staged(spark, data_dir)
     cohort = snapshots.active_cohort(data.employees, [day])
@@ -129,8 +132,7 @@ def feature_profile(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAT
 
 def warehouse_parity(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DATE) -> DataFrame:
     """Compare the fingerprints of the marts built from the roster and from its mirror."""
-    profiles = map(parity.profile, _both_marts(spark, data_dir, day))
-    comparison = materialize(parity.compare_profiles(*profiles), "parity")
+    comparison = parity.compare_marts(*_both_marts(spark, data_dir, day))
     log.info("%d metrics passed, %d mismatched", *parity.parity_totals(comparison).first())
     return comparison
 

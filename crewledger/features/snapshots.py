@@ -60,12 +60,13 @@ def active_cohort(employees: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def survey_summary(counts: Column) -> Column:
-    """Aggregate: whole-number eNPS and mean scores over the responses for which ``counts`` holds."""
+    """Aggregate: whole-number eNPS and mean scores of the responses where ``counts`` holds."""
     promoters = F.count_if(counts & F.col("is_promoter"))
     detractors = F.count_if(counts & F.col("is_detractor"))
+    enps = net_promoter_score(promoters, detractors, F.count_if(counts))
     return F.struct(
         *named(
-            enps=F.round(net_promoter_score(promoters, detractors, F.count_if(counts))).cast("long"),
+            enps=F.round(enps).cast("long"),
             engagement_score=F.avg(F.when(counts, F.col("engagement_score"))),
             manager_relationship_score=F.avg(F.when(counts, F.col("manager_relationship_score"))),
         )

@@ -40,7 +40,7 @@ def leaves_voluntarily_after(day: Column, months: int = LABEL_HORIZON_MONTHS) ->
 
 
 def is_regrettable_exit() -> Column:
-    """Whether a staged event is a resignation marked as regretted; other events' marks are noise."""
+    """Whether a staged event is a resignation marked as regretted. Other marks are noise."""
     return F.col("is_voluntary_term") & F.col("is_regrettable").eqNullSafe(True)
 
 

@@ -81,7 +81,8 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> dict[str, list[str]]:
-    first = lines.where("line_no = 1").groupBy("table_name").agg(F.min_by("line_text", "line_id").alias("text"))
+    earliest = F.min_by("line_text", "line_id").alias("text")
+    first = lines.where("line_no = 1").groupBy("table_name").agg(earliest)
     headers = {}
     for table, fields in first.select("table_name", split_fields(F.col("text"))).collect():
         names = [name.lower() for name in fields or []]

@@ -1,7 +1,8 @@
 """Turning the lines of a delivery into typed rows, and saying why a line cannot become one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.csv_fields import is_header_for, parse_value, split_fields
 from crewledger.operators.frames import with_computed_once
@@ -28,30 +29,41 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     lines are ``SKIPPED``. A ``GOOD`` line's text is dropped, since its values say the same.
     """
     schema = RAW_SCHEMAS[table]
-    values, missing, misfits = {}, [], []
-    for position, field in enumerate(schema):
-        text = f"get(fields, {position})"
-        values[field.name] = parse_value(F.expr(text), field.dataType.simpleString())
-        if not field.nullable:
-            missing.append(f"WHEN {text} = '' THEN array('missing_required', '{field.name}')")
-        if field.dataType != STRING and field.name not in LENIENT_COLUMNS:
-            is_unreadable = f"{text} <> '' AND {field.name} IS NULL"
-            misfits.append(f"WHEN {is_unreadable} THEN array('bad_value', '{field.name}')")
-    fault = F.expr(
-        f"CASE WHEN fields IS NULL OR size(fields) <> {len(schema)} THEN array('malformed', NULL) "
-        f"{' '.join(missing + misfits)} END"
+    values = {
+        field.name: parse_value(F.get("fields", position), field.dataType.simpleString())
+        for position, field in enumerate(schema)
+    }
+    text, is_first = F.col("line_text"), F.col("line_no") == 1
+    status = (
+        F.when(is_first & ~is_header_for(text, schema.names), WRONG_HEADER)
+        .when(is_first | (text == ""), SKIPPED)
+        .when(F.isnull("fault"), GOOD)
+        .otherwise(BAD)
     )
-    header = F.when(is_header_for(F.col("line_text"), schema.names), SKIPPED).otherwise(WRONG_HEADER)
-    status = F.when(F.expr("line_no = 1"), header).otherwise(
-        F.expr(f"CASE WHEN line_text = '' THEN '{SKIPPED}' WHEN fault IS NULL THEN '{GOOD}' ELSE '{BAD}' END")
-    )
-    of_table = with_fields(lines.where(F.col("table_name") == table))
-    judged = with_computed_once(of_table, **values).withColumn("fault", fault)
-    return judged.withColumn("status", status).selectExpr(
-        *LINE_COLUMNS[:-1],
-        f"if(status = '{GOOD}', NULL, line_text) AS line_text",
-        "fault[0] AS reason",
-        "fault[1] AS column_name",
-        "status",
-        *schema.names,
+    return (
+        with_computed_once(with_fields(lines.where(F.col("table_name") == table)), **values)
+        .withColumn("fault", _first_fault(schema))
+        .withColumn("status", status)
+        .selectExpr(
+            *[name for name in LINE_COLUMNS if name != "line_text"],
+            f"if(status = '{GOOD}', NULL, line_text) AS line_text",
+            "fault[0] AS reason",
+            "fault[1] AS column_name",
+            "status",
+            *schema.names,
+        )
     )
+
+
+def _first_fault(schema: StructType) -> Column:
+    """A line's reason and column as an array, given its ``fields`` and parsed values; or null."""
+    malformed = (f"fields IS NULL OR size(fields) <> {len(schema)}", "'malformed', NULL")
+    missing, misfits = [], []
+    for position, field in enumerate(schema):
+        text, name = f"get(fields, {position})", field.name
+        if not field.nullable:
+            missing.append((f"{text} = ''", f"'missing_required', '{name}'"))
+        if field.dataType != STRING and name not in LENIENT_COLUMNS:
+            misfits.append((f"{text} <> '' AND {name} IS NULL", f"'bad_value', '{name}'"))
+    cases = [f"WHEN {test} THEN array({fault})" for test, fault in (malformed, *missing, *misfits)]
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -33,7 +33,11 @@ def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
     """
     spark = lines.sparkSession
     tables = {name: Table(spark, join_path(target, name)) for name in RAW_SCHEMAS}
-    drafts = run_together(spark, lambda name: _draft(tables[name], parse_lines(lines, name)), tables)
+
+    def write(name: str) -> Draft:
+        return _draft(tables[name], parse_lines(lines, name))
+
+    drafts = run_together(spark, write, tables)
     written = union_all(draft.read().select("table_name", "status") for draft in drafts.values())
     sizes = written.groupBy("table_name", "status").count().collect()
     counts = Counter({(name, status): count for name, status, count in sizes})

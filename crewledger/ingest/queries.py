@@ -33,8 +33,10 @@ def raw_load_inferred(spark: SparkSession, data_dir: str, target: str | None = N
     return describe_columns(stored)
 
 
-def employee_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the delivered roster as typed rows, each with its line's id, and set bad lines aside."""
+def employee_file_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the delivered roster as typed rows with their line ids, and set bad lines aside."""
     table = Table(spark, target or scratch_folder(spark, "roster"))
     parsed = parse_lines(_lines(spark, data_dir), "employees")
     store_lines(table, parsed, ["line_id", *RAW_SCHEMAS["employees"].names])

@@ -4,9 +4,11 @@ The answers describe the model's associations. They are leads for a conversation
 making the change would keep the person.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log, prod
+from itertools import product
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,15 @@ class Lever:
         room = F.greatest(self.ceiling - F.col(self.column), F.lit(0.0))
         return F.least(steps * self.step, room)
 
+    def effects(self, model: ExitRiskModel) -> Column:
+        """An array of what 0, 1, 2 and more steps do to a row's log-odds."""
+        now = F.col(self.column)
+        before = model.contribution(self.column, now)
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(self.most_steps)),
+            lambda steps: model.contribution(self.column, now + self.change(steps)) - before,
+        )
+
 
 LEVERS = (
     Lever("compa_ratio", step=0.025, most_steps=4, ceiling=1.4),
@@ -55,43 +66,28 @@ def retention_plans(
     if fixed := {lever.column for lever in levers} - set(columns_tagged(features, [MUTABLE])):
         raise ValueError(f"not tagged as mutable: {', '.join(sorted(fixed))}")
     bar = log(high_risk / (1 - high_risk))
-    settings = [lever.most_steps + 1 for lever in levers]
-
-    def effects_of(lever: Lever) -> Column:
-        now = F.col(lever.column)
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(lever.most_steps)),
-            lambda steps: model.contribution(lever.column, now + lever.change(steps))
-            - model.contribution(lever.column, now),
-        )
-
-    def steps_in(plan: Column) -> list[Column]:
-        """A plan is a number whose digits are the steps taken on each lever."""
-        return [F.floor(plan / prod(settings[:i])) % base for i, base in enumerate(settings)]
+    plans = product(*[range(lever.most_steps + 1) for lever in levers])
+    all_plans = F.from_json(F.lit(json.dumps(list(plans))), "array<array<long>>")
 
     def judged(plan: Column) -> Column:
-        """The plan's outcome, ordered so that the better plan is the smaller."""
-        steps = steps_in(plan)
-        after = sum((F.col("effects")[i][taken] for i, taken in enumerate(steps)), F.col("log_odds"))
+        """A plan's outcome, with fields in such an order that the better plan is the smaller."""
+        steps = [plan[i] for i in range(len(levers))]
+        after = F.col("log_odds") + sum(F.col("effects")[i][n] for i, n in enumerate(steps))
         shortfall = F.when(after >= bar, after)
         return F.struct(*named(shortfall=shortfall, steps=sum(steps), after=after, plan=plan))
 
-    best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(prod(settings) - 1)), judged))
-    at_risk = with_computed_once(features, log_odds=model.log_odds()).where(F.col("log_odds") >= bar)
-    options = with_computed_once(at_risk, effects=F.array(*map(effects_of, levers)))
-    planned = with_computed_once(options, best=best).select("*", "best.*")
-    changes = {
-        f"{lever.column}_change": lever.change(taken)
-        for lever, taken in zip(levers, steps_in(F.col("plan")))
-    }
+    at_risk = with_computed_once(features, log_odds=model.log_odds()).where(f"log_odds >= {bar}D")
+    options = with_computed_once(at_risk, effects=F.array(*[one.effects(model) for one in levers]))
+    planned = with_computed_once(options, best=F.array_min(F.transform(all_plans, judged)))
+    taken = F.col("best.plan")
     return planned.select(
         "employee_id",
         *named(
             risk=probability(F.col("log_odds")),
-            risk_after=probability(F.col("after")),
-            reaches_target=F.isnull("shortfall"),
+            risk_after=probability(F.col("best.after")),
+            reaches_target=F.isnull("best.shortfall"),
         ),
-        "steps",
+        "best.steps",
         *[lever.column for lever in levers],
-        *named(**changes),
+        *[lever.change(taken[i]).alias(f"{lever.column}_change") for i, lever in enumerate(levers)],
     )

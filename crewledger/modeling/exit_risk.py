@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from crewledger.operators.frames import named
 from crewledger.schemas import DOUBLE, STRING, declare
 from crewledger.sources.literals import literal_rows
-from crewledger.sources.scratch import materialize
 from crewledger.sources.table import Table
 
 INTERCEPT = "intercept"
@@ -26,7 +25,7 @@ _REGULARIZATION = 0.01
 
 
 def _scaled(lowest: float, typical: float, highest: float) -> Callable[[Column], Column]:
-    """Distance from the typical value. Unknown counts as typical, an outlier as the nearer bound."""
+    """Distance from the typical value. Unknown counts as typical, an outlier as its bound."""
 
     def term(value: Column) -> Column:
         known = F.coalesce(value.try_cast("double"), F.lit(typical))
@@ -36,7 +35,7 @@ def _scaled(lowest: float, typical: float, highest: float) -> Callable[[Column],
 
 
 def _log_tenure(months: Column) -> Column:
-    """Zero at one year. Resignations rise and then fall with tenure, so its square is a term too."""
+    """Zero at one year. Resignations rise and fall with tenure, so its square is a term too."""
     return F.log1p(_scaled(0, 12, 480)(months) / 13)
 
 
@@ -57,19 +56,18 @@ TERMS: Mapping[str, tuple[str, Callable[[Column], Column]]] = {
 
 @dataclass(frozen=True)
 class ExitRiskModel:
-    """A weight for the intercept and for each of ``TERMS``. Scoring is a plain column expression."""
+    """A weight for the intercept and for each of ``TERMS``. Scoring is a column expression."""
 
     weights: Mapping[str, float]
 
     @classmethod
     def train(cls, features: DataFrame) -> ExitRiskModel:
-        """Fit to all the rows. Without any, every weight is 0 and every risk one half."""
-        inputs = F.array(*[term(F.col(column)) for column, term in TERMS.values()])
-        label = F.col("voluntary_exit_label").cast("double")
-        examples = materialize(features.select(*named(inputs=inputs, label=label)), "training")
-        if examples.isEmpty():
+        """Fit to all rows of a stored snapshot. Without any, every risk is one half."""
+        if features.isEmpty():
             return cls(dict.fromkeys([INTERCEPT, *TERMS], 0.0))
-        vectors = examples.select(array_to_vector("inputs").alias("features"), "label")
+        inputs = array_to_vector(F.array(*[term(F.col(column)) for column, term in TERMS.values()]))
+        label = F.col("voluntary_exit_label").cast("double")
+        vectors = features.select(*named(features=inputs, label=label))
         fitted = LogisticRegression(family="binomial", regParam=_REGULARIZATION).fit(vectors)
         coefficients = fitted.coefficients.toArray().tolist()
         return cls({INTERCEPT: fitted.intercept, **dict(zip(TERMS, coefficients))})
@@ -89,8 +87,8 @@ class ExitRiskModel:
 
     def contribution(self, column: str, value: Column) -> Column:
         """What a feature column adds to the log-odds when it holds ``value``."""
-        own = [term(value) * self.weights[name] for name, (of, term) in TERMS.items() if of == column]
-        return sum(own, F.lit(0.0))
+        own = {name: term for name, (source, term) in TERMS.items() if source == column}
+        return sum((term(value) * self.weights[name] for name, term in own.items()), F.lit(0.0))
 
     def log_odds(self) -> Column:
         """A feature row's log-odds of resigning."""

@@ -19,9 +19,11 @@ def pay_gap(
 ) -> DataFrame:
     """Women's log salary against men's on ``day``, once for each set of ``CONTROLS``."""
     staff = employees.where(employed_on(day) & F.col("gender").isin("F", "M"))
-    pay = compensation_as_of(compensation.select("employee_id", *RECORD_ORDER, "salary", "currency"), day)
+    salaries = compensation.select("employee_id", *RECORD_ORDER, "salary", "currency")
+    pay = compensation_as_of(salaries, day)
     order = ["review_date", "rating_id"]
-    reviews = ratings.where(F.col("review_date") <= day).select("employee_id", *order, "performance_rating")
+    scores = ratings.select("employee_id", *order, "performance_rating")
+    reviews = scores.where(F.col("review_date") <= day)
     sample = (
         with_job(staff, jobs, "job_level", "job_family")
         .join(pay.where(has_usable_salary()), "employee_id")

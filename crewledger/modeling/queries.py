@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.features.snapshots import features_of
+from crewledger.features.store import FeatureStore
 from crewledger.modeling.counterfactuals import HIGH_RISK, retention_plans
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
 from crewledger.modeling.pay_equity import pay_gap
@@ -24,13 +25,12 @@ def attrition_risk_model(
     score_on: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Train on one snapshot and score a later one, storing model and risks under ``target``."""
-    data = staged(spark, data_dir)
     target = target or scratch_folder(spark, "exit-risk")
-    trained = ExitRiskModel.train(features_of(data, [train_on]))
-    saved = trained.save(Table(spark, join_path(target, "model")))
-    scored = ExitRiskModel.load(saved).score(features_of(data, [score_on]))
-    predictions = write_predictions(Table(spark, join_path(target, "predictions")), scored, score_on)
-    return predictions.drop("snapshot_date")
+    past, present = _snapshots(spark, data_dir, train_on, score_on)
+    saved = ExitRiskModel.train(past).save(Table(spark, join_path(target, "model")))
+    scored = ExitRiskModel.load(saved).score(present)
+    predictions = Table(spark, join_path(target, "predictions"))
+    return write_predictions(predictions, scored, score_on).drop("snapshot_date")
 
 
 def retention_counterfactuals(
@@ -41,12 +41,13 @@ def retention_counterfactuals(
     high_risk: float = HIGH_RISK,
 ) -> DataFrame:
     """The smallest changes to pay, engagement and manager score that would lower a high risk."""
-    data = staged(spark, data_dir)
-    model = ExitRiskModel.train(features_of(data, [train_on]))
-    return retention_plans(features_of(data, [score_on]), model, high_risk)
+    past, present = _snapshots(spark, data_dir, train_on, score_on)
+    return retention_plans(present, ExitRiskModel.train(past), high_risk)
 
 
-def pay_equity_regression(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
+def pay_equity_regression(
+    spark: SparkSession, data_dir: str, day: date = CLOSING_DATE
+) -> DataFrame:
     """The gender pay gap: unadjusted, within jobs, and within jobs and ratings."""
     data = staged(spark, data_dir)
     return pay_gap(data.compensation, data.employees, data.raw["jobs"], data.ratings, day)
@@ -56,3 +57,9 @@ def tenure_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A censored log-normal fit of tenure for each performance tier."""
     data = staged(spark, data_dir)
     return tenure_by_tier(data.employees, data.events)
+
+
+def _snapshots(spark: SparkSession, data_dir: str, *dates: date) -> list[DataFrame]:
+    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
+    store.write(features_of(staged(spark, data_dir), dates), dates)
+    return [store.read([day]) for day in dates]

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import named
-
 # Added to every bin so that an empty one has a logarithm.
 _SMOOTHING = 1e-10
 
@@ -16,14 +14,10 @@ def tally(rows: DataFrame, value: str, scale: Sequence[int]) -> DataFrame:
 
     Rows off the scale, nulls too, have no row of their own but stay in the denominator.
     """
-    observed = F.col(value)
-    entries = [
-        F.struct(*named(score=F.lit(score).cast("long"), observations=F.count_if(observed == score)))
-        for score in scale
-    ]
-    counted = rows.agg(*named(entries=F.array(*entries), rows=F.count("*")))
-    return counted.select(F.inline("entries"), "rows").select(
-        "score", "observations", F.try_divide("observations", "rows").alias("share")
+    entries = ", ".join(f"{score}L, count_if(`{value}` = {score})" for score in scale)
+    counted = rows.selectExpr(f"map({entries}) AS per_score", "count(*) AS all_rows")
+    return counted.selectExpr("explode(per_score) AS (score, observations)", "all_rows").select(
+        "score", "observations", F.try_divide("observations", "all_rows").alias("share")
     )
 
 

@@ -1,6 +1,6 @@
 """Small helpers for combining DataFrames and asking how large they are."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from functools import reduce
 from typing import Protocol
 
@@ -8,9 +8,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.schemas import STRING, declare
-from crewledger.sources.literals import literal_rows
-
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a name: a dict, a data folder or a warehouse."""
@@ -23,18 +20,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def row_counts(frames: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of each frame, in one query. The parts of its key fill ``labels``."""
-    marks = union_all(rows.selectExpr(f"'{i}' AS frame") for i, rows in enumerate(frames.values()))
-    names = literal_rows(
-        marks.sparkSession,
-        [(str(i), *key) for i, key in enumerate(frames)],
-        declare(frame=STRING, **dict.fromkeys(labels, STRING)),
-    )
-    counted = names.join(marks.groupBy("frame").count(), "frame", "left")
-    return counted.select(*labels, F.zeroifnull("count").alias("row_count"))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR."""
     return reduce(lambda left, right: left | right, conditions)

@@ -100,8 +100,8 @@ def _fold(rows: DataFrame, into: str, measures: Sequence[str], distance: int) ->
 def _absorb(rows: DataFrame, folded: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add what ``_fold`` gathered to each node's own measures and height."""
     sums = {m: F.col(m) + F.zeroifnull(f"below.{m}") for m in measures}
-    absorbed = rows.join(folded, "node", "left")
-    return absorbed.withColumns({**sums, "height": F.greatest("height", "below.height")}).drop("below")
+    height = F.greatest("height", "below.height")
+    return rows.join(folded, "node", "left").withColumns({**sums, "height": height}).drop("below")
 
 
 def _climb(linked: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -151,7 +151,9 @@ def _double(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame:
     return _absorb(everyone, _fold(climbing, "ancestor", measures, reach), measures)
 
 
-def _total_around_loops(linked: DataFrame, climbed: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _total_around_loops(
+    linked: DataFrame, climbed: DataFrame, measures: Sequence[str]
+) -> DataFrame:
     """Totals, self included, and heights of loop members, whose doubled sums count laps twice.
 
     A loop is named by its lowest id, and a member's ``position`` is its distance to that node.

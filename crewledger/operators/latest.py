@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 def latest_record(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last record of each key in ``order``, whole and with its nulls. Null sorts first."""
-    rest = [name for name in records.columns if name not in (*keys, *order)]
+    values = [name for name in records.columns if name not in keys]
+    rest = [name for name in values if name not in order]
     latest = records.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
-    return latest.select(*keys, *[f"_latest.{name}" for name in records.columns if name not in keys])
+    return latest.select(*keys, *[f"_latest.{name}" for name in values])
 
 
 def latest_values(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -46,7 +46,9 @@ def _log_upper_tail(z: float) -> float:
     return -z * z / 2 - math.log(z) - _LOG_ROOT_TWO_PI + math.log1p(-(z**-2) + 3 * z**-4)
 
 
-def _censored_normal(values: np.ndarray, exact: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _censored_normal(
+    values: np.ndarray, exact: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Mean and deviation of a normal law from ``exact`` values and lower bounds for the rest.
 
     In terms of mean / deviation and 1 / deviation the log-likelihood is concave (Olsen,
@@ -62,7 +64,8 @@ def _censored_normal(values: np.ndarray, exact: np.ndarray, weights: np.ndarray)
         if point[1] <= 0:
             return -math.inf
         z = design @ point
-        return exact_weight * math.log(point[1]) + weights @ np.where(exact, -z * z / 2, log_tail(z))
+        per_value = np.where(exact, math.log(point[1]) - z * z / 2, log_tail(z))
+        return weights @ per_value
 
     point = np.array([0.0, 1.0])
     for _ in range(_MOST_NEWTON_STEPS):
@@ -70,7 +73,8 @@ def _censored_normal(values: np.ndarray, exact: np.ndarray, weights: np.ndarray)
         hazard = np.exp(-z * z / 2 - _LOG_ROOT_TWO_PI - log_tail(z))
         slope, curvature = np.where(exact, z, hazard), np.where(exact, 1, hazard * (hazard - z))
         gradient = [0, exact_weight / point[1]] - (weights * slope) @ design
-        information = np.diag([0, exact_weight / point[1] ** 2]) + design.T * weights * curvature @ design
+        information = (design.T * weights * curvature) @ design
+        information[1, 1] += exact_weight / point[1] ** 2
         step, reached = np.linalg.solve(information, gradient), likelihood(point)
         if np.abs(step).max() < 1e-7 * np.abs(point).max():
             shift, precision = point + step

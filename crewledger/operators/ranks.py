@@ -36,7 +36,8 @@ def _running(
             }
         )
     block = F.struct(*keys, F.spark_partition_id().alias("_number"))
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", block), "blocks")
+    in_ranges = rows.repartitionByRange(*keys, *order)
+    blocks = materialize(in_ranges.withColumn("_block", block), "blocks")
     group = [f"_block.{key}" for key in keys]
     offsets = (
         blocks.groupBy("_block")
@@ -53,12 +54,16 @@ def _running(
     )
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """Add ``before``, the sum over the group's earlier rows, and ``overall``, the group's sum."""
     return _running(rows, keys, order, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """Add ``before``, the maximum of the group's earlier rows, and ``overall``, the group's."""
     return _running(rows, keys, order, value, F.max, F.greatest)
 

@@ -55,10 +55,11 @@ def _fit(cells: Sequence[Row], treatment: str, controls: Sequence[str]) -> tuple
     treated = np.array([float(cell[treatment]) for cell in cells])
 
     # Each cell's terms, as positions in the design: the intercept and one category per control.
-    positions: dict[tuple, int] = {(): 0}
-    terms = np.array(
-        [[0, *(positions.setdefault((c, cell[c]), len(positions)) for c in controls)] for cell in cells]
-    )
+    terms = np.zeros((len(cells), 1 + len(controls)), dtype=int)
+    positions: dict[tuple, int] = {}
+    for row, cell in enumerate(cells):
+        for column, name in enumerate(controls, start=1):
+            terms[row, column] = positions.setdefault((name, cell[name]), 1 + len(positions))
 
     # Frisch-Waugh: take the controls out of outcome and treatment, then regress what is left.
     (outcome_left, treated_left), rank = _residuals(terms, counts, [means, treated])

@@ -72,7 +72,7 @@ class AcceptedValues(RowRule):
 
 @dataclass(frozen=True)
 class AcceptedRange(RowRule):
-    """The column lies within inclusive bounds, in the rows that meet the SQL condition ``where``."""
+    """The column lies within inclusive bounds, in rows that meet the SQL condition ``where``."""
 
     name = "accepted_range"
     lowest: float
@@ -111,7 +111,8 @@ class Relationship(Rule):
         return marked.select(*rows.columns, F.coalesce(name, F.isnotnull(self.column)).alias(name))
 
     def offending_rows(self, tables: Tables) -> DataFrame:
-        return self.with_verdict(tables[self.table], tables, "_orphan").where("_orphan").drop("_orphan")
+        judged = self.with_verdict(tables[self.table], tables, "_orphan")
+        return judged.where("_orphan").drop("_orphan")
 
 
 def run_rules(rules: Sequence[Rule], tables: Tables) -> DataFrame:

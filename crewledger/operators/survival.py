@@ -17,7 +17,8 @@ def kaplan_meier(spells: DataFrame, by: Sequence[str], duration: str, ended: str
     A spell censored at a duration is still at risk there. Spells are counted per duration
     first, so the windows grow with the length of the time axis, not with the population.
     """
-    counts = spells.groupBy(*by, duration).agg(*named(subjects=F.count("*"), exits=F.count_if(ended)))
+    per_duration = spells.groupBy(*by, duration)
+    counts = per_duration.agg(*named(subjects=F.count("*"), exits=F.count_if(ended)))
     group = Window.partitionBy(*by)
     at_risk = F.sum("subjects").over(group.orderBy(F.desc(duration)))
     survival = F.product(1 - F.col("exits") / F.col("at_risk")).over(group.orderBy(duration))

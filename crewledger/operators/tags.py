@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.frames import named, union_all
 
-IMMUTABLE, SLOWLY_MUTABLE, MUTABLE, LABEL = TAGS = ("immutable", "slowly_mutable", "mutable", "label")
+TAGS = ("immutable", "slowly_mutable", "mutable", "label")
+IMMUTABLE, SLOWLY_MUTABLE, MUTABLE, LABEL = TAGS
 _METADATA_KEY = "mutability"
 
 

@@ -62,8 +62,9 @@ class Versioning:
         whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         time, seen = F.col("valid_from"), F.max("seen_through").over(whole_key)
         same_time = F.lag(time).over(in_order) == time
-        problem = F.when(same_time & (F.lag("_digest").over(in_order) != F.col("_digest")), CONFLICT)
-        problem = problem.when(F.isnotnull("_digest") & (time <= seen), TOO_LATE)
+        other_row = F.lag("_digest").over(in_order) != F.col("_digest")
+        is_old = F.isnotnull("_digest") & (time <= seen)
+        problem = F.when(same_time & other_row, CONFLICT).when(is_old, TOO_LATE)
         marked = self.with_previous(rows, "_digest").withColumns(
             {"problem": problem, "seen_through": F.greatest(seen, F.max(time).over(whole_key))}
         )

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.operators.frames import row_counts
 from crewledger.plans.relations import (
     BUILD_STEPS,
     HISTORY,
@@ -14,9 +13,11 @@ from crewledger.plans.relations import (
     BuildSettings,
     Relation,
 )
+from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.files import Journal, join_path, qualified
 from crewledger.sources.folder import DataFolder
+from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import MissingTableError, Table
 from crewledger.warehouse.history import as_extract, merge_extracts
 
@@ -87,10 +88,19 @@ class Warehouse:
             if self.is_published(name):
                 self[name].createOrReplaceTempView(f"{relation.layer}_{name}")
 
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows in each of these published relations."""
+        frames = {name: self[name] for name in names}
+        return run_together(self.spark, lambda name: frames[name].count(), frames)
+
     def inventory(self, names: Iterable[str] = RELATIONS) -> DataFrame:
         """The layer, kind and number of rows of published relations."""
-        frames = {(RELATIONS[name].layer, name, RELATIONS[name].kind): self[name] for name in names}
-        return row_counts(frames, ["layer", "relation", "kind"])
+        rows = [
+            (RELATIONS[name].layer, name, RELATIONS[name].kind, count)
+            for name, count in self.row_counts(names).items()
+        ]
+        schema = declare(layer=STRING, relation=STRING, kind=STRING, row_count=BIGINT)
+        return literal_rows(self.spark, rows, schema)
 
     def _folder(self, name: str) -> str:
         return join_path(self.target, RELATIONS[name].layer, name)

@@ -10,7 +10,7 @@ from crewledger.features.declaration import FEATURE_MART, check_coverage, check_
 from crewledger.operators.frames import union_all
 from crewledger.operators.rules import RULE_COLUMNS, Rule, run_rules
 from crewledger.plans.build import Warehouse
-from crewledger.plans.relations import BUILD_STEPS, STAGING_VIEW_OF, BuildSettings
+from crewledger.plans.relations import BUILD_STEPS, RELATIONS, STAGING_VIEW_OF, BuildSettings
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
 from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.sources.folder import DataFolder
@@ -37,13 +37,11 @@ class GatedBuild:
 
     def summary(self) -> DataFrame:
         """One row per relation with its status and, unless it was skipped, its number of rows."""
-        schema = declare(relation=STRING, status=STRING)
-        statuses = literal_rows(self.warehouse.spark, self.status.items(), schema)
         built = [name for name, status in self.status.items() if status != SKIPPED]
-        if not built:
-            return statuses.selectExpr("*", "bigint(NULL) AS row_count")
-        counts = self.warehouse.inventory(built).select("relation", "row_count")
-        return statuses.join(counts, "relation", "left")
+        counts = self.warehouse.row_counts(built)
+        rows = [(name, status, counts.get(name)) for name, status in self.status.items()]
+        schema = declare(relation=STRING, status=STRING, row_count=BIGINT)
+        return literal_rows(self.warehouse.spark, rows, schema)
 
 
 def gated_build(
@@ -73,8 +71,7 @@ def gated_build(
     warehouse.report(FAILED_RULES_REPORT).replace(
         literal_rows(warehouse.spark, failures, _FAILURE).coalesce(1)
     )
-    of_relations = {relation.name: status[relation.name] for step in BUILD_STEPS for relation in step}
-    return GatedBuild(warehouse, of_relations, failures)
+    return GatedBuild(warehouse, {name: status[name] for name in RELATIONS}, failures)
 
 
 def _tests(warehouse: Warehouse, names: Collection[str], rules: Sequence[Rule]) -> list[DataFrame]:

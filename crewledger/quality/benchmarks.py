@@ -60,14 +60,14 @@ def workforce_metrics(
     enps = net_promoter_score(
         F.count_if(scores_as_promoter()), F.count_if(scores_as_detractor()), F.count("*")
     )
-    ratio = "latest_compa_ratio"
+    ratio, mean_span = "latest_compa_ratio", F.zeroifnull(F.avg("direct_reports"))
     summaries = [
         events.agg(*named(exits=F.count_if("is_any_term"), regrettable_share=regretted)).select(
             (exits_per_head / years).alias("annual_attrition"), "regrettable_share"
         ),
         responses.agg(enps.alias("enps")),
         ratios.agg(*named(compa_mean=F.avg(ratio), compa_std=F.stddev_samp(ratio))),
-        direct_reports(employees).agg(F.zeroifnull(F.avg("direct_reports")).alias("span_of_control")),
+        direct_reports(employees).agg(mean_span.alias("span_of_control")),
     ]
     return union_all(one_row.unpivot([], None, "metric", "value") for one_row in summaries)
 
@@ -127,27 +127,28 @@ def check_correlations(frame: DataFrame, events: DataFrame) -> DataFrame:
 
     ``frame`` is the employee analysis frame. Significance is reported but decides nothing.
     """
-    per_employee = frame.selectExpr(
-        "stack(2, 'rating_vs_exit', double(is_terminated), 'rating_vs_compa', latest_compa_ratio)"
-        " AS (pair, outcome)",
-        "modal_rating",
-        "1L AS count",
-    )
-    per_resignation = (
+    resignations = (
         events.where("is_voluntary_term")
-        .groupBy("employee_id", F.col("is_regrettable").cast("double").alias("outcome"))
-        .count()
-        .join(frame, "employee_id")
-        .selectExpr("'rating_vs_regrettable' AS pair", "outcome", "modal_rating", "count")
+        .groupBy("employee_id")
+        .agg(*named(regretted=F.count_if("is_regrettable"), marked=F.count("is_regrettable")))
     )
-    observations = union_all([per_employee, per_resignation])
-    measured = spearman(observations, ["pair"], "modal_rating", "outcome", weight="count")
+    observations = frame.join(resignations, "employee_id", "left").selectExpr(
+        "modal_rating",
+        """stack(4,
+            'rating_vs_exit', double(is_terminated), 1L,
+            'rating_vs_compa', latest_compa_ratio, 1L,
+            'rating_vs_regrettable', 1D, regretted,
+            'rating_vs_regrettable', 0D, marked - regretted
+        ) AS (pair, outcome, times)""",
+    ).where("times > 0")
+    measured = spearman(observations, ["pair"], "modal_rating", "outcome", "times")
     expected = literal_rows(
         frame.sparkSession, EXPECTED_SIGNS.items(), declare(pair=STRING, sign=BIGINT)
     )
     n = F.zeroifnull("n")
     rho = F.when(n >= MIN_OBSERVATIONS, F.col("rho"))
-    verdict = F.when(n < MIN_OBSERVATIONS, "SKIP").when(rho * F.col("sign") > MIN_CORRELATION, "PASS")
+    as_expected = rho * F.col("sign") > MIN_CORRELATION
+    verdict = F.when(n < MIN_OBSERVATIONS, "SKIP").when(as_expected, "PASS")
     return expected.join(measured, "pair", "left").select(
         "pair",
         *named(

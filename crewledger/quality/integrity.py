@@ -139,7 +139,7 @@ def under_age_hires(employees: DataFrame, legal_age: int = LEGAL_HIRING_AGE) ->
 
 
 def roster_event_differences(employees: DataFrame, events: DataFrame, log_start: date) -> DataFrame:
-    """The hires and exits that only the roster or only the log has, and which it is ``found_in``."""
+    """The hires and exits that are ``found_in`` only the roster or only the log."""
     fact = ("employee_id", "event_type", "event_date")
     sides = {
         "roster": events_from_roster(employees, log_start),
@@ -154,7 +154,9 @@ def roster_event_differences(employees: DataFrame, events: DataFrame, log_start:
     )
 
 
-def headcount_rollforward(employees: DataFrame, event_fact: DataFrame, months: MonthRange) -> DataFrame:
+def headcount_rollforward(
+    employees: DataFrame, event_fact: DataFrame, months: MonthRange
+) -> DataFrame:
     """Per department and month, the change in headcount that logged hires and exits do not explain.
 
     An event on the first of a month is already in that day's headcount, so it counts as a flow of

@@ -5,17 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import Tables, named, row_counts, total
+from crewledger.operators.frames import Tables
 from crewledger.operators.rules import Relationship, RowRule, Rule
 from crewledger.operators.skew import lookup
 from crewledger.quality.suites import EMPLOYEE_RECORDS, SOURCE_RULES, STAGING_RULES
+from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
+from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import Draft, Table
 from crewledger.warehouse.staging import staging_views
 
 QUARANTINED_EMPLOYEE = "employee_id.quarantined_employee"
 
+_TALLY = declare(
+    table_name=STRING,
+    input_rows=BIGINT,
+    repeated_rows=BIGINT,
+    quarantined_rows=BIGINT,
+    clean_rows=BIGINT,
+)
+
 
 def quarantine_staging(
     raw: Tables, target: str, rules: Sequence[Rule] = (*SOURCE_RULES, *STAGING_RULES)
@@ -53,27 +63,14 @@ def quarantine_staging(
 
 def quarantine_tally(raw: Tables, tables: dict[str, Table]) -> DataFrame:
     """Per table, how its raw rows divide into copies, quarantined rows and clean rows."""
-    stored = {}
-    for name, table in tables.items():
-        stored[name, "input"] = raw[name]
-        stored[name, "quarantined"] = table.quarantine.read()
-        stored[name, "clean"] = table.read()
-    given, quarantined, clean = (
-        total(F.when(F.col("side") == side, F.col("row_count")))
-        for side in ("input", "quarantined", "clean")
-    )
-    return (
-        row_counts(stored, ["table_name", "side"])
-        .groupBy("table_name")
-        .agg(
-            *named(
-                input_rows=given,
-                repeated_rows=given - quarantined - clean,
-                quarantined_rows=quarantined,
-                clean_rows=clean,
-            )
-        )
-    )
+    spark = raw["employees"].sparkSession
+
+    def tally(name: str) -> tuple:
+        stored = (raw[name], tables[name].quarantine.read(), tables[name].read())
+        given, quarantined, clean = (rows.count() for rows in stored)
+        return name, given, given - quarantined - clean, quarantined, clean
+
+    return literal_rows(spark, run_together(spark, tally, tables).values(), _TALLY)
 
 
 def _split(table: Table, rows: DataFrame, columns: list[str], broken: dict[str, Column]) -> Draft:

@@ -115,4 +115,5 @@ def dataset_validation(spark: SparkSession, data_dir: str, target: str | None =
 def staging_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split each staging view into a clean table and a quarantine, and count what went where."""
     raw = DataFolder(spark, data_dir)
-    return quarantine_tally(raw, quarantine_staging(raw, target or scratch_folder(spark, "screened")))
+    tables = quarantine_staging(raw, target or scratch_folder(spark, "screened"))
+    return quarantine_tally(raw, tables)

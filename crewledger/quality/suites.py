@@ -59,7 +59,8 @@ SOURCE_RULES = (
     *_keyed("departments", "dept_id"),
     *_keyed("jobs", "job_id"),
     *_keyed("locations", "location_id"),
-    *_keyed("employees", "employee_id", "hire_date", "job_id", "gender", "birth_date", "age_at_hire"),
+    *_keyed("employees", "employee_id", "hire_date", "job_id", "gender"),
+    *_filled("employees", "birth_date", "age_at_hire"),
     *_keyed("workforce_events", "event_id", "employee_id", "event_date", "event_type"),
     *_keyed("compensation", "comp_id", "employee_id", "effective_date"),
     *_keyed("performance_ratings", "rating_id", "employee_id", "review_date"),

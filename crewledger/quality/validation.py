@@ -26,7 +26,8 @@ def validate(raw: Tables) -> DataFrame:
     employees, events, responses = data.employees, data.events, data.surveys
     spark = employees.sparkSession
     shared = {"ratings": modal_ratings(data.ratings), "ratios": latest_ratios(data.compensation)}
-    modal, ratios = run_together(spark, lambda name: materialize(shared[name], name), shared).values()
+    stored = run_together(spark, lambda name: materialize(shared[name], name), shared)
+    modal, ratios = stored["ratings"], stored["ratios"]
 
     def scalars() -> DataFrame:
         metrics = benchmarks.workforce_metrics(employees, events, ratios, responses)

@@ -29,8 +29,9 @@ def enps_by_group(responses: DataFrame, employees: DataFrame) -> DataFrame:
         )
     )
     sliced = per_employee.join(employees, "employee_id", "left").selectExpr(
-        "stack(4, 'overall', NULL, 'department', dept_id, 'location', location_id, 'gender', gender)"
-        " AS (slice, group_value)",
+        """stack(4,
+            'overall', NULL, 'department', dept_id, 'location', location_id, 'gender', gender
+        ) AS (slice, group_value)""",
         *counts,
     )
     always = literal_rows(responses.sparkSession, [["overall"]], declare(slice=STRING))
@@ -76,10 +77,11 @@ def survey_reach(survey_fact: DataFrame) -> DataFrame:
 
     Each quarter is sketched once and the sketches are merged for the longer periods.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("employee_id"), _SKETCH_BITS)
     quarters = (
         survey_fact.where("survey_date IS NOT NULL")
         .groupBy("dept_id", F.trunc("survey_date", "quarter").alias("quarter"))
-        .agg(*named(rows=F.count("*"), people=F.hll_sketch_agg(F.xxhash64("employee_id"), _SKETCH_BITS)))
+        .agg(*named(rows=F.count("*"), people=sketch))
     )
     periods = F.array(quarter_label("quarter"), F.year("quarter").cast("string"), F.lit("all"))
     respondents = F.hll_sketch_estimate(F.hll_union_agg("people"))

@@ -31,7 +31,7 @@ def reporting_chain(employees: DataFrame) -> DataFrame:
 
 
 def org_rollup(employees: DataFrame, day: date) -> DataFrame:
-    """Each manager's whole organisation: size, staff on ``day`` and resignations in the past year."""
+    """Each manager's whole organisation: size, staff on ``day`` and the year's resignations."""
     exit_date = F.col("exit_date")
     in_past_year = (exit_date > F.add_months(F.lit(day), -12)) & (exit_date <= day)
     counted = {

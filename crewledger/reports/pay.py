@@ -65,10 +65,12 @@ def compa_ratio_heatmap(
     compensation: DataFrame, employees: DataFrame, jobs: DataFrame, day: date
 ) -> DataFrame:
     """Mean and exact median compa-ratio of the staff on ``day``, by department and job level."""
-    ratios = compensation_as_of(compensation.select("employee_id", *RECORD_ORDER, "compa_ratio"), day)
+    ratios = compensation.select("employee_id", *RECORD_ORDER, "compa_ratio")
     staff = with_job(employees.where(employed_on(day)), jobs, "job_level").drop("compa_ratio")
-    cells = mean_and_median(staff.join(ratios, "employee_id"), ["dept_id", "job_level"], "compa_ratio")
-    return cells.withColumnsRenamed({"n": "employees", "mean": "mean_ratio", "median": "median_ratio"})
+    paid = staff.join(compensation_as_of(ratios, day), "employee_id")
+    return mean_and_median(paid, ["dept_id", "job_level"], "compa_ratio").withColumnsRenamed(
+        {"n": "employees", "mean": "mean_ratio", "median": "median_ratio"}
+    )
 
 
 def monthly_payroll(compensation: DataFrame, employees: DataFrame, months: MonthRange) -> DataFrame:
@@ -82,7 +84,8 @@ def monthly_payroll(compensation: DataFrame, employees: DataFrame, months: Month
         *RECORD_ORDER,
         *named(from_month=in_force_from, salary=F.when(has_usable_salary(), F.col("salary"))),
     )
-    superseded_in = F.lead("from_month").over(Window.partitionBy("employee_id").orderBy("from_month"))
+    in_order = Window.partitionBy("employee_id").orderBy("from_month")
+    superseded_in = F.lead("from_month").over(in_order)
     pay = (
         latest_record(records, ["employee_id", "from_month"], RECORD_ORDER)
         .select("employee_id", "salary", "from_month", superseded_in.alias("to_month"))
@@ -126,5 +129,6 @@ def pay_percentiles(
     estimates = F.percentile_approx("salary", [p / 100 for p in percents], _PERCENTILE_ACCURACY)
     year = F.year("effective_date").cast("long").alias("pay_year")
     return usable.groupBy("pay_band_id", year).agg(
-        F.count("*").alias("records"), *[estimates[i].alias(f"p{p}") for i, p in enumerate(percents)]
+        F.count("*").alias("records"),
+        *[estimates[i].alias(f"p{percent}") for i, percent in enumerate(percents)],
     )

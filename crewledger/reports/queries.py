@@ -36,7 +36,10 @@ def org_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_headcount(
-    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, last_day: date = CLOSING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    last_day: date = CLOSING_DATE,
 ) -> DataFrame:
     """Monthly headcount by the department that people were in at the time."""
     data = staged(spark, data_dir)
@@ -55,7 +58,8 @@ def attrition_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     data = staged(spark, data_dir)
     months = observed_months(data.events)
     exits = with_tenure(terminations(data.events), data.employees)
-    return attrition.attrition_kpis(exits, overview.monthly_headcount(data.employees, months), months)
+    headcount = overview.monthly_headcount(data.employees, months)
+    return attrition.attrition_kpis(exits, headcount, months)
 
 
 def attrition_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

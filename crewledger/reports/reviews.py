@@ -66,8 +66,8 @@ def review_schedule(employees: DataFrame, until: date, *columns: str) -> DataFra
     """
     kinds = employees.select("*", F.explode(_cadences()).alias("kind", "cadence"))
     last_step = F.floor(months_crossed("hire_date", _schedule_end(until)) / F.col("cadence"))
-    first_step = F.lit(1).cast("long")
-    steps = kinds.where(last_step >= 1).withColumn("step", F.explode(F.sequence(first_step, last_step)))
+    each_step = F.explode(F.sequence(F.lit(1), last_step))
+    steps = kinds.where(last_step >= 1).withColumn("step", each_step)
     mid_year, year_end = REVIEW_CYCLES
     cycle = F.when(F.col("step") % 2 == 1, mid_year).otherwise(year_end)
     return _keep_due(steps, until).select(

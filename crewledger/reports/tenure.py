@@ -21,18 +21,19 @@ def tenure_spells(employees: DataFrame, events: DataFrame, *columns: str) -> Dat
     It ends at their first logged exit on or after the hire (``exited``), or else is censored at
     the log's last date. Stays of unknown or negative length are left out. ``columns`` are kept.
     """
-    exit_days = events.where("is_any_term").selectExpr("employee_id AS leaver", "event_date").distinct()
+    exit_days = events.where("is_any_term").selectExpr("employee_id AS leaver", "event_date")
     since_hire = F.expr("leaver = employee_id AND event_date >= hire_date")
     first_exits = (
         employees.where("hire_date IS NOT NULL")
-        .join(exit_days, since_hire, "left")
+        .join(exit_days.distinct(), since_hire, "left")
         .groupBy("employee_id", "hire_date", *columns)
         .agg(F.min("event_date").alias("left_on"))
     )
     log_end = events.agg(F.max("event_date")).scalar()
     days = F.datediff(F.coalesce("left_on", log_end), "hire_date").cast("long")
+    exited = F.isnotnull("left_on")
     return (
-        first_exits.select("employee_id", *columns, *named(exited=F.isnotnull("left_on"), days=days))
+        first_exits.select("employee_id", *columns, *named(exited=exited, days=days))
         .where("days >= 0")
         .withColumn("tenure_months", F.round(F.col("days") / DAYS_PER_MONTH, 1))
     )

@@ -32,7 +32,8 @@ def workforce_kpis(activity: DataFrame, months: MonthRange) -> DataFrame:
         .withColumn("period", periods)
         .groupBy("period")
         .agg(
-            *named(headcount=F.max_by("headcount", "month_start"), avg_headcount=F.avg("headcount")),
+            F.max_by("headcount", "month_start").alias("headcount"),
+            F.avg("headcount").alias("avg_headcount"),
             *[F.sum(flow).alias(flow) for flow in ("hires", "exits", "net_change")],
         )
         .select("*", *_rates())
@@ -48,7 +49,8 @@ def org_breakdown(overview: DataFrame, months: MonthRange) -> DataFrame:
         .otherwise("both")
     )
     closing = F.when(F.col("month_start") == months.last_month_start(), F.col("headcount"))
-    figures = overview.groupingSets([department, level, department + level], *department, *level).agg(
+    both = department + level
+    figures = overview.groupingSets([department, level, both], *both).agg(
         *named(
             slice=slice_name,
             headcount=total(closing),
@@ -59,7 +61,9 @@ def org_breakdown(overview: DataFrame, months: MonthRange) -> DataFrame:
     return figures.select("slice", *figures.drop("slice").columns, *_rates())
 
 
-def historical_headcount(employees: DataFrame, extracts: DataFrame, months: MonthRange) -> DataFrame:
+def historical_headcount(
+    employees: DataFrame, extracts: DataFrame, months: MonthRange
+) -> DataFrame:
     """Monthly headcount by the department that the latest extract showed at the time.
 
     Before someone's first extract that extract's department applies; without any, the roster's.

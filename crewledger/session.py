@@ -18,7 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A build has several hundred stages, far more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

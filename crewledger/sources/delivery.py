@@ -30,7 +30,8 @@ class Delivery:
     def in_folder(cls, spark: SparkSession, folder: str) -> Delivery:
         """The files in a folder, recognised by their names, sizes and times."""
         listing = spark.read.format("binaryFile").options(**DELIVERY_FILES).load(folder)
-        return cls(spark, _fingerprint(listing.drop("content")), lambda: read_delivery(spark, folder))
+        fingerprint = _fingerprint(listing.drop("content"))
+        return cls(spark, fingerprint, lambda: read_delivery(spark, folder))
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Delivery:

@@ -1,4 +1,4 @@
-"""DataFrames made from declarations in the code, such as rule lists and score scales."""
+"""DataFrames of a few rows: declarations such as rule lists, and reports of a fixed length."""
 
 from collections.abc import Iterable, Sequence
 
@@ -9,8 +9,15 @@ from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few fixed rows. Passing them as Arrow gives a relation of known size that needs no Python
-    worker, where a plain list would become an RDD.
+    """A few fixed rows.
+
+    Passed as Arrow they become a relation of known size; a plain list would need Python workers.
     """
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def computed(report: DataFrame) -> DataFrame:
+    """Run a report whose length does not depend on the data, so that it can be used repeatedly."""
+    return literal_rows(report.sparkSession, report.collect(), report.schema)

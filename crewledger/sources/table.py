@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crewledger.sources.files import Journal, exists, join_path, list_names, locate
+from crewledger.sources.files import Journal, join_path, list_names, locate
 from crewledger.sources.literals import literal_rows
 
 WHOLE = "all"
@@ -45,7 +45,8 @@ class Draft:
         if split_by is None:
             rows.write.parquet(self._path)
             return
-        rows.withColumn(_SPLIT_COLUMN, split_by).write.parquet(self._path, partitionBy=_SPLIT_COLUMN)
+        marked = rows.withColumn(_SPLIT_COLUMN, split_by)
+        marked.write.partitionBy(_SPLIT_COLUMN).parquet(self._path)
         for name in list_names(self._spark, self._path):
             if name.startswith(f"{_SPLIT_COLUMN}="):
                 self.splits.add(name.partition("=")[2])
@@ -125,7 +126,7 @@ class Table:
 
     def publish_splits(self, draft: Draft, splits: Collection[str]) -> None:
         """Make each of these splits the part of that label, all at once, and keep the others."""
-        self._record(draft.schema, {**self.parts(), **{name: draft.folder(name) for name in splits}})
+        self._record(draft.schema, self.parts() | {name: draft.folder(name) for name in splits})
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, safe to clear away while no job uses the table."""

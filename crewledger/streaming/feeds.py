@@ -1,8 +1,10 @@
 """Input tables and deliveries as streams."""
 
+from collections.abc import Iterator
 from math import ceil
 from urllib.parse import unquote
 
+from pyarrow import RecordBatch, compute
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.schemas import INPUT_SCHEMAS
@@ -29,6 +31,20 @@ def read_csv_feed(
     return with_origin(reader.text(folder), folder)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however late its copies come.
+
+    A stream's own deduplication sends all copies of a key to one task, with no partial step before
+    the shuffle. So copies are first dropped within each Arrow batch, where they were read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        for batch in batches:
+            yield batch.take(compute.index_in(compute.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def replay(data: DataFolder, table: str, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of a few batches, to bring a job up to date with it.
 

@@ -19,6 +19,7 @@ from crewledger.session import run_together
 from crewledger.sources.delivery import number_lines
 from crewledger.sources.files import join_path
 from crewledger.sources.table import Table
+from crewledger.streaming.feeds import first_arrivals
 from crewledger.streaming.sinks import StreamJob, TotalsJob, UpsertJob, batch_label
 from crewledger.warehouse import history
 from crewledger.warehouse.staging import stage_events, stage_surveys
@@ -45,7 +46,7 @@ class MonthlyFlows(DepartmentTotals):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flows = stage_events(stream).where("event_date IS NOT NULL AND (is_hire OR is_any_term)")
-        return flows.dropDuplicates(["event_id"])
+        return first_arrivals(flows, "event_id")
 
     def subtotals(self, batch: DataFrame) -> DataFrame:
         month = F.trunc("event_date", "month").alias("month_start")
@@ -134,9 +135,7 @@ class EmployeeHistory(UpsertJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         versioning = history.EMPLOYEE_VERSIONING
         if self.table.exists():
-            touched = batch.select("employee_id").distinct()
-            known = self.current_rows().join(touched, "employee_id", "left_semi")
-            changes = versioning.revise(known, batch)
+            changes = versioning.revise(self.current_rows(batch.select("employee_id")), batch)
         else:
             changes = versioning.with_ends(batch.distinct())
         super().store(changes, batch_id)
@@ -193,4 +192,4 @@ class FileIngest(StreamJob):
 
 
 def _distinct_responses(stream: DataFrame) -> DataFrame:
-    return stage_surveys(stream).where("survey_date IS NOT NULL").dropDuplicates(["survey_id"])
+    return stage_surveys(first_arrivals(stream.where("survey_date IS NOT NULL"), "survey_id"))

@@ -123,9 +123,12 @@ class UpsertJob(StreamJob):
             folded = self._newest(union_all([changes, self.table.read()]))
             self.table.replace(folded, batch_label(batch_id))
 
-    def current_rows(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest(self.table.read()).drop("_batch")
+    def current_rows(self, matching: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of those ``matching`` a frame of some key columns."""
+        rows = self.table.read()
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return self._newest(rows).drop("_batch")
 
     def result(self) -> DataFrame:
         return self.current_rows()
@@ -136,7 +139,7 @@ class UpsertJob(StreamJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those state settings that it lacks; a query takes them along as it starts."""
+    """Lend the session the state settings it lacks; a query takes them along as it starts."""
     lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in lent:
         spark.conf.set(name, STATE_SETTINGS[name])

@@ -35,7 +35,7 @@ def job_dimension(jobs: DataFrame) -> DataFrame:
 
 
 def member_directory(departments: DataFrame, jobs: DataFrame, locations: DataFrame) -> DataFrame:
-    """The members of the three organisation dimensions in one list, as for a dashboard's filters."""
+    """The members of the three organisation dimensions in one list, as filters need them."""
 
     def members(dimension: str, rows: DataFrame, *columns: str) -> DataFrame:
         roles = ("member_id", "member_name", "member_type", "member_group")

@@ -32,8 +32,8 @@ def event_fact(events: DataFrame, employees: DataFrame) -> DataFrame:
 def compensation_fact(compensation: DataFrame, employees: DataFrame, jobs: DataFrame) -> DataFrame:
     """Pay records with department, job, location, gender and the job's level, family and band."""
     of_job = ("job_level", "job_family", "band_midpoint")
-    placed = with_job(employees, jobs, *of_job)
-    return with_employee(compensation, placed, "dept_id", "job_id", "location_id", "gender", *of_job)
+    of_employee = ("dept_id", "job_id", "location_id", "gender")
+    return with_employee(compensation, with_job(employees, jobs, *of_job), *of_employee, *of_job)
 
 
 def rating_fact(ratings: DataFrame, employees: DataFrame) -> DataFrame:

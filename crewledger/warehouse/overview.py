@@ -45,7 +45,9 @@ def employment_spans(employees: DataFrame, months: MonthRange) -> DataFrame:
     return with_span(employees.where("hire_date IS NOT NULL"), starts, ends)
 
 
-def monthly_headcount(employees: DataFrame, months: MonthRange, by: Sequence[str] = ()) -> DataFrame:
+def monthly_headcount(
+    employees: DataFrame, months: MonthRange, by: Sequence[str] = ()
+) -> DataFrame:
     """Employees on the first day of each month, per group that has any."""
     return count_by_month(employment_spans(employees, months), by, "headcount")
 

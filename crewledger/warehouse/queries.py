@@ -46,7 +46,9 @@ def succession_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir).succession
 
 
-def events_from_roster(spark: SparkSession, data_dir: str, log_start: date = LOG_START) -> DataFrame:
+def events_from_roster(
+    spark: SparkSession, data_dir: str, log_start: date = LOG_START
+) -> DataFrame:
     """A hire and exit log derived from the roster alone."""
     return staging.events_from_roster(staged(spark, data_dir).employees, log_start)
 
@@ -104,7 +106,8 @@ def rating_fact(spark: SparkSession, data_dir: str, target: str | None = None) -
 def survey_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the survey answers with each employee's current organisation."""
     data = staged(spark, data_dir)
-    return _publish(facts.survey_fact(data.surveys, data.employees), target, "fact_survey_responses")
+    fact = facts.survey_fact(data.surveys, data.employees)
+    return _publish(fact, target, "fact_survey_responses")
 
 
 def employee_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -138,7 +141,8 @@ def monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow side of the overview: hires and exits per month, department, level and family."""
     data = staged(spark, data_dir)
-    events = overview.with_job_group(facts.event_fact(data.events, data.employees), data.raw["jobs"])
+    fact = facts.event_fact(data.events, data.employees)
+    events = overview.with_job_group(fact, data.raw["jobs"])
     months = dimensions.observed_months(data.events)
     return overview.monthly_flows(events, months, overview.ORGANISATION)
 

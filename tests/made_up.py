@@ -8,7 +8,11 @@ from crewledger.schemas import RAW_SCHEMAS
 
 Rows = list[dict]
 
-ODD_NAMES = ["Ada", " padded ", 'quo"te', "com,ma", "back\\slash", "two\nlines", "Żółć", "😀", "", None]
+ODD_NAMES = [
+    "Ada", " padded ", 'quo"te', "com,ma", "back\\slash", "two\nlines", "Żółć", "😀", "", None
+]
+ODD_NUMBERS = ["", " 5", "+5", "5.", ".5", "1e3", "1d", "NaN", "0x1", "9" * 20, "TRUE", "yes", "٣"]
+ODD_DATES = ["2024-02-30", "2024-2-3", "0000-01-01", "2024-01-05 ", "2024-01-05T00:00"]
 
 # Days on which a report's window, snapshot or label begins or ends, and month ends.
 EDGE_DAYS = [
@@ -71,7 +75,9 @@ def tidy_company(size: int = 12) -> dict[str, Rows]:
         "departments": single("departments", "D1", "Sales"),
         "jobs": single("jobs", "J1", "Seller", "IC1", "Selling", False, "STANDARD", 50_000),
         "locations": single("locations", "L1", "Dock", "OFFICE", "North"),
-        "employees": [{"employee_id": who, "compa_ratio": 1.0, **place, **traits} for who in people],
+        "employees": [
+            {"employee_id": who, "compa_ratio": 1.0, **place, **traits} for who in people
+        ],
         "workforce_events": per_person("workforce_events", hired, "hire", False),
         "compensation": per_person("compensation", hired, 50_000.0, "USD", "B1", 1.0),
         "performance_ratings": per_person("performance_ratings", seen, "MID", 3, "MID"),
@@ -97,10 +103,13 @@ class _MessyCompany:
     def someone(self) -> str:
         """A third of the time the same person, and now and then nobody on the roster."""
         stranger = self.one_of("e001", "E001 ", "X1", "X2", "X3", "X4", "￮", "𝔛")
-        return self.random.choices([self.people[1], self.one_of(*self.people), stranger], [5, 9, 1])[0]
+        candidates = [self.people[1], self.one_of(*self.people), stranger]
+        return self.random.choices(candidates, [5, 9, 1])[0]
 
     def ratio(self) -> float | None:
-        return self.one_of(None, -0.0, 0.7, 0.77, 0.98, 1.05, 1.33, 1.4, 9.5, self.random.gauss(1, 0.1))
+        return self.one_of(
+            None, -0.0, 0.7, 0.77, 0.98, 1.05, 1.33, 1.4, 9.5, self.random.gauss(1, 0.1)
+        )
 
     def score(self) -> float | None:
         return self.one_of(None, 0.5, 1.0, 2.25, 3.5, 5.0, 7.0)
@@ -152,19 +161,18 @@ class _MessyCompany:
             states = [employee, employee | dict([self.one_of(*self.place().items())])]
             states.append(employee | self.place())
             for run in self.random.sample(RUN_TIMES, self.random.randint(1, len(RUN_TIMES))):
-                seen = self.one_of(*states) | {"extracted_at": run, "last_name": self.one_of("A", "B")}
+                seen = dict(self.one_of(*states), extracted_at=run, last_name=self.one_of("A", "B"))
                 rows.append({name: seen[name] for name in names})
         return self.resend(rows)
 
     def damage(self, table: str, row: dict) -> str:
         values = [row.get(name) for name in RAW_SCHEMAS[table].names]
         if self.random.random() < 0.25:
-            values[self.random.randrange(len(values))] = self.one_of(
-                *["", " 5", "+5", "5.", ".5", "1e3", "1d", "NaN", "0x1", "9" * 20, "TRUE", "yes", "٣"],
-                *["2024-02-30", "2024-2-3", "0000-01-01", "2024-01-05 ", "2024-01-05T00:00"],
-            )
+            values[self.random.randrange(len(values))] = self.one_of(*ODD_NUMBERS, *ODD_DATES)
         line = csv_line(values, quote_all=self.random.random() < 0.2)
-        broken = ["", " ", line + ",", line.rpartition(",")[0], '"' + line, 'a"b' + line, '"a"b' + line]
+        broken = [
+            "", " ", line + ",", line.rpartition(",")[0], '"' + line, 'a"b' + line, '"a"b' + line
+        ]
         return self.random.choices([line, self.one_of(*broken)], [9, 1])[0]
 
     def delivery(self, tables: dict[str, Rows]) -> Rows:
@@ -247,7 +255,9 @@ def messy_company(seed: int, size: int = 150) -> dict[str, Rows]:
             "succession_plan", 2, lambda: (one_of(None, -1, 0, 0, 1, 40), draw.flag())
         ),
     }
-    stale = [{}, {}, {"birth_date": None}, {"perf_tier": 2}, {"exit_date": None}, {"compa_ratio": 0.9805}]
+    stale = [
+        {}, {}, {"birth_date": None}, {"perf_tier": 2}, {"exit_date": None}, {"compa_ratio": 0.9805}
+    ]
     return tables | {
         "roster_extracts": draw.extracts(employees),
         "mirror_employees": [row | one_of(*stale) for row in [*employees[9:], draw.employee("X1")]],

@@ -44,7 +44,9 @@ def test_published_relations_hold_the_models_rows(spark, messy_dir, tmp_path):
     assert any("core/fact_workforce_events" in file for file in read_by_mart)
 
 
-def test_building_again_continues_the_history_and_one_relation_can_be_rebuilt(spark, tidy_dir, tmp_path):
+def test_building_again_continues_the_history_and_one_relation_can_be_rebuilt(
+    spark, tidy_dir, tmp_path
+):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     with pytest.raises(MissingTableError):
         warehouse.build(BuildSettings(tidy_dir, DAY), only=["v_attrition_features"])
@@ -57,7 +59,9 @@ def test_building_again_continues_the_history_and_one_relation_can_be_rebuilt(sp
     moved["employees"][0]["dept_id"] = None
     later = BuildSettings(write_folder(tmp_path / "moved", moved), date(2024, 6, 1))
     job_files = warehouse["dim_job"].inputFiles()
-    warehouse.build(later, only=["stg_employees_current", "dim_employee_snapshot", "v_attrition_features"])
+    warehouse.build(
+        later, only=["stg_employees_current", "dim_employee_snapshot", "v_attrition_features"]
+    )
     assert warehouse["dim_employee_snapshot"].count() == 13
     assert warehouse["v_attrition_features"].first().snapshot_date == date(2024, 6, 1)
     assert warehouse["v_workforce_overview"].count() == 1
@@ -82,7 +86,9 @@ def test_a_failure_blocks_its_dependants_and_spares_the_rest(spark, tidy_dir, tm
         "dim_location": "failed",
         "v_attrition_features": "failed",
     }
-    assert_same_rows(second.summary().collect(), run_sql(plain_sql("gated_warehouse_build"), source)[1])
+    assert_same_rows(
+        second.summary().collect(), run_sql(plain_sql("gated_warehouse_build"), source)[1]
+    )
     assert Warehouse(spark, warehouse.target)["fact_performance_ratings"].count() == 12
     assert rows_of(warehouse.report(FAILED_RULES_REPORT).read(), "rule", "failures") == [
         ("accepted_values", 1),
@@ -93,7 +99,9 @@ def test_a_failure_blocks_its_dependants_and_spares_the_rest(spark, tidy_dir, tm
 
 def test_a_rebuild_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     def deliver(size):
-        files = {f"{table}.csv": csv_lines(table, rows) for table, rows in tidy_company(size).items()}
+        files = {
+            f"{table}.csv": csv_lines(table, rows) for table, rows in tidy_company(size).items()
+        }
         return Delivery.in_folder(spark, write_files(tmp_path / f"delivery{size}", files))
 
     def hires(delivery):

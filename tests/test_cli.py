@@ -30,7 +30,9 @@ def test_from_a_delivery_to_sql_and_parity(run, spark, tmp_path):
 
 
 def test_a_damaged_delivery_fails_only_the_strict_load(run, tmp_path, capsys):
-    delivery = write_files(tmp_path / "delivery", FILES | {"jobs/late.csv": [FILES["jobs.csv"][0], "J9"]})
+    delivery = write_files(
+        tmp_path / "delivery", FILES | {"jobs/late.csv": [FILES["jobs.csv"][0], "J9"]}
+    )
     assert run("load", delivery, tmp_path / "raw") == CHECK_FAILED
     assert run("load", delivery, tmp_path / "raw", "--mode", "quarantine") == OK
     assert "malformed" in capsys.readouterr().out

@@ -31,7 +31,12 @@ def test_the_default_snapshot_is_a_year_back(given):
 
 def test_the_label_window_is_open_at_the_start_and_closed_at_the_end(spark, tmp_path):
     employees = [
-        {"employee_id": day, "hire_date": "2020-01-01", "exit_date": day, "exit_type": "term_voluntary"}
+        {
+            "employee_id": day,
+            "hire_date": "2020-01-01",
+            "exit_date": day,
+            "exit_type": "term_voluntary",
+        }
         for day in ("2024-01-01", "2025-01-01", "2025-01-02")
     ]
     features = features_of(staged(spark, write_folder(tmp_path, {"employees": employees})), [DAY])
@@ -42,7 +47,9 @@ def test_the_label_window_is_open_at_the_start_and_closed_at_the_end(spark, tmp_
 
 
 def test_enps_rounds_halves_away_from_zero(spark, tmp_path):
-    answers = {"up": ["PROMOTER"] + ["PASSIVE"] * 7, "down": ["DETRACTOR"] + [None] * 7, "silent": []}
+    answers = {
+        "up": ["PROMOTER"] + ["PASSIVE"] * 7, "down": ["DETRACTOR"] + [None] * 7, "silent": []
+    }
     tables = {
         "employees": [{"employee_id": who, "hire_date": "2020-01-01"} for who in answers],
         "survey_responses": [
@@ -68,7 +75,9 @@ def test_no_later_record_changes_a_point_in_time_feature(spark, messy, messy_dir
         for table, column in dated_by.items()
     }
     then = queries.point_in_time_features(spark, write_folder(tmp_path, messy | known), [day])
-    assert_same_rows(then.collect(), queries.point_in_time_features(spark, messy_dir, [day]).collect())
+    assert_same_rows(
+        then.collect(), queries.point_in_time_features(spark, messy_dir, [day]).collect()
+    )
 
 
 def test_drift_is_reported_and_blocks_publishing(spark, build, tmp_path):

@@ -39,7 +39,9 @@ def evaluate(spark, expression, texts):
     strategies.booleans(),
 )
 def test_splitting_undoes_quoting(spark, records, quote_all):
-    assert evaluate(spark, split_fields, [csv_line(fields, quote_all) for fields in records]) == records
+    assert evaluate(
+        spark, split_fields, [csv_line(fields, quote_all) for fields in records]
+    ) == records
 
 
 def test_wrong_quoting_gives_no_fields_and_length_is_no_obstacle(spark):
@@ -54,7 +56,11 @@ def test_wrong_quoting_gives_no_fields_and_length_is_no_obstacle(spark):
         ("bigint", {"+5": 5, "-007": -7}, [" 5", "5.0", "1e3", "9" * 19, "٣", "5\n"]),
         ("double", {"5.": 5.0, "-.5": -0.5, "1E-2": 0.01}, ["NaN", "Infinity", "1d", "1,000", "."]),
         ("boolean", {"TRUE": True, "fAlse": False}, ["yes", "1", "t", "true "]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-3", "2024", "0000-01-01"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-3", "2024", "0000-01-01"],
+        ),
     ],
 )
 def test_values_are_read_strictly(spark, kind, fitting, misfits):
@@ -89,7 +95,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, as_if_large,
 def test_a_refused_table_keeps_its_old_contents(spark, tmp_path):
     assert load_all_or_nothing(lines_of(spark, TIDY_FILES), tmp_path).where("loaded").count() == 9
     second = {
-        "departments.csv": ["﻿DEPT_ID,Dept_Name", "D7,New"],
+        "departments.csv": ["\ufeffDEPT_ID,Dept_Name", "D7,New"],
         "jobs.csv": [*TIDY_FILES["jobs.csv"], "J2,,,,,,lots"],
         "locations.csv": ["location_id,region,location_type,location_name", "L2,a,b,c"],
         "compensation.csv": TIDY_FILES["compensation.csv"][:1],
@@ -98,12 +104,16 @@ def test_a_refused_table_keeps_its_old_contents(spark, tmp_path):
     assert rows_of(report.where("loaded"), "table_name") == [("compensation",), ("departments",)]
     raw = DataFolder(spark, tmp_path)
     assert rows_of(raw["departments"]) == [("D7", "New")] and raw["compensation"].isEmpty()
-    assert rows_of(raw["jobs"], "job_id") + rows_of(raw["locations"], "location_id") == [("J1",), ("L1",)]
+    assert rows_of(raw["jobs"], "job_id") + rows_of(
+        raw["locations"], "location_id"
+    ) == [("J1",), ("L1",)]
     assert raw["employees"].count() == 12
 
 
 def test_loading_with_quarantine_twice_doubles_nothing(spark, tmp_path):
-    lines = lines_of(spark, {"departments.csv": ["dept_id,dept_name", "D,old", "D,new", "D,x,y", ",z", ",z"]})
+    lines = lines_of(
+        spark, {"departments.csv": ["dept_id,dept_name", "D,old", "D,new", "D,x,y", ",z", ",z"]}
+    )
     for last_per_key, names in ((False, [("new",), ("old",)]), (True, [("new",)])):
         table = load_with_quarantine(lines, tmp_path, last_per_key)["departments"]
         assert rows_of(table.read(), "dept_name") == names
@@ -118,9 +128,13 @@ def test_inference_looks_at_every_file_and_stays_inside_its_target(spark, tmp_pa
             "extra/1.csv": ["ignored", "2,1.5,FALSE,true,,2024-01-01", "too,short"],
         }
     )
-    rows = [row | {"table_name": "../extra"} if row["table_name"] == "extra" else row for row in rows]
+    rows = [
+        row | {"table_name": "../extra"} if row["table_name"] == "extra" else row for row in rows
+    ]
     extra = load_inferred(frame(spark, "landing_lines", *rows), tmp_path / "raw")["../extra"]
-    assert [kind for _, kind in extra.dtypes] == ["bigint", "double", "boolean", "string", "string", "date"]
+    assert [kind for _, kind in extra.dtypes] == [
+        "bigint", "double", "boolean", "string", "string", "date"
+    ]
     assert rows_of(extra, "whole", "due_date") == [(1, None), (2, date(2024, 1, 1))]
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]
 
@@ -133,7 +147,9 @@ def test_inference_needs_all_tables_and_usable_headers(spark):
 
 
 def test_awkward_values_survive_a_round_trip_exactly(spark, tmp_path):
-    texts = [*filter(None, ODD_NAMES), "a\r\nb", "\r", '\\"', '""', "#x", "NULL", "\\N", " ", "\x00"]
+    texts = [
+        *filter(None, ODD_NAMES), "a\r\nb", "\r", '\\"', '""', "#x", "NULL", "\\N", " ", "\x00"
+    ]
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 1e7]
     rows = [{"comp_id": text, "currency": text, "effective_date": date(1, 1, 1)} for text in texts]
     sent = frame(spark, "compensation", *rows, *[{"salary": number} for number in numbers])

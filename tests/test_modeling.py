@@ -30,7 +30,8 @@ PAY_SAMPLE = """
     FROM employees e LEFT JOIN jobs USING (job_id)
     JOIN LATERAL (FROM compensation c
                   WHERE c.employee_id = e.employee_id AND effective_date <= '2026-03-31'
-                  ORDER BY effective_date DESC, comp_id DESC LIMIT 1) ON currency = 'USD' AND salary > 0
+                  ORDER BY effective_date DESC, comp_id DESC LIMIT 1)
+      ON currency = 'USD' AND salary > 0
     WHERE gender IN ('F', 'M') AND hire_date <= '2026-03-31'
       AND (exit_date IS NULL OR exit_date > '2026-03-31')
 """
@@ -68,7 +69,9 @@ def test_the_pay_gap_equals_least_squares_on_the_rows(spark, data_dir):
 )
 def test_what_the_data_cannot_determine_is_null(spark, rows, expected):
     sample = spark.createDataFrame(rows, "y double, treated boolean, control string")
-    assert_same_rows(treatment_effects(sample, "y", "treated", [["control"]]).collect(), [(1, *expected)])
+    assert_same_rows(
+        treatment_effects(sample, "y", "treated", [["control"]]).collect(), [(1, *expected)]
+    )
 
 
 def assert_most_likely(mu, sigma, spells):
@@ -107,7 +110,10 @@ def test_the_log_normal_fit_copes_with_lopsided_groups(spark):
     }
     rows = [(name, *spell) for name, spells in groups.items() for spell in spells]
     spells = spark.createDataFrame(rows, "name string, time double, ended boolean")
-    fits = {row.name: (row.mu, row.sigma) for row in fit_lognormal(spells, ["name"], "time", "ended").collect()}
+    fits = {
+        row.name: (row.mu, row.sigma)
+        for row in fit_lognormal(spells, ["name"], "time", "ended").collect()
+    }
     assert fits.pop("one exit time") == (None, None) and fits["all left"] == pytest.approx((1, 1))
     for name, fit in fits.items():
         assert_most_likely(*fit, groups[name])
@@ -121,9 +127,13 @@ def test_risk_ranks_and_matches_a_later_years_exits(spark, sample_dir):
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "tidy_dir", "empty_dir"])
-def test_every_odd_row_gets_a_probability_whatever_was_learned_from(spark, messy_dir, request, folder):
+def test_every_odd_row_gets_a_probability_whatever_was_learned_from(
+    spark, messy_dir, request, folder
+):
     model = ExitRiskModel.train(features_of(staged(spark, request.getfixturevalue(folder)), [DAY]))
-    risks = [row.risk for row in model.score(features_of(staged(spark, messy_dir), [DAY])).collect()]
+    risks = [
+        row.risk for row in model.score(features_of(staged(spark, messy_dir), [DAY])).collect()
+    ]
     assert risks and all(0 <= risk <= 1 for risk in risks)
 
 
@@ -133,11 +143,15 @@ def model():
     return ExitRiskModel(dict.fromkeys(TERMS, 0.003) | {INTERCEPT: -0.3, **effects})
 
 
-def test_a_saved_model_scores_alike_and_predictions_replace_their_date(spark, model, tidy_dir, tmp_path):
+def test_a_saved_model_scores_alike_and_predictions_replace_their_date(
+    spark, model, tidy_dir, tmp_path
+):
     assert ExitRiskModel.load(model.save(Table(spark, tmp_path / "model"))) == model
     predictions = Table(spark, tmp_path / "predictions")
     for day in (DAY, date(2024, 1, 1), DAY):
-        write_predictions(predictions, model.score(features_of(staged(spark, tidy_dir), [day])), day)
+        write_predictions(
+            predictions, model.score(features_of(staged(spark, tidy_dir), [day])), day
+        )
     assert [n for _, n in rows_of(predictions.read().groupBy("snapshot_date").count())] == [12, 12]
 
 
@@ -146,9 +160,13 @@ def test_retention_plans_match_trying_every_change(spark, model, messy_dir):
     tried = features.withColumn("steps", F.lit(0))
     for lever in LEVERS:
         now = F.col(lever.column)
-        raised = F.when(now < lever.ceiling, F.least(now + F.col("n") * lever.step, F.lit(lever.ceiling)))
+        raised = F.when(
+            now < lever.ceiling, F.least(now + F.col("n") * lever.step, F.lit(lever.ceiling))
+        )
         tried = tried.withColumn("n", F.explode(F.lit(list(range(lever.most_steps + 1)))))
-        tried = tried.withColumns({lever.column: raised.otherwise(now), "steps": F.expr("steps + n")})
+        tried = tried.withColumns(
+            {lever.column: raised.otherwise(now), "steps": F.expr("steps + n")}
+        )
     outcomes = model.score(tried).select("employee_id", "steps", "risk").collect()
 
     expected = []
@@ -162,7 +180,9 @@ def test_retention_plans_match_trying_every_change(spark, model, messy_dir):
     assert_same_rows([row[:5] for row in plans.collect()], expected)
     assert {row[3] for row in expected} == {True, False}
 
-    applied = {lever.column: F.col(lever.column) + F.col(f"{lever.column}_change") for lever in LEVERS}
+    applied = {
+        lever.column: F.col(lever.column) + F.col(f"{lever.column}_change") for lever in LEVERS
+    }
     rescored = model.score(plans.withColumns(applied).join(features.drop(*applied), "employee_id"))
     assert rescored.where("abs(risk - risk_after) > 1e-9").isEmpty()
 

@@ -33,7 +33,9 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("hot_value", ["7", "NULL"])
 def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large, hot_value):
-    rows = spark.range(60_000, numPartitions=16).selectExpr(f"if(id % 2 = 0, {hot_value}, id) AS key")
+    rows = spark.range(60_000, numPartitions=16).selectExpr(
+        f"if(id % 2 = 0, {hot_value}, id) AS key"
+    )
     table = spark.range(50_000).selectExpr("id AS key", "id * 2 AS doubled")
     joined = lookup(rows, table, "key")
     assert largest_task_share(joined) < 0.33 < largest_task_share(rows.join(table, "key", "left"))
@@ -60,7 +62,8 @@ def test_as_of_join_matches_brute_force_with_a_hot_key_on_both_sides(spark, incl
     draw = random.Random(1)
 
     def point():
-        return draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"]), draw.choice([None, *range(30)])
+        key = draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"])
+        return key, draw.choice([None, *range(30)])
 
     probes = [(number, *point()) for number in range(1500)]
     records = [(*point(), number, draw.choice([None, "x", "y"])) for number in range(1500)]
@@ -100,14 +103,18 @@ def test_smallest_cuts_groups_before_the_shuffle(spark):
 def test_monthly_totals_match_brute_force(spark):
     draw = random.Random(2)
     spans = [(draw.choice(["a", None]), *sorted(draw.sample(range(12), 2)), 1) for _ in range(15)]
-    covered = Counter((month + 1, group) for group, start, stop, _ in spans for month in range(start, stop))
+    covered = Counter(
+        (month + 1, group) for group, start, stop, _ in spans for month in range(start, stop)
+    )
     rows = spark.createDataFrame(spans, "grp string, from_month int, to_month int, n int")
     for result in (count_by_month(rows, ["grp"], "n"), sum_by_month(rows, ["grp"], ["n"])):
         assert {(day.month, group): n for day, group, n in result.collect()} == covered
 
 
 def test_a_huge_amount_leaves_no_trace_in_later_months(spark):
-    spans = spark.createDataFrame([(0, 1, 1e300), (0, 2, 0.1)], "from_month int, to_month int, pay double")
+    spans = spark.createDataFrame(
+        [(0, 1, 1e300), (0, 2, 0.1)], "from_month int, to_month int, pay double"
+    )
     assert [pay for _, pay in rows_of(sum_by_month(spans, [], ["pay"]))] == [1e300, 0.1]
 
 
@@ -133,7 +140,9 @@ def test_spearman_averages_tied_ranks(spark, either_size):
     pairs = [("tied", float(i // 2), float(i < 5)) for i in range(10)]
     pairs += [("flat", float(i), 1.0) for i in range(4)] + [("flat", None, 2.0)]
     pairs += [(None, x, y) for x, y in noisy]
-    result = spearman(spark.createDataFrame(pairs, "key string, a double, b double"), ["key"], "a", "b")
+    result = spearman(
+        spark.createDataFrame(pairs, "key string, a double, b double"), ["key"], "a", "b"
+    )
     by_pandas = float(pd.DataFrame(noisy).rank().corr().iloc[0, 1])
     expected = [("tied", 10, -math.sqrt(0.72)), ("flat", 4, None), (None, 300, by_pandas)]
     assert_same_rows(result.collect(), expected)
@@ -141,7 +150,9 @@ def test_spearman_averages_tied_ranks(spark, either_size):
 
 def test_t_critical_values_match_published_tables(spark):
     published = {8: 2.306004, 10: 2.228139, 30: 2.042272, 120: 1.979930}
-    found = spark.range(1).select(*[t_critical_value(F.lit(freedom)) for freedom in published]).first()
+    found = spark.range(1).select(
+        *[t_critical_value(F.lit(freedom)) for freedom in published]
+    ).first()
     assert list(found) == pytest.approx(list(published.values()), abs=5e-6)
     verdicts = [correlation_is_significant(F.lit(rho), F.lit(10)) for rho in (0.631, 0.633, -1.0)]
     assert list(spark.range(1).select(*verdicts).first()) == [False, True, True]

@@ -68,8 +68,12 @@ def test_a_rule_counts_and_retrieves_its_offenders(spark, rule, offenders, failu
 def test_a_key_whose_column_is_absent_is_skipped(spark, tidy_dir):
     tables = DataFolder(spark, tidy_dir).raw_tables_as_stored()
     tables["employees"] = tables["employees"].drop("manager_id")
-    assert rows_of(orphan_keys(tables).where("verdict <> 'PASS'"), "column_name") == [("manager_id",)]
-    assert rows_of(orphan_keys(tables, [MANAGER_KEY])) == [("employees", "manager_id", 0, 0, None, "SKIP")]
+    assert rows_of(
+        orphan_keys(tables).where("verdict <> 'PASS'"), "column_name"
+    ) == [("manager_id",)]
+    assert rows_of(orphan_keys(tables, [MANAGER_KEY])) == [
+        ("employees", "manager_id", 0, 0, None, "SKIP")
+    ]
 
 
 def test_eighteen_years_are_6574_days(spark):
@@ -82,7 +86,9 @@ def test_eighteen_years_are_6574_days(spark):
 def test_benchmarks_warn_in_the_outer_fifth(spark):
     values = {"a": 38.0, "b": 39.0, "c": 39.5, "d": None, "e": 99.0}
     benchmarks = dict.fromkeys("abcd", (34.0, 5.0)) | {"e": (34.0, None)}
-    graded = grade_metrics(spark.createDataFrame(values.items(), "metric string, value double"), benchmarks)
+    graded = grade_metrics(
+        spark.createDataFrame(values.items(), "metric string, value double"), benchmarks
+    )
     assert [row[-1] for row in rows_of(graded)] == ["PASS", "WARN", "FAIL", "FAIL", "INFO"]
 
 

@@ -23,7 +23,9 @@ JOBS = {
 
 def land(folder, table, rows):
     folder.mkdir(exist_ok=True)
-    pyarrow.parquet.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pyarrow.parquet.write_table(
+        arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet"
+    )
 
 
 def stop_at(patch, job, label, once_published):
@@ -51,7 +53,9 @@ def test_stops_neither_lose_nor_double_a_row(spark, messy, messy_dir, tmp_path,
     feed = read_feed(spark, str(tmp_path / "feed"), table, files_per_batch=1)
 
     for once_published in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             stop_at(patch, job, "batch-1", once_published)
             job.catch_up(feed)
     assert_same_rows(job.catch_up(feed).collect(), run_sql(plain_sql(name), messy_dir)[1])
@@ -59,16 +63,23 @@ def test_stops_neither_lose_nor_double_a_row(spark, messy, messy_dir, tmp_path,
     if kind is jobs.FileIngest:
         roster = Table(spark, tmp_path / "out" / "employees")
         _, good = run_sql(plain_sql("employee_file_ingest"), messy_dir)
-        assert_same_rows(roster.read().drop("file_name", "line_no").collect(), [row[1:] for row in good])
+        assert_same_rows(
+            roster.read().drop("file_name", "line_no").collect(), [row[1:] for row in good]
+        )
 
 
 def test_a_late_row_splits_and_moves_versions(spark, tmp_path):
     job = jobs.EmployeeHistory(spark, str(tmp_path / "out"))
 
     def arrive(*sightings):
-        rows = [{"employee_id": "1", "extracted_at": f"2024-01-0{day}", "job_id": j} for day, j in sightings]
+        rows = [
+            {"employee_id": "1", "extracted_at": f"2024-01-0{day}", "job_id": j}
+            for day, j in sightings
+        ]
         land(tmp_path / "feed", "roster_extracts", rows)
-        versions = job.catch_up(read_feed(spark, str(tmp_path / "feed"), "roster_extracts")).collect()
+        versions = job.catch_up(
+            read_feed(spark, str(tmp_path / "feed"), "roster_extracts")
+        ).collect()
         return sorted((row.valid_from.day, row.job_id, row.valid_to[:10]) for row in versions)
 
     assert arrive((2, "A"), (4, "A")) == [(2, "A", "9999-12-31")]
@@ -92,7 +103,9 @@ def test_an_upsert_stores_only_its_changes_and_ignores_old_batches(spark, tmp_pa
 def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
     job = jobs.FileIngest(spark, str(tmp_path / "raw"))
     for name, lines in (("0", ["D1,a", "", "too,many,fields"]), ("1", ["D2,b"])):
-        folder = write_files(tmp_path / "drop", {f"departments/{name}.csv": ["dept_id,dept_name", *lines]})
+        folder = write_files(
+            tmp_path / "drop", {f"departments/{name}.csv": ["dept_id,dept_name", *lines]}
+        )
         audit = job.catch_up(read_csv_feed(spark, folder))
     assert [row[1:] for row in rows_of(audit)] == [
         ("departments/0.csv", 1, 1, 2),
@@ -107,6 +120,8 @@ def test_a_replay_delivers_every_row_in_three_batches(spark, tidy_dir, tmp_path,
     pay = DataFolder(spark, tidy_dir)["compensation"]
     pay.repartition(files).write.parquet(str(tmp_path / "my data" / "compensation.parquet"))
     job = jobs.CurrentPay(spark, str(tmp_path / "out"))
-    assert job.catch_up(replay(DataFolder(spark, tmp_path / "my data"), "compensation")).count() == 12
+    assert job.catch_up(
+        replay(DataFolder(spark, tmp_path / "my data"), "compensation")
+    ).count() == 12
     assert list(job.table.parts()) == ["batch-0", "batch-1", "batch-2"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

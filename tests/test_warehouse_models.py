@@ -15,7 +15,13 @@ COUNTS = ("headcount", "hire_count", "total_term_count")
 
 
 def person(employee_id, hired, left=None, job="A", dept="D"):
-    return {"employee_id": employee_id, "hire_date": hired, "exit_date": left, "job_id": job, "dept_id": dept}
+    return {
+        "employee_id": employee_id,
+        "hire_date": hired,
+        "exit_date": left,
+        "job_id": job,
+        "dept_id": dept,
+    }
 
 
 def event(employee_id, day, kind):
@@ -28,9 +34,13 @@ def overview(spark, tmp_path, employees, events):
 
 
 def test_flags_are_false_for_other_codes_and_null_for_none(spark):
-    events = frame(spark, "workforce_events", *[{"event_type": t} for t in ("terminate", "HIRE", None)])
+    events = frame(
+        spark, "workforce_events", *[{"event_type": t} for t in ("terminate", "HIRE", None)]
+    )
     flags = stage_events(events).select("event_type", "is_hire", "is_any_term").collect()
-    assert list(map(tuple, flags)) == [("terminate", False, False), ("HIRE", False, False), (None,) * 3]
+    assert list(map(tuple, flags)) == [
+        ("terminate", False, False), ("HIRE", False, False), (None,) * 3
+    ]
 
 
 def test_one_known_reason_is_enough_to_rule_out_succession_risk(spark):
@@ -43,25 +53,33 @@ def test_one_known_reason_is_enough_to_rule_out_succession_risk(spark):
 def test_the_hire_day_counts_as_employed_and_the_exit_day_does_not(spark, tmp_path):
     events = [event("1", "2024-01-01", "hire"), event("1", "2024-03-01", "term_voluntary")]
     result = overview(spark, tmp_path, [person("1", "2024-01-01", "2024-03-01")], events)
-    assert [row[1:] for row in rows_of(result, "month_start", *COUNTS)] == [(1, 1, 0), (1, 0, 0), (0, 0, 1)]
+    assert [row[1:] for row in rows_of(result, "month_start", *COUNTS)] == [
+        (1, 1, 0), (1, 0, 0), (0, 0, 1)
+    ]
 
 
 def test_two_families_in_one_group_do_not_inflate_totals(spark, tmp_path):
     employees = [person("1", "2024-01-01"), person("2", "2024-01-01", job="B")]
-    result = overview(spark, tmp_path, employees, [event(who, "2024-01-01", "hire") for who in "12"])
+    result = overview(
+        spark, tmp_path, employees, [event(who, "2024-01-01", "hire") for who in "12"]
+    )
     assert rows_of(result, "job_family", *COUNTS) == [("Craft", 1, 1, 0), ("Trade", 1, 1, 0)]
 
 
 def test_stock_and_flow_merge_without_a_family_but_not_without_a_department(spark, tmp_path):
     employees = [person("1", "2024-01-01", job="N"), person("2", "2024-01-01", dept=None)]
-    result = overview(spark, tmp_path, employees, [event(who, "2024-01-01", "hire") for who in "12"])
+    result = overview(
+        spark, tmp_path, employees, [event(who, "2024-01-01", "hire") for who in "12"]
+    )
     assert rows_of(result, "dept_id", *COUNTS) == [("D", 1, 1, 0), (None, 0, 1, 0), (None, 1, 0, 0)]
 
 
 def test_an_exit_before_the_first_hire_opens_no_month_but_stays_an_exit(spark, tmp_path):
     employees = [person("1", "2020-01-01", "2022-05-05"), person("2", "2026-11-10")]
     events = [event("1", "2022-05-05", "term_voluntary"), event("2", "2026-11-10", "hire")]
-    assert rows_of(overview(spark, tmp_path, employees, events), "month_start") == [(date(2026, 11, 1),)]
+    assert rows_of(overview(spark, tmp_path, employees, events), "month_start") == [
+        (date(2026, 11, 1),)
+    ]
     assert queries.attrition_analysis(spark, str(tmp_path)).count() == 1
 
 
@@ -69,9 +87,13 @@ def test_each_exit_gets_the_last_rating_strictly_before_it(spark, tmp_path):
     reviews = {"2024-01-31": 3, "2024-02-01": 4, "2024-06-01": 5}
     tables = {
         "employees": [person("1", "2024-01-31")],
-        "workforce_events": [event("1", day, "term_voluntary") for day in ("2024-02-01", "2025-01-01")],
+        "workforce_events": [
+            event("1", day, "term_voluntary") for day in ("2024-02-01", "2025-01-01")
+        ],
         "performance_ratings": [
-            {"employee_id": "1", "review_date": day, "rating": rating} for day, rating in reviews.items()
+            {
+                "employee_id": "1", "review_date": day, "rating": rating
+            } for day, rating in reviews.items()
         ],
     }
     exits = queries.attrition_analysis(spark, write_folder(tmp_path, tables))
@@ -84,7 +106,9 @@ def test_each_exit_gets_the_last_rating_strictly_before_it(spark, tmp_path):
 def test_the_calendar_takes_its_bounds_as_parameters(spark):
     events = stage_events(frame(spark, "workforce_events", event("1", "1999-01-20", "hire")))
     calendar = dimensions.calendar_dimension(events, date(1999, 1, 31), date(1999, 2, 1))
-    assert rows_of(calendar, "day_of_week", "day_name", "month_label", "is_in_observation_window") == [
+    assert rows_of(
+        calendar, "day_of_week", "day_name", "month_label", "is_in_observation_window"
+    ) == [
         (1, "Sunday", "Jan 1999", True),
         (2, "Monday", "Feb 1999", False),
     ]
@@ -97,6 +121,7 @@ def test_publishing_a_fact_again_replaces_it(spark, tidy_dir, empty_dir, tmp_pat
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample_dir):
     hires = plan_of(queries.monthly_hires(spark, sample_dir))
-    assert "EqualTo(event_type,hire)" in hires and "struct<event_date:date,event_type:string>" in hires
+    assert "EqualTo(event_type,hire)" in hires
+    assert "struct<event_date:date,event_type:string>" in hires
     mart = plan_of(queries.workforce_overview(spark, sample_dir))
     assert "GreaterThanOrEqual(event_date" in mart and "first_name" not in mart
