@@ -7,6 +7,7 @@ the same atomic step as its rows, so a repeat is recognised and changes nothing.
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from crewledger.sources.files import join_path
 from crewledger.sources.table import Table
 
 _BATCH_PREFIX = "batch-"
+_STARTING = Lock()
 
 # Nothing is ever too late for these jobs, so their state only grows and must not be on the heap.
 _STATE = "spark.sql.streaming.stateStore"
@@ -70,7 +72,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.process)
         )
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

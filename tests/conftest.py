@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crewledger.session import start_session
-from tests.helpers import settings, write_folder
+from tests.helpers import NOTHING_IS_SMALL, settings, write_folder
 from tests.made_up import messy_company, tidy_company
 
 # The tests run thousands of tiny jobs, too short to repay optimising compilation.
@@ -32,11 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Nothing counts as small, so every operator takes the path that it takes on a cluster."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, limits):
+    with settings(spark, NOTHING_IS_SMALL):
         yield
 
 

@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.schemas import DATE, INPUT_SCHEMAS, TIMESTAMP
 
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _DEFAULTS = {"birth_date": "1990-01-01", "age_at_hire": 30}
 
 

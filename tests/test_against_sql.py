@@ -1,12 +1,14 @@
 """Every query that plain SQL can state gives that statement's columns and rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crewledger.catalog import all_queries
 from crewledger.plain_sql import has_plain_sql, plain_sql
-from tests.helpers import assert_same_rows, plan_of, run_sql, settings
+from crewledger.sources.table import MissingTableError
+from tests.helpers import NOTHING_IS_SMALL, assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
@@ -21,23 +23,40 @@ def check(spark, name, data_dir):
     assert result.dtypes == columns
     assert not UNSCALABLE.search(plan_of(result))
     assert_same_rows(result.collect(), expected)
-    return expected
+    return len(expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_company(spark, sample_dir, name):
-    assert check(spark, name, sample_dir)
-
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, messy_dir, empty_dir):
+    """The selected comparisons, started several at a time, since each keeps only one core busy.
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_by_the_large_data_paths(spark, messy_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert check(spark, name, messy_dir)
+    The odd rows go through a session in which nothing counts as small, in another time zone.
+    """
+    strained = spark.newSession()
+    strained.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for setting, value in NOTHING_IS_SMALL.items():
+        strained.conf.set(setting, value)
+    inputs = {
+        "sample": (spark, sample_dir), "odd": (strained, messy_dir), "empty": (spark, empty_dir)
+    }
+    cases = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
+    pool, started = ThreadPoolExecutor(6), {}
+    for case in cases:
+        session, data_dir = inputs[case["company"]]
+        started[case["name"], case["company"]] = pool.submit(check, session, case["name"], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "raw_load_inferred"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("company", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_matches_its_sql(checks, name, company):
+    if (name, company) == ("raw_load_inferred", "empty"):
+        assert isinstance(checks[name, company].exception(), MissingTableError)
+    else:
+        assert checks[name, company].result() > 0 or company == "empty"
 
 
 def test_the_other_queries_are_those_with_tests_of_their_own():

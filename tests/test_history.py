@@ -69,7 +69,7 @@ def test_a_late_extract_that_disagrees_with_the_past_is_refused(history):
 def test_a_run_stopped_before_publishing_can_be_repeated(history, monkeypatch):
     merge(history, 1, {"job_id": "A"})
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(Table, "publish", lambda *_: 1 / 0)
+        stopped.setattr(Table, "publish", lambda *args, **kwargs: 1 / 0)
         merge(history, 2, {"job_id": "B"})
     assert rows_of(history.read(), "job_id") == [("A",)]
     assert merge(history, 2, {"job_id": "B"}) == 2
