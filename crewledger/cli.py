@@ -4,7 +4,6 @@ The exit status is 0 on success, 1 if the data failed a check, and 2 if the job
 """
 
 import logging
-import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -37,6 +36,8 @@ from crewledger.streaming.feeds import read_csv_feed, read_feed
 from crewledger.warehouse.dimensions import CALENDAR_END, CALENDAR_START
 from crewledger.warehouse.history import as_extract, merge_extracts
 
+log = logging.getLogger(__name__)
+
 OK, CHECK_FAILED, COULD_NOT_RUN = 0, 1, 2
 ROWS_SHOWN = 200
 
@@ -58,8 +59,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         return args.command(spark or start_session(), args) or OK
     except (MissingTableError, ValueError) as refusal:
-        print(f"error: {refusal}", file=sys.stderr)
-        return COULD_NOT_RUN
+        log.error("%s", refusal, exc_info=args.verbose)
+    except Exception:
+        log.exception("the job broke down")
+    return COULD_NOT_RUN
 
 
 def _load(spark: SparkSession, args: Namespace) -> int:

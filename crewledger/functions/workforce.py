@@ -39,6 +39,16 @@ def leaves_voluntarily_after(day: Column, months: int = LABEL_HORIZON_MONTHS) ->
     return F.coalesce((F.col("exit_type") == VOLUNTARY_EXIT) & in_horizon, F.lit(False))
 
 
+def in_year_ending(column: str, day: date) -> Column:
+    """Whether a date column falls in the twelve months that end with ``day``."""
+    return (F.col(column) > F.add_months(F.lit(day), -12)) & (F.col(column) <= day)
+
+
+def resigned_in_year_ending(day: date) -> Column:
+    """Whether a roster row resigned in the twelve months that end with ``day``."""
+    return (F.col("exit_type") == VOLUNTARY_EXIT) & in_year_ending("exit_date", day)
+
+
 def is_regrettable_exit() -> Column:
     """Whether a staged event is a resignation marked as regretted. Other marks are noise."""
     return F.col("is_voluntary_term") & F.col("is_regrettable").eqNullSafe(True)
@@ -82,3 +92,8 @@ def potential_of_rating() -> Column:
 def net_promoter_score(promoters: Column, detractors: Column, responses: Column) -> Column:
     """eNPS from -100 to 100; null without responses."""
     return F.try_divide(promoters - detractors, responses) * 100
+
+
+def enps_of_categories() -> Column:
+    """Aggregate: the eNPS of staged responses by their stored categories."""
+    return net_promoter_score(F.count_if("is_promoter"), F.count_if("is_detractor"), F.count("*"))

@@ -37,6 +37,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
         """Scan the key column. At most two keys per shuffle partition can be hot, null included."""
+        key_type = rows.schema[key].dataType
+        if is_small(rows):
+            return cls(key, key_type, {})
         slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         probed = rows.select(key).sample(_PROBE_SHARE, seed=0).select(F.xxhash64(key).alias("hash"))
         commonest = probed.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(slots + 1)
@@ -47,7 +50,7 @@ class HotKeys:
             slots_filled = count * slots / all_sightings
             if slots_filled > 1 and count >= _FEWEST_SIGHTINGS:
                 hashes_by_pieces[2 ** ceil(log2(slots_filled) + 1)].append(key_hash)
-        return cls(key, rows.schema[key].dataType, dict(hashes_by_pieces))
+        return cls(key, key_type, dict(hashes_by_pieces))
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_pieces)

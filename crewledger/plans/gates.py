@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from crewledger.features.declaration import FEATURE_MART, check_coverage, check_features
-from crewledger.operators.frames import union_all
+from crewledger.operators.frames import Tables, union_all
 from crewledger.operators.rules import RULE_COLUMNS, Rule, run_rules
 from crewledger.plans.build import Warehouse
 from crewledger.plans.relations import BUILD_STEPS, RELATIONS, STAGING_VIEW_OF, BuildSettings
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
-from crewledger.schemas import BIGINT, STRING, declare
+from crewledger.schemas import BIGINT, RAW_SCHEMAS, STRING, declare
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.literals import literal_rows
 
@@ -56,12 +56,13 @@ def gated_build(
     skipped or breaks a rule. One that breaks a rule of its own is published but marked as failed.
     The broken rules are logged and stored as the warehouse's ``failed_rules`` report.
     """
-    failures = _broken([run_rules(source_rules, DataFolder(warehouse.spark, settings.source))])
+    raw = DataFolder(warehouse.spark, settings.source)
+    failures = _broken_rules(raw, RAW_SCHEMAS, source_rules)
     status = {table: FAILED for table, *_ in failures}
     for step in BUILD_STEPS:
         ready = [r for r in step if all(status.get(name, PASSED) == PASSED for name in r.reads)]
         warehouse.publish(ready, settings)
-        found = _broken(_tests(warehouse, [relation.name for relation in ready], relation_rules))
+        found = _broken_rules(warehouse, [relation.name for relation in ready], relation_rules)
         status |= {relation.name: PASSED if relation in ready else SKIPPED for relation in step}
         status |= {table: FAILED for table, *_ in found}
         failures += found
@@ -74,15 +75,16 @@ def gated_build(
     return GatedBuild(warehouse, {name: status[name] for name in RELATIONS}, failures)
 
 
-def _tests(warehouse: Warehouse, names: Collection[str], rules: Sequence[Rule]) -> list[DataFrame]:
+def _broken_rules(tables: Tables, names: Collection[str], rules: Sequence[Rule]) -> list[tuple]:
+    """Run all tests of the named tables as one query."""
     results = []
     if due := [rule for rule in rules if rule.table in names]:
-        results.append(run_rules(due, warehouse))
+        results.append(run_rules(due, tables))
     if FEATURE_MART in names:
         of_mart = f"'{FEATURE_MART}' AS table_name"
-        results.append(check_features(warehouse[FEATURE_MART]).selectExpr(of_mart, "*"))
+        results.append(check_features(tables[FEATURE_MART]).selectExpr(of_mart, "*"))
         results.append(
-            check_coverage(warehouse[FEATURE_MART]).selectExpr(
+            check_coverage(tables[FEATURE_MART]).selectExpr(
                 of_mart,
                 "'engagement_score' AS column_name",
                 "'coverage' AS rule",
@@ -90,10 +92,6 @@ def _tests(warehouse: Warehouse, names: Collection[str], rules: Sequence[Rule])
                 "passed",
             )
         )
-    return results
-
-
-def _broken(results: Sequence[DataFrame]) -> list[tuple]:
     if not results:
         return []
     broken = union_all(results).where("NOT passed").select(*_FAILURE.names)

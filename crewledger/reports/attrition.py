@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import MonthRange
 from crewledger.functions.workforce import is_regrettable_exit, regrettable_share
+from crewledger.operators.asof import join_as_of
 from crewledger.operators.frames import named, total
 from crewledger.schemas import VOLUNTARY_EXIT
 from crewledger.warehouse.staging import current_plans
@@ -70,6 +71,24 @@ def attrition_by_performance(exits: DataFrame) -> DataFrame:
     )
 
 
+def rehires(events: DataFrame) -> DataFrame:
+    """Each hire of someone who had left before, with their last exit and the time away."""
+    hires = events.where("is_hire").selectExpr(
+        "event_id", "employee_id", "event_date AS rehire_date"
+    )
+    exits = events.where("is_any_term").selectExpr(
+        "employee_id", "event_date AS exit_date", "event_id AS exit_id", "event_type AS exit_type"
+    )
+    order, rehired = ["exit_date", "exit_id"], F.col("rehire_date")
+    return (
+        join_as_of(hires, exits, "employee_id", rehired, order, inclusive=False)
+        .where("exit_id IS NOT NULL")
+        .withColumn("days_away", F.datediff(rehired, "exit_date").cast("long"))
+        .drop("exit_id")
+        .distinct()
+    )
+
+
 def regrettable_risk(employees: DataFrame, succession: DataFrame) -> DataFrame:
     """How likely each resignation is a loss to regret. What is unknown adds nothing."""
     resigned = employees.where(F.col("exit_type") == VOLUNTARY_EXIT)

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import MonthRange, quarter_label
+from crewledger.functions.dates import MonthRange, months_crossed, quarter_label
 from crewledger.functions.workforce import (
+    enps_of_categories,
     net_promoter_score,
     scores_as_detractor,
     scores_as_promoter,
 )
 from crewledger.operators.frames import named, total, union_all
 from crewledger.reports.workforce import headcount_trend
-from crewledger.schemas import STRING, declare
+from crewledger.schemas import STRING, VOLUNTARY_EXIT, declare
 from crewledger.sources.literals import literal_rows
+from crewledger.warehouse.facts import with_employee
 
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -72,6 +74,31 @@ def enps_turnover_trend(responses: DataFrame, activity: DataFrame, months: Month
     )
 
 
+def engagement_before_exit(responses: DataFrame, employees: DataFrame) -> DataFrame:
+    """How answers change as a resignation nears: one row per whole quarter still to go.
+
+    The row with no ``quarters_before_exit`` is the baseline of those who are still employed.
+    """
+    compared = employees.where(F.isnull("exit_date") | (F.col("exit_type") == VOLUNTARY_EXIT))
+    marked = compared.withColumn("is_compared", F.lit(True))
+    answers = with_employee(
+        responses.dropna(subset="survey_date"), marked, "exit_date", "is_compared"
+    )
+    quarters = F.floor(months_crossed("survey_date", "exit_date") / 3)
+    return (
+        answers.where("is_compared AND (exit_date IS NULL OR survey_date < exit_date)")
+        .groupBy(quarters.alias("quarters_before_exit"))
+        .agg(
+            *named(
+                responses=F.count("*"),
+                enps=enps_of_categories(),
+                engagement_score=F.avg("engagement_score"),
+                manager_relationship_score=F.avg("manager_relationship_score"),
+            )
+        )
+    )
+
+
 def survey_reach(survey_fact: DataFrame) -> DataFrame:
     """Responses and estimated distinct respondents per department and quarter, year or all time.
 

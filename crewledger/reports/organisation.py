@@ -2,15 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.workforce import employed_on
+from crewledger.functions.workforce import (
+    employed_on,
+    enps_of_categories,
+    in_year_ending,
+    resigned_in_year_ending,
+)
 from crewledger.operators.frames import named
 from crewledger.operators.hierarchy import total_below, trace_to_root
-from crewledger.schemas import VOLUNTARY_EXIT
 from crewledger.warehouse.staging import current_plans
 
+# Survey results of fewer people than this could be traced back to them.
+FEWEST_RESPONDENTS = 5
+
 
 def direct_reports(employees: DataFrame) -> DataFrame:
     """How many roster rows name each manager, whether or not the manager is on the roster."""
@@ -32,12 +39,10 @@ def reporting_chain(employees: DataFrame) -> DataFrame:
 
 def org_rollup(employees: DataFrame, day: date) -> DataFrame:
     """Each manager's whole organisation: size, staff on ``day`` and the year's resignations."""
-    exit_date = F.col("exit_date")
-    in_past_year = (exit_date > F.add_months(F.lit(day), -12)) & (exit_date <= day)
     counted = {
         "total_reports": F.lit(True),
         "active_reports": employed_on(day),
-        "voluntary_exits": (F.col("exit_type") == VOLUNTARY_EXIT) & in_past_year,
+        "voluntary_exits": resigned_in_year_ending(day),
     }
     nodes = employees.select(
         *named(node=F.col("employee_id"), parent=F.col("manager_id")),
@@ -47,6 +52,41 @@ def org_rollup(employees: DataFrame, day: date) -> DataFrame:
     return totals.withColumnsRenamed({"node": "manager_id", "height": "levels_below"})
 
 
+def manager_scorecard(
+    employees: DataFrame, responses: DataFrame, day: date, fewest: int = FEWEST_RESPONDENTS
+) -> DataFrame:
+    """Each manager's direct team on ``day``, and its resignations and survey results of that year.
+
+    Every respondent weighs the same however often they answered. Survey results are withheld for
+    a team with fewer than ``fewest`` of them.
+    """
+    opinions = (
+        responses.where(in_year_ending("survey_date", day))
+        .groupBy("employee_id")
+        .agg(*named(enps=enps_of_categories(), rapport=F.avg("manager_relationship_score")))
+    )
+    teams = employees.where("manager_id IS NOT NULL").where(
+        employed_on(day) | resigned_in_year_ending(day)
+    )
+
+    def anonymous_mean(column: str) -> Column:
+        return F.when(F.count(column) >= fewest, F.avg(column))
+
+    return (
+        teams.join(opinions, "employee_id", "left")
+        .groupBy("manager_id")
+        .agg(
+            *named(
+                team_size=F.count_if(employed_on(day)),
+                resignations=F.count_if(resigned_in_year_ending(day)),
+                respondents=F.count("enps"),
+                enps=anonymous_mean("enps"),
+                manager_relationship_score=anonymous_mean("rapport"),
+            )
+        )
+    )
+
+
 def succession_coverage(succession: DataFrame) -> DataFrame:
     """One row: how many critical roles there are, and how many have a ready successor."""
     covered = F.count_if(F.col("successor_readiness_count") >= 1)

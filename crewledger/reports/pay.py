@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import MonthRange, month_starting_from
 from crewledger.functions.statistics import bin_number
 from crewledger.functions.workforce import DAYS_PER_YEAR, employed_on, has_usable_salary
+from crewledger.operators.asof import join_as_of
 from crewledger.operators.distributions import tally
 from crewledger.operators.frames import named, union_all
 from crewledger.operators.latest import latest_record, latest_values
 from crewledger.operators.ranks import mean_and_median
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.spans import sum_by_month
 from crewledger.warehouse.facts import with_employee, with_job
 from crewledger.warehouse.overview import employment_spans
@@ -121,6 +123,33 @@ def market_adjusted_compa(
     )
 
 
+def raises_by_rating(compensation: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Whether pay follows performance: salary changes per year and rating held at the time.
+
+    A change is the step between the usable salaries of two successive effective dates.
+    """
+    salary = F.when(has_usable_salary(), F.col("salary")).alias("salary")
+    dated = compensation.dropna(subset="effective_date").select(
+        "employee_id", *RECORD_ORDER, salary
+    )
+    earlier = F.lag("salary").over(Window.partitionBy("employee_id").orderBy("effective_date"))
+    changes = (
+        latest_record(dated, ["employee_id", "effective_date"], ["comp_id"])
+        .withColumn("raise_pct", 100 * (F.col("salary") / earlier - 1))
+        .where("raise_pct <> 0")
+    )
+    order = ["review_date", "rating_id"]
+    reviews = ratings.select("employee_id", *order, "performance_rating")
+    # An employee has at most one change per day, so only the reviews can make a key hot.
+    hot, day = HotKeys.find(ratings, "employee_id"), F.col("effective_date")
+    rated = join_as_of(changes, reviews, "employee_id", day, order, inclusive=True, hot=hot)
+    by_year = rated.withColumn("pay_year", F.year(day).cast("long"))
+    summary = mean_and_median(by_year, ["pay_year", "performance_rating"], "raise_pct")
+    return summary.withColumnsRenamed(
+        {"n": "changes", "mean": "mean_raise_pct", "median": "median_raise_pct"}
+    )
+
+
 def pay_percentiles(
     compensation: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:

@@ -80,6 +80,11 @@ def attrition_by_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition.attrition_by_performance(exits)
 
 
+def rehires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who came back, how they had left and how long they were away."""
+    return attrition.rehires(staged(spark, data_dir).events)
+
+
 def regrettable_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each resignation on the roster is a loss to regret."""
     data = staged(spark, data_dir)
@@ -98,6 +103,12 @@ def enps_turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.enps_turnover_trend(data.surveys, *_company_activity(data))
 
 
+def engagement_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey results by how many quarters later the respondent resigned."""
+    data = staged(spark, data_dir)
+    return engagement.engagement_before_exit(data.surveys, data.employees)
+
+
 def survey_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different people answered in each department and period."""
     data = staged(spark, data_dir)
@@ -140,6 +151,12 @@ def market_adjusted_compa(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.market_adjusted_compa(data.compensation, data.employees, data.raw["jobs"])
 
 
+def raises_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of salary changes by year and by the rating held at the time."""
+    data = staged(spark, data_dir)
+    return pay.raises_by_rating(data.compensation, data.ratings)
+
+
 def pay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated salary percentiles per pay band and year."""
     return pay.pay_percentiles(staged(spark, data_dir).compensation)
@@ -160,6 +177,12 @@ def org_rollup(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) ->
     return organisation.org_rollup(staged(spark, data_dir).employees, day)
 
 
+def manager_scorecard(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
+    """Each manager's team size, recent resignations and anonymous survey results."""
+    data = staged(spark, data_dir)
+    return organisation.manager_scorecard(data.employees, data.surveys, day)
+
+
 def succession_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of critical roles that have a ready successor."""
     return organisation.succession_coverage(staged(spark, data_dir).succession)

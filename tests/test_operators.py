@@ -53,7 +53,7 @@ def test_lookup_leaves_a_small_table_to_be_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(joined) and "salt" not in plan_of(joined)
 
 
-def test_evenly_spread_keys_are_not_hot(spark):
+def test_evenly_spread_keys_are_not_hot(spark, as_if_large):
     assert not HotKeys.find(spark.range(100_000).selectExpr("id % 1000 AS key"), "key")
 
 
