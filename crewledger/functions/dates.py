@@ -26,6 +26,11 @@ def month_starting_from(day: Column | str) -> Column:
     return month_number(F.date_sub(day, 1)) + 1
 
 
+def day_starting_from(moment: Column | str) -> Column:
+    """The first day whose opening midnight is at or after a timestamp without zone."""
+    return F.date_add(F.timestamp_add("MICROSECOND", F.lit(-1), moment).cast("date"), 1)
+
+
 def months_crossed(start: Column | str, end: Column | str) -> Column:
     """Calendar month boundaries between two days: 31 January to 1 February is 1."""
     return (month_number(end) - month_number(start)).cast("long")

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +34,11 @@ def join_as_of(
     records = records.where(F.col(record_time).isNotNull() & F.col(key).isNotNull())
     probe_columns, timeline_key = probes.columns, [key]
     if hot is None:
-        hot = HotKeys.find(union_all([probes.select(key), records.select(key)]), key)
+        hot = HotKeys.find_across([probes, records], key)
     if hot:
-        one_per_time = partial(latest_record, keys=[key, record_time], order=payload[1:])
-        records = hot.replicate(hot.thin(records, one_per_time))
+        ordinary, crowded = hot.split(records)
+        one_per_time = latest_record(crowded, [key, record_time], payload[1:])
+        records = hot.replicate(union_all([ordinary, one_per_time]))
         probes, timeline_key = hot.scatter(probes), [key, SALT]
 
     record_marks = named(

@@ -9,15 +9,17 @@ from crewledger.operators.frames import is_small, named
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+
+def _preceding(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     value: str,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
@@ -54,20 +56,21 @@ def _running(
     )
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
     """Add ``before``, the sum over the group's earlier rows, and ``overall``, the group's sum."""
     return _running(rows, keys, order, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
+def running_max(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
     """Add ``before``, the maximum of the group's earlier rows, and ``overall``, the group's."""
     return _running(rows, keys, order, value, F.max, F.greatest)
 
 
+def running_min(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add ``before``, the minimum of the group's earlier rows, and ``overall``, the group's."""
+    return _running(rows, keys, order, value, F.min, F.least)
+
+
 def mean_and_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``n`` non-null values, their ``mean`` and their exact ``median``."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()

@@ -8,7 +8,7 @@ and salted here.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from crewledger.operators.frames import is_small
+from crewledger.operators.frames import is_small, union_all
 
 SALT = "_salt"
 
@@ -52,6 +52,11 @@ class HotKeys:
                 hashes_by_pieces[2 ** ceil(log2(slots_filled) + 1)].append(key_hash)
         return cls(key, key_type, dict(hashes_by_pieces))
 
+    @classmethod
+    def find_across(cls, frames: Sequence[DataFrame], key: str) -> HotKeys:
+        """The hot keys of frames that will be shuffled together."""
+        return cls.find(union_all(rows.select(key) for rows in frames), key)
+
     def __bool__(self) -> bool:
         return bool(self.hashes_by_pieces)
 
@@ -61,12 +66,11 @@ class HotKeys:
         cases = [F.when(key_hash.isin(hashes), n) for n, hashes in self.hashes_by_pieces.items()]
         return F.coalesce(*cases, F.lit(1))
 
-    def thin(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Aggregate the rows of the hot keys and pass the others on, sparing them the shuffle."""
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the ordinary keys, and those of the hot keys if there are such keys."""
         if not self:
-            return rows
-        is_hot = self.pieces() > 1
-        return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+            return rows, None
+        return rows.where(self.pieces() == 1), rows.where(self.pieces() > 1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Send each row to one piece of its key.

@@ -1,15 +1,16 @@
 """Type-2 history: one row per key and period in which its tracked columns stayed the same."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import utc_literal
 from crewledger.operators.frames import named, union_all
 from crewledger.operators.skew import HotKeys
+from crewledger.operators.timelines import HotTimelines, Timelines
 
 OPEN_END = datetime(9999, 12, 31)
 CONFLICT = "has two different rows for"
@@ -18,7 +19,7 @@ TOO_LATE = "would rewrite the past of"
 
 @dataclass(frozen=True)
 class Versioning:
-    """How observations of a ``key``, stamped ``valid_from``, become versions.
+    """How observations of a non-null ``key``, stamped ``valid_from``, become versions.
 
     A version opens at a key's first observation and whenever a ``tracked`` column differs from
     the observation before; null equals null. It keeps the other columns of the row that opened
@@ -28,71 +29,77 @@ class Versioning:
     key: str
     tracked: Sequence[str]
 
-    def thinned(self, observations: DataFrame) -> DataFrame:
-        """Collapse the copies of hot keys, which leaves their windows one row per point in time."""
-        return HotKeys.find(observations, self.key).thin(observations, lambda rows: rows.distinct())
-
-    def with_previous(self, observations: DataFrame, *tie_breakers: str) -> DataFrame:
-        """Add ``previous``, the tracked columns as last observed."""
-        previous = F.lag(F.struct(*self.tracked)).over(self.timeline(*tie_breakers))
-        return observations.withColumn("previous", previous)
-
-    def opens_version(self) -> Column:
-        """Whether a row of ``with_previous`` starts a version."""
-        return ~F.struct(*self.tracked).eqNullSafe(F.col("previous"))
-
     def versions(self, observations: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """The versions that the observations give, alone or on top of an earlier ``history``.
 
-        Besides ``valid_to`` this adds ``seen_through``, the time of the key's latest observation,
-        and ``problem``. The result is sound only if that is null throughout: a row is there for
-        each ``CONFLICT`` at one time, and for each observation ``TOO_LATE`` to change a version.
+        Adds ``valid_to``; ``seen_through``, the time of the key's latest observation;
+        ``previous``, the tracked columns of the version before; and ``problem``. The result is
+        sound only if that is null throughout: it marks each ``CONFLICT`` between rows of one time,
+        and each observation that differs from the history but comes ``TOO_LATE`` to change it.
         """
         columns = observations.columns
         # The hash skips nulls, so it is also told which columns they are in.
         digest = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-        rows = self.thinned(observations).withColumns(
+        rows = observations.withColumns(
             {"_digest": digest, "seen_through": F.lit(None).cast("timestamp_ntz")}
         )
         if history is not None:
-            rows = union_all([rows, history.drop("valid_to")])
+            rows = union_all([rows, history.select(*columns, "seen_through")])
 
-        # A stored version has no digest, which puts it before the observations of its own time.
-        in_order = self.timeline("_digest")
-        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        time, seen = F.col("valid_from"), F.max("seen_through").over(whole_key)
-        same_time = F.lag(time).over(in_order) == time
-        other_row = F.lag("_digest").over(in_order) != F.col("_digest")
-        is_old = F.isnotnull("_digest") & (time <= seen)
-        problem = F.when(same_time & other_row, CONFLICT).when(is_old, TOO_LATE)
-        marked = self.with_previous(rows, "_digest").withColumns(
-            {"problem": problem, "seen_through": F.greatest(seen, F.max(time).over(whole_key))}
-        )
-        valid_to = F.coalesce(F.lead(time).over(self.timeline()), utc_literal(OPEN_END))
-        return marked.where(self.opens_version() | (F.col("problem") == CONFLICT)).select(
-            *columns, valid_to.alias("valid_to"), "seen_through", "problem"
-        )
-
-    def with_ends(self, observations: DataFrame) -> DataFrame:
-        """Keep all observations, which hold no copies, and give version openers a ``valid_to``."""
-        later = Window.partitionBy(self.key).orderBy(F.desc("valid_from"))
-        opened_at = F.when(self.opens_version(), F.col("valid_from"))
-        next_start = F.min(opened_at).over(later.rowsBetween(Window.unboundedPreceding, -1))
-        valid_to = F.when(self.opens_version(), F.coalesce(next_start, utc_literal(OPEN_END)))
-        return self.with_previous(observations).withColumn("valid_to", valid_to).drop("previous")
+        found = self._along_timelines(rows, HotKeys.find(rows, self.key), self._open_and_close)
+        return found.select(*columns, "valid_to", "seen_through", "previous", "problem")
 
-    def revise(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The rows of ``with_ends`` that are new or end otherwise once ``arrived`` is added.
+    def revise(self, arrived: DataFrame, known: DataFrame | None, hot: HotKeys) -> DataFrame:
+        """What ``arrived`` adds to or changes in the ``known`` observations of the same keys.
 
-        Unlike ``versions`` this accepts observations of any age, at the price of keeping them all.
+        Unlike ``versions`` this accepts observations of any age. The price is that all are kept,
+        not only those that open a version; these are the ones with a ``valid_to``.
         """
-        both = union_all([arrived, known.withColumn("was_known", F.lit(True))])
-        distinct = both.groupBy(*arrived.columns).agg(
-            *named(old_end=F.max("valid_to"), was_known=F.max("was_known"))
+        rows = arrived.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to", "true AS is_new")
+        if known is not None:
+            rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
+        distinct = rows.groupBy(*arrived.columns).agg(
+            *named(old_end=F.max("valid_to"), is_new=F.min("is_new"))
         )
-        changed = self.with_ends(distinct).where("was_known IS NULL OR NOT valid_to <=> old_end")
-        return changed.drop("old_end", "was_known")
-
-    def timeline(self, *tie_breakers: str) -> WindowSpec:
-        """Each key's rows, oldest first."""
-        return Window.partitionBy(self.key).orderBy("valid_from", *tie_breakers)
+        ended = self._along_timelines(distinct, hot, self._mark_ends)
+        changed = ended.where("is_new OR NOT valid_to <=> old_end")
+        return changed.select(*arrived.columns, "valid_to")
+
+    def _along_timelines(
+        self, rows: DataFrame, hot: HotKeys, work: Callable[[DataFrame, Timelines], DataFrame]
+    ) -> DataFrame:
+        ordinary, crowded = hot.split(rows)
+        results = [work(ordinary, Timelines(self.key, "valid_from"))]
+        if crowded is not None:
+            results.append(work(crowded.distinct(), HotTimelines(self.key, "valid_from")))
+        return union_all(results)
+
+    def _mark_ends(self, rows: DataFrame, timelines: Timelines) -> DataFrame:
+        rows = timelines.with_previous(rows, "previous", self._state())
+        rows = rows.withColumn("_start", F.when(self._opens(), F.col("valid_from")))
+        rows = timelines.with_later_minimum(rows, "_next_start", "_start")
+        end = F.coalesce("_next_start", utc_literal(OPEN_END))
+        return rows.withColumn("valid_to", F.when(self._opens(), end))
+
+    def _open_and_close(self, rows: DataFrame, timelines: Timelines) -> DataFrame:
+        # A stored version has no digest, which puts it before the observations of its own time.
+        row = F.struct("valid_from", "_digest", self._state().alias("state"))
+        rows = timelines.with_previous(rows, "_last", row, "_digest")
+        rows = timelines.with_maxima(rows, _merged="seen_through", _latest="valid_from")
+        is_conflict = F.expr("_last.valid_from = valid_from AND _last._digest <> _digest")
+        is_old = F.expr("_digest IS NOT NULL AND valid_from <= _merged")
+        openers = rows.withColumns(
+            {
+                "previous": F.col("_last.state"),
+                "problem": F.when(is_conflict, CONFLICT).when(is_old, TOO_LATE),
+                "seen_through": F.greatest("_merged", "_latest"),
+            }
+        ).where(self._opens() | is_conflict)
+        valid_to = F.coalesce("_next_start", utc_literal(OPEN_END))
+        return timelines.with_next_time(openers, "_next_start").withColumn("valid_to", valid_to)
+
+    def _state(self) -> Column:
+        return F.struct(*self.tracked)
+
+    def _opens(self) -> Column:
+        return ~self._state().eqNullSafe(F.col("previous"))

@@ -7,7 +7,7 @@ Rates divide a period's flow by its mean monthly headcount and are not annualise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import MonthRange, month_number
+from crewledger.functions.dates import MonthRange, day_starting_from, month_starting_from
 from crewledger.operators.frames import named, total, union_all
 from crewledger.operators.skew import lookup
 from crewledger.schemas import JOB_LEVELS, NO_DEPT
@@ -68,26 +68,22 @@ def historical_headcount(
 
     Before someone's first extract that extract's department applies; without any, the roster's.
     """
-    in_order = EMPLOYEE_VERSIONING.timeline()
-    takes_effect = month_number(F.expr("valid_from - INTERVAL 1 MICROSECOND")) + 1
-    spans = EMPLOYEE_VERSIONING.thinned(placements(extracts)).select(
-        "employee_id",
-        *named(
-            seen_in=F.col("dept_id_safe"),
-            from_month=F.when(F.row_number().over(in_order) > 1, takes_effect),
-            to_month=F.lead(takes_effect).over(in_order),
-        ),
+    since, until = (month_starting_from(day_starting_from(t)) for t in ("valid_from", "valid_to"))
+    spans = (
+        EMPLOYEE_VERSIONING.versions(placements(extracts))
+        .withColumns({"from_month": F.when(F.isnotnull("previous"), since), "to_month": until})
+        .where("NOT from_month <=> to_month")
+        .select("employee_id", "dept_id_safe", "from_month", "to_month")
     )
     placed = employees.join(spans, "employee_id", "left").withColumn(
-        "dept_id_safe", F.coalesce("seen_in", "dept_id", F.lit(NO_DEPT))
+        "dept_id_safe", F.coalesce("dept_id_safe", "dept_id", F.lit(NO_DEPT))
     )
     return monthly_headcount(placed, months, ["dept_id_safe"])
 
 
 def workforce_movement(extracts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Internal moves per run and pair of departments, and how many changed job, manager or site."""
-    observed = EMPLOYEE_VERSIONING.with_previous(EMPLOYEE_VERSIONING.thinned(placements(extracts)))
-    moves = observed.where(F.col("previous").isNotNull() & EMPLOYEE_VERSIONING.opens_version())
+    moves = EMPLOYEE_VERSIONING.versions(placements(extracts)).where("previous IS NOT NULL")
     seniority = F.nullifzero(F.array_position(F.lit(list(JOB_LEVELS)), F.col("job_level")))
     for side, job in (("old", "previous.job_id"), ("new", "job_id")):
         levels = jobs.select(F.col("job_id").alias(f"{side}_job"), seniority.alias(f"{side}_level"))

@@ -13,6 +13,7 @@ from crewledger.ingest.lines import BAD, GOOD, parse_lines
 from crewledger.ingest.loads import store_lines
 from crewledger.operators.frames import named, union_all
 from crewledger.operators.latest import latest_record
+from crewledger.operators.skew import HotKeys
 from crewledger.reports.pay import RECORD_ORDER
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
@@ -133,12 +134,12 @@ class EmployeeHistory(UpsertJob):
         return history.placements(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        versioning = history.EMPLOYEE_VERSIONING
+        known, sources = None, [batch]
         if self.table.exists():
-            changes = versioning.revise(self.current_rows(batch.select("employee_id")), batch)
-        else:
-            changes = versioning.with_ends(batch.distinct())
-        super().store(changes, batch_id)
+            known = self.current_rows(matching=batch.select("employee_id"))
+            sources.append(self.table.read())
+        hot = HotKeys.find_across(sources, "employee_id")
+        super().store(history.EMPLOYEE_VERSIONING.revise(batch, known, hot), batch_id)
 
     def result(self) -> DataFrame:
         versions = self.current_rows().where("valid_to IS NOT NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import months_crossed
 from crewledger.operators.asof import join_as_of
-from crewledger.operators.frames import named, union_all
+from crewledger.operators.frames import named
 from crewledger.operators.skew import HotKeys
 from crewledger.warehouse.facts import with_employee, with_job
 
@@ -60,8 +60,7 @@ def with_rating_and_tenure(
     exits: DataFrame, employees: DataFrame, ratings: DataFrame, *columns: str
 ) -> DataFrame:
     """Both of the above, with one search for hot employees serving both joins."""
-    ids = union_all([exits.select("employee_id"), ratings.select("employee_id")])
-    hot = HotKeys.find(ids, "employee_id")
+    hot = HotKeys.find_across([exits, ratings], "employee_id")
     return with_tenure(with_last_rating(exits, ratings, hot), employees, *columns, hot=hot)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import utc_literal
+from crewledger.functions.dates import day_starting_from, utc_literal
 from crewledger.operators.asof import join_as_of
 from crewledger.operators.frames import named
 from crewledger.operators.skew import HotKeys
@@ -26,6 +26,7 @@ PERSONAL_COLUMNS = (
 )
 TRACKED_COLUMNS = ("job_id", "dept_id_safe", "manager_id_safe", "location_id_safe")
 EMPLOYEE_VERSIONING = Versioning("employee_id", TRACKED_COLUMNS)
+_WORKING_COLUMNS = ("previous", "problem")
 
 HISTORY_TAGS = {
     **dict.fromkeys(PERSONAL_COLUMNS, IMMUTABLE),
@@ -67,7 +68,7 @@ def placements(extracts: DataFrame) -> DataFrame:
 def employee_history(extracts: DataFrame) -> DataFrame:
     """The history that these extracts give by themselves."""
     versions = EMPLOYEE_VERSIONING.versions(as_observations(extracts))
-    return with_tags(versions.drop("problem"), HISTORY_TAGS)
+    return with_tags(versions.drop(*_WORKING_COLUMNS), HISTORY_TAGS)
 
 
 def merge_extracts(history: Table, extracts: DataFrame) -> Table:
@@ -84,7 +85,7 @@ def merge_extracts(history: Table, extracts: DataFrame) -> Table:
     if found := problems.select("valid_from", "problem", "employee_id").first():
         draft.discard()
         raise RefusedExtractError("the extract of {} {} {}".format(*found))
-    history.publish(draft, columns=merged.drop("problem").columns)
+    history.publish(draft, columns=merged.drop(*_WORKING_COLUMNS).columns)
     return history
 
 
@@ -94,20 +95,18 @@ def for_consumers(history: DataFrame) -> DataFrame:
     return history.drop("seen_through").withColumn("valid_to", to_the_second)
 
 
-def events_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Each event with the version in force at the start of its day.
+def events_as_of(events: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Each event with the version that the extracts show in force at the start of its day.
 
     An event older than the employee's first version takes that one, marked ``before_history``.
     """
-    is_first = F.row_number().over(EMPLOYEE_VERSIONING.timeline()) == 1
-    applies_from = F.when(is_first, utc_literal(datetime.min)).otherwise(F.col("valid_from"))
-    versions = history.select(
-        "employee_id", applies_from.alias("applies_from"), "valid_from", *TRACKED_COLUMNS
+    all_along = F.lit("0001-01-01").cast("date")
+    first_day = F.when(F.isnull("previous"), all_along).otherwise(day_starting_from("valid_from"))
+    versions = EMPLOYEE_VERSIONING.versions(placements(extracts)).select(
+        "employee_id", first_day.alias("first_day"), "valid_from", *TRACKED_COLUMNS
     )
-    # An employee has at most one version per run, so only the events can make a key hot.
-    hot = HotKeys.find(events, "employee_id")
-    midnight = F.col("event_date").cast("timestamp_ntz")
-    placed = join_as_of(
-        events, versions, "employee_id", midnight, ["applies_from"], inclusive=True, hot=hot
-    )
-    return placed.drop("applies_from").withColumn("before_history", midnight < F.col("valid_from"))
+    hot = HotKeys.find_across([events, extracts], "employee_id")
+    day, order = F.col("event_date"), ["first_day", "valid_from"]
+    placed = join_as_of(events, versions, "employee_id", day, order, inclusive=True, hot=hot)
+    before_history = day.cast("timestamp_ntz") < F.col("valid_from")
+    return placed.drop("first_day").withColumn("before_history", before_history)

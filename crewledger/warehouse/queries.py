@@ -121,8 +121,7 @@ def event_fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the job, department, manager and location of its own date."""
     data = staged(spark, data_dir)
     events = data.events.select("event_id", "employee_id", "event_date", "event_type")
-    versions = history.EMPLOYEE_VERSIONING.versions(history.placements(data.raw["roster_extracts"]))
-    return history.events_as_of(events, versions)
+    return history.events_as_of(events, data.raw["roster_extracts"])
 
 
 def monthly_hires(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Merging roster extracts into the stored history."""
 
+import random
 from datetime import datetime, timedelta, timezone
+from unittest.mock import patch
 
 import pytest
 
+from crewledger.catalog import all_queries
+from crewledger.operators import timelines
 from crewledger.plain_sql import plain_sql
 from crewledger.sources.table import Table
 from crewledger.warehouse.history import (
@@ -12,7 +16,7 @@ from crewledger.warehouse.history import (
     for_consumers,
     merge_extracts,
 )
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_folder
 from tests.made_up import RUN_TIMES
 
 
@@ -75,6 +79,35 @@ def test_a_run_stopped_before_publishing_can_be_repeated(history, monkeypatch):
     assert merge(history, 2, {"job_id": "B"}) == 2
 
 
+@pytest.fixture(scope="module")
+def restless_dir(messy, tmp_path_factory):
+    """The made-up company, with one person seen at thousands of different times."""
+    draw, (seen, *_) = random.Random(5), messy["roster_extracts"]
+    sightings = [
+        dict(seen, employee_id="E001", extracted_at=moment, dept_id=draw.choice(["D1", "D2", None]))
+        for moment in (datetime(2024, 1, 1) + timedelta(hours=6 * n) for n in range(3000))
+    ]
+    extracts = [*messy["roster_extracts"], *sightings, *sightings[::7]]
+    return write_folder(tmp_path_factory.mktemp("restless"), messy | {"roster_extracts": extracts})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "employee_history",
+        "stream_employee_history",
+        "event_fact_as_of",
+        "historical_headcount",
+        "workforce_movement",
+    ],
+)
+def test_a_hot_employee_is_worked_through_in_blocks(spark, restless_dir, as_if_large, name):
+    with patch.object(timelines, "running_max", wraps=timelines.running_max) as in_blocks:
+        rows = all_queries()[name](spark, restless_dir).collect()
+    assert in_blocks.called
+    assert_same_rows(rows, run_sql(plain_sql(name), restless_dir)[1])
+
+
 def test_run_times_are_stored_in_utc(spark):
     run_time = datetime(2024, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))
     assert as_extract(spark.range(1), run_time).first().extracted_at == datetime(2024, 1, 1)
