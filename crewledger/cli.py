@@ -4,7 +4,7 @@ The exit status is 0 on success, 1 if the data failed a check, and 2 if the job
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -255,8 +255,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--roster", help="the employees, for the jobs that group by department")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query = add(_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query, known = add(_query), all_queries()
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {known[name].__doc__}" for name in known)
+    query.add_argument("name", choices=known, metavar="name", help="one of those below")
     query.add_argument("data")
     for with_rows in (extract, query, add(_sql, "warehouse", "statement")):
         with_rows.add_argument("--output", help="write all rows to this new Parquet folder")

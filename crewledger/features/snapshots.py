@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from crewledger.features.declaration import FEATURE_TAGS
 from crewledger.functions.dates import months_crossed
+from crewledger.functions.statistics import nearest_whole
 from crewledger.functions.workforce import (
     age_on,
     employed_between,
     employed_on,
     leaves_voluntarily_after,
-    net_promoter_score,
 )
 from crewledger.operators.asof import summarize_as_of
 from crewledger.operators.frames import named
@@ -61,12 +61,10 @@ def active_cohort(employees: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def survey_summary(counts: Column) -> Column:
     """Aggregate: whole-number eNPS and mean scores of the responses where ``counts`` holds."""
-    promoters = F.count_if(counts & F.col("is_promoter"))
-    detractors = F.count_if(counts & F.col("is_detractor"))
-    enps = net_promoter_score(promoters, detractors, F.count_if(counts))
+    vote = F.when(F.col("is_promoter"), 1).when(F.col("is_detractor"), -1).otherwise(0)
     return F.struct(
         *named(
-            enps=F.round(enps).cast("long"),
+            enps=nearest_whole(F.avg(F.when(counts, vote)) * 100),
             engagement_score=F.avg(F.when(counts, F.col("engagement_score"))),
             manager_relationship_score=F.avg(F.when(counts, F.col("manager_relationship_score"))),
         )

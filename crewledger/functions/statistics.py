@@ -34,6 +34,12 @@ def correlation_is_significant(rho: Column, n: Column, alpha: float = 0.05) -> C
     return rho**2 * freedom > t_critical_value(freedom, alpha) ** 2 * (1 - rho**2)
 
 
+def nearest_whole(value: Column) -> Column:
+    """Round with halves away from zero, without the detour through text that ``round`` takes."""
+    whole = value.cast("long")
+    return whole + (2 * (value - whole)).cast("long")
+
+
 def nearly_equal(a: Column, b: Column, tolerance: float) -> Column:
     """Whether ``b`` lies within a relative ``tolerance`` of ``a``; null if either is null."""
     return F.abs(a - b) / F.greatest(F.abs(a), F.lit(1e-12)) < tolerance

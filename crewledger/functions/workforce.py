@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewledger.functions.statistics import nearest_whole
 from crewledger.schemas import DETRACTOR, PASSIVE, PAY_CURRENCY, PROMOTER, VOLUNTARY_EXIT
 
 DAYS_PER_YEAR = 365.25
@@ -29,7 +30,7 @@ def employed_on(day: Column | date) -> Column:
 
 def age_on(day: Column | str) -> Column:
     """A roster row's age on ``day``, to the nearest year."""
-    return F.round(F.datediff(day, "birth_date") / DAYS_PER_YEAR).cast("long")
+    return nearest_whole(F.datediff(day, "birth_date") / DAYS_PER_YEAR)
 
 
 def leaves_voluntarily_after(day: Column, months: int = LABEL_HORIZON_MONTHS) -> Column:

@@ -5,14 +5,12 @@ What happens next differs only in which of those get published.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.ingest.lines import BAD, GOOD, QUARANTINE_COLUMNS, WRONG_HEADER, parse_lines
-from crewledger.operators.frames import union_all
 from crewledger.schemas import BIGINT, BOOLEAN, RAW_SCHEMAS, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
@@ -32,26 +30,19 @@ def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
     A table is refused if it has no file, a file with the wrong header, or any bad line.
     """
     spark = lines.sparkSession
-    tables = {name: Table(spark, join_path(target, name)) for name in RAW_SCHEMAS}
 
-    def write(name: str) -> Draft:
-        return _draft(tables[name], parse_lines(lines, name))
-
-    drafts = run_together(spark, write, tables)
-    written = union_all(draft.read().select("table_name", "status") for draft in drafts.values())
-    sizes = written.groupBy("table_name", "status").count().collect()
-    counts = Counter({(name, status): count for name, status, count in sizes})
-
-    report = []
-    for name, draft in drafts.items():
-        good, bad = counts[name, GOOD], counts[name, BAD]
+    def load(name: str) -> tuple:
+        table = Table(spark, join_path(target, name))
+        draft = _draft(table, parse_lines(lines, name))
+        good, bad = draft.count(GOOD), draft.count(BAD)
         accepted = bool(draft.splits) and draft.splits.isdisjoint({BAD, WRONG_HEADER})
         if accepted:
-            tables[name].publish(draft, split=GOOD, columns=RAW_SCHEMAS[name].names)
+            table.publish(draft, split=GOOD, columns=RAW_SCHEMAS[name].names)
         else:
             draft.discard()
-        report.append((name, good + bad, bad, accepted, good if accepted else 0))
-    return literal_rows(spark, report, _LOAD_REPORT)
+        return name, good + bad, bad, accepted, good if accepted else 0
+
+    return literal_rows(spark, run_together(spark, load, RAW_SCHEMAS).values(), _LOAD_REPORT)
 
 
 def load_with_quarantine(
@@ -74,13 +65,13 @@ def load_with_quarantine(
 
 
 def store_lines(
-    table: Table, parsed: DataFrame, columns: Collection[str], part: str | None = None
+    table: Table, parsed: DataFrame, columns: Sequence[str], part: str | None = None
 ) -> Draft:
     """Publish ``columns`` of the good lines and quarantine the bad, whole or as one more part."""
     draft = _draft(table, parsed)
     label, keep_others = part or WHOLE, part is not None
     table.quarantine.publish(draft, label, BAD, QUARANTINE_COLUMNS, keep_others)
-    table.publish(draft, label, GOOD, list(columns), keep_others)
+    table.publish(draft, label, GOOD, columns, keep_others)
     return draft
 
 

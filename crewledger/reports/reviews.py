@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import months_crossed
 from crewledger.functions.workforce import category_of_score, potential_of_rating
 from crewledger.operators.distributions import tally
-from crewledger.operators.frames import named, union_all
+from crewledger.operators.frames import named, union_all, with_computed_once
 from crewledger.operators.latest import most_frequent
 from crewledger.schemas import ENPS_SCALE, RATING_SCALE, REVIEW_CYCLES
 from crewledger.warehouse.facts import with_employee
@@ -94,15 +94,14 @@ def review_compliance(
             responses.selectExpr("employee_id", "'survey' AS kind", "survey_date AS held_on"),
         ]
     ).where("held_on IS NOT NULL")
-    months_since_hire = months_crossed("hire_date", "held_on") + F.expr(
-        "(day(held_on) - day(hire_date)) / 31"
-    )
-    nearest = (
-        with_employee(records, employees, "hire_date", "exit_date", "dept_id")
-        .withColumn("cadence", _cadences()[F.col("kind")])
-        .withColumn("step", F.floor(months_since_hire / F.col("cadence") + 0.5))
-        .where("step >= 1")
-    )
+    part_month = (F.day("held_on") - F.day("hire_date")) / 31
+    months_since_hire = months_crossed("hire_date", "held_on") + part_month
+    cadence = _cadences()[F.col("kind")]
+    nearest = with_computed_once(
+        with_employee(records, employees, "hire_date", "exit_date", "dept_id"),
+        cadence=cadence,
+        step=F.floor(months_since_hire / cadence + 0.5),
+    ).where("step >= 1")
     met = (
         _keep_due(nearest, until)
         .where(F.abs(F.datediff("held_on", "due_date")) <= GRACE_DAYS)

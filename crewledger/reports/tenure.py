@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.statistics import nearest_whole
 from crewledger.functions.workforce import DAYS_PER_MONTH
 from crewledger.operators.frames import named
 from crewledger.operators.survival import kaplan_meier, summarize_curve
@@ -35,7 +36,7 @@ def tenure_spells(employees: DataFrame, events: DataFrame, *columns: str) -> Dat
     return (
         first_exits.select("employee_id", *columns, *named(exited=exited, days=days))
         .where("days >= 0")
-        .withColumn("tenure_months", F.round(F.col("days") / DAYS_PER_MONTH, 1))
+        .withColumn("tenure_months", nearest_whole(F.col("days") / DAYS_PER_MONTH * 10) / 10)
     )
 
 

@@ -61,6 +61,13 @@ class Draft:
         """All the rows as stored, to audit them before publishing."""
         return self._spark.read.schema(self.schema).parquet(self._path).drop(_SPLIT_COLUMN)
 
+    def count(self, split: str) -> int:
+        """The number of rows stored in a split, which takes only the footers of its files."""
+        if split not in self.splits:
+            return 0
+        folder = join_path(self._path, f"{_SPLIT_COLUMN}={split}")
+        return self._spark.read.schema(self.schema).parquet(folder).count()
+
     def discard(self) -> None:
         """Remove the folder that this draft created, instead of publishing it."""
         file_system, location = locate(self._spark, self._path)

@@ -9,7 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.functions.statistics import bin_number, correlation_is_significant, t_critical_value
+from crewledger.functions.statistics import (
+    bin_number,
+    correlation_is_significant,
+    nearest_whole,
+    t_critical_value,
+)
 from crewledger.operators.asof import join_as_of
 from crewledger.operators.distributions import tally, with_jensen_shannon
 from crewledger.operators.latest import latest_record, latest_values, most_frequent, smallest
@@ -158,6 +163,13 @@ def test_t_critical_values_match_published_tables(spark):
     assert list(spark.range(1).select(*verdicts).first()) == [False, True, True]
 
 
+def test_nearest_whole_agrees_with_sparks_round(spark):
+    halves = [sign * (n + 0.5) for n in (0, 1, 2, 57) for sign in (1, -1)]
+    values = [math.nextafter(half, toward) for half in halves for toward in (-99, half, 99)]
+    rows = spark.range(1).select(F.explode(F.lit([*values, None])).alias("v"))
+    assert rows.where(~nearest_whole(F.col("v")).eqNullSafe(F.round("v"))).isEmpty()
+
+
 def test_kaplan_meier_keeps_the_censored_at_risk_on_their_last_day(spark):
     spells = [(1, True), (2, False), (3, True), (3, False), (4, True), (5, False)]
     curve = kaplan_meier(spark.createDataFrame(spells, "t int, left boolean"), [], "t", "left")
