@@ -77,7 +77,9 @@ def store_lines(
 
 def _draft(table: Table, parsed: DataFrame) -> Draft:
     draft = Draft(table, parsed, split_by=F.col("status"))
-    if WRONG_HEADER in draft.splits:
+    if not draft.splits:
+        log.warning("the delivery has no file for %s", table.folder)
+    elif WRONG_HEADER in draft.splits:
         log.warning("a file for %s does not have the declared header", table.folder)
     return draft
 

@@ -49,7 +49,9 @@ class HotKeys:
         for key_hash, count in sightings.items():
             slots_filled = count * slots / all_sightings
             if slots_filled > 1 and count >= _FEWEST_SIGHTINGS:
-                hashes_by_pieces[2 ** ceil(log2(slots_filled) + 1)].append(key_hash)
+                # Twice what is needed, because hashing puts some pieces in the same task, and a
+                # power of two, so that any number of keys takes only a few cases to tell apart.
+                hashes_by_pieces[2 ** ceil(log2(2 * slots_filled))].append(key_hash)
         return cls(key, key_type, dict(hashes_by_pieces))
 
     @classmethod

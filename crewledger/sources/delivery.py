@@ -13,6 +13,7 @@ from crewledger.operators.ranks import running_sum
 from crewledger.schemas import INPUT_SCHEMAS
 from crewledger.sources.files import locate, qualified
 from crewledger.sources.scratch import materialize
+from crewledger.sources.table import MissingTableError
 
 # Reader options that find a delivery's files.
 DELIVERY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz}"}
@@ -40,8 +41,14 @@ class Delivery:
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of ``<folder>/<table>.csv`` and ``<folder>/<table>/*.csv``."""
-    return number_lines(with_origin(spark.read.options(**DELIVERY_FILES).text(folder), folder))
+    """The lines of ``<folder>/<table>.csv`` and ``<folder>/<table>/*.csv``.
+
+    A folder without any is an error, since loading it would empty every table.
+    """
+    text = spark.read.options(**DELIVERY_FILES).text(folder)
+    if text.isEmpty():
+        raise MissingTableError(f"{folder} holds no CSV lines")
+    return number_lines(with_origin(text, folder))
 
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,7 @@ def test_failed_checks_show_in_the_exit_status(run, messy_dir, tmp_path, capsys)
     assert run("validate", write_files(tmp_path / "delivery", FILES), "--csv") == CHECK_FAILED
     assert "annual_attrition" in capsys.readouterr().out
     assert run("validate", tmp_path / "nowhere") == COULD_NOT_RUN
+    assert run("rebuild", messy_dir, tmp_path / "warehouse") == COULD_NOT_RUN
 
 
 def test_from_a_backfill_to_predictions(run, spark, messy_dir, tmp_path):

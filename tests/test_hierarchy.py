@@ -7,6 +7,9 @@ import pytest
 
 from crewledger.operators import hierarchy
 from crewledger.operators.hierarchy import total_below, trace_to_root
+from crewledger.schemas import BIGINT, declare
+from crewledger.session import run_together
+from crewledger.sources.literals import literal_rows
 from tests.helpers import assert_same_rows
 
 
@@ -39,13 +42,27 @@ def line_of(parents, node):
     return line
 
 
-def nodes_of(spark, parents):
-    rows = [(node, parent, 1, node % 3) for node, parent in parents.items()]
-    return spark.createDataFrame(rows, "node long, parent long, one long, amount long")
+def run_on_all_shapes(spark, operator):
+    def run(shape):
+        rows = [(node, parent, 1, node % 3) for node, parent in SHAPES[shape].items()]
+        schema = declare(node=BIGINT, parent=BIGINT, one=BIGINT, amount=BIGINT)
+        return operator(literal_rows(spark, rows, schema)).collect()
 
+    return run_together(spark, run, SHAPES)
 
-@pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
-def test_trace_to_root(spark, parents):
+
+@pytest.fixture(scope="module")
+def traced(spark):
+    return run_on_all_shapes(spark, trace_to_root)
+
+
+@pytest.fixture(scope="module")
+def totalled(spark):
+    return run_on_all_shapes(spark, lambda nodes: total_below(nodes, ["one", "amount"]))
+
+
+@pytest.mark.parametrize(("shape", "parents"), SHAPES.items(), ids=SHAPES)
+def test_trace_to_root(traced, shape, parents):
     expected = []
     for node in parents:
         line = line_of(parents, node)
@@ -54,11 +71,11 @@ def test_trace_to_root(spark, parents):
             expected.append((node, "in_loop" if beyond == node else "below_loop", None, None))
         else:
             expected.append((node, "top" if beyond is None else "broken", line[-1], len(line) - 1))
-    assert_same_rows(trace_to_root(nodes_of(spark, parents)).collect(), expected)
+    assert_same_rows(traced[shape], expected)
 
 
-@pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
-def test_total_below(spark, parents):
+@pytest.mark.parametrize(("shape", "parents"), SHAPES.items(), ids=SHAPES)
+def test_total_below(totalled, shape, parents):
     below = defaultdict(dict)
     for node in parents:
         for steps, above in enumerate(line_of(parents, node)[1:], start=1):
@@ -67,7 +84,7 @@ def test_total_below(spark, parents):
         (node, len(found), sum(n % 3 for n in found), max(found.values()))
         for node, found in below.items()
     ]
-    assert_same_rows(total_below(nodes_of(spark, parents), ["one", "amount"]).collect(), expected)
+    assert_same_rows(totalled[shape], expected)
 
 
 def test_a_very_deep_line_takes_few_passes(spark, monkeypatch):
