@@ -23,7 +23,7 @@ from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
 from crewledger.operators.frames import union_all
 from crewledger.operators.tags import TAGS
 from crewledger.plans.build import Warehouse
-from crewledger.plans.gates import FAILED_RULES_REPORT, gated_build
+from crewledger.plans.gates import FAILED_RULES_REPORT, broken_rules, gated_build
 from crewledger.plans.rebuild import SOURCE_TESTS_REPORT, rebuild_from_delivery
 from crewledger.plans.relations import RELATIONS, BuildSettings
 from crewledger.quality.validation import family_verdicts, validate
@@ -105,6 +105,17 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     return _show(warehouse.inventory(args.only or RELATIONS))
 
 
+def _test(spark: SparkSession, args: Namespace) -> int:
+    """Run the declared tests on everything that a warehouse has published."""
+    warehouse = Warehouse(spark, args.warehouse)
+    published = [name for name in RELATIONS if warehouse.is_published(name)]
+    if not published:
+        raise MissingTableError(f"nothing has been published in {args.warehouse}")
+    failures = broken_rules(warehouse, published)
+    print(*failures, f"{len(failures)} rules broken in {len(published)} relations", sep="\n")
+    return CHECK_FAILED if failures else OK
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Load a delivery, test it and publish the warehouse; goes on where a stopped run ended."""
     day = resolve_snapshot_date(args.snapshot_date)
@@ -237,6 +248,7 @@ def _parser() -> ArgumentParser:
     )
     for dated in (build, add(_rebuild, "delivery", "target"), add(_features, "data", "target")):
         dated.add_argument("--snapshot-date", help="of the features; default: twelve months ago")
+    add(_test, "warehouse")
     add(_history, "roster", "run_time", "history")
 
     backfill = add(_backfill, "data", "store")

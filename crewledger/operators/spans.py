@@ -25,8 +25,11 @@ def count_by_month(spans: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """How many spans cover each ``month_start``, per group; months with none have no row.
 
     Spans become +1 and -1 steps that are summed before the shuffle, so the running total sees
-    one row per group and month however many spans there are.
+    one row per group and month however many spans there are. Without groups there are so few
+    distinct spans that no running total is needed.
     """
+    if not by:
+        return sum_by_month(spans.withColumn(name, F.lit(1)), by, [name])
     steps = spans.selectExpr(*by, "stack(2, from_month, 1, to_month, -1) AS (month, step)")
     net_steps = steps.groupBy(*by, "month").agg(F.sum("step").alias("step"))
     in_order = Window.partitionBy(*by).orderBy("month")

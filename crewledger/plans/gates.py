@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from crewledger.features.declaration import FEATURE_MART, check_coverage, check_features
 from crewledger.operators.frames import Tables, union_all
-from crewledger.operators.rules import RULE_COLUMNS, Rule, run_rules
+from crewledger.operators.rules import Rule, run_rules
 from crewledger.plans.build import Warehouse
 from crewledger.plans.relations import BUILD_STEPS, RELATIONS, STAGING_VIEW_OF, BuildSettings
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
@@ -24,16 +25,27 @@ RELATION_RULES = (
     *[replace(rule, table=STAGING_VIEW_OF[rule.table]) for rule in STAGING_RULES],
     *CORE_RULES,
 )
-_FAILURE = declare(**dict.fromkeys(RULE_COLUMNS, STRING), failures=BIGINT)
+
+
+class BrokenRule(NamedTuple):
+    """A failed test, and how often it failed."""
+
+    table_name: str
+    column_name: str
+    rule: str
+    failures: int
+
+    def __str__(self) -> str:
+        return f"{self.table_name}.{self.column_name} breaks {self.rule} {self.failures} times"
 
 
 @dataclass(frozen=True)
 class GatedBuild:
-    """Each relation's status, and the table, column, rule and failure count of each broken rule."""
+    """Each relation's status, and the rules that were broken."""
 
     warehouse: Warehouse
     status: dict[str, str]
-    failures: list[tuple]
+    failures: list[BrokenRule]
 
     def summary(self) -> DataFrame:
         """One row per relation with its status and, unless it was skipped, its number of rows."""
@@ -57,26 +69,28 @@ def gated_build(
     The broken rules are logged and stored as the warehouse's ``failed_rules`` report.
     """
     raw = DataFolder(warehouse.spark, settings.source)
-    failures = _broken_rules(raw, RAW_SCHEMAS, source_rules)
-    status = {table: FAILED for table, *_ in failures}
+    failures = broken_rules(raw, RAW_SCHEMAS, source_rules)
+    status = {failure.table_name: FAILED for failure in failures}
     for step in BUILD_STEPS:
         ready = [r for r in step if all(status.get(name, PASSED) == PASSED for name in r.reads)]
         warehouse.publish(ready, settings)
-        found = _broken_rules(warehouse, [relation.name for relation in ready], relation_rules)
+        found = broken_rules(warehouse, [relation.name for relation in ready], relation_rules)
         status |= {relation.name: PASSED if relation in ready else SKIPPED for relation in step}
-        status |= {table: FAILED for table, *_ in found}
+        status |= {failure.table_name: FAILED for failure in found}
         failures += found
 
     for failure in failures:
-        log.info("%s.%s breaks %s: %d failures", *failure)
-    warehouse.report(FAILED_RULES_REPORT).replace(
-        literal_rows(warehouse.spark, failures, _FAILURE).coalesce(1)
-    )
+        log.info("%s", failure)
+    schema = declare(table_name=STRING, column_name=STRING, rule=STRING, failures=BIGINT)
+    report = literal_rows(warehouse.spark, failures, schema)
+    warehouse.report(FAILED_RULES_REPORT).replace(report.coalesce(1))
     return GatedBuild(warehouse, {name: status[name] for name in RELATIONS}, failures)
 
 
-def _broken_rules(tables: Tables, names: Collection[str], rules: Sequence[Rule]) -> list[tuple]:
-    """Run all tests of the named tables as one query."""
+def broken_rules(
+    tables: Tables, names: Collection[str], rules: Sequence[Rule] = RELATION_RULES
+) -> list[BrokenRule]:
+    """Run all tests of the named tables as one query, and return those that fail."""
     results = []
     if due := [rule for rule in rules if rule.table in names]:
         results.append(run_rules(due, tables))
@@ -94,5 +108,5 @@ def _broken_rules(tables: Tables, names: Collection[str], rules: Sequence[Rule])
         )
     if not results:
         return []
-    broken = union_all(results).where("NOT passed").select(*_FAILURE.names)
-    return sorted(map(tuple, broken.collect()))
+    broken = union_all(results).where("NOT passed").select(*BrokenRule._fields)
+    return sorted(map(BrokenRule._make, broken.collect()))

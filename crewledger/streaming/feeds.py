@@ -46,7 +46,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def replay(data: DataFolder, table: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of a few batches, to bring a job up to date with it.
+    """All rows of a stored table as a stream of several batches, to catch a job up with it.
 
     A table that lies in enough files is streamed in place; otherwise it is first cut into some.
     """
@@ -59,4 +59,4 @@ def replay(data: DataFolder, table: str, batches: int = 3) -> DataFrame:
         folder = scratch_folder(data.spark, "feed")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         files = data.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return read_feed(data.spark, folder, table, ceil(len(files) / batches))
+    return read_feed(data.spark, folder, table, min(ceil(len(files) / batches), FILES_PER_BATCH))

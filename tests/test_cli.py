@@ -42,6 +42,8 @@ def test_a_damaged_delivery_fails_only_the_strict_load(run, tmp_path, capsys):
 
 def test_failed_checks_show_in_the_exit_status(run, messy_dir, tmp_path, capsys):
     assert run("build", messy_dir, tmp_path / "warehouse", "--gated") == CHECK_FAILED
+    assert run("test", tmp_path / "warehouse") == CHECK_FAILED
+    assert "dim_department.dept_name breaks not_null" in capsys.readouterr().out
     assert run("validate", write_files(tmp_path / "delivery", FILES), "--csv") == CHECK_FAILED
     assert "annual_attrition" in capsys.readouterr().out
     assert run("validate", tmp_path / "nowhere") == COULD_NOT_RUN
