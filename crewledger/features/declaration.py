@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, declare
 from crewledger.operators.compare import schema_differences
 from crewledger.operators.frames import named
 from crewledger.operators.rules import AcceptedRange, AcceptedValues, NotNull, Unique, run_rules
 from crewledger.operators.tags import IMMUTABLE, LABEL, MUTABLE, SLOWLY_MUTABLE
-from crewledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, GENDERS, STRING, declare
+from crewledger.schemas import GENDERS
 from crewledger.sources.literals import literal_rows
 
 FEATURE_MART = "v_attrition_features"

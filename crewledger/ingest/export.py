@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.operators.frames import Tables, total, union_all
-from crewledger.schemas import BIGINT, RAW_SCHEMAS, STRING, declare
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.files import Journal, join_path

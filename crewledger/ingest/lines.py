@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.datatypes import STRING
 from crewledger.functions.csv_fields import is_header_for, parse_value, split_fields
 from crewledger.operators.frames import with_computed_once
-from crewledger.schemas import INPUT_SCHEMAS, RAW_SCHEMAS, STRING
+from crewledger.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 GOOD, BAD, SKIPPED, WRONG_HEADER = "good", "bad", "skipped", "wrong_header"
 LINE_COLUMNS = tuple(INPUT_SCHEMAS["landing_lines"].names)

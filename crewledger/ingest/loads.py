@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
 from crewledger.ingest.lines import BAD, GOOD, QUARANTINE_COLUMNS, WRONG_HEADER, parse_lines
-from crewledger.schemas import BIGINT, BOOLEAN, RAW_SCHEMAS, STRING, declare
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows

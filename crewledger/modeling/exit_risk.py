@@ -15,8 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import DOUBLE, STRING, declare
 from crewledger.operators.frames import named
-from crewledger.schemas import DOUBLE, STRING, declare
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import Table
 

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from crewledger.schemas import BIGINT, DOUBLE, declare
+from crewledger.datatypes import BIGINT, DOUBLE, declare
 
 # Ship the solver's code with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

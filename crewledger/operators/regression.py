@@ -12,11 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, DOUBLE, declare
 from crewledger.operators.frames import named
-from crewledger.schemas import BIGINT, DOUBLE, declare
 from crewledger.sources.literals import literal_rows
 
-# More combinations than this mean that a control is an id or a measure, not a category.
+# Beyond these a control is an id or a measure, not a category, and the fit is refused.
+MOST_CATEGORIES = 4096
 MOST_CELLS = 200_000
 
 _RESULT = declare(spec=BIGINT, n=BIGINT, coefficient=DOUBLE, std_error=DOUBLE, r_squared=DOUBLE)
@@ -39,8 +40,9 @@ def treatment_effects(
     )
     complete = rows.dropna(subset=[outcome, treatment])
     cells = complete.groupBy(treatment, *controls).agg(*summary).limit(MOST_CELLS + 1).collect()
-    if len(cells) > MOST_CELLS:
-        raise ValueError(f"{controls} form over {MOST_CELLS} combinations; are they categories?")
+    categories = {(name, cell[name]) for cell in cells for name in controls}
+    if len(cells) > MOST_CELLS or len(categories) > MOST_CATEGORIES:
+        raise ValueError(f"{controls} take too many values to be treated as categories")
     fits = [(number, *_fit(cells, treatment, spec)) for number, spec in enumerate(specs, start=1)]
     return literal_rows(rows.sparkSession, fits, _RESULT)
 

@@ -14,10 +14,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.operators.frames import Tables, any_of, named, union_all
 from crewledger.operators.latest import smallest
 from crewledger.operators.skew import lookup
-from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.scratch import materialize
 

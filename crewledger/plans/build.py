@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.plans.relations import (
     BUILD_STEPS,
     HISTORY,
@@ -13,7 +14,6 @@ from crewledger.plans.relations import (
     BuildSettings,
     Relation,
 )
-from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.files import Journal, join_path, qualified
 from crewledger.sources.folder import DataFolder

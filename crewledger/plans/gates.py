@@ -7,13 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.features.declaration import FEATURE_MART, check_coverage, check_features
 from crewledger.operators.frames import Tables, union_all
 from crewledger.operators.rules import Rule, run_rules
 from crewledger.plans.build import Warehouse
 from crewledger.plans.relations import BUILD_STEPS, RELATIONS, STAGING_VIEW_OF, BuildSettings
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
-from crewledger.schemas import BIGINT, RAW_SCHEMAS, STRING, declare
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.literals import literal_rows
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, DOUBLE, STRING, declare
 from crewledger.functions.statistics import correlation_is_significant, normal_bin_masses
 from crewledger.functions.workforce import (
     net_promoter_score,
@@ -18,7 +19,7 @@ from crewledger.operators.ranks import spearman
 from crewledger.reports.organisation import direct_reports
 from crewledger.reports.pay import RATIO_EDGES, compa_ratio_histogram
 from crewledger.reports.reviews import score_shares
-from crewledger.schemas import BIGINT, DOUBLE, ENPS_SCALE, RATING_SCALE, STRING, declare
+from crewledger.schemas import ENPS_SCALE, RATING_SCALE
 from crewledger.sources.literals import literal_rows
 
 # Each metric's target and allowed deviation. One without a deviation is only reported.

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.operators.frames import Tables
 from crewledger.operators.rules import Relationship, RowRule, Rule
 from crewledger.operators.skew import lookup
 from crewledger.quality.suites import EMPLOYEE_RECORDS, SOURCE_RULES, STAGING_RULES
-from crewledger.schemas import BIGINT, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows

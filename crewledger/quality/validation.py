@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import DOUBLE, STRING, declare
 from crewledger.operators.frames import Tables, named
 from crewledger.quality import benchmarks
 from crewledger.quality.integrity import orphan_keys
 from crewledger.reports.pay import latest_ratios
 from crewledger.reports.reviews import analysis_frame, modal_ratings
 from crewledger.reports.tenure import survival_summary, tenure_spells
-from crewledger.schemas import DOUBLE, STRING, declare
 from crewledger.session import run_together
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.scratch import materialize

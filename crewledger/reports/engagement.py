@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import STRING, declare
 from crewledger.functions.dates import MonthRange, months_crossed, quarter_label
 from crewledger.functions.workforce import (
     enps_of_categories,
@@ -12,7 +13,7 @@ from crewledger.functions.workforce import (
 )
 from crewledger.operators.frames import named, total, union_all
 from crewledger.reports.workforce import headcount_trend
-from crewledger.schemas import STRING, VOLUNTARY_EXIT, declare
+from crewledger.schemas import VOLUNTARY_EXIT
 from crewledger.sources.literals import literal_rows
 from crewledger.warehouse.facts import with_employee
 

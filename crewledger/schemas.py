@@ -1,15 +1,6 @@
 """Declared schemas of the input tables, and the codes that their columns hold."""
 
-from collections.abc import Collection
-
-from pyspark.sql import types as T
-
-STRING = T.StringType()
-BIGINT = T.LongType()
-DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
-DATE = T.DateType()
-TIMESTAMP = T.TimestampNTZType()
+from crewledger.datatypes import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, declare
 
 # Codes used by the HR source systems. They compare exactly, case and white space included.
 HIRE = "hire"
@@ -32,14 +23,6 @@ NO_DEPT = "__NO_DEPT__"
 NO_MANAGER = "__NO_MGR__"
 NO_LOCATION = "__NO_LOC__"
 
-
-def declare(required: Collection[str] = (), **columns: T.DataType) -> T.StructType:
-    """Build a schema in which only the ``required`` columns may not be null."""
-    return T.StructType(
-        [T.StructField(name, kind, name not in required) for name, kind in columns.items()]
-    )
-
-
 # The nine raw tables. The first column of each is its key.
 RAW_SCHEMAS = {
     "departments": declare(["dept_id"], dept_id=STRING, dept_name=STRING),

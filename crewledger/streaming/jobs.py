@@ -15,7 +15,7 @@ from crewledger.operators.frames import named, union_all
 from crewledger.operators.latest import latest_record
 from crewledger.operators.skew import HotKeys
 from crewledger.reports.pay import RECORD_ORDER
-from crewledger.schemas import RAW_SCHEMAS
+from crewledger.schemas import EXIT_TYPES, HIRE, RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.delivery import number_lines
 from crewledger.sources.files import join_path
@@ -46,8 +46,8 @@ class MonthlyFlows(DepartmentTotals):
     keys = ("month_start", "dept_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        flows = stage_events(stream).where("event_date IS NOT NULL AND (is_hire OR is_any_term)")
-        return first_arrivals(flows, "event_id")
+        counts = F.isnotnull("event_date") & F.col("event_type").isin(HIRE, *EXIT_TYPES)
+        return stage_events(first_arrivals(stream.where(counts), "event_id"))
 
     def subtotals(self, batch: DataFrame) -> DataFrame:
         month = F.trunc("event_date", "month").alias("month_start")
@@ -193,4 +193,5 @@ class FileIngest(StreamJob):
 
 
 def _distinct_responses(stream: DataFrame) -> DataFrame:
-    return stage_surveys(first_arrivals(stream.where("survey_date IS NOT NULL"), "survey_id"))
+    dated = stream.where("survey_date IS NOT NULL").drop("enps_score")
+    return stage_surveys(first_arrivals(dated, "survey_id"))

@@ -12,7 +12,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crewledger.schemas import DATE, INPUT_SCHEMAS, TIMESTAMP
+from crewledger.datatypes import DATE, TIMESTAMP
+from crewledger.schemas import INPUT_SCHEMAS
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,9 +5,9 @@ from collections import defaultdict
 
 import pytest
 
+from crewledger.datatypes import BIGINT, declare
 from crewledger.operators import hierarchy
 from crewledger.operators.hierarchy import total_below, trace_to_root
-from crewledger.schemas import BIGINT, declare
 from crewledger.session import run_together
 from crewledger.sources.literals import literal_rows
 from tests.helpers import assert_same_rows

@@ -74,6 +74,12 @@ def test_what_the_data_cannot_determine_is_null(spark, rows, expected):
     )
 
 
+def test_an_id_is_refused_as_a_control(spark):
+    sample = spark.range(5000).selectExpr("double(id) AS y", "id % 2 = 0 AS treated", "id")
+    with pytest.raises(ValueError, match="too many values"):
+        treatment_effects(sample, "y", "treated", [["id"]])
+
+
 def assert_most_likely(mu, sigma, spells):
     def likelihood(mu, sigma):
         scores = [((math.log(time) - mu) / sigma, ended) for time, ended in spells]

@@ -8,7 +8,7 @@ from crewledger.plain_sql import plain_sql
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import Table
 from crewledger.streaming import jobs
-from crewledger.streaming.feeds import read_csv_feed, read_feed, replay
+from crewledger.streaming.feeds import first_arrivals, read_csv_feed, read_feed, replay
 from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql, write_files
 
 JOBS = {
@@ -100,6 +100,13 @@ def test_an_upsert_stores_only_its_changes_and_ignores_old_batches(spark, tmp_pa
     assert job.table.read(["batch-1"]).count() == 1
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark, monkeypatch):
+    sent = spark.range(30_000, numPartitions=3).selectExpr("string(id % 2) AS key")
+    assert first_arrivals(sent, "key").count() == 2
+    monkeypatch.setattr(type(sent), "dropDuplicates", lambda rows, _: rows)
+    assert first_arrivals(sent, "key").count() == 2 * 3
+
+
 def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
     job = jobs.FileIngest(spark, str(tmp_path / "raw"))
     for name, lines in (("0", ["D1,a", "", "too,many,fields"]), ("1", ["D2,b"])):
