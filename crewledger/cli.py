@@ -18,7 +18,7 @@ from crewledger.features.snapshots import resolve_snapshot_date
 from crewledger.features.store import FeatureStore
 from crewledger.ingest.export import export_tables
 from crewledger.ingest.inferred import describe_columns, infer_tables, load_inferred
-from crewledger.ingest.loads import load_all_or_nothing, load_with_quarantine
+from crewledger.ingest.loads import load_all_or_nothing, load_export, load_with_quarantine
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
 from crewledger.operators.frames import union_all
 from crewledger.operators.tags import TAGS
@@ -82,6 +82,11 @@ def _export(spark: SparkSession, args: Namespace) -> int:
     return _show(export_tables(DataFolder(spark, args.data), args.target), "differing_rows > 0")
 
 
+def _import(spark: SparkSession, args: Namespace) -> int:
+    """Load the raw tables from an export."""
+    return _show(load_export(spark, args.export, args.target), fails_if="NOT loaded")
+
+
 def _validate(spark: SparkSession, args: Namespace) -> int:
     """Decide whether a data set is fit to load."""
     if args.csv:
@@ -233,6 +238,7 @@ def _parser() -> ArgumentParser:
     load = add(_load, "delivery", "target")
     load.add_argument("--mode", choices=("strict", "quarantine", "inferred"), default="strict")
     add(_export, "data", "target")
+    add(_import, "export", "target")
     add(_validate, "data").add_argument("--csv", action="store_true", help="data is a delivery")
 
     build = add(_build, "data", "target")

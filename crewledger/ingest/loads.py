@@ -7,13 +7,16 @@ What happens next differs only in which of those get published.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
+from crewledger.ingest.export import current_export
 from crewledger.ingest.lines import BAD, GOOD, QUARANTINE_COLUMNS, WRONG_HEADER, parse_lines
+from crewledger.operators.frames import any_of
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
+from crewledger.sources.csv_files import read_csv
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import WHOLE, Draft, Table
@@ -46,6 +49,26 @@ def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
     return literal_rows(spark, run_together(spark, load, RAW_SCHEMAS).values(), _LOAD_REPORT)
 
 
+def load_export(spark: SparkSession, export: str, target: str) -> DataFrame:
+    """Load the output of ``export_tables``, whose fields, unlike a delivery's, may span lines.
+
+    A wrong header or value stops the load. A table with an empty required field is refused.
+    """
+
+    def load(name: str) -> tuple:
+        schema, table = RAW_SCHEMAS[name], Table(spark, join_path(target, name))
+        draft = Draft(table, read_csv(spark, schema, current_export(spark, export, name)))
+        lacks_required = any_of(F.isnull(field.name) for field in schema if not field.nullable)
+        records, bad = draft.read().agg(F.count("*"), F.count_if(lacks_required)).first()
+        if bad:
+            draft.discard()
+        else:
+            table.publish(draft)
+        return name, records, bad, not bad, 0 if bad else records
+
+    return literal_rows(spark, run_together(spark, load, RAW_SCHEMAS).values(), _LOAD_REPORT)
+
+
 def load_with_quarantine(
     lines: DataFrame, target: str, last_per_key: bool = False
 ) -> dict[str, Table]:

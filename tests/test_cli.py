@@ -65,6 +65,7 @@ def test_history_export_stream_and_query(run, spark, tidy_dir, tmp_path):
     assert run("history", roster, "2025-01-01T06:00", tmp_path / "history") == OK
     assert Table(spark, tmp_path / "history").read().count() == 12
     assert run("export", tidy_dir, tmp_path / "export") == OK
+    assert run("import", tmp_path / "export", tmp_path / "raw") == OK
     assert run("query", "stage_events", tidy_dir, "--output", feed) == OK
     assert run("stream", "monthly-flows", feed, tmp_path / "flows") == COULD_NOT_RUN
     assert run("stream", "monthly-flows", feed, tmp_path / "flows", "--roster", roster) == OK

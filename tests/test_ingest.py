@@ -12,13 +12,13 @@ from crewledger.functions.csv_fields import parse_value, split_fields
 from crewledger.ingest.export import compare_round_trip, current_export, export_tables
 from crewledger.ingest.inferred import infer_tables, load_inferred
 from crewledger.ingest.lines import parse_lines
-from crewledger.ingest.loads import load_all_or_nothing, load_with_quarantine
+from crewledger.ingest.loads import load_all_or_nothing, load_export, load_with_quarantine
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.delivery import read_delivery
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError
-from tests.helpers import assert_same_rows, frame, rows_of, settings, write_files
+from tests.helpers import assert_same_rows, frame, rows_of, settings, write_files, write_folder
 from tests.made_up import ODD_NAMES, csv_line, csv_lines, landing_rows, tidy_company
 
 TIDY_FILES = {f"{table}.csv": csv_lines(table, rows) for table, rows in tidy_company().items()}
@@ -175,3 +175,14 @@ def test_a_new_export_replaces_the_earlier_one(spark, tidy_dir, empty_dir, tmp_p
     assert exported_lines() == TIDY_FILES["jobs.csv"]
     export_tables(DataFolder(spark, empty_dir), tmp_path)
     assert exported_lines() == TIDY_FILES["jobs.csv"][:1]
+
+
+def test_an_export_loads_back_unless_a_required_field_is_empty(spark, tmp_path):
+    company = tidy_company()
+    company["employees"][0]["last_name"] = 'two\r\n"lines"'
+    company["compensation"][0]["employee_id"] = ""
+    source = DataFolder(spark, write_folder(tmp_path / "source", company))
+    export_tables(source, tmp_path / "export")
+    report = load_export(spark, tmp_path / "export", tmp_path / "raw")
+    assert rows_of(report.where("NOT loaded")) == [("compensation", 12, 1, False, 0)]
+    assert rows_of(DataFolder(spark, tmp_path / "raw")["employees"]) == rows_of(source["employees"])

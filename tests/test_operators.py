@@ -47,6 +47,22 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large, hot_va
     assert Counter(joined.collect()) == Counter(rows.join(table, "key", "left").collect())
 
 
+def test_a_salted_lookup_survives_losing_part_of_every_shuffle(spark, as_if_large):
+    rows = spark.range(20_000).repartition("id").selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = lookup(rows, spark.range(20_000).selectExpr("id AS key", "-id AS negated"), "key")
+    undisturbed = Counter(joined.collect())
+    assert "salt" in plan_of(joined) and len(undisturbed) == 20_000
+
+    environment = spark.sparkContext._jsc.sc().env()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = outputs.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for task in range(0, shuffle.numAvailableMapOutputs(), 2):
+            shuffle.removeMapOutput(task, executor)
+    assert Counter(joined.collect()) == undisturbed
+
+
 def test_lookup_salts_keys_of_different_types_alike(spark, as_if_large):
     rows = spark.range(5_000, numPartitions=8).selectExpr("int(1) AS key")
     table = spark.range(3).selectExpr("id AS key", "'found' AS mark")
