@@ -191,7 +191,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a published warehouse, whose relations are named <layer>_<name>."""
-    Warehouse(spark, args.warehouse).register()
+    # Planning a mart probes its tables for hot keys, so only those that may be used are planned.
+    Warehouse(spark, args.warehouse).register(n for n in RELATIONS if n in args.statement.lower())
     _deliver(spark.sql(args.statement), args.output)
 
 

@@ -82,11 +82,10 @@ class Warehouse:
         self._forget({relation.name for relation in relations})
         run_together(self.spark, publish_one, relations)
 
-    def register(self) -> None:
-        """Make every published relation available to ``spark.sql`` as ``<layer>_<name>``."""
-        for name, relation in RELATIONS.items():
-            if self.is_published(name):
-                self[name].createOrReplaceTempView(f"{relation.layer}_{name}")
+    def register(self, names: Iterable[str] = RELATIONS) -> None:
+        """Make published relations available to ``spark.sql`` as ``<layer>_<name>``."""
+        for name in filter(self.is_published, names):
+            self[name].createOrReplaceTempView(f"{RELATIONS[name].layer}_{name}")
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of these published relations."""

@@ -72,7 +72,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.process)
         )
-        with _STARTING, _state_on_disk(self.spark):
+        with _STARTING, _state_settings(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -140,11 +140,15 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it lacks; a query takes them along as it starts."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine gains nothing from Spark's 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
