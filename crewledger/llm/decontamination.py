@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import annotate, text_or_empty
-from crewledger.llm.words import Words, utf8_bytes
+from crewledger.llm.words import Words, as_texts, utf8_bytes
 from crewledger.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -118,8 +118,7 @@ class _WindowFinder:
 
 def _normalized(texts: pa.Array) -> Words:
     data, offsets = utf8_bytes(texts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(_BLANKED[data])]
-    return Words.of(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+    return Words.of(as_texts(_BLANKED[data], offsets))
 
 
 def _as_symbols(codes: np.ndarray) -> str:

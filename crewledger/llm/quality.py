@@ -1,15 +1,17 @@
 """A quality classifier: a support vector machine on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed words, word pairs and byte trigrams. Each indicator is scaled by the
-log of the ratio of its counts in good and in poor texts, and the vector is made one unit long. A
-linear model with hinge loss is fitted by dual coordinate descent (Hsieh et al., 2008), and a
-logistic curve, fitted on rows that neither step has seen, turns margins into probabilities.
+A text is the set of its hashed n-grams: of words, of bytes, and of how recently each word last
+occurred, since a set could not otherwise show repetition. Each indicator is scaled by the log of
+the ratio of its counts in good and in poor texts, and the vector is made one unit long. A linear
+model with hinge loss is fitted by dual coordinate descent (Hsieh et al., 2008), and a logistic
+curve, fitted on rows that neither step has seen, turns margins into probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import annotate, summarize, text_or_empty
-from crewledger.llm.words import Words, byte_grams, owners, run_sums, scramble, sorted_distinct
+from crewledger.llm.words import (
+    Words,
+    as_texts,
+    byte_grams,
+    owners,
+    run_sums,
+    scramble,
+    sorted_distinct,
+)
 from crewledger.sources.scratch import materialize
 
 _BITS = 20
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 18
+_BYTE_ORDER = 3
+_RECURRENCE_ORDERS = (3, 4, 5, 6)
+_RECENT_WORDS = 8
 _CALIBRATION_FOLDS = 5
 _MARGIN_DIGITS = 2
 _MOST_EPOCHS = 100
@@ -58,7 +71,7 @@ def train_classifier(
     random sample of at most ``sample_rows`` rows and ``sample_bytes`` of text. A repeated text
     counts once per label, and a null text is empty. With no rows, every score is 0.5.
     """
-    rows = examples.select(text_or_empty(text).alias("text"), F.col(label).cast("int").alias("label"))
+    rows = examples.select(text_or_empty(text), F.col(label).cast("int")).toDF("text", "label")
     rows = rows.where(F.col("label").isin(0, 1)).withColumn("draw", F.xxhash64("text", "label"))
     rows = materialize(rows.dropDuplicates(["draw"]), "quality-examples")
     calibrates = F.pmod("draw", _CALIBRATION_FOLDS) == 0
@@ -105,21 +118,34 @@ def dual_coordinate_descent(
 
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct features, and their offsets. Only the trigrams keep upper case."""
+    """Each text's distinct features, and their offsets. Only the bytes keep upper case."""
     words = Words.of(texts)
     hashes, text_of_word = words.hashes(), owners(words.counts)
     paired = np.flatnonzero(text_of_word[1:] == text_of_word[:-1])
     pairs = scramble(scramble(hashes[paired]) + hashes[paired + 1])
-    trigrams, trigram_offsets = byte_grams(texts, 3, _BITS)
     keys = [
         text_of_word << _BITS | (hashes >> (64 - _BITS)).view(np.int64),
         text_of_word[paired] << _BITS | (pairs >> (64 - _BITS)).view(np.int64),
-        owners(np.diff(trigram_offsets)) << _BITS | trigrams,
     ]
-    keys = sorted_distinct(np.concatenate(keys))
+    views = [(texts, _BYTE_ORDER), *product(_recurrences(words), _RECURRENCE_ORDERS)]
+    for view, order in views:
+        grams, offsets = byte_grams(view, order, _BITS)
+        keys.append(owners(np.diff(offsets)) << _BITS | grams)
+    # A slice has few enough texts for 32-bit keys, which sort twice as fast.
+    keys = sorted_distinct(np.concatenate(keys).astype(np.uint32)).astype(np.int64)
     return keys & (1 << _BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << _BITS)
 
 
+def _recurrences(words: Words) -> list[pa.Array]:
+    """Two texts of one byte per word: how many words ago it last occurred, and whether it did."""
+    own = owners(words.counts) * len(words.distinct) + words.codes
+    distances = np.zeros(len(own), np.uint8)
+    for distance in range(_RECENT_WORDS, 0, -1):
+        distances[distance:][own[distance:] == own[:-distance]] = distance
+    flags = np.minimum(distances, 1) + 2 * _RECENT_WORDS
+    return [as_texts(symbols, words.offsets) for symbols in (distances, flags)]
+
+
 def _vectors(texts: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     features, offsets = _indicators(texts)
     values = ratios[features]
@@ -163,13 +189,13 @@ def _fit(sample: DataFrame, ratios: np.ndarray, cost: float) -> QualityModel:
         yield [[dual_coordinate_descent(vectors, signs, len(ratios), cost).astype("<f4").tobytes()]]
 
     ordered = sample.repartition(1).sortWithinPartitions("draw").select("text", "label")
-    (solution,) = summarize(ordered, fit, "weights binary", _SLICE_BYTES).collect() or [None]
-    weights = np.frombuffer(solution.weights, "<f4") if solution else np.zeros(len(ratios) + 1, "<f4")
+    solution = summarize(ordered, fit, "weights binary", _SLICE_BYTES).first()
+    weights = np.frombuffer(solution.weights, "<f4") if solution else np.zeros(len(ratios) + 1)
     return QualityModel(ratios, weights[:-1], float(weights[-1]))
 
 
 def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
-    """Logistic regression on a histogram of margins, with a weak prior that keeps the slope positive."""
+    """Logistic regression on a histogram of margins. A weak prior stands in for missing rows."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     margin = F.round(F.greatest(F.least("margin", F.lit(10)), F.lit(-10)), _MARGIN_DIGITS)
     rows = annotate(

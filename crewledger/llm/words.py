@@ -87,6 +87,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``utf8_bytes``."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values: the finaliser of SplitMix64."""
     mixed = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -97,7 +103,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def byte_grams(texts: pa.Array, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's runs of ``order`` bytes (8 at most) hashed to ``bits`` bits, and their offsets."""
+    """Each text's runs of ``order`` bytes, 7 at most, hashed to ``bits`` bits; and the offsets."""
     data, offsets = utf8_bytes(texts)
     counts = np.maximum(np.diff(offsets) - order + 1, 0)
     packed = np.full(max(len(data) - order + 1, 0), order, np.uint64)
