@@ -36,7 +36,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: list)
     """The texts over several partitions, with ids from 0 unless ``doc_id`` is given."""
     texts = pyarrow.array(texts, pyarrow.string())
     ids = pyarrow.array(columns.pop("doc_id", range(len(texts))), pyarrow.int64())
-    return spark.createDataFrame(pyarrow.table({"doc_id": ids, "text": texts, **columns})).coalesce(3)
+    table = pyarrow.table({"doc_id": ids, "text": texts, **columns})
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def by_id(rows: DataFrame) -> list[Row]:

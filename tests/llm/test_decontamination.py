@@ -54,6 +54,7 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
 
 
 def test_empty_tables_give_no_hits(spark):
-    docs, benchmark = documents(spark, ["a b"]), spark.createDataFrame([], "item_id int, text string")
+    docs = documents(spark, ["a b"])
+    benchmark = spark.createDataFrame([], "item_id int, text string")
     assert find_contamination(docs, benchmark).first()[2:] == (2, 0, [], [])
     assert find_contamination(docs.limit(0), benchmark).collect() == []

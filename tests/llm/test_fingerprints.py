@@ -36,6 +36,6 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     pairs = [[draw.choices(pool, k=draw.randint(1, 30)) for _ in "ab"] for _ in range(100)]
     left, right = ([*map("".join, side), None, None] for side in zip(*pairs))
     rows = by_id(compare(documents(spark, left, other=right[:-1] + ["x"]), "text", {"it": "other"}))
-    common = [Counter(a) & Counter(b) for a, b in pairs]
-    shares = [2 * len("".join(c.elements())) / len("".join(a + b)) for c, (a, b) in zip(common, pairs)]
+    common = ["".join((Counter(a) & Counter(b)).elements()) for a, b in pairs]
+    shares = [2 * len(both) / len("".join(a + b)) for both, (a, b) in zip(common, pairs)]
     assert [row.it.likeness for row in rows] == pytest.approx([*shares, 1.0, 0.0])

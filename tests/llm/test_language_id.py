@@ -28,7 +28,7 @@ def test_held_out_texts_get_their_one_language(spark, model):
 
 def test_proportions_are_recovered_and_the_penalty_selects_the_set(spark, model):
     draw = random.Random(3)
-    mixed = " ".join(prose(draw, n, lang) for lang, n in [("east", 100), ("south", 296), ("north", 4)])
+    mixed = f"{prose(draw, 100, 'east')} {prose(draw, 296, 'south')} {prose(draw, 4, 'north')}"
     docs = documents(spark, [mixed, mixed])
     first, repeated = identify_languages(docs, model, penalty=1.0).collect()
     shares = {"south": 0.74, "east": 0.25, "north": 0.01}

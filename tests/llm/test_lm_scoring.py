@@ -56,8 +56,8 @@ def test_each_token_is_scored_once_from_its_own_past(flat):
             window = np.array([past + [7] * (TINY.context - len(past))])
             alone = Pass(TINY.unpack(flat), window, np.array([target]), np.array([len(past) - 1]))
             expected.extend(alone.log_probabilities())
-    offsets = np.cumsum([0, *map(len, sequences)])
-    assert log_probabilities(TINY, flat, np.concatenate(sequences), offsets) == pytest.approx(expected)
+    codes, offsets = np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
+    assert log_probabilities(TINY, flat, codes, offsets) == pytest.approx(expected)
 
 
 def test_the_baseline_counts_common_and_rare_words_alike(spark, as_if_large, ranks):
@@ -78,8 +78,8 @@ def test_the_baseline_counts_common_and_rare_words_alike(spark, as_if_large, ran
 
 
 def test_attention_learns_what_came_several_words_before(spark, ranks):
-    draw, animals = random.Random(4), ["cat", "dog", "bird", "fish"]
-    training = [f"{it} is just like a {it} {n}" for n, it in enumerate(draw.choices(animals, k=150_000))]
+    animals = random.Random(4).choices(["cat", "dog", "bird", "fish"], k=150_000)
+    training = [f"{it} is just like a {it} {n}" for n, it in enumerate(animals)]
     model = train_model(documents(spark, training).coalesce(1), ranks)
     texts = ["cat is just like a cat 0", "cat is just like a dog 0", "like cat a just cat is 0"]
     consistent, inconsistent, shuffled = by_id(score_texts(documents(spark, texts), model))

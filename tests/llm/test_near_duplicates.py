@@ -63,7 +63,8 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, texts, similarity,
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long = [f"w{n}" for n in range(22)], prose(random.Random(1), 60_000)
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), long, long[:-50_000]]
-    found = by_id(find_near_duplicates(documents(spark, [*texts, long[:100_000]]), Similarity(3, 0.85)))
+    docs = documents(spark, [*texts, long[:100_000]])
+    found = by_id(find_near_duplicates(docs, Similarity(3, 0.85)))
     assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5]
 
 

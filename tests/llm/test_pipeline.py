@@ -70,7 +70,9 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(None,) * 5, (None, "a b", "north", 3, None), *[(1, CLEAN[0], "north", 0, "")] * 2]]
+    "rows",
+    [[], [(None,) * 5, (None, "a b", "north", 3, None), *[(1, CLEAN[0], "north", 0, "")] * 2]],
+    ids=["empty", "nulls and repeats"],
 )
 def test_every_document_query_returns_a_row_per_row(spark, tmp_path, rows):
     folder = write_corpus(tmp_path, rows)

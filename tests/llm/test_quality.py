@@ -41,18 +41,19 @@ def test_no_nearby_plane_has_a_clearly_lower_loss():
 @pytest.mark.parametrize("sample_rows", [20_000, 100])
 def test_held_out_texts_are_told_apart(spark, sample_rows):
     texts, labels = labelled(1, 500)
-    examples = documents(spark, [*texts, *texts[:9], None, "x"], label=[*labels, *labels[:9], 0, None])
-    model = train_classifier(examples, sample_rows=sample_rows)
+    texts, labels = [*texts, *texts[:9], None, "x"], [*labels, *labels[:9], 0, None]
+    model = train_classifier(documents(spark, texts, label=labels), sample_rows=sample_rows)
     texts, labels = labelled(2, 200)
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(3), 100_000)]
-    scores = [row.score for row in by_id(score_quality(documents(spark, texts, score=texts), model))]
+    docs = documents(spark, texts, score=texts)
+    scores = [row.score for row in by_id(score_quality(docs, model))]
     assert np.mean((np.array(scores[:200]) >= 0.7) == labels) >= 0.98
     assert all(0 <= score <= 1 for score in scores) and scores[200] == scores[201]
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([1] * 9, 0.7, 1), ([0] * 9, 0, 0.3)])
-def test_too_few_kinds_of_label_still_give_scores(spark, labels, low, high):
-    docs = documents(spark, [f"text {n}" for n in range(10)], label=labels + [7] * (10 - len(labels)))
+@pytest.mark.parametrize(("label", "low", "high"), [(7, 0.5, 0.5), (1, 0.7, 1), (0, 0, 0.3)])
+def test_too_few_kinds_of_label_still_give_scores(spark, label, low, high):
+    docs = documents(spark, [f"text {n}" for n in range(10)], label=[label] * 9 + [None])
     model = train_classifier(docs)
     assert low <= by_id(score_quality(docs, model))[-1].score <= high
     assert score_quality(docs.limit(0), model).collect() == []

@@ -21,7 +21,7 @@ RULES = [
     (None, "/", "block"),
     ("shop.test", "/fr/", None),
 ]
-HOSTS = ["test", "a.test", "Shop.TEST", "myshop.test", "x.www.shop.test", "test:80", "É.invalid", ""]
+HOSTS = ["test", "a.test", "Shop.TEST", "myshop.test", "x.www.shop.test", "test:8", "É.invalid", ""]
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/1?x=/fr/#y", "/fr/", "?q=http://a.test/en/", "/\n"]
 URLS = [None, "", "shop.test/en/", *(f"http://{h}{p}" for h, p in itertools.product(HOSTS, PATHS))]
 
@@ -46,9 +46,10 @@ def judged_by_hand(url):
 @pytest.mark.parametrize("filter_bytes", [64, 1 << 20], ids=["saturated filter", "roomy filter"])
 def test_the_longest_fitting_rule_decides(spark, as_if_large, filter_bytes):
     unrelated = spark.range(3000).selectExpr("concat('site', id)", "'/x'", "'block'")
-    pages = spark.createDataFrame([(url, 1, 2) for url in URLS * 2], "url string, rule int, host int")
+    rules = rules_of(spark, RULES).union(unrelated)
+    pages = spark.createDataFrame([(url, 1, 2) for url in URLS * 2], ["url", "rule", "host"])
     with written_plans() as plans:
-        judged = judge_urls(pages, rules_of(spark, RULES).union(unrelated), None, "url", filter_bytes)
+        judged = judge_urls(pages, rules, filter_bytes=filter_bytes)
     expected = in_order(map(judged_by_hand, URLS * 2))
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == expected
     assert not re.search("EvalPython|InArrow|InPandas", str(plans) + plan_of(judged))
