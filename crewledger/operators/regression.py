@@ -1,26 +1,28 @@
 """Least squares for the effect of a yes/no treatment, holding categorical controls fixed.
 
 With categorical regressors, the count, mean and variance of each combination of categories say
-all that the rows say. Spark reduces the data to those cells, and the normal equations, whose size
-depends only on the number of categories, are solved from them.
+all that the rows say. Spark reduces the data to those cells and takes out the means of the control
+with the most values, however many it has. What is collected is a matrix of cross-products with one
+row per category of the other controls, so these should be attributes of a lookup table.
 """
 
 from collections.abc import Sequence
 from math import sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import BIGINT, DOUBLE, declare
 from crewledger.operators.frames import named
+from crewledger.session import run_together
 from crewledger.sources.literals import literal_rows
-
-# Beyond these a control is an id or a measure, not a category, and the fit is refused.
-MOST_CATEGORIES = 4096
-MOST_CELLS = 200_000
+from crewledger.sources.scratch import materialize
 
 _RESULT = declare(spec=BIGINT, n=BIGINT, coefficient=DOUBLE, std_error=DOUBLE, r_squared=DOUBLE)
+_TREATMENT, _OUTCOME = "treatment", "outcome"
+# A difference of sums that is smaller than this share of them is rounding noise.
+_NOISE = 1e-12
 
 
 def treatment_effects(
@@ -39,65 +41,97 @@ def treatment_effects(
         _scatter=F.var_pop(outcome) * F.count("*"),
     )
     complete = rows.dropna(subset=[outcome, treatment])
-    cells = complete.groupBy(treatment, *controls).agg(*summary).limit(MOST_CELLS + 1).collect()
-    categories = {(name, cell[name]) for cell in cells for name in controls}
-    if len(cells) > MOST_CELLS or len(categories) > MOST_CATEGORIES:
-        raise ValueError(f"{controls} take too many values to be treated as categories")
-    fits = [(number, *_fit(cells, treatment, spec)) for number, spec in enumerate(specs, start=1)]
-    return literal_rows(rows.sparkSession, fits, _RESULT)
-
-
-def _fit(cells: Sequence[Row], treatment: str, controls: Sequence[str]) -> tuple:
-    """``n``, the treatment's coefficient, its standard error and R squared."""
-    if not cells:
-        return 0, None, None, None
-    counts, means, scatter = np.array([(c["_n"], c["_mean"], c["_scatter"]) for c in cells]).T
-    n = int(counts.sum())
-    means = means - means[0]
-    treated = np.array([float(cell[treatment]) for cell in cells])
-
-    # Each cell's terms, as positions in the design: the intercept and one category per control.
-    terms = np.zeros((len(cells), 1 + len(controls)), dtype=int)
-    positions: dict[tuple, int] = {}
-    for row, cell in enumerate(cells):
-        for column, name in enumerate(controls, start=1):
-            terms[row, column] = positions.setdefault((name, cell[name]), 1 + len(positions))
-
-    # Frisch-Waugh: take the controls out of outcome and treatment, then regress what is left.
-    (outcome_left, treated_left), rank = _residuals(terms, counts, [means, treated])
-    total_squares = scatter.sum() + counts @ (means - counts @ means / n) ** 2
-    coefficient = std_error = None
-    if np.abs(treated_left).max() > 1e-6:
-        treated_squares = counts @ treated_left**2
-        coefficient = float(counts @ (treated_left * outcome_left) / treated_squares)
-        outcome_left = outcome_left - coefficient * treated_left
-    residual_squares = scatter.sum() + counts @ outcome_left**2
-    if coefficient is not None and n > rank + 1:
-        std_error = sqrt(residual_squares / (n - rank - 1) / treated_squares)
-    r_squared = float(1 - residual_squares / total_squares) if total_squares > 0 else None
-    return n, coefficient, std_error, r_squared
-
-
-def _residuals(
-    terms: np.ndarray, weights: np.ndarray, targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], int]:
-    """What a weighted fit on the terms leaves of each target, and the rank of their design."""
-    size = terms.max() + 1
-
-    def gram(cell_weights: np.ndarray) -> np.ndarray:
-        products = np.zeros((size, size))
-        np.add.at(products, (terms[:, :, None], terms[:, None, :]), cell_weights[:, None, None])
-        return products
+    categories = [F.to_json(F.create_map(F.lit(name), name)).alias(name) for name in controls]
+    grouped = complete.groupBy(F.col(treatment).alias("_treated"), *categories)
+    cells = materialize(grouped.agg(*summary), "cells")
+    centre, *widths = cells.agg(
+        F.max_by("_mean", "_n"), *map(F.approx_count_distinct, controls)
+    ).first()
+    cells = cells.withColumn("_mean", F.col("_mean") - (centre or 0.0))
+    totals = cells.selectExpr(
+        "sum(_n) AS n",
+        "sum(_scatter) AS scatter",
+        "sum(_scatter + _n * _mean * _mean) - pow(sum(_n * _mean), 2) / sum(_n) AS squares",
+    ).first()
+
+    def fit(number: int) -> tuple:
+        if not totals.n:
+            return number, 0, None, None, None
+        widest_first = sorted(specs[number - 1], key=lambda name: -widths[controls.index(name)])
+        return number, totals.n, *_fit(cells, widest_first[:1], widest_first[1:], totals)
+
+    fits = run_together(rows.sparkSession, fit, range(1, len(specs) + 1))
+    return literal_rows(rows.sparkSession, fits.values(), _RESULT)
+
+
+def _fit(cells: DataFrame, absorbed: Sequence[str], others: Sequence[str], totals: Row) -> tuple:
+    """The treatment's coefficient, its standard error and R squared."""
+    grouped = cells.withColumn("_group", F.concat_ws("", *absorbed))
+    n_cells, n_groups = grouped.agg(F.count("*"), F.count_distinct("_group")).first()
+    weighted, unweighted = _products_within_groups(grouped, others)
 
     # The rank is judged without weights, where a one-row category cannot pass for rounding noise.
-    eigenvalues, directions = np.linalg.eigh(gram(np.ones_like(weights)))
-    basis = directions[:, eigenvalues > eigenvalues[-1] * size * np.finfo(float).eps * 10]
-    normal_matrix = basis.T @ gram(weights) @ basis
+    def basis_of(size: int) -> np.ndarray:
+        eigenvalues, directions = np.linalg.eigh(unweighted[:size, :size])
+        return directions[:, eigenvalues > _NOISE * n_cells]
+
+    basis = basis_of(-1)
+    inverse = basis @ np.linalg.inv(basis.T @ weighted[:-1, :-1] @ basis) @ basis.T
+    effects = inverse @ weighted[:-1, -1]
+    unexplained = weighted[-1, -1] - effects @ weighted[:-1, -1]
+    residual_squares = totals.scatter + unexplained * (unexplained > _NOISE * totals.squares)
+
+    coefficient = std_error = None
+    freedom = totals.n - n_groups - basis.shape[1]
+    if basis.shape[1] > basis_of(-2).shape[1]:
+        coefficient = float(effects[-1])
+        std_error = sqrt(residual_squares / freedom * inverse[-1, -1]) if freedom else None
+    r_squared = float(1 - residual_squares / totals.squares) if totals.squares > 0 else None
+    return coefficient, std_error, r_squared
+
 
-    def leftover(target: np.ndarray) -> np.ndarray:
-        moments = np.bincount(terms.ravel(), np.repeat(weights * target, terms.shape[1]), size)
-        effects = basis @ np.linalg.solve(normal_matrix, basis.T @ moments)
-        return target - effects[terms].sum(axis=1)
+def _products_within_groups(cells: DataFrame, controls: Sequence[str]) -> np.ndarray:
+    """Cross-products about each group's means, with cells weighted by their rows and unweighted.
 
-    # Fitting the leftover again removes the error that very unequal weights cause.
-    return [leftover(leftover(target)) for target in targets], basis.shape[1]
+    The terms are the categories of the controls, then the treatment, then the outcome.
+    """
+
+    def term(name: Column, value: Column) -> Column:
+        value = value.cast("double")
+        return F.struct(*named(name=name, weighted=value * F.col("_n"), unweighted=value))
+
+    terms = F.array(
+        *[term(F.col(name), F.lit(1)) for name in controls],
+        term(F.lit(_TREATMENT), F.col("_treated")),
+        term(F.lit(_OUTCOME), F.col("_mean")),
+    )
+    of_cells = cells.select("_group", *named(terms=terms, rows=F.col("_n"), cells=F.lit(1)))
+    sums = [F.sum(name).alias(name) for name in ("weighted", "unweighted", "rows", "cells")]
+    of_groups = (
+        of_cells.select("*", F.inline("terms"))
+        .groupBy("_group", "name")
+        .agg(*sums)
+        .groupBy("_group")
+        .agg(
+            F.collect_list(F.struct("name", "weighted", "unweighted")).alias("terms"),
+            # With negative sizes, the groups' products are subtracted from those of the cells.
+            *named(rows=-F.max("rows"), cells=-F.max("cells")),
+        )
+    )
+    entries = (
+        of_cells.unionByName(of_groups)
+        .withColumn("a", F.explode("terms"))
+        .withColumn("b", F.explode("terms"))
+        .groupBy("a.name", "b.name")
+        .agg(
+            F.expr("sum(a.weighted * b.weighted / rows)"),
+            F.expr("sum(a.unweighted * b.unweighted / cells)"),
+        )
+        .collect()
+    )
+    names = sorted({entry[0] for entry in entries} - {_TREATMENT, _OUTCOME})
+    place = {name: i for i, name in enumerate([*names, _TREATMENT, _OUTCOME])}
+    products = np.zeros((2, len(place), len(place)))
+    for a, b, *both in entries:
+        products[:, place[a], place[b]] = both
+    return products
