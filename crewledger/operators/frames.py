@@ -1,5 +1,6 @@
 """Small helpers for combining DataFrames and asking how large they are."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import Protocol
@@ -8,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MULTIPLYING = re.compile(r"\b(Generate|Expand|Join (Inner|Cross))\b")
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a name: a dict, a data folder or a warehouse."""
@@ -48,15 +51,17 @@ def column_named(name: str) -> Column:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's size limit for a broadcast.
 
-    Spark estimates a join at the product of its sides. The joins in this library multiply no rows,
-    so the size of everything that a plan reads bounds its result too.
+    Spark estimates a join at the product of its sides. A left join in this library looks up at
+    most one row, so the size of everything that such a plan reads bounds its result too. A plan
+    that can multiply its rows in another way is never taken to be small on that ground.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     if _estimated_bytes(plan) <= limit:
         return True
     inputs = plan.collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size())) <= limit
+    read = sum(_estimated_bytes(inputs.apply(i)) for i in range(inputs.size()))
+    return read <= limit and not _MULTIPLYING.search(plan.toString())
 
 
 def _estimated_bytes(plan: JavaObject) -> int:

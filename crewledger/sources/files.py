@@ -2,6 +2,7 @@
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -37,6 +38,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, location = locate(spark, path)
+    _, new_location = locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 class Journal:
     """Numbered JSON records in a folder. A record appears whole or not at all and never changes."""
 
@@ -46,15 +56,18 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest record, if there is one."""
-        count = self._count()
-        if not count:
-            return None
-        file_system, location = locate(self.spark, self._path(count - 1))
-        stream = file_system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return next(self.newest_first(), None)
+
+    def newest_first(self) -> Iterator[dict]:
+        """The records, each read only when it is asked for."""
+        for number in reversed(range(self._count())):
+            file_system, location = locate(self.spark, self._path(number))
+            stream = file_system.open(location)
+            try:
+                content = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            yield json.loads(content)
 
     def append(self, record: dict) -> None:
         """Add a record by writing it under a private name and then giving it the next number."""

@@ -1,47 +1,82 @@
 """A folder of input tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import exists, join_path
 from crewledger.sources.table import MissingTableError, Table
 
+# Stored types that are read as a declared one without loss.
+_NARROWER = {"bigint": ("tinyint", "smallint", "int"), "double": ("float",)}
+
+
+class SourceColumnError(ValueError):
+    """An input table lacks a declared column, or holds it under another type."""
+
+
+def require_columns(stored: StructType, table: str, place: str) -> None:
+    """Fail unless ``stored`` has all of an input table's columns. Spark would read null instead."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    faults = []
+    for field in INPUT_SCHEMAS[table]:
+        declared = field.dataType.simpleString()
+        if field.name not in types:
+            faults.append(f"{table}.{field.name} is missing")
+        elif types[field.name] not in (declared, *_NARROWER.get(declared, ())):
+            faults.append(f"{table}.{field.name} is {types[field.name]}, not {declared}")
+    if faults:
+        raise SourceColumnError(f"in {place}, {'; '.join(faults)}")
+
 
 class DataFolder:
-    """Input tables by name: ``<folder>/<name>.parquet``, or ``<folder>/<name>`` from a loader."""
+    """Input tables by name: ``<folder>/<name>.parquet``, or ``<folder>/<name>`` from a loader.
+
+    ``roster`` is the table that is given out as ``employees``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, roster: str = "employees"):
         self.spark = spark
         self.folder = str(folder)
+        self._stand_ins = {"employees": roster}
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table under its declared schema, which saves Spark a job to discover it."""
+        """The table's declared columns. Fails if one of them is missing or of another type."""
+        name = self._stand_ins.get(name, name)
         if name not in self._frames:
-            schema = INPUT_SCHEMAS[name]
-            if self._is_plain(name):
-                self._frames[name] = self.spark.read.schema(schema).parquet(self._plain_path(name))
-            else:
-                self._frames[name] = self._loaded(name).read().select(*schema.names)
+            stored = self._as_stored(name)
+            require_columns(stored.schema, name, self.folder)
+            declared = [(f.name, f.dataType.simpleString()) for f in INPUT_SCHEMAS[name]]
+            if stored.dtypes != declared:
+                stored = stored.select(*[F.col(c).cast(kind).alias(c) for c, kind in declared])
+            self._frames[name] = stored
         return self._frames[name]
 
-    def raw_tables_as_stored(self) -> dict[str, DataFrame]:
-        """The nine raw tables with the columns they really have. Fails if one is missing."""
-        self.require_raw_tables()
-
-        def read(name: str) -> DataFrame:
-            if self._is_plain(name):
-                return self.spark.read.parquet(self._plain_path(name))
-            return self._loaded(name).read()
+    def require(self, names: Iterable[str]) -> None:
+        """Fail, before any work is done, unless these tables are there with all their columns."""
+        run_together(self.spark, self.__getitem__, set(names))
 
-        return run_together(self.spark, read, RAW_SCHEMAS)
+    def path_of(self, name: str) -> str | None:
+        """The path or pattern of a table's files; none for a loaded table that has no files."""
+        name = self._stand_ins.get(name, name)
+        return self._plain_path(name) if self._is_plain(name) else self._loaded(name).path()
 
-    def require_raw_tables(self) -> None:
-        """Fail, before any work is done, unless all nine raw tables are there."""
+    def raw_tables_as_stored(self) -> dict[str, DataFrame]:
+        """The nine raw tables with the columns they really have. Fails if one is missing."""
         missing = [n for n in RAW_SCHEMAS if not self._is_plain(n) and not self._loaded(n).exists()]
         if missing:
             raise MissingTableError(f"{self.folder} lacks {', '.join(missing)}")
+        return run_together(self.spark, self._as_stored, RAW_SCHEMAS)
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if self._is_plain(name):
+            return self.spark.read.parquet(self._plain_path(name))
+        return self._loaded(name).read()
 
     def _plain_path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")

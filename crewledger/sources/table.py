@@ -5,20 +5,22 @@ job could not read the table that it replaces. Here every write goes to a new fo
 record then says which folders make up the table::
 
     <table>/data-<id>/...          the files of one write
-    <table>/_rows/00000007.json    schema and current folders
+    <table>/_rows/00000007.json    the schema, and the current folders or just those that it adds
 
-Nothing published is ever deleted; see ``Table.unused_folders``. One job writes a table at a time.
+What an earlier run wrote is never deleted; see ``Table.unused_folders``. One job writes a table at
+a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crewledger.sources.files import Journal, join_path, list_names, locate
+from crewledger.sources.files import Journal, exists, join_path, list_names, locate
 from crewledger.sources.literals import literal_rows
 
 WHOLE = "all"
@@ -42,6 +44,7 @@ class Draft:
         self._spark = table.spark
         self._name = f"{_DATA_PREFIX}{uuid4().hex}"
         self._path = join_path(table.folder, self._name)
+        table.own_folders.add(self._path)
         if split_by is None:
             rows.write.parquet(self._path)
             return
@@ -80,6 +83,7 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, journal: str = "rows"):
         self.spark = spark
         self.folder = str(folder)
+        self.own_folders: set[str] = set()
         self._journal = Journal(spark, join_path(folder, f"_{journal}"))
 
     @property
@@ -93,15 +97,24 @@ class Table:
 
     def parts(self) -> dict[str, str | None]:
         """The label and folder of each current part. A part without rows may have no folder."""
-        record = self._journal.latest()
-        return record["parts"] if record else {}
+        return self._current()[1]
+
+    def newest_labels(self) -> list[str]:
+        """The labels in the last record, which names at least the part that was published last."""
+        return list((self._journal.latest() or {"parts": {}})["parts"])
+
+    def path(self) -> str | None:
+        """The folder of the current files, a pattern if there are several, or none if none."""
+        folders = list(filter(None, self.parts().values()))
+        if len(folders) > 1:
+            return join_path(self.folder, f"{{{','.join(folders)}}}")
+        return join_path(self.folder, *folders) if folders else None
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some parts without touching the files of the others."""
-        record = self._journal.latest()
-        if record is None:
+        schema, parts = self._current()
+        if schema is None:
             raise MissingTableError(f"no table has been published at {self.folder}")
-        parts, schema = record["parts"], StructType.fromJson(record["schema"])
         labels = parts if labels is None else labels
         if absent := sorted(set(labels) - set(parts)):
             raise MissingTableError(f"{self.folder} has no part {', '.join(absent)}")
@@ -126,24 +139,48 @@ class Table:
         split: str | None = None,
         columns: Sequence[str] | None = None,
         keep_others: bool = False,
+        beside: Mapping[str, str | None] | None = None,
     ) -> None:
-        """Switch readers to a draft, or to one split and some columns of it."""
+        """Switch readers to a draft, or to one split and some columns of it.
+
+        The table then consists of that part, those ``beside`` it, and if asked for all others.
+        """
         schema = StructType([draft.schema[name] for name in columns or draft.schema.names])
-        self._record(schema, {**(self.parts() if keep_others else {}), label: draft.folder(split)})
+        self._record(schema, {**(beside or {}), label: draft.folder(split)}, keep_others)
 
     def publish_splits(self, draft: Draft, splits: Collection[str]) -> None:
         """Make each of these splits the part of that label, all at once, and keep the others."""
-        self._record(draft.schema, self.parts() | {name: draft.folder(name) for name in splits})
+        self._record(draft.schema, {name: draft.folder(name) for name in splits}, keep_others=True)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, safe to clear away while no job uses the table."""
-        current = [*self.parts().values(), *self.quarantine.parts().values()]
-        used = {folder.partition("/")[0] for folder in current if folder}
-        return [
-            join_path(self.folder, name)
-            for name in list_names(self.spark, self.folder)
-            if name.startswith(_DATA_PREFIX) and name not in used
-        ]
-
-    def _record(self, schema: StructType, parts: Mapping[str, str | None]) -> None:
-        self._journal.append({"schema": schema.jsonValue(), "parts": parts})
+        used = {*self.parts().values(), *self.quarantine.parts().values()} - {None}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        folders = []
+        for name in list_names(self.spark, self.folder) if exists(self.spark, self.folder) else []:
+            if name in partly_used:
+                inside = list_names(self.spark, join_path(self.folder, name))
+                folders += [f"{name}/{one}" for one in inside if one.startswith(_SPLIT_COLUMN)]
+            elif re.fullmatch(_DATA_PREFIX + "[0-9a-f]{32}", name):
+                folders.append(name)
+        return [join_path(self.folder, folder) for folder in folders if folder not in used]
+
+    def free_own_folders(self) -> None:
+        """Remove those of the unused folders that were written through this very object."""
+        for folder in self.unused_folders():
+            if folder.startswith(tuple(self.own_folders)):
+                file_system, location = locate(self.spark, folder)
+                file_system.delete(location, True)
+
+    def _current(self) -> tuple[StructType | None, dict[str, str | None]]:
+        records = []
+        for record in self._journal.newest_first():
+            records.append(record)
+            if not record.get("keep_others"):
+                break
+        parts = {label: folder for one in records[::-1] for label, folder in one["parts"].items()}
+        return StructType.fromJson(records[0]["schema"]) if records else None, parts
+
+    def _record(self, schema: StructType, parts: Mapping, keep_others: bool) -> None:
+        record = {"schema": schema.jsonValue(), "parts": parts, "keep_others": keep_others}
+        self._journal.append(record)

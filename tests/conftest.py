@@ -39,6 +39,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic company of a few thousand people."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.datatypes import DATE, TIMESTAMP
@@ -82,6 +83,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """The folder and physical plan of everything that any thread writes as Parquet in a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, folder: str) -> None:
+        plans.append((folder, plan_of(writer._df)))
+        write(writer, folder)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark type names, and the rows that DuckDB gives."""
     with duckdb.connect() as database:

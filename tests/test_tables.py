@@ -39,6 +39,23 @@ def test_parts_are_replaced_and_read_one_by_one(spark, tmp_path):
         table.read(["c"])
 
 
+def test_a_record_does_not_grow_with_the_number_of_parts(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for label in "abcd":
+        table.add(spark.range(1), label)
+    assert len({record.stat().st_size for record in tmp_path.glob("_rows/0*.json")}) == 1
+    assert table.read().count() == 4 and table.replace(spark.range(2)).read().count() == 2
+
+
+def test_only_folders_that_this_object_wrote_and_superseded_are_freed(spark, tmp_path):
+    (tmp_path / "data-mine").mkdir()
+    earlier = Table(spark, tmp_path).replace(spark.range(1)).path()
+    table = Table(spark, tmp_path).replace(spark.range(2)).replace(spark.range(3))
+    table.free_own_folders()
+    assert table.unused_folders() == [earlier] and table.read().count() == 3
+    assert (tmp_path / "data-mine").exists()
+
+
 def test_a_draft_is_invisible_and_discarding_it_touches_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     table = Table(spark, tmp_path)
