@@ -46,6 +46,14 @@ def parse_value(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(_whole(TYPE_PATTERNS[type_name])), text.try_cast(type_name))
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of bigint, double, boolean and string that ``text`` fits; null if it is empty."""
+    found = F.when(text == "", None)
+    for type_name in ("bigint", "double", "boolean"):
+        found = found.when(parse_value(text, type_name).isNotNull(), type_name)
+    return found.otherwise("string")
+
+
 def is_header_for(line: Column, names: Sequence[str]) -> Column:
     """Whether a line lists exactly these column names, in any case, quoted or not."""
     fields = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, names))

@@ -12,10 +12,12 @@ from crewledger.operators.frames import Tables, total, union_all
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.csv_files import read_csv, write_csv
-from crewledger.sources.files import Journal, join_path
+from crewledger.sources.files import Journal, exists, join_path, list_names, locate, move
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import MissingTableError
 
+# An empty file that is in a table's folder exactly while the folder holds one whole export.
+_COMPLETE = "_COMPLETE"
 _EXPORT_REPORT = declare(
     table_name=STRING, header=STRING, row_count=BIGINT, empty_fields=BIGINT, differing_rows=BIGINT
 )
@@ -30,31 +32,30 @@ class RoundTrip(NamedTuple):
 
 
 def export_tables(raw: Tables, target: str) -> DataFrame:
-    """Write each raw table as CSV under ``<target>/<table>``, read it back and report on it.
+    """Make ``<target>/<table>`` a folder of each raw table's CSV files, and report on them.
 
-    The files go to a new subfolder, which replaces the earlier one as ``current_export`` only
-    once every row has come back identical. A receiver never meets a partial or damaged export.
+    The files are written and read back elsewhere, and replace those of an earlier export only once
+    every row has come back identical. The earlier ones are kept under ``<target>/_exports``. Files
+    that no export wrote stay where they are.
     """
     spark = raw["employees"].sparkSession
 
     def export(name: str) -> tuple:
-        schema, subfolder = RAW_SCHEMAS[name], f"export-{uuid4().hex}"
-        folder = join_path(target, name, subfolder)
+        schema, folder = RAW_SCHEMAS[name], _working_path(target, name, f"new-{uuid4().hex}")
         write_csv(raw[name], schema, folder)
         findings = compare_round_trip(raw[name], read_csv(spark, schema, folder), schema)
         if not findings.differing_rows:
-            _journal(spark, target, name).append({"folder": subfolder})
+            _publish(spark, folder, target, name)
         return name, ",".join(schema.names), *findings
 
     return literal_rows(spark, run_together(spark, export, RAW_SCHEMAS).values(), _EXPORT_REPORT)
 
 
-def current_export(spark: SparkSession, target: str, table: str) -> str:
-    """The folder that holds a table's latest verified CSV files."""
-    record = _journal(spark, target, table).latest()
-    if record is None:
-        raise MissingTableError(f"{table} has not been exported to {target}")
-    return join_path(target, table, record["folder"])
+def exported_files(spark: SparkSession, target: str, table: str) -> str:
+    """A pattern for a table's exported files. Fails if the export is absent or incomplete."""
+    if not exists(spark, join_path(target, table, _COMPLETE)):
+        raise MissingTableError(f"{target} holds no complete export of {table}")
+    return join_path(target, table, "part-*.csv")
 
 
 def compare_round_trip(sent: DataFrame, returned: DataFrame, schema: StructType) -> RoundTrip:
@@ -82,5 +83,31 @@ def compare_round_trip(sent: DataFrame, returned: DataFrame, schema: StructType)
     return RoundTrip(row_count, empty_fields, max(invented, lost))
 
 
-def _journal(spark: SparkSession, target: str, table: str) -> Journal:
-    return Journal(spark, join_path(target, table, "_current"))
+def _publish(spark: SparkSession, verified: str, target: str, table: str) -> None:
+    """Swap the folder, or if it also holds other files, just those that exports have written."""
+    folder = join_path(target, table)
+    superseded = _working_path(target, table, f"superseded-{uuid4().hex}")
+    file_system, marker = locate(spark, join_path(verified, _COMPLETE))
+    file_system.createNewFile(marker)
+
+    # The new names are recorded first, so that the next export can complete a stopped swap.
+    journal = Journal(spark, _working_path(target, table, "files"))
+    present = set(list_names(spark, folder)) if exists(spark, folder) else None
+    old = (present or set()).intersection((journal.latest() or {"names": []})["names"])
+    foreign = (present or set()) - old
+    new = set(list_names(spark, verified)) - foreign
+    journal.append({"names": sorted(old | new)})
+
+    if foreign:
+        for name in sorted(old, key=lambda name: name != _COMPLETE):
+            move(spark, join_path(folder, name), join_path(superseded, name))
+        for name in sorted(new, key=lambda name: name == _COMPLETE):
+            move(spark, join_path(verified, name), join_path(folder, name))
+        return
+    if present is not None:
+        move(spark, folder, superseded)
+    move(spark, verified, folder)
+
+
+def _working_path(target: str, table: str, name: str) -> str:
+    return join_path(target, "_exports", table, name)

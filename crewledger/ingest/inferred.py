@@ -1,21 +1,30 @@
 """Loading a delivery without declared schemas: names come from headers and types from values."""
 
+import logging
 from collections.abc import Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.csv_fields import parse_value, split_fields
+from crewledger.functions.csv_fields import narrowest_type, parse_value, split_fields
 from crewledger.ingest.lines import with_fields
 from crewledger.operators.frames import column_named, named, union_all
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
-from crewledger.sources.table import MissingTableError, Table
+from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.table import Draft, MissingTableError, Table
 
-# A column gets the first of these types that all its values fit, or else is text.
-CANDIDATE_TYPES = ("bigint", "double", "boolean")
+log = logging.getLogger(__name__)
+
+# The type of a column whose values have these narrowest types. Any other mixture is text.
+_COMMON_TYPES = {
+    frozenset({"bigint"}): "bigint",
+    frozenset({"double"}): "double",
+    frozenset({"bigint", "double"}): "double",
+    frozenset({"boolean"}): "boolean",
+}
 
 # A column named like this is a date, and what is not a date in it becomes null.
 DATE_SUFFIX = "_date"
@@ -24,26 +33,28 @@ DATE_SUFFIX = "_date"
 def infer_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """Each delivered table under its inferred schema. Fails unless all nine raw tables came.
 
-    Every value of every file takes part in the inference, in one pass over the delivery. Lines
-    that are empty, wrongly quoted or of another length than the table's first header are skipped.
+    Each line is split once, and every value of every file takes part in the inference. Lines that
+    are empty, wrongly quoted or of another length than the table's first header are skipped. So is
+    a table other than those nine if its header does not name every column, with a warning.
     """
     headers = _headers(lines)
     if missing := [name for name in RAW_SCHEMAS if name not in headers]:
         raise MissingTableError(f"the delivery has no file for {', '.join(missing)}")
-    widths = F.map_from_arrays(F.lit(list(headers)), F.lit([len(h) for h in headers.values()]))
+    spark, names = lines.sparkSession, list(headers)
+    widths = F.map_from_arrays(F.lit(names), F.lit([len(h) for h in headers.values()]))
     records = with_fields(lines.where("line_no <> 1 AND line_text <> ''")).where(
         F.size("fields") == widths[F.col("table_name")]
     )
-    types = _column_types(records)
+    split = Table(spark, scratch_folder(spark, "fields"))
+    number = F.array_position(F.lit(names), F.col("table_name"))
+    labels = {name: str(place) for place, name in enumerate(names, start=1)}
+    draft = Draft(split, records.select("table_name", "fields"), split_by=number)
+    split.publish_splits(draft, labels.values())
 
     def typed(table: str) -> DataFrame:
-        columns = []
-        for position, name in enumerate(headers[table]):
-            kind = "date" if name.endswith(DATE_SUFFIX) else types.get((table, position), "string")
-            columns.append(parse_value(F.expr(f"fields[{position}]"), kind).alias(name))
-        return records.where(F.col("table_name") == table).select(*columns)
+        return _with_inferred_types(split.read([labels[table]]), headers[table])
 
-    return {table: typed(table) for table in headers}
+    return run_together(spark, typed, names)
 
 
 def load_inferred(lines: DataFrame, target: str) -> dict[str, DataFrame]:
@@ -81,23 +92,26 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> dict[str, list[str]]:
-    earliest = F.min_by("line_text", "line_id").alias("text")
+    earliest = F.regexp_replace(F.min_by("line_text", "line_id"), "^\ufeff", "").alias("text")
     first = lines.where("line_no = 1").groupBy("table_name").agg(earliest)
     headers = {}
     for table, fields in first.select("table_name", split_fields(F.col("text"))).collect():
         names = [name.lower() for name in fields or []]
-        if not names or "" in names or len(set(names)) < len(names):
-            raise ValueError(f"the header of {table} does not give every column a name of its own")
-        headers[table] = names
+        fault = f"the header of {table} does not give every column a name of its own"
+        if names and "" not in names and len(set(names)) == len(names):
+            headers[table] = names
+        elif table in RAW_SCHEMAS:
+            raise ValueError(fault)
+        else:
+            log.warning("%s, so the table is left out", fault)
     return headers
 
 
-def _column_types(records: DataFrame) -> dict[tuple[str, int], str]:
-    values = records.select("table_name", F.posexplode("fields").alias("position", "text"))
-    fits = [F.every(parse_value(F.col("text"), kind).isNotNull()) for kind in CANDIDATE_TYPES]
-    verdicts = values.where("text <> ''").groupBy("table_name", "position").agg(*fits).collect()
-    return {
-        (table, position): CANDIDATE_TYPES[all_fit.index(True)]
-        for table, position, *all_fit in verdicts
-        if any(all_fit)
+def _with_inferred_types(records: DataFrame, names: list[str]) -> DataFrame:
+    texts = {name: F.col("fields")[position] for position, name in enumerate(names)}
+    undated = [name for name in names if not name.endswith(DATE_SUFFIX)]
+    seen = records.agg(F.array(*[F.collect_set(narrowest_type(texts[n])) for n in undated])).first()
+    types = {
+        name: _COMMON_TYPES.get(frozenset(kinds), "string") for name, kinds in zip(undated, seen[0])
     }
+    return records.select(*[parse_value(texts[n], types.get(n, "date")).alias(n) for n in names])

@@ -1,12 +1,14 @@
 """Turning the lines of a delivery into typed rows, and saying why a line cannot become one."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.datatypes import STRING
 from crewledger.functions.csv_fields import is_header_for, parse_value, split_fields
-from crewledger.operators.frames import with_computed_once
+from crewledger.operators.frames import any_of, with_computed_once
 from crewledger.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 GOOD, BAD, SKIPPED, WRONG_HEADER = "good", "bad", "skipped", "wrong_header"
@@ -17,6 +19,25 @@ QUARANTINE_COLUMNS = (*LINE_COLUMNS, "reason", "column_name")
 LENIENT_COLUMNS = ("exit_date",)
 
 
+class DamagedDeliveryError(ValueError):
+    """Loading a delivery line by line would put values in the wrong columns, or empty a table."""
+
+
+def require_sound(lines: DataFrame, expected: Iterable[str] = RAW_SCHEMAS) -> DataFrame:
+    """Pass the lines on only if every header is right and each ``expected`` table has a file."""
+    table, text = F.col("table_name"), F.col("line_text")
+    is_wrong = any_of(
+        (table == name) & ~is_header_for(text, schema.names) for name, schema in RAW_SCHEMAS.items()
+    )
+    headers = lines.where((F.col("line_no") == 1) & table.isin(*RAW_SCHEMAS))
+    found = dict(headers.groupBy(table).agg(F.min(F.when(is_wrong, F.col("file_name")))).collect())
+    faults = [f"{file} does not have the header of {name}" for name, file in found.items() if file]
+    faults += [f"there is no file for {name}" for name in expected if name not in found]
+    if faults:
+        raise DamagedDeliveryError("; ".join(sorted(faults)))
+    return lines
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``; they are null if its quoting is wrong."""
     return with_computed_once(lines, fields=split_fields(F.col("line_text")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
-from crewledger.ingest.export import current_export
+from crewledger.ingest.export import exported_files
 from crewledger.ingest.lines import BAD, GOOD, QUARANTINE_COLUMNS, WRONG_HEADER, parse_lines
 from crewledger.operators.frames import any_of
 from crewledger.schemas import RAW_SCHEMAS
@@ -57,7 +57,7 @@ def load_export(spark: SparkSession, export: str, target: str) -> DataFrame:
 
     def load(name: str) -> tuple:
         schema, table = RAW_SCHEMAS[name], Table(spark, join_path(target, name))
-        draft = Draft(table, read_csv(spark, schema, current_export(spark, export, name)))
+        draft = Draft(table, read_csv(spark, schema, exported_files(spark, export, name)))
         lacks_required = any_of(F.isnull(field.name) for field in schema if not field.nullable)
         records, bad = draft.read().agg(F.count("*"), F.count_if(lacks_required)).first()
         if bad:

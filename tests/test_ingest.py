@@ -9,7 +9,7 @@ from hypothesis import given, settings as hypothesis_settings, strategies
 from pyspark.sql import functions as F
 
 from crewledger.functions.csv_fields import parse_value, split_fields
-from crewledger.ingest.export import compare_round_trip, current_export, export_tables
+from crewledger.ingest.export import compare_round_trip, export_tables
 from crewledger.ingest.inferred import infer_tables, load_inferred
 from crewledger.ingest.lines import parse_lines
 from crewledger.ingest.loads import load_all_or_nothing, load_export, load_with_quarantine
@@ -18,7 +18,17 @@ from crewledger.sources.csv_files import read_csv, write_csv
 from crewledger.sources.delivery import read_delivery
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError
-from tests.helpers import assert_same_rows, frame, rows_of, settings, write_files, write_folder
+from tests.helpers import (
+    assert_same_rows,
+    failing_midway,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    write_files,
+    write_folder,
+    written_plans,
+)
 from tests.made_up import ODD_NAMES, csv_line, csv_lines, landing_rows, tidy_company
 
 TIDY_FILES = {f"{table}.csv": csv_lines(table, rows) for table, rows in tidy_company().items()}
@@ -167,14 +177,28 @@ def test_the_comparison_notices_changed_moved_and_lost_values(spark):
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tidy_dir, empty_dir, tmp_path):
-    def exported_lines():
-        (file,) = Path(current_export(spark, tmp_path, "jobs")).glob("*.csv")
-        return file.read_text().splitlines()
+    def exported(table):
+        return [file.read_text().splitlines() for file in (tmp_path / table).rglob("*.csv")]
 
     export_tables(DataFolder(spark, tidy_dir), tmp_path)
-    assert exported_lines() == TIDY_FILES["jobs.csv"]
+    (tmp_path / "jobs" / "notes.txt").write_text("keep")
+    stopping = {name: failing_midway(DataFolder(spark, tidy_dir)[name]) for name in RAW_SCHEMAS}
+    with pytest.raises(Exception, match="stopped"):
+        export_tables(stopping, tmp_path)
+    assert all(exported(table) == [TIDY_FILES[f"{table}.csv"]] for table in ("jobs", "locations"))
+
     export_tables(DataFolder(spark, empty_dir), tmp_path)
-    assert exported_lines() == TIDY_FILES["jobs.csv"][:1]
+    assert all(exported(table) == [TIDY_FILES[f"{table}.csv"][:1]] for table in RAW_SCHEMAS)
+    assert (tmp_path / "jobs" / "notes.txt").read_text() == "keep"
+
+
+def test_inference_ignores_a_byte_order_mark_and_outlives_a_stray_file(spark, caplog):
+    odd = {"departments.csv": ['\ufeff"Dept_Id",size', "D1,1"], "stray.csv": ["a,,b", "1,2,3"]}
+    with written_plans() as plans:
+        tables = infer_tables(lines_of(spark, TIDY_FILES | odd))
+    assert set(tables) == set(RAW_SCHEMAS) and "header of stray" in caplog.text
+    assert tables["departments"].dtypes == [("dept_id", "string"), ("size", "bigint")]
+    assert len(plans) == 1 and "line_text" not in plan_of(tables["departments"])
 
 
 def test_an_export_loads_back_unless_a_required_field_is_empty(spark, tmp_path):
