@@ -25,12 +25,6 @@ class Timelines:
         in_order = Window.partitionBy(self.key).orderBy(self.time)
         return rows.withColumn(name, F.lead(self.time).over(in_order))
 
-    def with_later_minimum(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the least value that a column takes in the rows after."""
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc(self.time))
-        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn(name, F.min(column).over(later))
-
     def with_maxima(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, under each keyword, the key's greatest value in a column."""
         whole_key = Window.partitionBy(self.key)
@@ -47,10 +41,7 @@ class HotTimelines(Timelines):
         return looked_back.select(*rows.columns, F.col("before.value").alias(name))
 
     def with_next_time(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.with_later_minimum(rows, name, self.time)
-
-    def with_later_minimum(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        looked_ahead = running_min(rows, [self.key], [F.desc(self.time)], column)
+        looked_ahead = running_min(rows, [self.key], [F.desc(self.time)], self.time)
         return looked_ahead.select(*rows.columns, F.col("before").alias(name))
 
     def with_maxima(self, rows: DataFrame, **columns: str) -> DataFrame:

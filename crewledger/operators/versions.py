@@ -1,6 +1,6 @@
 """Type-2 history: one row per key and period in which its tracked columns stayed the same."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import utc_literal
-from crewledger.operators.frames import named, union_all
+from crewledger.operators.frames import union_all
 from crewledger.operators.skew import HotKeys
 from crewledger.operators.timelines import HotTimelines, Timelines
 
@@ -46,40 +46,12 @@ class Versioning:
         if history is not None:
             rows = union_all([rows, history.select(*columns, "seen_through")])
 
-        found = self._along_timelines(rows, HotKeys.find(rows, self.key), self._open_and_close)
-        return found.select(*columns, "valid_to", "seen_through", "previous", "problem")
-
-    def revise(self, arrived: DataFrame, known: DataFrame | None, hot: HotKeys) -> DataFrame:
-        """What ``arrived`` adds to or changes in the ``known`` observations of the same keys.
-
-        Unlike ``versions`` this accepts observations of any age. The price is that all are kept,
-        not only those that open a version; these are the ones with a ``valid_to``.
-        """
-        rows = arrived.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to", "true AS is_new")
-        if known is not None:
-            rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
-        distinct = rows.groupBy(*arrived.columns).agg(
-            *named(old_end=F.max("valid_to"), is_new=F.min("is_new"))
-        )
-        ended = self._along_timelines(distinct, hot, self._mark_ends)
-        changed = ended.where("is_new OR NOT valid_to <=> old_end")
-        return changed.select(*arrived.columns, "valid_to")
-
-    def _along_timelines(
-        self, rows: DataFrame, hot: HotKeys, work: Callable[[DataFrame, Timelines], DataFrame]
-    ) -> DataFrame:
-        ordinary, crowded = hot.split(rows)
-        results = [work(ordinary, Timelines(self.key, "valid_from"))]
+        ordinary, crowded = HotKeys.find(rows, self.key).split(rows)
+        found = [self._open_and_close(ordinary, Timelines(self.key, "valid_from"))]
         if crowded is not None:
-            results.append(work(crowded.distinct(), HotTimelines(self.key, "valid_from")))
-        return union_all(results)
-
-    def _mark_ends(self, rows: DataFrame, timelines: Timelines) -> DataFrame:
-        rows = timelines.with_previous(rows, "previous", self._state())
-        rows = rows.withColumn("_start", F.when(self._opens(), F.col("valid_from")))
-        rows = timelines.with_later_minimum(rows, "_next_start", "_start")
-        end = F.coalesce("_next_start", utc_literal(OPEN_END))
-        return rows.withColumn("valid_to", F.when(self._opens(), end))
+            in_blocks = HotTimelines(self.key, "valid_from")
+            found.append(self._open_and_close(crowded.distinct(), in_blocks))
+        return union_all(found).select(*columns, "valid_to", "seen_through", "previous", "problem")
 
     def _open_and_close(self, rows: DataFrame, timelines: Timelines) -> DataFrame:
         # A stored version has no digest, which puts it before the observations of its own time.

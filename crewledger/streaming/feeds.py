@@ -2,14 +2,13 @@
 
 from collections.abc import Iterator
 from math import ceil
-from urllib.parse import unquote
 
 from pyarrow import RecordBatch, compute
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.schemas import INPUT_SCHEMAS
 from crewledger.sources.delivery import DELIVERY_FILES, with_origin
-from crewledger.sources.folder import DataFolder
+from crewledger.sources.folder import DataFolder, require_columns
 from crewledger.sources.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000
@@ -18,9 +17,15 @@ FILES_PER_BATCH = 1000
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in a folder, under the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in a folder, under the declared schema of an input table.
+
+    Fails if the files that are there already lack a declared column.
+    """
+    schema = INPUT_SCHEMAS[table]
+    if spark.read.schema(schema).parquet(folder).inputFiles():
+        require_columns(spark.read.parquet(folder).schema, table, folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def read_csv_feed(
@@ -48,14 +53,12 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def replay(data: DataFolder, table: str, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to catch a job up with it.
 
-    A table that lies in enough files is streamed in place; otherwise it is first cut into some.
+    The files are streamed where they lie, in whatever folders. Since a stream takes whole files,
+    only a table of fewer files than ``batches`` is first cut into more.
     """
-    rows = data[table]
+    rows, folder = data[table], data.path_of(table)
     files = rows.inputFiles()
-    folders = {unquote(file.rpartition("/")[0]) for file in files}
-    if len(files) >= batches and len(folders) == 1:
-        (folder,) = folders
-    else:
+    if len(files) < batches:
         folder = scratch_folder(data.spark, "feed")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         files = data.spark.read.schema(rows.schema).parquet(folder).inputFiles()

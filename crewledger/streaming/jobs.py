@@ -4,16 +4,17 @@ HR records are booked and sent again many months late, so none of these has a wa
 results depend neither on the order of arrival nor on where the batches are cut.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.features.snapshots import survey_summary
 from crewledger.functions.workforce import net_promoter_score
-from crewledger.ingest.lines import BAD, GOOD, parse_lines
+from crewledger.ingest.lines import BAD, GOOD, parse_lines, require_sound
 from crewledger.ingest.loads import store_lines
-from crewledger.operators.frames import named, union_all
+from crewledger.operators.frames import is_small, named, union_all
 from crewledger.operators.latest import latest_record
-from crewledger.operators.skew import HotKeys
 from crewledger.reports.pay import RECORD_ORDER
 from crewledger.schemas import EXIT_TYPES, HIRE, RAW_SCHEMAS
 from crewledger.session import run_together
@@ -30,14 +31,27 @@ class DepartmentTotals(TotalsJob):
     """Totals by the employee's current department.
 
     A batch is summed per employee before it meets the roster, so a busy id cannot skew the join.
+    If its ids are few enough to broadcast, the roster is cut down to them and never shuffled whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, employees: DataFrame):
         super().__init__(spark, folder)
         self._departments = employees.select("employee_id", "dept_id")
 
-    def _by_department(self, per_employee: DataFrame) -> DataFrame:
-        return per_employee.join(self._departments, "employee_id", "left").drop("employee_id")
+    @abstractmethod
+    def subtotals(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds, per employee and period."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        amounts, roster = self.subtotals(batch).persist(), self._departments
+        try:
+            # Filling the cache gives it a known size.
+            amounts.count()
+            if is_small(ids := amounts.select("employee_id")):
+                roster = roster.join(F.broadcast(ids), "employee_id", "left_semi")
+            super().store(amounts.join(roster, "employee_id", "left").drop("employee_id"), batch_id)
+        finally:
+            amounts.unpersist()
 
 
 class MonthlyFlows(DepartmentTotals):
@@ -56,7 +70,7 @@ class MonthlyFlows(DepartmentTotals):
             voluntary_term_count=F.count_if("is_voluntary_term"),
             involuntary_term_count=F.count_if("is_involuntary_term"),
         )
-        return self._by_department(batch.groupBy("employee_id", month).agg(*counts))
+        return batch.groupBy("employee_id", month).agg(*counts)
 
     def result(self) -> DataFrame:
         net_change = F.expr("hire_count - voluntary_term_count - involuntary_term_count")
@@ -80,7 +94,7 @@ class QuarterlyEnps(DepartmentTotals):
             engagement_sum=F.sum("engagement_score"),
             engagement_count=F.count("engagement_score"),
         )
-        return self._by_department(batch.groupBy("employee_id", quarter).agg(*amounts))
+        return batch.groupBy("employee_id", quarter).agg(*amounts)
 
     def result(self) -> DataFrame:
         counts = [F.col(name) for name in ("responses", "promoters", "detractors")]
@@ -125,26 +139,32 @@ class EmployeeHistory(UpsertJob):
     """The type-2 history, from ``roster_extracts``, corrected when earlier rows arrive late.
 
     A late row can turn an unchanged sighting into the start of a version, or the reverse. So every
-    sighting is kept, and those that start a version are the ones with a ``valid_to``.
+    sighting is kept in the stream's state, under its employee and month; the month also splits a
+    busy employee. A batch stores the changes within the months that it touches, and reads nothing
+    from the table. The months are joined up when the result is read.
     """
 
-    keys = ("employee_id", "valid_from")
+    keys = ("employee_id", "month")
+    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return history.placements(stream)
+        sighting = F.struct("valid_from", F.struct(*history.TRACKED_COLUMNS).alias("placement"))
+        monthly = history.placements(stream).groupBy(
+            "employee_id", F.trunc(F.col("valid_from").cast("date"), "month").alias("month")
+        )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        known, sources = None, [batch]
-        if self.table.exists():
-            known = self.current_rows(matching=batch.select("employee_id"))
-            sources.append(self.table.read())
-        hot = HotKeys.find_across(sources, "employee_id")
-        super().store(history.EMPLOYEE_VERSIONING.revise(batch, known, hot), batch_id)
+        def is_change(seen: Column, number: Column) -> Column:
+            return ~seen["placement"].eqNullSafe(F.get("sightings", number - 1)["placement"])
+
+        sightings = F.sort_array(F.collect_set(sighting)).alias("sightings")
+        changes = F.filter("sightings", is_change).alias("changes")
+        return monthly.agg(sightings).select(*self.keys, changes)
 
     def result(self) -> DataFrame:
-        versions = self.current_rows().where("valid_to IS NOT NULL")
-        columns = ("employee_id", *history.TRACKED_COLUMNS, "valid_from", "valid_to")
-        return history.for_consumers(versions.select(*columns))
+        changes = super().result().select("employee_id", F.inline("changes"))
+        placements = changes.select("employee_id", "placement.*", "valid_from")
+        versions = history.EMPLOYEE_VERSIONING.versions(placements)
+        return history.for_consumers(versions.select(*placements.columns, "valid_to"))
 
 
 class FileIngest(StreamJob):
@@ -152,12 +172,13 @@ class FileIngest(StreamJob):
 
     The stream holds ``landing_lines`` rows or comes from ``read_csv_feed``. The job's own table is
     the audit per file. It is written last, so a batch that stopped halfway is done again, and its
-    parts in the other tables are then replaced rather than doubled.
+    parts in the other tables are then replaced rather than doubled. A file with a wrong header
+    stops the job before its batch is stored, unless the job is told to ``accept_damaged`` files.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, accept_damaged: bool = False):
         super().__init__(spark, join_path(target, "file_audit"))
-        self.target = target
+        self.target, self.accept_damaged = target, accept_damaged
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("table_name").isin(*RAW_SCHEMAS))
@@ -173,6 +194,8 @@ class FileIngest(StreamJob):
             return stored.read().select(*file, "status")
 
         try:
+            if not self.accept_damaged:
+                require_sound(lines, expected=())
             names = [name for (name,) in lines.select("table_name").distinct().collect()]
             stored = run_together(lines.sparkSession, append, names).values()
         finally:

@@ -42,5 +42,5 @@ def stream_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered lines as they come, and account for every line of every file."""
-    job = jobs.FileIngest(spark, scratch_folder(spark, "raw"))
+    job = jobs.FileIngest(spark, scratch_folder(spark, "raw"), accept_damaged=True)
     return job.catch_up(replay(DataFolder(spark, data_dir), "landing_lines"))

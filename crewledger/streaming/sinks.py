@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crewledger.operators.frames import total, union_all
 from crewledger.operators.latest import latest_record
 from crewledger.sources.files import join_path
-from crewledger.sources.table import Table
+from crewledger.sources.table import Draft, Table
 
 _BATCH_PREFIX = "batch-"
 _STARTING = Lock()
@@ -37,6 +37,10 @@ def batch_label(batch_id: int) -> str:
     return f"{_BATCH_PREFIX}{batch_id}"
 
 
+def _batch_of(label: str) -> int:
+    return int(label.removeprefix(_BATCH_PREFIX)) if label.startswith(_BATCH_PREFIX) else -1
+
+
 class StreamJob(ABC):
     """A stream that keeps one stored table current.
 
@@ -82,8 +86,7 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch unless it has been stored before."""
-        labels = [label for label in self.table.parts() if label.startswith(_BATCH_PREFIX)]
-        if any(int(label.removeprefix(_BATCH_PREFIX)) >= batch_id for label in labels):
+        if any(_batch_of(label) >= batch_id for label in self.table.newest_labels()):
             # Spark advances its own state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
         else:
@@ -95,12 +98,9 @@ class TotalsJob(StreamJob):
 
     keys: Sequence[str]
 
-    @abstractmethod
-    def subtotals(self, batch: DataFrame) -> DataFrame:
-        """The ``keys`` and amounts that a batch adds; a group may have several rows."""
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = self.subtotals(batch)
+        """The batch holds the ``keys`` and the amounts to add; a group may have several rows."""
+        amounts = batch
         if self.table.exists():
             amounts = union_all([amounts, self.table.read()])
         sums = [total(name).alias(name) for name in amounts.columns if name not in self.keys]
@@ -110,8 +110,9 @@ class TotalsJob(StreamJob):
 class UpsertJob(StreamJob):
     """Keeps one row per key in a table too large to rewrite for every batch.
 
-    A batch stores only the rows that it changes, and readers take each key's newest. After
-    ``most_parts`` batches the parts are folded into one, which bounds the work of reading.
+    A batch stores only the rows that it changes, and readers take each key's newest. Every
+    ``most_parts`` batches are folded into one part, every ``most_parts`` of those again, and so on.
+    So the number of parts, and of times that a row is rewritten, grows only logarithmically.
     """
 
     keys: Sequence[str]
@@ -119,21 +120,19 @@ class UpsertJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if len(self.table.parts()) < self.most_parts:
+        span = 1
+        while (batch_id + 1) % (span * self.most_parts) == 0:
+            span *= self.most_parts
+        if span == 1:
             self.table.add(changes, batch_label(batch_id))
-        else:
-            folded = self._newest(union_all([changes, self.table.read()]))
-            self.table.replace(folded, batch_label(batch_id))
-
-    def current_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or of those ``matching`` a frame of some key columns."""
-        rows = self.table.read()
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return self._newest(rows).drop("_batch")
+            return
+        parts = self.table.parts()
+        older = {label: parts[label] for label in parts if _batch_of(label) <= batch_id - span}
+        folded = self._newest(union_all([changes, self.table.read(parts.keys() - older)]))
+        self.table.publish(Draft(self.table, folded), batch_label(batch_id), beside=older)
 
     def result(self) -> DataFrame:
-        return self.current_rows()
+        return self._newest(self.table.read()).drop("_batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_record(rows, self.keys, ["_batch"])
@@ -142,13 +141,9 @@ class UpsertJob(StreamJob):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it lacks; a query takes them along as it starts."""
-    wanted = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and one machine gains nothing from Spark's 200.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    lent = [name for name in wanted if spark.conf.get(name, None) is None]
+    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, wanted[name])
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import day_starting_from, utc_literal
+from crewledger.glossary import with_descriptions
 from crewledger.operators.asof import join_as_of
 from crewledger.operators.frames import named
 from crewledger.operators.skew import HotKeys
 from crewledger.operators.tags import IMMUTABLE, MUTABLE, SLOWLY_MUTABLE, with_tags
-from crewledger.operators.versions import Versioning
+from crewledger.operators.versions import OPEN_END, Versioning
 from crewledger.schemas import NO_DEPT, NO_LOCATION, NO_MANAGER
 from crewledger.sources.table import Draft, Table
 
@@ -27,6 +28,7 @@ PERSONAL_COLUMNS = (
 TRACKED_COLUMNS = ("job_id", "dept_id_safe", "manager_id_safe", "location_id_safe")
 EMPLOYEE_VERSIONING = Versioning("employee_id", TRACKED_COLUMNS)
 _WORKING_COLUMNS = ("previous", "problem")
+_OPEN, _CLOSED = "open", "closed"
 
 HISTORY_TAGS = {
     **dict.fromkeys(PERSONAL_COLUMNS, IMMUTABLE),
@@ -77,18 +79,42 @@ def merge_extracts(history: Table, extracts: DataFrame) -> Table:
     Repeating a run adds nothing, and absence from a run closes nothing. Extracts are refused, and
     the history left as it was, if a run has two different rows for one employee or if a row older
     than what has been merged disagrees with it.
+
+    The open versions are one part of the table, and those that a merge closes become another. Such
+    a part is never written again, and is read only to check extracts that are older than it.
     """
-    stored = history.read() if history.exists() else None
-    merged = EMPLOYEE_VERSIONING.versions(as_observations(extracts), stored)
-    draft = Draft(history, with_tags(merged, HISTORY_TAGS))
+    as_text = [edge("extracted_at").cast("string") for edge in (F.min, F.max)]
+    earliest, latest = extracts.agg(*as_text).first()
+    parts = history.parts()
+    stored = _versions_since(history, earliest or str(OPEN_END)) if parts else None
+    observations = as_observations(extracts).withColumn("is_settled", F.lit(False))
+    merged = EMPLOYEE_VERSIONING.versions(observations, stored)
+    changed = merged.where("NOT is_settled OR problem IS NOT NULL")
+    state = F.when(F.col("valid_to") == utc_literal(OPEN_END), _OPEN).otherwise(_CLOSED)
+    draft = Draft(history, with_descriptions(with_tags(changed, HISTORY_TAGS)), split_by=state)
     problems = draft.read().where("problem IS NOT NULL")
     if found := problems.select("valid_from", "problem", "employee_id").first():
         draft.discard()
         raise RefusedExtractError("the extract of {} {} {}".format(*found))
-    history.publish(draft, columns=merged.drop(*_WORKING_COLUMNS).columns)
+
+    closed = {label: folder for label, folder in parts.items() if label.startswith(_CLOSED)}
+    if _CLOSED in draft.splits:
+        closed[f"{_CLOSED} {len(closed)} by {latest}"] = draft.folder(_CLOSED)
+    columns = merged.drop(*_WORKING_COLUMNS, "is_settled").columns
+    history.publish(draft, _OPEN, _OPEN, columns, beside=closed)
     return history
 
 
+def _versions_since(history: Table, moment: str) -> DataFrame:
+    """The stored versions that were in force at ``moment`` or later."""
+    labels = history.parts()
+    closed = [label for label in labels if label.startswith(_CLOSED)]
+    recent = history.read([label for label in closed if label.partition(" by ")[2] > moment])
+    settled = recent.where(F.col("valid_to") > F.lit(moment).cast("timestamp_ntz"))
+    current = history.read(labels.keys() - closed).withColumn("is_settled", F.lit(False))
+    return current.unionByName(settled.withColumn("is_settled", F.lit(True)))
+
+
 def for_consumers(history: DataFrame) -> DataFrame:
     """Versions without bookkeeping, and with ``valid_to`` as text: pandas cannot hold year 9999."""
     to_the_second = F.substring(F.col("valid_to").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))

@@ -16,7 +16,7 @@ from crewledger.warehouse.history import (
     for_consumers,
     merge_extracts,
 )
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_folder
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_folder, written_plans
 from tests.made_up import RUN_TIMES
 
 
@@ -70,6 +70,23 @@ def test_a_late_extract_that_disagrees_with_the_past_is_refused(history):
         merge(history, 2, {"job_id": "B"})
 
 
+def test_closed_versions_are_never_rewritten_and_read_only_for_an_old_run(history):
+    for day, job in enumerate("ABC", start=1):
+        merge(history, day, {"job_id": job})
+    closed = {label: folder for label, folder in history.parts().items() if label != "open"}
+    assert len(closed) == 2
+
+    def scans_for(day, job):
+        with written_plans() as plans:
+            assert merge(history, day, {"job_id": job}) == 4
+        assert closed.items() <= history.parts().items()
+        return plans[0][1].count("FileScan")
+
+    assert (scans_for(4, "D"), scans_for(4, "D"), scans_for(2, "B")) == (1, 1, 2)
+    with pytest.raises(RefusedExtractError, match="rewrite the past"):
+        merge(history, 2, {"job_id": "D"})
+
+
 def test_a_run_stopped_before_publishing_can_be_repeated(history, monkeypatch):
     merge(history, 1, {"job_id": "A"})
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):

@@ -1,5 +1,7 @@
 """The streaming jobs under late rows, repeats, stops and restarts."""
 
+import re
+
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,16 @@ from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import Table
 from crewledger.streaming import jobs
 from crewledger.streaming.feeds import first_arrivals, read_csv_feed, read_feed, replay
-from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql, write_files
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    write_files,
+    written_plans,
+)
 
 JOBS = {
     "stream_monthly_flows": (jobs.MonthlyFlows, "workforce_events"),
@@ -132,3 +143,51 @@ def test_a_replay_delivers_every_row_in_three_batches(spark, tidy_dir, tmp_path,
     ).count() == 12
     assert list(job.table.parts()) == ["batch-0", "batch-1", "batch-2"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("layout", ["partitioned", "in parts"])
+def test_a_feed_in_several_folders_is_streamed_in_place(spark, tidy_dir, tmp_path, layout):
+    pay = DataFolder(spark, tidy_dir)["compensation"]
+    if layout == "partitioned":
+        pay.write.partitionBy("employee_id").parquet(str(tmp_path / "compensation.parquet"))
+    else:
+        for part in range(3):
+            third = pay.where(f"int(right(employee_id, 2)) % 3 = {part}")
+            Table(spark, tmp_path / "compensation").add(third, str(part))
+    with written_plans() as copies:
+        feed = replay(DataFolder(spark, tmp_path), "compensation")
+    current = jobs.CurrentPay(spark, str(tmp_path / "out")).catch_up(feed)
+    assert not copies and rows_of(current, *pay.columns) == rows_of(pay)
+
+
+def test_a_batch_of_history_does_not_read_the_stored_one(spark, tmp_path, monkeypatch):
+    for day in ("2024-01-01", "2024-02-01", "2024-01-15"):
+        sighting = {"employee_id": "1", "extracted_at": day, "job_id": day[-2:]}
+        land(tmp_path / "feed", "roster_extracts", [sighting])
+    job = jobs.EmployeeHistory(spark, str(tmp_path / "out"))
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(Table, "read")
+        job.start(read_feed(spark, str(tmp_path / "feed"), "roster_extracts", 1)).awaitTermination()
+    assert job.table.read().count() == 3
+    assert rows_of(job.result(), "job_id") == [("01",), ("01",), ("15",)]
+
+
+def test_only_the_newest_parts_are_folded(spark, tmp_path):
+    job = jobs.CurrentPay(spark, str(tmp_path))
+    job.most_parts = 2
+    for number in range(7):
+        record = {"employee_id": str(number % 5), "salary": float(number)}
+        job.process(frame(spark, "compensation", record), number)
+    assert list(job.table.parts()) == ["batch-3", "batch-5", "batch-6"]
+    assert rows_of(job.result(), "salary") == [(2.0,), (3.0,), (4.0,), (5.0,), (6.0,)]
+
+
+def test_a_small_batch_cuts_down_a_large_roster_before_any_shuffle(spark, tmp_path):
+    roster = spark.range(200_000).selectExpr("string(id) AS employee_id", "'D1' AS dept_id")
+    job = jobs.MonthlyFlows(spark, str(tmp_path), roster)
+    hire = {"employee_id": "7", "event_date": "2024-01-05", "event_type": "hire"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), written_plans() as plans:
+        job.process(job.prepare(frame(spark, "workforce_events", hire)), 0)
+    semi_join_on_the_scan = r"BroadcastHashJoin .*LeftSemi.*\n(.*(Project|Filter).*\n)*.*Range"
+    assert re.search(semi_join_on_the_scan, plans[0][1])
+    assert rows_of(job.result(), "dept_id", "hire_count") == [("D1", 1)]
