@@ -36,6 +36,12 @@ def months_crossed(start: Column | str, end: Column | str) -> Column:
     return (month_number(end) - month_number(start)).cast("long")
 
 
+def months_completed(start: Column | str, end: Column | str) -> Column:
+    """Whole months from one day to a later one: 31 January to 29 April is 2, and to the 30th 3."""
+    crossed = months_crossed(start, end)
+    return crossed - (F.datediff(end, F.add_months(start, crossed.cast("int"))) < 0).cast("long")
+
+
 def quarter_label(day: Column | str) -> Column:
     """The calendar quarter of ``day`` as text, such as ``2024-Q1``."""
     return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))

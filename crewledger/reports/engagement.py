@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import STRING, declare
-from crewledger.functions.dates import MonthRange, months_crossed, quarter_label
+from crewledger.functions.dates import MonthRange, months_completed, quarter_label
 from crewledger.functions.workforce import (
     enps_of_categories,
     net_promoter_score,
@@ -76,27 +76,27 @@ def enps_turnover_trend(responses: DataFrame, activity: DataFrame, months: Month
 
 
 def engagement_before_exit(responses: DataFrame, employees: DataFrame) -> DataFrame:
-    """How answers change as a resignation nears: one row per whole quarter still to go.
+    """How answers change as a resignation nears: one row per completed quarter still to go.
 
-    The row with no ``quarters_before_exit`` is the baseline of those who are still employed.
+    The row with no ``quarters_before_exit`` is the baseline of those with neither an exit date nor
+    an exit type. Within a row, every respondent weighs the same however often they answered.
     """
-    compared = employees.where(F.isnull("exit_date") | (F.col("exit_type") == VOLUNTARY_EXIT))
-    marked = compared.withColumn("is_compared", F.lit(True))
+    stayed = F.isnull("exit_date") & F.isnull("exit_type")
+    resigned = F.isnotnull("exit_date") & (F.col("exit_type") == VOLUNTARY_EXIT)
+    compared = employees.where(stayed | resigned).withColumn("is_compared", F.lit(True))
     answers = with_employee(
-        responses.dropna(subset="survey_date"), marked, "exit_date", "is_compared"
+        responses.dropna(subset="survey_date"), compared, "exit_date", "is_compared"
     )
-    quarters = F.floor(months_crossed("survey_date", "exit_date") / 3)
+    quarters = F.floor(months_completed("survey_date", "exit_date") / 3)
+    scores = ("engagement_score", "manager_relationship_score")
+    means = [F.avg(score).alias(score) for score in scores]
+    counts = named(respondents=F.count("*"), responses=F.sum("responses"))
     return (
         answers.where("is_compared AND (exit_date IS NULL OR survey_date < exit_date)")
-        .groupBy(quarters.alias("quarters_before_exit"))
-        .agg(
-            *named(
-                responses=F.count("*"),
-                enps=enps_of_categories(),
-                engagement_score=F.avg("engagement_score"),
-                manager_relationship_score=F.avg("manager_relationship_score"),
-            )
-        )
+        .groupBy("employee_id", quarters.alias("quarters_before_exit"))
+        .agg(*named(responses=F.count("*"), enps=enps_of_categories()), *means)
+        .groupBy("quarters_before_exit")
+        .agg(*counts, F.avg("enps").alias("enps"), *means)
     )
 
 
