@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger import periods
-from crewledger.features import declaration, parity, snapshots
+from crewledger.features import declaration, drift, parity, snapshots
 from crewledger.features.snapshots import features_of
 from crewledger.features.store import ROW_KEY, FeatureStore
 from crewledger.operators.compare import diff_rows
@@ -63,6 +63,18 @@ def feature_backfill(
     return store.read(dates)
 
 
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    baseline: date = periods.TRAINING_DATE,
+    dates: Collection[date] = periods.BACKFILL_DATES,
+) -> DataFrame:
+    """Complete a feature store, and measure how far each date has drifted from the training one."""
+    stored = feature_backfill(spark, data_dir, target, {baseline, *dates})
+    return drift.feature_drift(stored, baseline, dates)
+
+
 def training_extract(
     spark: SparkSession,
     data_dir: str,

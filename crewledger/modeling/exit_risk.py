@@ -22,6 +22,17 @@ from crewledger.sources.table import Table
 
 INTERCEPT = "intercept"
 _REGULARIZATION = 0.01
+# A prediction is stored with what audits and forecasts need to know about it.
+_PREDICTION_COLUMNS = (
+    "employee_id",
+    "snapshot_date",
+    "risk",
+    "voluntary_exit_label",
+    "gender",
+    "age_at_window_close",
+    "is_critical_role",
+    "successor_count",
+)
 
 
 def _scaled(lowest: float, typical: float, highest: float) -> Callable[[Column], Column]:
@@ -108,5 +119,5 @@ def probability(log_odds: Column) -> Column:
 def write_predictions(table: Table, scored: DataFrame, day: date) -> DataFrame:
     """Store one snapshot's risks in place of earlier ones for that date, and read them back."""
     label = day.isoformat()
-    table.add(scored.select("employee_id", "snapshot_date", "risk", "voluntary_exit_label"), label)
+    table.add(scored.select(*_PREDICTION_COLUMNS), label)
     return table.read([label])

@@ -8,6 +8,7 @@ from crewledger.features.snapshots import features_of
 from crewledger.features.store import FeatureStore
 from crewledger.modeling.counterfactuals import HIGH_RISK, retention_plans
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
+from crewledger.modeling.outlook import audit_fairness, expected_exits
 from crewledger.modeling.pay_equity import pay_gap
 from crewledger.modeling.tenure_model import tenure_by_tier
 from crewledger.periods import CLOSING_DATE, SNAPSHOT_DATE, TRAINING_DATE
@@ -30,7 +31,28 @@ def attrition_risk_model(
     saved = ExitRiskModel.train(past).save(Table(spark, join_path(target, "model")))
     scored = ExitRiskModel.load(saved).score(present)
     predictions = Table(spark, join_path(target, "predictions"))
-    return write_predictions(predictions, scored, score_on).drop("snapshot_date")
+    stored = write_predictions(predictions, scored, score_on)
+    return stored.select("employee_id", "risk", "voluntary_exit_label")
+
+
+def attrition_forecast(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = CLOSING_DATE
+) -> DataFrame:
+    """Score a day's staff with the model under ``target``, and sum the risks by team and level."""
+    target, data = target or scratch_folder(spark, "exit-risk"), staged(spark, data_dir)
+    predictions = _predict(spark, data_dir, target, day)
+    return expected_exits(predictions, data.employees, data.raw["jobs"], data.raw["departments"])
+
+
+def fairness_audit(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Audit the predictions under ``target``, made if there are none, by gender and by age."""
+    target = target or scratch_folder(spark, "exit-risk")
+    predictions = Table(spark, join_path(target, "predictions"))
+    if day.isoformat() not in predictions.parts():
+        _predict(spark, data_dir, target, day)
+    return audit_fairness(predictions.read([day.isoformat()]))
 
 
 def retention_counterfactuals(
@@ -59,6 +81,14 @@ def tenure_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure_by_tier(data.employees, data.events)
 
 
+def _predict(spark: SparkSession, data_dir: str, target: str, day: date) -> DataFrame:
+    saved = Table(spark, join_path(target, "model"))
+    if not saved.exists():
+        ExitRiskModel.train(*_snapshots(spark, data_dir, TRAINING_DATE)).save(saved)
+    scored = ExitRiskModel.load(saved).score(features_of(staged(spark, data_dir), [day]))
+    return write_predictions(Table(spark, join_path(target, "predictions")), scored, day)
+
+
 def _snapshots(spark: SparkSession, data_dir: str, *dates: date) -> list[DataFrame]:
     store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
     store.write(features_of(staged(spark, data_dir), dates), dates)

@@ -18,7 +18,7 @@ from crewledger.operators.regression import treatment_effects
 from crewledger.plain_sql import plain_sql
 from crewledger.sources.table import Table
 from crewledger.warehouse.staging import staged
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, write_folder
 
 DAY = date(2025, 1, 1)
 
@@ -74,10 +74,22 @@ def test_what_the_data_cannot_determine_is_null(spark, rows, expected):
     )
 
 
-def test_an_id_is_refused_as_a_control(spark):
-    sample = spark.range(5000).selectExpr("double(id) AS y", "id % 2 = 0 AS treated", "id")
-    with pytest.raises(ValueError, match="too many values"):
-        treatment_effects(sample, "y", "treated", [["id"]])
+def test_a_control_may_have_any_number_of_values(spark):
+    """Differences within pairs remove a control that has one value per pair."""
+    draw, pairs = np.random.default_rng(3), 5000
+    level, treated = draw.integers(0, 3, (pairs, 2)), draw.random((pairs, 2)) < 0.5
+    y = draw.normal(draw.normal(0, 5, (pairs, 1)) + 0.3 * level - 0.1 * treated)
+    columns = {"y": y, "treated": treated, "level": level, "pair": np.indices((pairs, 2))[0]}
+    sample = spark.createDataFrame(pd.DataFrame({k: v.ravel() for k, v in columns.items()}))
+
+    x = np.column_stack([np.diff(term * 1.0) for term in (treated, level == 1, level == 2)])
+    effects, (squares,), *_ = np.linalg.lstsq(x, np.diff(y)[:, 0])
+    error = math.sqrt(squares / (pairs - 3) * np.linalg.inv(x.T @ x)[0, 0])
+    fit = 1 - squares / 2 / np.sum((y - y.mean()) ** 2)
+    assert_same_rows(
+        treatment_effects(sample, "y", "treated", [["level", "pair"]]).collect(),
+        [(1, 2 * pairs, float(effects[0]), error, float(fit))],
+    )
 
 
 def assert_most_likely(mu, sigma, spells):
@@ -203,3 +215,66 @@ def test_most_people_at_high_risk_get_a_plan_that_works(spark, sample_dir):
     plans = queries.retention_counterfactuals(spark, sample_dir).collect()
     assert all(plan.risk_after <= plan.risk for plan in plans)
     assert sum(plan.reaches_target for plan in plans) > len(plans) / 2
+
+
+def test_a_forecast_uses_the_saved_model_and_counts_everyone_once(spark, tmp_path):
+    staff = {"a": ("D1", "J1"), "b": ("D1", "J1"), "c": ("D1", "J2"), "d": (None, "gone")}
+    tables = {
+        "departments": [{"dept_id": "D1", "dept_name": "Sales"}],
+        "jobs": [
+            {"job_id": "J1", "job_level": "M1", "is_critical_role": True},
+            {"job_id": "J2", "job_level": "M1", "is_critical_role": False},
+        ],
+        "employees": [
+            {"employee_id": who, "dept_id": dept, "job_id": job, "hire_date": "2026-03-31"}
+            for who, (dept, job) in staff.items()
+        ],
+        "succession_plan": [{"employee_id": "b", "successor_readiness_count": 2}],
+    }
+    # The risk is 0.2, or 0.5 in a critical role.
+    weights = {INTERCEPT: -math.log(4), "is_critical_role": math.log(4)}
+    ExitRiskModel(dict.fromkeys(TERMS, 0.0) | weights).save(Table(spark, tmp_path / "model"))
+    folder = write_folder(tmp_path / "data", tables)
+    assert_same_rows(
+        queries.attrition_forecast(spark, folder, str(tmp_path)).collect(),
+        [("D1", "Sales", "M1", 3, 1.2, 2, 1, 1), (None, None, None, 1, 0.2, 0, 0, 0)],
+    )
+    assert list(Table(spark, tmp_path / "predictions").parts()) == ["2026-03-31"]
+
+
+def test_the_audit_applies_the_four_fifths_rule_to_stored_predictions(spark, empty_dir, tmp_path):
+    people = {
+        ("F", 39, 0.3, True): 10,
+        ("F", 39, 0.5, False): 5,
+        ("F", 39, 0.1, False): 15,
+        ("M", 40, 0.4, False): 10,
+        ("M", 40, 0.2, False): 30,
+        (None, 40, 0.9, True): 10,
+    }
+    rows = [person for person, count in people.items() for _ in range(count)]
+    schema = "gender string, age_at_window_close long, risk double, voluntary_exit_label boolean"
+    Table(spark, tmp_path / "predictions").add(spark.createDataFrame(rows, schema), str(DAY))
+    women, men = (30, 10, 15, 10, 7 / 30, 0.5, 1.0, 0.25), (40, 0, 10, 0, 0.25, 0.25, None, 0.25)
+    unknown = (10, 10, 10, 10, 0.9, 1.0, 1.0, None, None, "SKIP")
+    assert_same_rows(
+        queries.fairness_audit(spark, empty_dir, str(tmp_path)).collect(),
+        [
+            ("gender", "F", None, *women, 1.0, "PASS"),
+            ("gender", "M", None, *men, 0.5, "FAIL"),
+            ("gender", None, None, *unknown),
+            ("age", None, "under_40", *women, 1.0, "PASS"),
+            ("age", None, "40_plus", 50, 10, 20, 10, 0.38, 0.4, 1.0, 0.25, 0.8, "PASS"),
+            ("both", "F", "under_40", *women, 1.0, "PASS"),
+            ("both", "M", "40_plus", *men, 0.5, "FAIL"),
+            ("both", None, "40_plus", *unknown),
+        ],
+    )
+
+
+def test_forecast_and_audit_train_a_model_if_there_is_none(spark, sample_dir, tmp_path):
+    forecast = queries.attrition_forecast(spark, sample_dir, str(tmp_path))
+    expected_share = forecast.selectExpr("sum(expected_exits) / sum(employees)").first()[0]
+    audit = queries.fairness_audit(spark, sample_dir, str(tmp_path))
+    totals = audit.groupBy("slice").sum("leavers", "employees").collect()
+    (share,) = {leavers / employees for _, leavers, employees in totals}
+    assert abs(expected_share - share) < 0.08
