@@ -13,22 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.catalog import all_queries
 from crewledger.features import parity
 from crewledger.features.declaration import FEATURE_MART
+from crewledger.features.drift import feature_drift
 from crewledger.features.queries import attrition_features, feature_backfill
 from crewledger.features.snapshots import resolve_snapshot_date
 from crewledger.features.store import FeatureStore
 from crewledger.ingest.export import export_tables
 from crewledger.ingest.inferred import describe_columns, infer_tables, load_inferred
+from crewledger.ingest.lines import DamagedDeliveryError, require_sound
 from crewledger.ingest.loads import load_all_or_nothing, load_export, load_with_quarantine
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
+from crewledger.modeling.outlook import audit_fairness
+from crewledger.modeling.queries import attrition_forecast
 from crewledger.operators.frames import union_all
 from crewledger.operators.tags import TAGS
 from crewledger.plans.build import Warehouse
-from crewledger.plans.gates import FAILED_RULES_REPORT, broken_rules, gated_build
+from crewledger.plans.gates import FAILED_RULES_REPORT, SKIPPED, broken_rules, gated_build
+from crewledger.plans.namespaces import data_dictionary, register
 from crewledger.plans.rebuild import SOURCE_TESTS_REPORT, rebuild_from_delivery
+from crewledger.plans.refresh import refresh
 from crewledger.plans.relations import RELATIONS, BuildSettings
+from crewledger.plans.screening import SCREENED, screened_build
 from crewledger.quality.validation import family_verdicts, validate
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import start_session
 from crewledger.sources.delivery import Delivery, read_delivery
+from crewledger.sources.files import join_path
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError, Table
 from crewledger.streaming import jobs
@@ -58,6 +67,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("crewledger").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         return args.command(spark or start_session(), args) or OK
+    except DamagedDeliveryError as refusal:
+        log.error("%s; pass --accept-damaged to load it all the same", refusal)
+        return CHECK_FAILED
     except (MissingTableError, ValueError) as refusal:
         log.error("%s", refusal, exc_info=args.verbose)
     except Exception:
@@ -71,7 +83,8 @@ def _load(spark: SparkSession, args: Namespace) -> int:
     if args.mode == "inferred":
         return _show(describe_columns(load_inferred(lines, args.target)))
     if args.mode == "quarantine":
-        tables = load_with_quarantine(lines, args.target).values()
+        accepted = lines if args.accept_damaged else require_sound(lines)
+        tables = load_with_quarantine(accepted, args.target).values()
         bad_lines = union_all(table.quarantine.read() for table in tables)
         return _show(bad_lines.groupBy("table_name", "reason", "column_name").count())
     return _show(load_all_or_nothing(lines, args.target), fails_if="NOT loaded")
@@ -103,19 +116,43 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     first_day, last_day = args.calendar
     day = resolve_snapshot_date(args.snapshot_date)
     settings = BuildSettings(args.data, day, calendar_start=first_day, calendar_end=last_day)
-    if args.gated:
-        _show(gated_build(warehouse, settings).summary())
-        return _show(warehouse.report(FAILED_RULES_REPORT).read(), fails_if="true")
-    warehouse.build(settings, args.only)
-    return _show(warehouse.inventory(args.only or RELATIONS))
+    if not (args.gated or args.screened):
+        warehouse.build(settings, args.only)
+        register(warehouse)
+        return _show(warehouse.inventory(args.only or RELATIONS))
+    outcome = (screened_build if args.screened else gated_build)(warehouse, settings, args.only)
+    register(warehouse, [name for name in RELATIONS if outcome.status.get(name) != SKIPPED])
+    _show(outcome.summary())
+    return _show(warehouse.report(FAILED_RULES_REPORT).read(), fails_if="true")
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> int:
+    """Bring a published warehouse up to date, and count what changed in each relation."""
+    warehouse, day = Warehouse(spark, args.warehouse), resolve_snapshot_date(args.snapshot_date)
+    run_time = datetime.fromisoformat(args.run_time)
+    changes = refresh(warehouse, BuildSettings(args.data, day, run_time))
+    register(warehouse)
+    return _show(changes)
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> None:
+    """Register a published warehouse as <layer>.<name>, and describe all its columns."""
+    _deliver(data_dictionary(Warehouse(spark, args.warehouse)), args.output)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a warehouse, data folder or table no longer uses, for retention."""
+    places = [args.folder, *(join_path(args.folder, name) for name in ("raw", SCREENED))]
+    tables = [args.folder, *(join_path(place, name) for place in places for name in RAW_SCHEMAS)]
+    unused = [folder for table in tables for folder in Table(spark, table).unused_folders()]
+    for folder in unused + Warehouse(spark, args.folder).unused_folders():
+        print(folder)
 
 
 def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the declared tests on everything that a warehouse has published."""
     warehouse = Warehouse(spark, args.warehouse)
-    published = [name for name in RELATIONS if warehouse.is_published(name)]
-    if not published:
-        raise MissingTableError(f"nothing has been published in {args.warehouse}")
+    published = warehouse.published()
     failures = broken_rules(warehouse, published)
     print(*failures, f"{len(failures)} rules broken in {len(published)} relations", sep="\n")
     return CHECK_FAILED if failures else OK
@@ -124,7 +161,9 @@ def _test(spark: SparkSession, args: Namespace) -> int:
 def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Load a delivery, test it and publish the warehouse; goes on where a stopped run ended."""
     day = resolve_snapshot_date(args.snapshot_date)
-    warehouse = rebuild_from_delivery(Delivery.in_folder(spark, args.delivery), args.target, day)
+    delivery = Delivery.in_folder(spark, args.delivery)
+    warehouse = rebuild_from_delivery(delivery, args.target, day, args.accept_damaged)
+    register(warehouse)
     _show(warehouse.report(SOURCE_TESTS_REPORT).read().where("NOT passed"))
     return _show(warehouse.inventory())
 
@@ -173,10 +212,30 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     write_predictions(Table(spark, args.predictions), scored, day)
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast resignations with the model in <target>/model, storing <target>/predictions."""
+    day = date.fromisoformat(args.date)
+    _deliver(attrition_forecast(spark, args.data, args.target, day), args.output)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> int:
+    """Audit one date's stored predictions for disparate impact."""
+    predictions = Table(spark, args.predictions).read([args.date])
+    return _show(audit_fairness(predictions), fails_if="verdict = 'FAIL'")
+
+
+def _drift(spark: SparkSession, args: Namespace) -> int:
+    """Compare every date of a feature store with the one that a model was trained on."""
+    store, baseline = FeatureStore(spark, args.store), date.fromisoformat(args.date)
+    drifted = feature_drift(store.read([baseline, *store.dates()]), baseline, store.dates())
+    return _show(drifted, fails_if="verdict = 'FAIL'")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     if args.job == "file-ingest":
-        job, feed = jobs.FileIngest(spark, args.target), read_csv_feed(spark, args.feed)
+        job = jobs.FileIngest(spark, args.target, args.accept_damaged)
+        feed = read_csv_feed(spark, args.feed)
     else:
         kind, table = FEED_JOBS[args.job]
         feed = read_feed(spark, args.feed, table)
@@ -190,9 +249,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL on a published warehouse, whose relations are named <layer>_<name>."""
-    # Planning a mart probes its tables for hot keys, so only those that may be used are planned.
-    Warehouse(spark, args.warehouse).register(n for n in RELATIONS if n in args.statement.lower())
+    """Run SQL on a published warehouse, whose relations are named <layer>.<name>."""
+    mentioned = [name for name in RELATIONS if name in args.statement.lower()]
+    register(Warehouse(spark, args.warehouse), mentioned)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -243,9 +302,10 @@ def _parser() -> ArgumentParser:
     add(_validate, "data").add_argument("--csv", action="store_true", help="data is a delivery")
 
     build = add(_build, "data", "target")
-    scope = build.add_mutually_exclusive_group()
-    scope.add_argument("--gated", action="store_true", help="let failed tests block dependants")
-    scope.add_argument("--only", nargs="+", choices=RELATIONS, metavar="RELATION")
+    checks = build.add_mutually_exclusive_group()
+    checks.add_argument("--gated", action="store_true", help="let failed tests block dependants")
+    checks.add_argument("--screened", action="store_true", help="quarantine bad rows first")
+    build.add_argument("--only", nargs="+", choices=RELATIONS, metavar="RELATION")
     build.add_argument(
         "--calendar",
         nargs=2,
@@ -253,9 +313,12 @@ def _parser() -> ArgumentParser:
         default=(CALENDAR_START, CALENDAR_END),
         metavar=("FIRST_DAY", "LAST_DAY"),
     )
-    for dated in (build, add(_rebuild, "delivery", "target"), add(_features, "data", "target")):
+    rebuild = add(_rebuild, "delivery", "target")
+    refreshing = add(_refresh, "data", "warehouse", "run_time")
+    for dated in (build, rebuild, refreshing, add(_features, "data", "target")):
         dated.add_argument("--snapshot-date", help="of the features; default: twelve months ago")
     add(_test, "warehouse")
+    add(_superseded, "folder")
     add(_history, "roster", "run_time", "history")
 
     backfill = add(_backfill, "data", "store")
@@ -266,6 +329,9 @@ def _parser() -> ArgumentParser:
     add(_parity, "mart_a", "mart_b")
     add(_train, "store", "date", "model")
     add(_score, "store", "date", "model", "predictions")
+    forecast = add(_forecast, "data", "date", "target")
+    add(_audit, "predictions", "date")
+    add(_drift, "store", "date")
 
     stream = add(_stream)
     stream.add_argument("job", choices=[*FEED_JOBS, "file-ingest"])
@@ -273,12 +339,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("target")
     stream.add_argument("--roster", help="the employees, for the jobs that group by department")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for lenient in (load, rebuild, stream):
+        lenient.add_argument(
+            "--accept-damaged", action="store_true", help="despite wrong headers or absent tables"
+        )
 
     query, known = add(_query), all_queries()
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {known[name].__doc__}" for name in known)
     query.add_argument("name", choices=known, metavar="name", help="one of those below")
     query.add_argument("data")
-    for with_rows in (extract, query, add(_sql, "warehouse", "statement")):
+    catalog, sql = add(_catalog, "warehouse"), add(_sql, "warehouse", "statement")
+    for with_rows in (extract, forecast, query, catalog, sql):
         with_rows.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

@@ -1,11 +1,12 @@
 """Comparing two tables that should hold the same rows, or a table with its declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crewledger.functions.statistics import nearly_equal
-from crewledger.operators.frames import named
+from crewledger.operators.frames import named, total
+from crewledger.sources.scratch import materialize
 
 
 def schema_differences(actual: StructType, declared: StructType) -> dict[str, str]:
@@ -45,3 +46,39 @@ def diff_rows(a: DataFrame, b: DataFrame, key: str, tolerance: float) -> DataFra
     changed = F.when(status == "changed", F.concat_ws(",", *map(name_if_changed, fields)))
     compared = both.select(key, *named(status=status, changed_columns=changed))
     return compared.where("NOT changed_columns <=> ''")
+
+
+def count_changes(before: DataFrame, after: DataFrame, tolerance: float) -> tuple[int, ...]:
+    """The rows before and after, and how many of each have no partner among the others.
+
+    Repeats pair one to one. Identical rows pair first, in one shuffle. The rest pair in order of
+    their doubles, if they are otherwise equal and those agree within a relative ``tolerance``.
+    """
+    doubles = [field.name for field in before.schema if isinstance(field.dataType, DoubleType)]
+    exact = F.struct(*[name for name in before.columns if name not in doubles])
+    row = named(exact=exact, doubles=F.array(*doubles).cast("array<double>"))
+    sides = before.select(*row, F.lit(1).alias("side")).union(after.select(*row, F.lit(-1)))
+    counts = sides.groupBy("exact", "doubles").agg(*named(rows=F.count("*"), surplus=F.sum("side")))
+    # Of rows that have all found their partners, only the counts are worth storing.
+    unpaired = [F.when(F.col("surplus") != 0, F.col(n)).alias(n) for n in ("exact", "doubles")]
+    counts = counts.select("rows", "surplus", *unpaired)
+    if doubles:
+        counts = materialize(counts, "changed-rows")
+    rows, surplus, odd = counts.agg(*map(total, ("rows", "surplus", F.abs("surplus")))).first()
+    near = _near_pairs(counts.where("surplus <> 0"), tolerance) if doubles and odd else 0
+    removed, added = (odd + surplus) // 2 - near, (odd - surplus) // 2 - near
+    return (rows + surplus) // 2, (rows - surplus) // 2, removed, added
+
+
+def _near_pairs(differing: DataFrame, tolerance: float) -> int:
+    """Each row covers as many places in its side's order as it has copies; overlaps are pairs."""
+    in_order = Window.partitionBy("exact", F.col("surplus") > 0).orderBy("doubles")
+    end = F.sum(F.abs("surplus")).over(in_order)
+    placed = differing.withColumns({"start": end - F.abs("surplus"), "end": end})
+    removed, added = placed.where("surplus > 0"), placed.where("surplus < 0")
+    both = removed.alias("a").join(added.alias("b"), "exact")
+    agree = F.zip_with(
+        "a.doubles", "b.doubles", lambda a, b: a.eqNullSafe(b) | nearly_equal(a, b, tolerance)
+    )
+    overlap = F.least("a.end", "b.end") - F.greatest("a.start", "b.start")
+    return both.where(F.forall(agree, lambda it: it) & (overlap > 0)).agg(total(overlap)).first()[0]

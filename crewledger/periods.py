@@ -1,11 +1,15 @@
 """The reporting calendar that the ready-made queries use unless they are given other dates."""
 
-from datetime import date
+from datetime import date, datetime
 
 # The event log records every kind of event from LOG_START; the books close on CLOSING_DATE.
 LOG_START = date(2023, 4, 1)
 CLOSING_DATE = date(2026, 3, 31)
 
+# When the roster, and five days before it the second warehouse's copy, were taken.
+ROSTER_TIME = datetime(2026, 3, 31)
+MIRROR_TIME = datetime(2026, 3, 26)
+
 # The first month that starts after the first roster extract.
 HISTORY_START = date(2024, 5, 1)
 

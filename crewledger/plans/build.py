@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +11,19 @@ from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.plans.relations import (
     BUILD_STEPS,
     HISTORY,
+    MARTS,
     RELATIONS,
-    ROSTER,
     BuildSettings,
     Relation,
+    selected,
 )
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import Journal, join_path, qualified
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import MissingTableError, Table
-from crewledger.warehouse.history import as_extract, merge_extracts
+from crewledger.warehouse.history import merge_extracts
 
 
 class Warehouse:
@@ -33,64 +37,97 @@ class Warehouse:
         self.spark = spark
         self.target = str(target)
         self._frames: dict[str, DataFrame] = {}
+        self._sources: dict[tuple[str, str], DataFolder] = {}
+        self._tables = {name: Table(spark, self._folder(name)) for name in RELATIONS}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A published relation."""
         if name not in self._frames:
-            relation = RELATIONS[name]
-            is_stored = relation.kind == "table"
-            self._frames[name] = self.table(name).read() if is_stored else self._view(relation)
+            if RELATIONS[name].kind == "table":
+                self._frames[name] = self.table(name).read().drop("seen_through")
+            else:
+                source, settings = self.source_of(name), self._settings_of(name)
+                self._frames[name] = RELATIONS[name].compute(source, self, settings)
         return self._frames[name]
 
     def table(self, name: str) -> Table:
-        """Where a core table is stored."""
-        return Table(self.spark, self._folder(name))
+        """Where a core table, or the rows of a mart, are stored."""
+        return self._tables[name]
 
     def report(self, name: str) -> Table:
         """Where a build stores one of its reports."""
         return Table(self.spark, join_path(self.target, "reports", name))
 
+    def source_of(self, view: str) -> DataFolder:
+        """The raw tables that a view was published on."""
+        return self._source(self._settings_of(view))
+
     def is_published(self, name: str) -> bool:
         """Whether this or an earlier build has published the relation."""
         return self.table(name).exists() or self._definition(name).latest() is not None
 
+    def published(self) -> list[str]:
+        """The published relations. Fails if there are none."""
+        if names := list(filter(self.is_published, RELATIONS)):
+            return names
+        raise MissingTableError(f"nothing has been published in {self.target}")
+
     def build(self, settings: BuildSettings, only: Collection[str] | None = None) -> None:
         """Publish all relations, or ``only`` some, in dependency order. Nothing is cleaned."""
-        names = RELATIONS if only is None else only
-        if unknown := sorted(set(names) - set(RELATIONS)):
-            raise ValueError(f"no such relation: {', '.join(unknown)}")
+        relations = selected(only)
+        self.open_source(settings, [name for relation in relations for name in relation.reads])
         for step in BUILD_STEPS:
-            self.publish([relation for relation in step if relation.name in names], settings)
+            self.publish([relation for relation in step if relation in relations], settings)
+
+    def open_source(self, settings: BuildSettings, names: Iterable[str]) -> DataFolder:
+        """Look at the source afresh, and fail unless the raw tables among ``names`` are usable."""
+        self._sources.clear()
+        source = self._source(settings)
+        source.require(name for name in names if name in RAW_SCHEMAS)
+        return source
 
     def publish(self, relations: Collection[Relation], settings: BuildSettings) -> None:
-        """Publish relations that do not read each other, side by side."""
-        raw = DataFolder(self.spark, settings.source)
+        """Publish relations that do not read each other, side by side. A view costs no job."""
+        raw = self._source(settings)
         definition = {
             "source": qualified(self.spark, settings.source),
+            "roster": settings.roster,
             "snapshot_date": settings.snapshot_date.isoformat(),
+            "edition": uuid4().hex,
         }
+        read = {name for relation in relations for name in relation.reads if name in RELATIONS}
+        if absent := sorted(name for name in read if not self.is_published(name)):
+            raise MissingTableError(f"{', '.join(absent)} has not been published in {self.target}")
 
         def publish_one(relation: Relation) -> None:
-            if relation.name == HISTORY:
-                merge_extracts(self.table(HISTORY), as_extract(self[ROSTER], settings.run_time))
-            elif relation.kind == "table":
-                self.table(relation.name).replace(relation.compute(raw, self, settings))
-            else:
-                self._frames[relation.name] = relation.compute(raw, self, settings)
+            if relation.kind == "view":
                 self._definition(relation.name).append(definition)
+            elif relation.name == HISTORY:
+                merge_extracts(self.table(HISTORY), relation.compute(raw, self, settings))
+            else:
+                self.table(relation.name).replace(relation.compute(raw, self, settings))
 
         self._forget({relation.name for relation in relations})
         run_together(self.spark, publish_one, relations)
 
-    def register(self, names: Iterable[str] = RELATIONS) -> None:
-        """Make published relations available to ``spark.sql`` as ``<layer>_<name>``."""
-        for name in filter(self.is_published, names):
-            self[name].createOrReplaceTempView(f"{RELATIONS[name].layer}_{name}")
+    def store_mart(self, name: str) -> None:
+        """Store a mart's rows, unless that was done since it or its inputs were last published."""
+        if (edition := self._edition(name)) not in self.table(name).parts():
+            self.table(name).replace(self[name], edition)
+
+    def stored(self, name: str) -> DataFrame:
+        """A published relation; for a mart, its stored rows if they are up to date."""
+        if RELATIONS[name].layer == MARTS and self._edition(name) in self.table(name).parts():
+            return self.table(name).read()
+        return self[name]
+
+    def unused_folders(self) -> list[str]:
+        """The superseded data of all relations, safe to clear away while no job uses them."""
+        return [folder for name in RELATIONS for folder in self.table(name).unused_folders()]
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of these published relations."""
-        frames = {name: self[name] for name in names}
-        return run_together(self.spark, lambda name: frames[name].count(), frames)
+        return run_together(self.spark, lambda name: self.stored(name).count(), names)
 
     def inventory(self, names: Iterable[str] = RELATIONS) -> DataFrame:
         """The layer, kind and number of rows of published relations."""
@@ -107,12 +144,25 @@ class Warehouse:
     def _definition(self, name: str) -> Journal:
         return Journal(self.spark, join_path(self._folder(name), "_view"))
 
-    def _view(self, relation: Relation) -> DataFrame:
-        stored = self._definition(relation.name).latest()
+    def _settings_of(self, view: str) -> BuildSettings:
+        stored = self._definition(view).latest()
         if stored is None:
-            raise MissingTableError(f"{relation.name} has not been published in {self.target}")
-        settings = BuildSettings(stored["source"], date.fromisoformat(stored["snapshot_date"]))
-        return relation.compute(DataFolder(self.spark, settings.source), self, settings)
+            raise MissingTableError(f"{view} has not been published in {self.target}")
+        day = date.fromisoformat(stored["snapshot_date"])
+        return BuildSettings(stored["source"], day, roster=stored.get("roster", "employees"))
+
+    def _source(self, settings: BuildSettings) -> DataFolder:
+        key = qualified(self.spark, settings.source), settings.roster
+        return self._sources.setdefault(key, settings.tables(self.spark))
+
+    def _edition(self, mart: str) -> str:
+        """Changes whenever the mart or a relation that it reads is published."""
+        relations = [RELATIONS[n] for n in (mart, *RELATIONS[mart].reads) if n in RELATIONS]
+        states = [
+            self._definition(r.name).latest() if r.kind == "view" else self.table(r.name).parts()
+            for r in relations
+        ]
+        return sha256(repr(states).encode()).hexdigest()
 
     def _forget(self, stale: set[str]) -> None:
         """Drop the frames held for relations about to change and for the views over them."""

@@ -1,6 +1,7 @@
 """Building the warehouse with its data tests as gates."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -8,14 +9,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from crewledger.datatypes import BIGINT, STRING, declare
-from crewledger.features.declaration import FEATURE_MART, check_coverage, check_features
+from crewledger.features.declaration import (
+    FEATURE_MART,
+    FEATURE_RULES,
+    FEATURE_SCHEMA,
+    check_coverage,
+    check_features,
+)
 from crewledger.operators.frames import Tables, union_all
 from crewledger.operators.rules import Rule, run_rules
 from crewledger.plans.build import Warehouse
-from crewledger.plans.relations import BUILD_STEPS, RELATIONS, STAGING_VIEW_OF, BuildSettings
+from crewledger.plans.relations import (
+    BUILD_STEPS,
+    LAYERS,
+    RELATIONS,
+    STAGING_VIEW_OF,
+    BuildSettings,
+    selected,
+    with_ancestors,
+)
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
 from crewledger.schemas import RAW_SCHEMAS
-from crewledger.sources.folder import DataFolder
 from crewledger.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -56,28 +70,53 @@ class GatedBuild:
         schema = declare(relation=STRING, status=STRING, row_count=BIGINT)
         return literal_rows(self.warehouse.spark, rows, schema)
 
+    def test_summary(self) -> DataFrame:
+        """One row per relation with its layer, its rows, its tests and how many of them failed."""
+        counts = {name: count for name, _, count in self.summary().collect()}
+        tests = Counter(name for name, _ in declared_tests()) + Counter([FEATURE_MART])
+        failed = Counter(failure.table_name for failure in self.failures)
+        rows = [(RELATIONS[n].layer, n, counts[n], tests[n], failed[n]) for n in self.status]
+        schema = declare(
+            layer=STRING, relation=STRING, row_count=BIGINT, rules=BIGINT, failed_rules=BIGINT
+        )
+        return literal_rows(self.warehouse.spark, rows, schema)
+
+
+def declared_tests() -> list[tuple[str, str]]:
+    """The relation and column of every test, except the feature mart's one of survey coverage."""
+    typed = [(FEATURE_MART, column) for column in FEATURE_SCHEMA.names]
+    return typed + [(rule.table, rule.column) for rule in (*RELATION_RULES, *FEATURE_RULES)]
+
 
 def gated_build(
     warehouse: Warehouse,
     settings: BuildSettings,
+    only: Collection[str] | None = None,
     source_rules: Sequence[Rule] = SOURCE_RULES,
     relation_rules: Sequence[Rule] = RELATION_RULES,
+    blocking_layers: Collection[str] = LAYERS,
 ) -> GatedBuild:
     """Test every table before anything is built on it.
 
     A relation is skipped, and its earlier version left in place, if anything that it reads was
     skipped or breaks a rule. One that breaks a rule of its own is published but marked as failed.
+    With ``only``, what the named relations rest on is tested as it stands and not built again.
     The broken rules are logged and stored as the warehouse's ``failed_rules`` report.
     """
-    raw = DataFolder(warehouse.spark, settings.source)
-    failures = broken_rules(raw, RAW_SCHEMAS, source_rules)
-    status = {failure.table_name: FAILED for failure in failures}
+    wanted = selected(only)
+    involved = with_ancestors(wanted)
+    raw = warehouse.open_source(settings, involved)
+    failures = broken_rules(raw, involved.intersection(RAW_SCHEMAS), source_rules)
+    blocked, status = {failure.table_name for failure in failures}, {}
     for step in BUILD_STEPS:
-        ready = [r for r in step if all(status.get(name, PASSED) == PASSED for name in r.reads)]
-        warehouse.publish(ready, settings)
+        due = [relation for relation in step if relation.name in involved]
+        ready = [relation for relation in due if blocked.isdisjoint(relation.reads)]
+        warehouse.publish([relation for relation in ready if relation in wanted], settings)
         found = broken_rules(warehouse, [relation.name for relation in ready], relation_rules)
-        status |= {relation.name: PASSED if relation in ready else SKIPPED for relation in step}
+        status |= {relation.name: PASSED if relation in ready else SKIPPED for relation in due}
         status |= {failure.table_name: FAILED for failure in found}
+        blocked |= {relation.name for relation in due if relation not in ready}
+        blocked |= {name for name, *_ in found if RELATIONS[name].layer in blocking_layers}
         failures += found
 
     for failure in failures:
@@ -85,7 +124,7 @@ def gated_build(
     schema = declare(table_name=STRING, column_name=STRING, rule=STRING, failures=BIGINT)
     report = literal_rows(warehouse.spark, failures, schema)
     warehouse.report(FAILED_RULES_REPORT).replace(report.coalesce(1))
-    return GatedBuild(warehouse, {name: status[name] for name in RELATIONS}, failures)
+    return GatedBuild(warehouse, {r.name: status[r.name] for r in wanted}, failures)
 
 
 def broken_rules(

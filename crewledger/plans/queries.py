@@ -3,15 +3,19 @@
 Each publishes under ``target``, by default a new scratch folder.
 """
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.periods import SNAPSHOT_DATE
+from crewledger.periods import MIRROR_TIME, ROSTER_TIME, SNAPSHOT_DATE
 from crewledger.plans.build import Warehouse
 from crewledger.plans.gates import gated_build
+from crewledger.plans.namespaces import data_dictionary, register
 from crewledger.plans.rebuild import rebuild_from_delivery
-from crewledger.plans.relations import BuildSettings
+from crewledger.plans.refresh import refresh
+from crewledger.plans.relations import RELATIONS, BuildSettings
+from crewledger.plans.screening import screened_build
 from crewledger.sources.delivery import Delivery
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.scratch import scratch_folder
@@ -23,7 +27,7 @@ def warehouse_build(
     """Publish every layer, register it for SQL, and count the rows of what was published."""
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     warehouse.build(BuildSettings(data_dir, day))
-    warehouse.register()
+    register(warehouse)
     return warehouse.inventory()
 
 
@@ -40,5 +44,40 @@ def delivery_rebuild(
 ) -> DataFrame:
     """Build a warehouse from the folder's CSV delivery alone, and return its overview mart."""
     delivery = Delivery.of_lines(DataFolder(spark, data_dir)["landing_lines"])
-    warehouse = rebuild_from_delivery(delivery, target or scratch_folder(spark, "warehouse"), day)
-    return warehouse["v_workforce_overview"]
+    target = target or scratch_folder(spark, "warehouse")
+    return rebuild_from_delivery(delivery, target, day, accept_damaged=True)["v_workforce_overview"]
+
+
+def screened_warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    day: date = SNAPSHOT_DATE,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """Quarantine the bad rows, publish the warehouse from the clean ones, and test it."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    return screened_build(warehouse, BuildSettings(data_dir, day), only).test_summary()
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Publish the warehouse under its SQL names, and describe every column found there."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    warehouse.build(BuildSettings(data_dir, day))
+    return data_dictionary(warehouse)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_time: datetime = ROSTER_TIME,
+    day: date = SNAPSHOT_DATE,
+) -> DataFrame:
+    """Bring a warehouse, if empty first filled from the mirror, up to the roster; count changes."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    if not all(map(warehouse.is_published, RELATIONS)):
+        warehouse.build(BuildSettings(data_dir, day, MIRROR_TIME, roster="mirror_employees"))
+    return refresh(warehouse, BuildSettings(data_dir, day, run_time))

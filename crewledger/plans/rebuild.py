@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from functools import partial
 
+from crewledger.ingest.lines import require_sound
 from crewledger.ingest.loads import load_with_quarantine
 from crewledger.operators.rules import run_rules
 from crewledger.plans.build import Warehouse
@@ -18,19 +19,25 @@ log = logging.getLogger(__name__)
 SOURCE_TESTS_REPORT = "source_tests"
 
 
-def rebuild_from_delivery(delivery: Delivery, target: str, snapshot_date: date) -> Warehouse:
+def rebuild_from_delivery(
+    delivery: Delivery, target: str, snapshot_date: date, accept_damaged: bool = False
+) -> Warehouse:
     """Load ``<target>/raw`` from the delivery, test it and build the warehouse on it.
 
     Bad lines are quarantined and failed tests are stored as the ``source_tests`` report; neither
     stops the job. Each finished stage is recorded, so running again with the same delivery and
     date goes on after the last one. Any other delivery or date starts from the beginning.
+
+    A wrong header or a table without a file stops the job before it replaces anything, unless it
+    is told to ``accept_damaged`` deliveries.
     """
     spark = delivery.spark
     warehouse = Warehouse(spark, target)
     settings = BuildSettings(join_path(target, "raw"), snapshot_date)
 
     def load() -> None:
-        load_with_quarantine(delivery.lines(), settings.source, last_per_key=True)
+        lines = delivery.lines() if accept_damaged else require_sound(delivery.lines())
+        load_with_quarantine(lines, settings.source, last_per_key=True)
 
     def test_sources() -> None:
         results = run_rules(SOURCE_RULES, DataFolder(spark, settings.source))

@@ -1,6 +1,6 @@
 """The warehouse's relations: their layers, what each reads and the function that builds it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.features.declaration import FEATURE_MART, require_declared_schema
 from crewledger.features.snapshots import attrition_features
+from crewledger.glossary import with_descriptions
 from crewledger.operators.frames import Tables
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.folder import DataFolder
@@ -30,6 +31,11 @@ class BuildSettings:
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     calendar_start: date = dimensions.CALENDAR_START
     calendar_end: date = dimensions.CALENDAR_END
+    roster: str = "employees"
+
+    def tables(self, spark: SparkSession) -> DataFolder:
+        """The raw tables of the source."""
+        return DataFolder(spark, self.source, self.roster)
 
 
 @dataclass(frozen=True)
@@ -50,11 +56,8 @@ class Relation:
     def compute(self, raw: Tables, built: Tables, settings: BuildSettings) -> DataFrame:
         """The relation's rows, given the raw tables and the relations before it."""
         frames = [raw[name] if name in RAW_SCHEMAS else built[name] for name in self.reads]
-        return self.build(*frames, *[getattr(settings, name) for name in self.uses])
-
-
-def _first_history(roster: DataFrame, run_time: datetime) -> DataFrame:
-    return history.employee_history(history.as_extract(roster, run_time))
+        used = [getattr(settings, name) for name in self.uses]
+        return with_descriptions(self.build(*frames, *used))
 
 
 def _overview(calendar: DataFrame, *frames: DataFrame) -> DataFrame:
@@ -81,7 +84,8 @@ BUILD_STEPS = (
         Relation(CORE, "dim_department", dimensions.department_dimension, ("departments",)),
         Relation(CORE, "dim_job", dimensions.job_dimension, ("jobs",)),
         Relation(CORE, "dim_location", dimensions.location_dimension, ("locations",)),
-        Relation(CORE, HISTORY, _first_history, (ROSTER,), ("run_time",)),
+        # What is built for the history is an extract, which is then merged into it.
+        Relation(CORE, HISTORY, history.as_extract, (ROSTER,), ("run_time",)),
         Relation(CORE, _EVENTS, facts.event_fact, ("stg_workforce_events", ROSTER)),
         Relation(CORE, _RATINGS, facts.rating_fact, ("stg_performance_ratings", ROSTER)),
         Relation(CORE, _SURVEYS, facts.survey_fact, ("stg_survey_responses", ROSTER)),
@@ -116,15 +120,17 @@ BUILD_STEPS = (
 RELATIONS = {relation.name: relation for step in BUILD_STEPS for relation in step}
 
 
-class Preview:
-    """The relations as a first build would publish them, computed on demand and never stored."""
+def selected(only: Collection[str] | None) -> list[Relation]:
+    """All relations, or ``only`` those named, in the order in which they are built."""
+    if unknown := sorted(set(only or ()) - set(RELATIONS)):
+        raise ValueError(f"no such relation: {', '.join(unknown)}")
+    return [relation for name, relation in RELATIONS.items() if only is None or name in only]
 
-    def __init__(self, spark: SparkSession, settings: BuildSettings):
-        self._raw = DataFolder(spark, settings.source)
-        self._settings = settings
-        self._frames: dict[str, DataFrame] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = RELATIONS[name].compute(self._raw, self, self._settings)
-        return self._frames[name]
+def with_ancestors(relations: Collection[Relation]) -> set[str]:
+    """The names of the relations and of every relation or raw table that they rest on."""
+    names = {relation.name for relation in relations}
+    for relation in reversed(RELATIONS.values()):
+        if relation.name in names:
+            names.update(relation.reads)
+    return names

@@ -10,11 +10,12 @@ from crewledger.operators.frames import Tables
 from crewledger.operators.rules import Relationship, RowRule, Rule
 from crewledger.operators.skew import lookup
 from crewledger.quality.suites import EMPLOYEE_RECORDS, SOURCE_RULES, STAGING_RULES
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import Draft, Table
-from crewledger.warehouse.staging import staging_views
+from crewledger.warehouse.staging import RAW_NAMES, STAGE_BY_TABLE, staging_views
 
 QUARANTINED_EMPLOYEE = "employee_id.quarantined_employee"
 
@@ -30,11 +31,13 @@ _TALLY = declare(
 def quarantine_staging(
     raw: Tables, target: str, rules: Sequence[Rule] = (*SOURCE_RULES, *STAGING_RULES)
 ) -> dict[str, Table]:
-    """Store each staging view under ``target`` without its copies and its offending rows.
+    """Store the six staged tables under ``target`` without their copies and offending rows.
 
     Those go to the table's quarantine with their ``broken_rules``. The records of a quarantined
-    employee follow them there, so that the clean tables hold no orphans.
+    employee follow them there, so that the clean tables hold no orphans. The clean tables have
+    their raw columns and the lookups lie beside them, so any job can take ``target`` as its source.
     """
+    lookups = {name: raw[name] for name in RAW_SCHEMAS if name not in STAGE_BY_TABLE}
     views = staging_views(raw)
     spark = views["employees"].sparkSession
     tables = {name: Table(spark, join_path(target, name)) for name in views}
@@ -53,11 +56,12 @@ def quarantine_staging(
             elif isinstance(rule, Relationship):
                 rows = rule.with_verdict(rows, raw, f"_orphan_{rule.column}")
                 broken[label] = F.col(f"_orphan_{rule.column}")
-        return _split(tables[name], rows, views[name].columns, broken)
+        return _split(tables[name], rows, RAW_SCHEMAS[name].names, broken)
 
     roster = screen("employees").read()
     standing = roster.selectExpr("employee_id", "size(broken_rules) > 0 AS _held_back")
     run_together(spark, lambda name: screen(name, standing), EMPLOYEE_RECORDS)
+    run_together(spark, lambda n: Table(spark, join_path(target, n)).replace(lookups[n]), lookups)
     return tables
 
 
@@ -76,7 +80,9 @@ def quarantine_tally(raw: Tables, tables: dict[str, Table]) -> DataFrame:
 def _split(table: Table, rows: DataFrame, columns: list[str], broken: dict[str, Column]) -> Draft:
     labels = F.concat_ws(",", *[F.when(is_so, label) for label, is_so in broken.items()])
     marked = (
-        rows.select(*columns, labels.alias("broken_rules"))
+        rows.withColumn("broken_rules", labels)
+        .withColumnsRenamed(RAW_NAMES)
+        .select(*columns, "broken_rules")
         .distinct()
         .withColumn("broken_rules", F.array_remove(F.split("broken_rules", ","), ""))
     )

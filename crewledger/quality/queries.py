@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.functions.dates import MonthRange
 from crewledger.operators.rules import run_rules, sample_offenders
 from crewledger.periods import CLOSING_DATE, LOG_START, SNAPSHOT_DATE
-from crewledger.plans.relations import BuildSettings, Preview
+from crewledger.plans.build import Warehouse
+from crewledger.plans.relations import MARTS, RELATIONS, BuildSettings
 from crewledger.quality import benchmarks, integrity
 from crewledger.quality.quarantine import quarantine_staging, quarantine_tally
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
@@ -35,9 +36,13 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_rules(STAGING_RULES, staging_views(DataFolder(spark, data_dir)))
 
 
-def core_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared tests of the dimensions, facts and history that a build would publish."""
-    return run_rules(CORE_RULES, Preview(spark, BuildSettings(data_dir, SNAPSHOT_DATE)))
+def core_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The declared tests of a warehouse's stored core tables, which are built if it lacks any."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    needed = [name for name, relation in RELATIONS.items() if relation.layer != MARTS]
+    absent = [name for name in needed if not warehouse.is_published(name)]
+    warehouse.build(BuildSettings(data_dir, SNAPSHOT_DATE), only=absent)
+    return run_rules(CORE_RULES, warehouse)
 
 
 def violation_samples(spark: SparkSession, data_dir: str, per_rule: int = 5) -> DataFrame:

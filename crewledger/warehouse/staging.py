@@ -6,7 +6,7 @@ A flag compares its code exactly, so an unlisted code makes it false and a null
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import schemas
@@ -14,23 +14,35 @@ from crewledger.operators.frames import Tables, named
 from crewledger.operators.latest import latest_record
 from crewledger.sources.folder import DataFolder
 
+# Staging names that differ from the raw ones, and the flags that staging adds, in SQL.
+RAW_NAMES = {"performance_tier": "perf_tier", "performance_rating": "rating"}
+_EVENT_FLAGS = {
+    "is_voluntary_term": f"event_type = '{schemas.VOLUNTARY_EXIT}'",
+    "is_involuntary_term": f"event_type = '{schemas.INVOLUNTARY_EXIT}'",
+    "is_any_term": f"event_type IN {schemas.EXIT_TYPES}",
+    "is_hire": f"event_type = '{schemas.HIRE}'",
+}
+_SURVEY_FLAGS = {
+    "is_promoter": f"response_category = '{schemas.PROMOTER}'",
+    "is_detractor": f"response_category = '{schemas.DETRACTOR}'",
+    "is_passive": f"response_category = '{schemas.PASSIVE}'",
+}
+_SUCCESSION_FLAGS = {"is_succession_risk": "is_critical_role AND successor_readiness_count = 0"}
+
+
+def staging_expression(column: str) -> str:
+    """The SQL that gives a staging column from its raw table."""
+    return (RAW_NAMES | _EVENT_FLAGS | _SURVEY_FLAGS | _SUCCESSION_FLAGS).get(column, column)
+
 
 def stage_employees(employees: DataFrame) -> DataFrame:
     """Everyone ever employed, leavers included, in their latest state."""
-    return employees.withColumnRenamed("perf_tier", "performance_tier")
+    return employees.withColumnRenamed(RAW_NAMES["performance_tier"], "performance_tier")
 
 
 def stage_events(events: DataFrame) -> DataFrame:
     """Lifecycle events with flags for hires and for the two kinds of exit."""
-    kind = F.col("event_type")
-    return events.withColumns(
-        {
-            "is_voluntary_term": kind == schemas.VOLUNTARY_EXIT,
-            "is_involuntary_term": kind == schemas.INVOLUNTARY_EXIT,
-            "is_any_term": kind.isin(*schemas.EXIT_TYPES),
-            "is_hire": kind == schemas.HIRE,
-        }
-    )
+    return events.withColumns(_parsed(_EVENT_FLAGS))
 
 
 def stage_compensation(compensation: DataFrame) -> DataFrame:
@@ -40,17 +52,12 @@ def stage_compensation(compensation: DataFrame) -> DataFrame:
 
 def stage_ratings(ratings: DataFrame) -> DataFrame:
     """Performance reviews."""
-    return ratings.withColumnRenamed("rating", "performance_rating")
+    return ratings.withColumnRenamed(RAW_NAMES["performance_rating"], "performance_rating")
 
 
 def stage_surveys(responses: DataFrame) -> DataFrame:
     """Survey answers with flags for their stored category; the score plays no part."""
-    category = F.col("response_category")
-    flags = named(
-        is_promoter=category == schemas.PROMOTER,
-        is_detractor=category == schemas.DETRACTOR,
-        is_passive=category == schemas.PASSIVE,
-    )
+    flags = named(**_parsed(_SURVEY_FLAGS))
     after_category = responses.columns.index("response_category") + 1
     return responses.select(
         *responses.columns[:after_category], *flags, *responses.columns[after_category:]
@@ -59,8 +66,11 @@ def stage_surveys(responses: DataFrame) -> DataFrame:
 
 def stage_succession(plans: DataFrame) -> DataFrame:
     """Succession plans, flagging critical roles that have no ready successor."""
-    at_risk = F.col("is_critical_role") & (F.col("successor_readiness_count") == 0)
-    return plans.withColumn("is_succession_risk", at_risk)
+    return plans.withColumns(_parsed(_SUCCESSION_FLAGS))
+
+
+def _parsed(flags: dict[str, str]) -> dict[str, Column]:
+    return {name: F.expr(condition) for name, condition in flags.items()}
 
 
 STAGE_BY_TABLE = {

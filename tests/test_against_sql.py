@@ -2,8 +2,10 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewledger.catalog import all_queries
 from crewledger.plain_sql import has_plain_sql, plain_sql
@@ -27,7 +29,20 @@ def check(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, messy_dir, empty_dir):
+def only_scalable_writes():
+    """A query that publishes returns a mere scan, so the plans that it writes are checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, folder):
+        assert not UNSCALABLE.search(plan_of(writer._df))
+        write(writer, folder)
+
+    with patch.object(DataFrameWriter, "parquet", checked):
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, messy_dir, empty_dir, only_scalable_writes):
     """The selected comparisons, started several at a time, since each keeps only one core busy.
 
     The odd rows go through a session in which nothing counts as small, in another time zone.
@@ -61,11 +76,16 @@ def test_a_query_matches_its_sql(checks, name, company):
 
 def test_the_other_queries_are_those_with_tests_of_their_own():
     assert set(QUERIES) - set(STATED) == {
+        "attrition_forecast",
         "attrition_risk_model",
+        "fairness_audit",
         "pay_equity_regression",
         "pay_percentiles_approx",
         "retention_counterfactuals",
+        "screened_warehouse_build",
         "staging_quarantine",
         "survey_reach_approx",
         "tenure_model_fit",
+        "warehouse_catalog",
+        "warehouse_refresh",
     }

@@ -2,15 +2,20 @@
 
 from datetime import date
 
+import pyarrow.parquet
 import pytest
 
+from crewledger.catalog import all_queries
+from crewledger.operators.compare import count_changes
 from crewledger.plain_sql import plain_sql
-from crewledger.plans import rebuild
+from crewledger.plans import queries, rebuild
 from crewledger.plans.build import Warehouse
 from crewledger.plans.gates import FAILED_RULES_REPORT, gated_build
+from crewledger.plans.namespaces import register
 from crewledger.plans.relations import BUILD_STEPS, RELATIONS, BuildSettings
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.delivery import Delivery
+from crewledger.sources.folder import DataFolder, SourceColumnError
 from crewledger.sources.table import MissingTableError, Table
 from tests.helpers import assert_same_rows, rows_of, run_sql, write_files, write_folder
 from tests.made_up import csv_lines, tidy_company
@@ -28,19 +33,19 @@ def test_every_relation_comes_after_what_it_reads():
 
 def test_published_relations_hold_the_models_rows(spark, messy_dir, tmp_path):
     Warehouse(spark, tmp_path).build(BuildSettings(messy_dir, DAY))
-    Warehouse(spark, tmp_path).register()
+    register(Warehouse(spark, tmp_path))
     statements = {
-        "staging_stg_succession_plan": "succession_risk",
-        "core_dim_date": "calendar_dimension",
-        "core_fact_workforce_events": "event_fact",
-        "core_fact_compensation_snapshot": "compensation_fact",
-        "core_fact_performance_ratings": "rating_fact",
-        "core_fact_survey_responses": "survey_fact",
-        **{f"marts_{name}": name.removeprefix("v_") for name in RELATIONS if name.startswith("v_")},
+        "staging.stg_succession_plan": "succession_risk",
+        "core.dim_date": "calendar_dimension",
+        "core.fact_workforce_events": "event_fact",
+        "core.fact_compensation_snapshot": "compensation_fact",
+        "core.fact_performance_ratings": "rating_fact",
+        "core.fact_survey_responses": "survey_fact",
+        **{f"marts.{name}": name.removeprefix("v_") for name in RELATIONS if name.startswith("v_")},
     }
     for view, statement in statements.items():
         assert_same_rows(spark.table(view).collect(), run_sql(plain_sql(statement), messy_dir)[1])
-    read_by_mart = spark.table("marts_v_attrition_analysis").inputFiles()
+    read_by_mart = Warehouse(spark, tmp_path)["v_attrition_analysis"].inputFiles()
     assert any("core/fact_workforce_events" in file for file in read_by_mart)
 
 
@@ -122,3 +127,116 @@ def test_a_rebuild_goes_on_after_its_last_finished_stage(spark, tmp_path, monkey
         hires(deliver(5))
     assert roster.read().count() == 5
     assert hires(small) == 3 and roster.read().count() == 3
+
+
+def roster_changed(folder, change):
+    write_folder(folder, tidy_company())
+    file = folder / "employees.parquet"
+    pyarrow.parquet.write_table(change(pyarrow.parquet.read_table(file)), file)
+    return str(folder)
+
+
+def test_a_missing_source_column_stops_jobs_before_they_publish(spark, tmp_path):
+    source = roster_changed(tmp_path / "data", lambda rows: rows.drop(["exit_date", "manager_id"]))
+    jobs, target = all_queries(), tmp_path / "out"
+    with pytest.raises(SourceColumnError, match="employees.exit_date is missing"):
+        jobs["workforce_kpis"](spark, source)
+    for name in ("attrition_features", "warehouse_build", "screened_warehouse_build"):
+        with pytest.raises(SourceColumnError, match="employees.exit_date is missing"):
+            jobs[name](spark, source, str(target))
+    assert not target.exists()
+    skipped = jobs["orphan_keys"](spark, source).where("verdict = 'SKIP'")
+    assert rows_of(skipped, "column_name") == [("manager_id",)]
+
+
+def test_a_source_column_may_be_narrower_but_not_of_another_kind(spark, tmp_path):
+    def with_tier_as(kind):
+        def change(rows):
+            return rows.drop("perf_tier").append_column("PERF_TIER", rows["perf_tier"].cast(kind))
+
+        return DataFolder(spark, roster_changed(tmp_path / kind, change))["employees"]
+
+    assert with_tier_as("int32").schema == RAW_SCHEMAS["employees"].toNullable()
+    with pytest.raises(SourceColumnError, match="perf_tier is string, not bigint"):
+        with_tier_as("string")
+
+
+def test_one_relation_is_rebuilt_only_if_what_it_rests_on_passes(spark, tmp_path):
+    company, warehouse = tidy_company(), Warehouse(spark, tmp_path / "warehouse")
+    company["performance_ratings"][0]["rating"] = 9
+    settings = BuildSettings(write_folder(tmp_path / "data", company), DAY)
+    warehouse.build(settings)
+    before = {name: warehouse.table(name).parts() for name in RELATIONS}
+    only = {"fact_performance_ratings": "skipped", "fact_survey_responses": "passed"}
+    assert gated_build(warehouse, settings, only).status == only
+    rebuilt = [name for name in RELATIONS if warehouse.table(name).parts() != before[name]]
+    assert rebuilt == ["fact_survey_responses"]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_a_screened_build_publishes_everything_from_clean_rows(spark, tmp_path, request, folder):
+    report = queries.screened_warehouse_build(spark, request.getfixturevalue(folder), str(tmp_path))
+    rules = dict(report.where("row_count IS NOT NULL").groupBy("layer").sum("rules").collect())
+    assert rules == {"staging": 51, "core": 54, "marts": 23}
+    assert report.where("relation RLIKE '^(stg|fact)' AND failed_rules > 0").isEmpty()
+
+    register(Warehouse(spark, tmp_path))
+    answers = spark.table("core.fact_survey_responses")
+    roster = spark.table("staging.stg_employees_current")
+    held_back = Table(spark, tmp_path / "screened" / "survey_responses").quarantine.read()
+    assert held_back.isEmpty() == answers.isEmpty() == (folder == "empty_dir")
+    assert answers.join(held_back, "survey_id").isEmpty()
+    assert answers.join(roster, "employee_id", "anti").isEmpty()
+
+
+def test_the_dictionary_describes_what_sql_finds_by_name(spark, messy, messy_dir):
+    entries = {row[1:3]: row for row in queries.warehouse_catalog(spark, messy_dir).collect()}
+    assert len(entries) == 190 and sum(row.tests for row in entries.values()) == 51 + 54 + 22
+    assert [key for key, row in entries.items() if not row.description] == []
+    assert sum(row.mutability is not None for row in entries.values()) == 25
+    assert entries["dim_employee_snapshot", "valid_to"].data_type == "timestamp_ntz"
+    assert entries["v_attrition_features", "gender"][-3:-1] == ("immutable", 3)
+    untiered = sum(row["perf_tier"] is None for row in messy["employees"])
+    assert entries["stg_employees_current", "performance_tier"].null_rows == untiered > 0
+    for layer, kind in {"staging": "VIEW", "core": "EXTERNAL", "marts": "VIEW"}.items():
+        assert {t.tableType for t in spark.catalog.listTables(layer) if t.namespace} == {kind}
+
+
+def test_a_refresh_carries_the_history_forward_and_counts_changes(spark, tmp_path):
+    company = tidy_company(size=4)
+    moved, rounded, stale, _ = company["employees"]
+    company["mirror_employees"] = [
+        moved | {"dept_id": "D0"},
+        rounded | {"compa_ratio": 1.0001},
+        stale | {"compa_ratio": 1.1},
+        stale | {"employee_id": "vanished"},
+    ]
+    source, target = write_folder(tmp_path / "data", company), str(tmp_path / "warehouse")
+    changes = {row[0]: row[1:] for row in rows_of(queries.warehouse_refresh(spark, source, target))}
+    assert changes["stg_employees_current"] == (4, 4, 3, 3)
+    assert changes["dim_employee_snapshot"] == (4, 6, 1, 3)
+    assert changes["fact_survey_responses"] == changes["v_attrition_features"] == (4, 4, 2, 2)
+    assert changes["dim_date"] == (2191, 2191, 0, 0)
+    assert Warehouse(spark, target).unused_folders() == []
+
+    again = queries.warehouse_refresh(spark, source, target)
+    assert again.where("rows_removed + rows_added > 0").isEmpty()
+    assert len(Warehouse(spark, target).unused_folders()) == 9
+
+
+def test_publishing_again_points_the_names_at_the_new_data(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "it's a warehouse")
+    names = ("staging.stg_compensation", "marts.v_attrition_features", "core.dim_employee_snapshot")
+    for size, versions in ((2, 2), (3, 4)):
+        company = tidy_company(size)
+        company["employees"][0]["manager_id"] = str(size)
+        warehouse.build(BuildSettings(write_folder(tmp_path / str(size), company), DAY))
+        register(warehouse)
+        assert [spark.table(name).count() for name in names] == [size, size, versions]
+
+
+def test_repeats_pair_one_to_one_within_the_tolerance(spark):
+    before = [("a", 1.0)] * 3 + [("a", 5.0), (None, None), ("b", None), ("c", 2.0)]
+    after = [("a", 1.0005)] * 2 + [("a", 1.0), ("a", 7.0), (None, None), ("b", 0.0)]
+    sides = [spark.createDataFrame(rows, "key string, value double") for rows in (before, after)]
+    assert count_changes(*sides, tolerance=0.001) == (7, 6, 3, 2)

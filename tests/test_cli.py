@@ -19,16 +19,39 @@ def test_from_a_delivery_to_sql_and_parity(run, spark, tmp_path):
     raw, warehouse, mart = tmp_path / "raw", tmp_path / "warehouse", tmp_path / "mart"
     assert run("load", write_files(tmp_path / "delivery", FILES), raw) == OK
     assert run("build", raw, warehouse, "--snapshot-date", "2025-01-01", "--gated") == OK
-    assert run("sql", warehouse, "FROM marts_v_monthly_hires", "--output", tmp_path / "hires") == OK
+    assert run("sql", warehouse, "FROM marts.v_monthly_hires", "--output", tmp_path / "hires") == OK
     assert spark.read.parquet(str(tmp_path / "hires")).first().hire_count == 12
 
     assert run("features", raw, mart, "--snapshot-date", "2024-01-01") == OK
     assert run("parity", warehouse, mart) == CHECK_FAILED
     only = ["--only", "v_attrition_features"]
-    assert run("build", raw, warehouse, "--snapshot-date", "2024-01-01", *only) == OK
+    assert run("build", raw, warehouse, "--snapshot-date", "2024-01-01", "--gated", *only) == OK
     assert run("parity", warehouse, mart) == OK
 
 
+def test_screening_refreshing_and_describing(run, tidy_dir, tmp_path, capsys):
+    assert run("refresh", tidy_dir, tmp_path, "2999-01-01") == COULD_NOT_RUN
+    assert run("build", tidy_dir, tmp_path, "--screened") == OK
+    assert run("refresh", tidy_dir, tmp_path, "2999-01-01") == OK
+    assert run("catalog", tmp_path) == OK
+    assert "Day of birth." in capsys.readouterr().out
+    assert run("superseded", tmp_path) == OK
+    assert capsys.readouterr().out.count("/core/") == 9
+
+
+@pytest.mark.parametrize(
+    "damage", [{"departments.csv": ["dept_name,dept_id", "Sales,D1"]}, {"employees.csv": []}]
+)
+def test_a_wrong_header_or_an_absent_table_replaces_nothing(run, spark, tmp_path, damage):
+    delivery, raw = write_files(tmp_path / "delivery", FILES | damage), tmp_path / "raw"
+    assert run("load", delivery, raw, "--mode", "quarantine") == CHECK_FAILED
+    assert run("rebuild", delivery, tmp_path) == CHECK_FAILED
+    if "departments.csv" in damage:
+        assert run("stream", "file-ingest", delivery, raw) != OK
+    assert not Table(spark, raw / "jobs").exists()
+    assert run("load", delivery, raw, "--mode", "quarantine", "--accept-damaged") == OK
+
+
 def test_a_damaged_delivery_fails_only_the_strict_load(run, tmp_path, capsys):
     delivery = write_files(
         tmp_path / "delivery", FILES | {"jobs/late.csv": [FILES["jobs.csv"][0], "J9"]}
@@ -58,6 +81,10 @@ def test_from_a_backfill_to_predictions(run, spark, messy_dir, tmp_path):
     assert run("train", store, "2024-01-01", model) == OK
     assert run("score", store, "2025-01-01", model, predictions) == OK
     assert list(Table(spark, predictions).parts()) == ["2025-01-01"]
+    assert run("audit", predictions, "2025-01-01") in (OK, CHECK_FAILED)
+    assert run("drift", store, "2024-01-01") == CHECK_FAILED
+    assert run("forecast", messy_dir, "2026-01-01", tmp_path) == OK
+    assert list(Table(spark, predictions).parts()) == ["2025-01-01", "2026-01-01"]
 
 
 def test_history_export_stream_and_query(run, spark, tidy_dir, tmp_path):

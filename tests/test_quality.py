@@ -30,6 +30,7 @@ from crewledger.quality.suites import (
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError, Table
 from crewledger.warehouse.staging import stage_events
+from crewledger.warehouse.staging import staging_views
 from tests.helpers import frame, in_order, rows_of, write_folder
 
 
@@ -136,7 +137,7 @@ def broken_by_hand(table, row, keys):
 def test_quarantine_matches_a_row_by_row_check(spark, messy, messy_dir, as_if_large, tmp_path):
     tally = queries.staging_quarantine(spark, messy_dir, str(tmp_path))
     keys = {table: {next(iter(row.values())): row for row in rows} for table, rows in messy.items()}
-    clean, held_back, expected = DataFolder(spark, messy_dir).raw_tables_as_stored(), set(), []
+    held_back, expected = set(), []
     for name in ("employees", *EMPLOYEE_RECORDS):
         reasons = {key: broken_by_hand(name, row, keys) for key, row in keys[name].items()}
         for key in (key for key, row in keys[name].items() if row["employee_id"] in held_back):
@@ -148,6 +149,18 @@ def test_quarantine_matches_a_row_by_row_check(spark, messy, messy_dir, as_if_la
 
         table = Table(spark, tmp_path / name)
         assert {row[0]: set(row.broken_rules) for row in table.quarantine.read().collect()} == bad
-        clean[name] = table.read()
     assert rows_of(tally) == in_order(expected) and all(row[-1] for row in expected)
-    assert run_rules([*SOURCE_RULES, *STAGING_RULES], clean).where("NOT passed").isEmpty()
+    clean = DataFolder(spark, tmp_path).raw_tables_as_stored()
+    verdicts = run_rules([*SOURCE_RULES, *STAGING_RULES], clean | staging_views(clean))
+    assert verdicts.where("NOT passed").isEmpty()
+
+
+def test_core_tests_judge_the_stored_tables(spark, tidy_dir, tmp_path):
+    assert queries.core_tests(spark, tidy_dir, str(tmp_path)).where("NOT passed").isEmpty()
+    fact = Table(spark, tmp_path / "core" / "fact_survey_responses")
+    fact.replace(fact.read().replace(4.0, 6.0, "engagement_score"))
+    verdicts = queries.core_tests(spark, tidy_dir, str(tmp_path))
+    assert all("/core/" in file for file in verdicts.inputFiles())
+    assert rows_of(verdicts.where("NOT passed")) == [
+        ("fact_survey_responses", "engagement_score", "accepted_range", 12, False)
+    ]
