@@ -25,8 +25,11 @@ def test_from_a_delivery_to_sql_and_parity(run, spark, tmp_path):
     assert run("features", raw, mart, "--snapshot-date", "2024-01-01") == OK
     assert run("parity", warehouse, mart) == CHECK_FAILED
     only = ["--only", "v_attrition_features"]
-    assert run("build", raw, warehouse, "--snapshot-date", "2024-01-01", "--gated", *only) == OK
+    assert run("build", raw, warehouse, "--snapshot-date", "2024-01-01", *only) == OK
     assert run("parity", warehouse, mart) == OK
+    # Nobody had answered a survey by then, so the mart fails its test of coverage.
+    gated = ["--snapshot-date", "2024-01-01", "--gated", *only]
+    assert run("build", raw, warehouse, *gated) == CHECK_FAILED
 
 
 def test_screening_refreshing_and_describing(run, tidy_dir, tmp_path, capsys):
