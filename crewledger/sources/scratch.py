@@ -3,15 +3,19 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.files import join_path
+from crewledger.sources.files import join_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[tuple]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that the session names in ``spark.checkpoint.dir``.
@@ -29,13 +33,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, cutting their lineage.
 
-    Unlike a cache, the result survives the loss of executors and has a known size.
+    Unlike a cache, the result survives the loss of executors and has a known size. It is removed
+    when the application ends.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    file_system, location = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    _made_in_block.get([]).append((file_system, location))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_only_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove all that it materialized on the way."""
+    made: list[tuple] = []
+    token = _made_in_block.set(made)
+    try:
+        rows = compute()
+    finally:
+        _made_in_block.reset(token)
+    result = materialize(rows, purpose)
+    for file_system, location in made:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+    return result
+
+
 @cache
 def _own_temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="crewledger-")

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewledger.session import run_together
 from crewledger.sources.files import Journal
-from crewledger.sources.scratch import materialize, scratch_folder
+from crewledger.sources.scratch import materialize, materialize_only_result, scratch_folder
 from crewledger.sources.table import Draft, MissingTableError, Table
 from tests.helpers import failing_midway, rows_of
 
@@ -80,6 +81,20 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_steps_are_removed_once_their_result_is_stored(spark):
+    outside, steps = materialize(spark.range(3), "outside"), []
+
+    def compute():
+        steps.append(materialize(outside.where("id > 0"), "step"))
+        return steps[0].where("id > 1")
+
+    def is_stored(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    assert rows_of(materialize_only_result(compute, "result")) == [(2,)]
+    assert is_stored(outside) and not is_stored(steps[0])
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
