@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -98,14 +99,17 @@ def ship_package(spark: SparkSession) -> None:
 
 
 class Memo(dict):
-    """Remembers up to ``capacity`` results of a function, and starts afresh when it is full."""
+    """Remembers up to ``capacity`` results of a method, and starts afresh when it is full.
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int, longest_key: int = 48):
+    It does not keep the method's object alive, so a worker frees both as soon as a job is over.
+    """
+
+    def __init__(self, method: Callable[[Any], Any], capacity: int, longest_key: int = 48):
         super().__init__()
-        self.compute, self.capacity, self.longest_key = compute, capacity, longest_key
+        self.method, self.capacity, self.longest_key = WeakMethod(method), capacity, longest_key
 
     def __missing__(self, key: Sequence) -> Any:
-        value = self.compute(key)
+        value = self.method()(key)
         if len(key) <= self.longest_key:
             if len(self) >= self.capacity:
                 self.clear()

@@ -23,7 +23,8 @@ from crewledger.llm.words import utf8_bytes
 
 TOKEN_TYPE = np.dtype("<u4")
 _CHUNK = 1 << 15
-_REMEMBERED_PIECES = 690_000
+_SLICE_BYTES = 1 << 19
+_REMEMBERED_PIECES = 340_000
 # What follows can still change the pieces that end within this many characters: "'l" and "'ll".
 _PIECE_LOOKAHEAD = 2
 
@@ -43,7 +44,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", packed: bool = F
         return [blobs if packed else ids, list(map(len, ids))]
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return annotate(docs, [text_or_empty(text)], encoded, schema)
+    return annotate(docs, [text_or_empty(text)], encoded, schema, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", readable: bool = False) -> DataFrame:
@@ -61,6 +62,22 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", readable: bool = F
     return annotate(rows, [F.col(ids)], decoded, "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add what ``encode`` with packed ids and then ``decode`` would, in one Python worker."""
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(Vocabulary.load(tokenizer)))
+
+    def there_and_back(whole: str) -> tuple[bytes, int, str]:
+        packed = b"".join(codec.value.encode(_chunks(whole)))
+        ids = np.frombuffer(packed, TOKEN_TYPE)
+        return packed, len(ids), "".join(codec.value.decode(_chunks(ids)))
+
+    def converted(texts: pa.Array) -> Iterator[tuple]:
+        return zip(*map(there_and_back, texts.to_pylist()))
+
+    schema = "ids binary, n_tokens long, decoded string"
+    return annotate(docs, [text_or_empty(text)], converted, schema, _SLICE_BYTES)
+
+
 class Codec:
     """What all streams of one vocabulary share. Its tables are built where it is first used."""
 
@@ -122,7 +139,10 @@ class Codec:
     @cached_property
     def pieces(self) -> Memo:
         """The packed tokens of whole pieces."""
-        return Memo(lambda piece: _pack(self.merge(piece.encode(), True)), _REMEMBERED_PIECES)
+        return Memo(self._encode_piece, _REMEMBERED_PIECES)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return _pack(self.merge(piece.encode(), True))
 
     def _sufficient_lookahead(self) -> int:
         """How many bytes before the end of the input further input can change tokens.

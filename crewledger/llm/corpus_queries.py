@@ -60,9 +60,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe_stream.encode(_texts(spark, data_dir), tokenizer, packed=True)
-    return bpe_stream.decode(encoded, tokenizer).select(
+    return bpe_stream.round_trip(_texts(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
