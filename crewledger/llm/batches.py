@@ -1,11 +1,11 @@
 """Running Arrow and NumPy code over a table's texts, a bounded slice at a time."""
 
 import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 from weakref import WeakMethod
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +85,7 @@ def ship_package(spark: SparkSession) -> None:
     # There are none if the package runs from an archive, which Spark has then handed out itself.
     if sources:
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
             for source in sources:
                 archive.write(source, source.relative_to(package.parent))
         file_system, location = locate(spark, scratch_folder(spark, package.name) + ".zip")

@@ -34,7 +34,7 @@ class BloomFilter:
         one = F.lit(1).cast("long")
         masks = [F.bit_or(F.call_function("shiftleft", one, place)) for place in places]
         blocks = keys.groupBy(block.alias(_BLOCK)).agg(*masks).toDF(_BLOCK, *_WORDS)
-        self.blocks = materialize(blocks.coalesce(1), "bloom-filter")
+        self.blocks = materialize(blocks, "bloom-filter")
 
     def possible(self, rows: DataFrame, key: str) -> DataFrame:
         """All rows whose key is in the filter, and a few whose key is not."""

@@ -42,14 +42,10 @@ def _parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
-    joined = lookup(rows, components.select(F.col("node").alias(name), _new_name()), name)
+    joined = lookup(rows, components.select("node", "component").toDF(name, "new_name"), name)
     return joined.withColumn(name, F.coalesce("new_name", name)).select(*rows.columns)
 
 
-def _new_name() -> Column:
-    return F.col("component").alias("new_name")
-
-
 def _solve(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
     ends = np.hstack([np.empty((2, 0), np.int64), *map(np.array, slices)])
     nodes, ends = np.unique(ends, return_inverse=True)

@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder with the tables documents, pages, benchmark and labels."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+# What ``url_verdicts`` returns, stated for DuckDB by trying every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS part,
+           translate(part.h, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.p AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN LATERAL (
+    SELECT rule_host || rule_path AS rule, verdict FROM rules
+    WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -55,7 +73,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, at a similarity of 0.85 on shingles of three words."""
-    return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return find_near_duplicates(_texts(spark, data_dir), similarity)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +105,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, folds=7))
     model = train_model(docs.where("NOT held_out"), tokenizer_path(SUBWORD_RANKS))
     train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
-    )
+    counts, scores = ("n_tokens", "n_known", train_tokens), ("base_score", "score")
+    return score_texts(docs, model).select("doc_id", "held_out", *counts, *scores, "n_subwords")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +125,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Where each document holds secrets. Name a ``ledger`` folder to reuse earlier scans."""
-    found = BlobLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(_texts(spark, data_dir))
+    folder = ledger or scratch_folder(spark, "ledger")
+    found = BlobLedger(spark, folder).scan(_texts(spark, data_dir))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -125,8 +144,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, under a classifier that has not seen a quarter of them."""
     docs, held_out = _texts(spark, data_dir), _in_fold(2, folds=4)
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isin(0, 1))
-    labels = materialize(labels.groupBy("doc_id").agg(F.collect_set("quality").alias("all")), "labels")
-    examples = sparse_lookup(docs, labels, "doc_id").select("text", F.explode("all").alias("label"))
+    labels = labels.groupBy("doc_id").agg(F.collect_set("quality").alias("labels"))
+    labelled = sparse_lookup(docs, materialize(labels, "labels"), "doc_id")
+    examples = labelled.select("text", F.explode("labels").alias("label"))
     predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     scored = score_quality(docs, train_classifier(examples))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -8,7 +8,7 @@ and the position of a match is a word number.
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from math import ceil
 
@@ -79,7 +79,7 @@ class _WindowFinder:
         if len(self.words.distinct) >= sys.maxunicode:
             raise ValueError("too many distinct words for one automaton; lower automaton_bytes")
 
-    def scan(self, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Iterable[tuple]:
+    def scan(self, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Iterator:
         """The result for each text, adding to what other parts of the benchmark have found."""
         words = _normalized(texts)
         codes = pc.index_in(words.distinct, self.words.distinct).fill_null(-1).to_numpy()

@@ -114,7 +114,7 @@ def link_tile(tile: pa.Table, similarity: Similarity, band_size: int) -> pa.Tabl
     """Links ``a``-``b`` that connect whatever can be connected in a tile; fewer than it has rows.
 
     Rows with one ``component`` are known to be connected, and rows with one ``compared_in`` have
-    been compared before. Others are verified if they share a band and their estimate is high enough.
+    been compared before. Others are verified if they share a band and have a high enough estimate.
     """
     nodes, compared_in = tile["node"].to_numpy(), tile["compared_in"].to_numpy()
     components = tile["component"].to_numpy().copy()

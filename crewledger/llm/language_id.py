@@ -82,7 +82,7 @@ def learn_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 6.0
 ) -> DataFrame:
-    """Add ``languages`` with their shares, largest first, ``lang_pred``, ``score``, ``known_share``.
+    """Add ``lang_pred``, ``score``, ``known_share`` and ``languages``, largest share first.
 
     A further language must gain ``penalty`` nats and half the log of the number of spans. ``score``
     is the share of ``lang_pred`` times the probability that its spans are in that language, and

@@ -24,12 +24,13 @@ from crewledger.llm.components import connected_components
 from crewledger.llm.hyperminhash import REGISTER_TYPE, REGISTERS, Similarity
 from crewledger.operators.frames import named
 from crewledger.operators.skew import lookup
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, materialize_only_result
 
 TILE_SHINGLES = 1 << 21
 # A text weighs this much in a tile besides its shingles, which bounds a tile's number of texts.
 _TEXT_WEIGHT = 256
 _DIGEST = "_text_digest"
+_SEAT = ("tile", "node", "n_shingles", "component", "compared_in")
 # Keeps rounding from making a lower bound on an overlap too high.
 _SLACK = 1e-6
 
@@ -92,7 +93,7 @@ def _sketches(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
 
 
 class _Search:
-    """The steps of the search. A ``node`` is a distinct text, and a member is a node in a bucket."""
+    """A ``node`` is a distinct text, a member is a node in a bucket, and a seat one in a tile."""
 
     def __init__(self, similarity: Similarity, tile_shingles: int):
         self.similarity, self.capacity = similarity, tile_shingles
@@ -100,6 +101,9 @@ class _Search:
 
     def groups(self, sketches: DataFrame, docs: DataFrame, text: str) -> DataFrame:
         """The texts that have copies or links: digest, ``component_id`` and ``is_first_text``."""
+        return materialize_only_result(lambda: self._run(sketches, docs, text), "duplicate-groups")
+
+    def _run(self, sketches: DataFrame, docs: DataFrame, text: str) -> DataFrame:
         least = [F.min(name).alias(name) for name in ("node", "id", "n_shingles", "registers")]
         distinct = sketches.dropna(subset=_DIGEST).groupBy(_DIGEST)
         nodes = materialize(distinct.agg(F.count("*").alias("copies"), *least), "distinct-texts")
@@ -119,12 +123,11 @@ class _Search:
         texts = texts.select(_DIGEST, "id", F.coalesce("component", "node").alias("component"))
         texts = materialize(texts, "grouped-texts")
         first = F.min(F.struct(F.col("id").isNull(), "id", _DIGEST)).alias("first")
-        groups = lookup(texts, texts.groupBy("component").agg(first), "component").select(
+        return lookup(texts, texts.groupBy("component").agg(first), "component").select(
             _DIGEST,
             F.col("first.id").alias("component_id"),
             (F.col("first")[_DIGEST] == F.col(_DIGEST)).alias("is_first_text"),
         )
-        return materialize(groups, "duplicate-groups")
 
     def _members(self, nodes: DataFrame) -> DataFrame:
         """The members of buckets of two or more, with the bucket's ``first`` and ``last`` node."""
@@ -232,9 +235,6 @@ class _Search:
         return F.ceil(weight / self.capacity)
 
 
-_SEAT = ("tile", "node", "n_shingles", "component", "compared_in")
-
-
 def _open_seats(members: DataFrame) -> DataFrame:
     """A tile for each bucket that may hide a link. Buckets with the same members share one."""
     varies = [F.min(name) < F.max(name) for name in ("component", "compared_in")]

@@ -171,7 +171,7 @@ def _log_count_ratios(rows: DataFrame) -> np.ndarray:
 
 
 def _bounded_sample(rows: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
-    """The rows with the lowest draws, as many as stay within both bounds."""
+    """The rows with the lowest draws, within both bounds. No one text may crowd out the others."""
     rows = rows.where(F.octet_length("text") <= most_bytes // 16)
     lowest = rows.select("draw", F.octet_length("text")).orderBy("draw").limit(most_rows).toArrow()
     draws = lowest[0].to_numpy()[np.cumsum(lowest[1].to_numpy()) <= most_bytes]

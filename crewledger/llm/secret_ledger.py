@@ -8,6 +8,7 @@ revisions hold it, and a new or changed rule costs a scan with that rule alone.
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ class BlobLedger:
         if unseen.isEmpty():
             return
         texts = BloomFilter(unseen, _BLOB).possible(blobs, _BLOB).dropDuplicates([_BLOB])
-        self.table.add(_scanned(texts.join(unseen, _BLOB), rules), f"scan-{len(self.table.parts())}")
+        self.table.add(_scanned(texts.join(unseen, _BLOB), rules), f"scan-{uuid4().hex}")
 
     def _secrets(self, rules: Sequence[Rule]) -> DataFrame:
         order = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule"))
@@ -135,7 +136,8 @@ def redact(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
     start = F.struct(*named(text=F.lit(""), end=F.lit(0).cast("long")))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, masked, finished)).otherwise(text)
+    redacted = F.aggregate(secrets, start, masked, finished)
+    return F.when(F.size(secrets) > 0, redacted).otherwise(text)
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,7 +1,9 @@
 """Benchmark windows against looking for every window at every word."""
 
+import itertools
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -10,17 +12,21 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
 def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    lowered = (text or "").encode().lower().decode()
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def found_by_hand(text, items, window):
-    words, hit, owners = words_of(text), set(), set()
+    owners_of = defaultdict(set)
     for item_id, item in items:
-        item, width = words_of(item), min(len(words_of(item)), window)
-        windows = [item[i : i + width] for i in range(len(item) - width + 1) if item]
-        for start in (i for i in range(len(words)) if words[i : i + width] in windows):
-            hit.update(range(start, start + width))
-            owners.add(item_id)
+        item = words_of(item)
+        for start in range(max(len(item) - window + 1, bool(item))):
+            owners_of[item[start : start + window]].add(item_id)
+    words, hit, owners = words_of(text), set(), set()
+    for width, start in itertools.product(set(map(len, owners_of)), range(len(words))):
+        if (passage := words[start : start + width]) in owners_of:
+            hit.update(range(start, start + len(passage)))
+            owners |= owners_of[passage]
     return len(words), len(hit), sorted(str(owner) for owner in owners - {None})
 
 
