@@ -1,14 +1,16 @@
 """A small causal self-attention language model in NumPy, with its gradients.
 
-One masked attention layer and one feed-forward layer, both residual, feed a softmax of two levels:
-the next token's class, then its slot in that class. Token ``code`` is ``class * slots + slot``.
+One masked attention head reads the window. Its output and the current token pass a rectified layer
+and feed a softmax of two levels: the next token's class, then its slot in that class. A token's
+code is ``class * slots + slot``. With one head, the query and key matrices act only through their
+product, and the value matrix only through the next layer, so each pair is a single matrix here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod, sqrt
+from math import ceil, log, prod, sqrt
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,9 +18,12 @@ import numpy as np
 from crewledger.llm.words import offsets_of, owners, ranges
 
 _FLOAT = np.float32
-# Bounding logits is cheaper than subtracting each row's maximum, and keeps every exponential finite.
-_LOGIT_BOUND = 40.0
-_BATCH_TOKENS = 4096
+# Sums of exponentials between this and its reciprocal have neither underflowed nor overflowed.
+_LEAST_TOTAL = 1e-20
+# Training starts with small batches, which learn most per token, and works up to the fastest size.
+_FIRST_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 16_384
+_BLOCK_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -26,7 +31,7 @@ class Shape:
     """The sizes of the network. A scoring window repeats ``overlap`` tokens of the one before."""
 
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     context: int = 16
     overlap: int = 4
     classes: int = 32
@@ -48,14 +53,10 @@ class Shape:
             "embedding": (self.codes, self.width),
             "position": (self.context, self.width),
             "query": (self.width, self.width),
-            "key": (self.width, self.width),
-            "value": (self.width, self.width),
-            "expand": (self.width, self.hidden),
-            "contract": (self.hidden, self.width),
-            "class_weight": (self.width, self.classes),
-            "class_bias": (self.classes,),
-            "slot_weight": (self.classes, self.width, self.slots),
-            "slot_bias": (self.classes, self.slots),
+            "value": (self.width, self.hidden),
+            "current": (self.width, self.hidden),
+            "class_weight": (self.hidden, self.classes),
+            "slot_weight": (self.classes, self.hidden, self.slots),
         }
 
     def unpack(self, flat: np.ndarray) -> SimpleNamespace:
@@ -69,11 +70,11 @@ def initial_weights(shape: Shape, code_shares: np.ndarray, seed: int = 0) -> np.
     """Random weights under which the model predicts each code by its share of the corpus."""
     flat = np.zeros(sum(map(prod, shape.layers.values())), _FLOAT)
     weights, random = shape.unpack(flat), np.random.default_rng(seed)
-    for name in ("embedding", "position", "query", "key", "value", "expand", "contract"):
+    for name in ("embedding", "position", "query", "value", "current"):
         getattr(weights, name)[:] = random.normal(0, 1 / sqrt(shape.width), shape.layers[name])
     shares = code_shares.reshape(shape.classes, shape.slots)
-    weights.class_bias[:] = np.log(shares.sum(axis=1))
-    weights.slot_bias[:] = np.log(shares / shares.sum(axis=1, keepdims=True))
+    weights.class_weight[-1] = np.log2(shares.sum(axis=1))
+    weights.slot_weight[:, -1] = np.log2(shares / shares.sum(axis=1, keepdims=True))
     return flat
 
 
@@ -100,7 +101,9 @@ class Trainer:
         """Train on every token of the sequences once, taking their windows in random order."""
         weights, gradient = self.shape.unpack(self.flat), self.shape.unpack(self._gradient)
         shuffler = np.random.default_rng(self.steps)
-        for batch in _batches(codes, offsets, self.shape.context, 0, shuffler):
+        growth = 1 + (self.steps_before + self.steps) / 50
+        tokens = min(_FIRST_BATCH_TOKENS * growth, _BATCH_TOKENS)
+        for batch in _batches(codes, offsets, self.shape.context, 0, tokens, shuffler):
             Pass(weights, *batch).backward(gradient)
             self.steps += 1
             self._mean += 0.1 * (self._gradient - self._mean)
@@ -114,79 +117,99 @@ class Trainer:
 
 
 class Pass:
-    """The activations for a batch of windows, of which the flat positions ``counted`` predict."""
+    """The activations for a batch of windows, of which the flat positions ``counted`` predict.
+
+    Logits are in base 2, whose exponential is the fastest. Products are kept small and their right
+    factors contiguous, which is where BLAS has its fast kernels.
+    """
 
     def __init__(
         self, weights: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
     ):
-        w, (context, width) = weights, weights.position.shape
-        self.weights, self.inputs = weights, inputs
-        self.embedded = (w.embedding.take(inputs, axis=0) + w.position).reshape(-1, width)
-        self.query, self.key, self.value = (
-            (self.embedded @ matrix).reshape(-1, context, width)
-            for matrix in (w.query / sqrt(width), w.key, w.value)
-        )
-        odds = _exponentials(self.query @ _transposed(self.key))
-        odds *= np.tri(context, dtype=odds.dtype)
-        self.attention = odds / _row_sums(odds)
-        mixed = self.embedded + (self.attention @ self.value).reshape(-1, width)
-
-        # From here on the predicting positions are sorted by class, so each class is one product.
-        classes, slots = np.divmod(targets, w.slot_bias.shape[1])
-        self.order = np.argsort(classes.astype(np.uint16), kind="stable")
-        self.rows, self.classes, self.slots = (x[self.order] for x in (counted, classes, slots))
-        bounds = np.searchsorted(self.classes, np.arange(len(w.class_bias) + 1))
-        self.groups = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
-        self.mixed = mixed.take(self.rows, axis=0)
-        self.hidden = np.maximum(self.mixed @ w.expand, 0)
-        self.state = self.mixed + self.hidden @ w.contract
-        self.class_odds = _exponentials(self.state @ w.class_weight + w.class_bias)
-        logits = w.slot_bias.take(self.classes, axis=0)
-        for matrix, group in zip(w.slot_weight, self.groups):
-            logits[group] += self.state[group] @ matrix
-        self.slot_odds = _exponentials(logits)
+        w = self.weights = weights
+        self.inputs, self.counted = inputs, counted
+        self.embedded = w.embedding.take(inputs, axis=0)
+        self.embedded += w.position
+        self.keys = np.ascontiguousarray(self.embedded.swapaxes(1, 2))
+        self.queries = self.embedded @ w.query
+        visible = np.tri(len(w.position), dtype=_FLOAT)
+        self.attention, totals = _odds(self.queries, self.keys, visible)
+        self.attention *= 1 / totals.reshape(*inputs.shape, 1)
+        self.read = self.attention @ self.embedded
+        self.hidden = self.read @ w.value
+        self.hidden += self.embedded @ w.current
+        self.is_active = self.hidden > 0
+        self.hidden *= self.is_active
+        # The last unit is constant, which makes its weights the biases.
+        self.hidden[..., -1], self.is_active[..., -1] = 1, False
+
+        # The predicting positions are seated in blocks of one class, for one product over them all.
+        n_classes, _, n_slots = w.slot_weight.shape
+        classes = targets // n_slots
+        self.seats, self.block_classes = _seat_by_class(classes)
+        self.chosen = [self.seats * n_classes + classes, (self.seats - classes) * n_slots + targets]
+        seated = np.zeros(len(self.block_classes) * _BLOCK_TOKENS, np.intp)
+        seated[self.seats] = counted
+        self.state = _rows(self.hidden).take(seated.reshape(-1, _BLOCK_TOKENS), axis=0)
+        matrices = [w.class_weight, w.slot_weight.take(self.block_classes, axis=0)]
+        self.odds, self.totals = zip(*(_odds(self.state, matrix) for matrix in matrices))
 
     def log_probabilities(self) -> np.ndarray:
-        """Those of the targets, in their given order."""
-        each = np.arange(len(self.order))
-        result = np.empty(len(each), self.state.dtype)
-        result[self.order] = sum(
-            np.log(odds[each, chosen] / _row_sums(odds)[:, 0])
-            for odds, chosen in ((self.class_odds, self.classes), (self.slot_odds, self.slots))
+        """Those of the targets."""
+        return sum(
+            np.log(odds.take(chosen) / totals.take(self.seats) + np.finfo(_FLOAT).tiny)
+            for odds, chosen, totals in zip(self.odds, self.chosen, self.totals)
         )
-        return result
 
     def backward(self, gradient: SimpleNamespace) -> None:
-        """Write the gradient of the targets' mean negative log-probability."""
-        w, g, width = self.weights, gradient, self.state.shape[1]
-        d_class = _softmax_error(self.class_odds, self.classes)
-        d_slot = _softmax_error(self.slot_odds, self.slots)
-        ones = np.ones(len(d_class), d_class.dtype)
-        g.class_weight[:], g.class_bias[:] = self.state.T @ d_class, ones @ d_class
-        d_state = d_class @ w.class_weight.T
-        for number, group in enumerate(self.groups):
-            g.slot_weight[number] = self.state[group].T @ d_slot[group]
-            g.slot_bias[number] = ones[group] @ d_slot[group]
-            d_state[group] += d_slot[group] @ w.slot_weight[number].T
-        d_hidden = (d_state @ w.contract.T) * (self.hidden > 0)
-        g.contract[:], g.expand[:] = self.hidden.T @ d_state, self.mixed.T @ d_hidden
-
-        d_embedded = np.zeros_like(self.embedded)
-        d_embedded[self.rows] = d_state + d_hidden @ w.expand.T
-        d_mixed = d_embedded.reshape(self.value.shape)
-        d_scores = self.attention * (d_mixed @ _transposed(self.value))
-        d_scores -= self.attention * _row_sums(d_scores)
-        projections = {
-            "query": d_scores @ self.key / sqrt(width),
-            "key": d_scores.swapaxes(1, 2) @ self.query,
-            "value": self.attention.swapaxes(1, 2) @ d_mixed,
-        }
-        for name, d_projected in projections.items():
-            getattr(g, name)[:] = self.embedded.T @ d_projected.reshape(-1, width)
-            d_embedded += d_projected.reshape(-1, width) @ getattr(w, name).T
-        g.position[:] = d_mixed.sum(axis=0)
-        for dimension, column in enumerate(d_embedded.T):
-            g.embedding[:, dimension] = np.bincount(self.inputs.ravel(), column, len(w.embedding))
+        """Write the gradient of the targets' mean negative log-probability. Uses the pass up."""
+        w, g, share = self.weights, gradient, log(2) / len(self.seats)
+        shares = np.zeros_like(self.totals[0])
+        shares[self.seats] = share
+        for odds, chosen, totals in zip(self.odds, self.chosen, self.totals):
+            odds *= (shares / totals).reshape(len(odds), -1, 1)
+            odds.ravel()[chosen] -= share
+        d_class, d_slot = self.odds
+        g.class_weight[:] = (self.state.swapaxes(1, 2) @ d_class).sum(axis=0)
+        by_block = (self.state.swapaxes(1, 2) @ d_slot).reshape(len(d_slot), -1)
+        membership = np.eye(len(w.slot_weight), dtype=_FLOAT)[:, self.block_classes]
+        g.slot_weight[:] = (membership @ by_block).reshape(g.slot_weight.shape)
+        d_state = d_class @ w.class_weight.T.copy()
+        d_state += d_slot @ w.slot_weight.swapaxes(1, 2).take(self.block_classes, axis=0)
+
+        seats = np.full(self.inputs.size, -1)
+        seats[self.counted] = self.seats
+        d_hidden = _rows(d_state).take(seats.reshape(self.inputs.shape), axis=0)
+        _rows(d_hidden)[seats < 0] = 0
+        d_hidden *= self.is_active
+        d_read = d_hidden @ w.value.T.copy()
+        d_scores = d_read @ self.keys
+        d_scores -= _row_sums(d_scores * self.attention).reshape(*self.inputs.shape, 1)
+        d_scores *= self.attention
+        d_scores *= log(2)
+        d_queries = d_scores @ self.embedded
+        g.value[:] = _rows(self.read).T @ _rows(d_hidden)
+        g.current[:] = _rows(self.embedded).T @ _rows(d_hidden)
+        g.query[:] = _rows(self.embedded).T @ _rows(d_queries)
+
+        d_embedded = self.attention.swapaxes(1, 2) @ d_read
+        d_embedded += d_scores.swapaxes(1, 2) @ self.queries
+        d_embedded += d_queries @ w.query.T.copy()
+        d_embedded += d_hidden @ w.current.T.copy()
+        g.position[:] = d_embedded.sum(axis=0)
+        inputs = self.inputs.ravel().astype(np.intp)
+        for dimension, column in enumerate(_rows(d_embedded).T.astype(float, order="C")):
+            g.embedding[:, dimension] = np.bincount(inputs, column, len(w.embedding))
+
+
+def _seat_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's seat, and each block's class. The last block of a class has empty seats."""
+    counts = np.bincount(classes)
+    blocks = -(-counts // _BLOCK_TOKENS)
+    seats = np.empty(len(classes), np.intp)
+    order = np.argsort(classes.astype(np.min_scalar_type(len(counts))), kind="stable")
+    seats[order] = ranges(offsets_of(blocks)[:-1] * _BLOCK_TOKENS, counts)
+    return seats, owners(blocks)
 
 
 def _batches(
@@ -194,6 +217,7 @@ def _batches(
     offsets: np.ndarray,
     context: int,
     overlap: int,
+    tokens: float = _BATCH_TOKENS,
     shuffler: np.random.Generator | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Windows in which every token is predicted exactly once, and only from its own sequence."""
@@ -203,32 +227,40 @@ def _batches(
     counts = np.maximum(-(-(np.diff(offsets) - overlap) // stride), 1)
     sequence, number = owners(counts), ranges(np.zeros_like(counts), counts)
     starts = offsets[sequence] + number * stride
-    firsts, ends = starts + overlap * (number > 0), offsets[sequence + 1]
+    repeated = overlap * (number > 0)
+    predicted = np.minimum(offsets[sequence + 1] - starts, context) - repeated
     windows = np.arange(offsets_of(counts)[-1])
     if shuffler:
         shuffler.shuffle(windows)
-    for batch in np.array_split(windows, max(round(len(windows) * context / _BATCH_TOKENS), 1)):
+    for batch in np.array_split(windows, ceil(len(windows) * context / tokens)):
         places = starts[batch, None] + np.arange(context)
-        counted = np.flatnonzero((places >= firsts[batch, None]) & (places < ends[batch, None]))
+        counted = ranges(np.arange(len(batch)) * context + repeated[batch], predicted[batch])
         if len(counted):
-            yield previous.take(places, mode="clip"), codes[places.ravel()[counted]], counted
+            yield previous.take(places, mode="clip"), codes.take(places.take(counted)), counted
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+def _odds(
+    left: np.ndarray, right: np.ndarray, visible: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators of a softmax along the rows of a product, and each row's denominator."""
+    odds = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp2(odds, out=odds)
+        if visible is not None:
+            odds *= visible
+        totals = _row_sums(odds)
+    # Subtracting each row's maximum is slow, so it is done only when it turns out to be needed.
+    if not _LEAST_TOTAL < totals.min() <= totals.max() < 1 / _LEAST_TOTAL:
+        logits = np.where(True if visible is None else visible, left @ right, -np.inf)
+        odds = np.exp2(logits - logits.max(axis=-1, keepdims=True))
+        totals = _row_sums(odds)
+    return odds, totals
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """As a product with ones, which is much faster than a sum along a short axis."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
 
-def _transposed(batch: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(batch.swapaxes(1, 2))
-
-
-def _softmax_error(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    error = odds * (1 / (len(odds) * _row_sums(odds)))
-    error.ravel()[np.arange(len(odds)) * odds.shape[1] + chosen] -= 1 / len(odds)
-    return error
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """As a product with ones, which is much faster than a sum along a short axis."""
+    return _rows(values) @ np.ones(values.shape[-1], values.dtype)

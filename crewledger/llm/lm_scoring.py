@@ -33,7 +33,7 @@ from crewledger.sources.scratch import materialize
 # The first parts are short because weights move most then, and would drift apart.
 _EPOCH_CUTS = (0, 1, 8, 64)
 _LONGEST_COMMON_WORD = 32
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -70,19 +70,18 @@ def train_model(
     ranks_file: str,
     shape: Shape = Shape(),
     text: str = "text",
-    common_words: int = 1 << 17,
+    common_words: int = 400_000,
 ) -> CorpusModel:
     """Count all words and train the network for one epoch over every token of every row.
 
     ``ranks_file`` is a subword vocabulary in tiktoken's format. The word counts stay distributed;
-    only the ``common_words`` most frequent short words are broadcast. Repeated rows count each
+    at most ``common_words`` frequent short words are broadcast. Repeated rows count each
     time, a null text is just an end token, and an empty table gives a uniform model. The weights
     depend on how the rows are partitioned; the counts do not.
     """
     texts = docs.select(text_or_empty(text).alias("text"))
     words = _count_words(texts)
-    short = words.table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = _commonest(words.table, common_words)
     with open(ranks_file, "rb") as file:
         speller = docs.sparkSession.sparkContext.broadcast(_Speller(file.read(), common))
 
@@ -102,6 +101,10 @@ def score_texts(docs: DataFrame, model: CorpusModel, text: str = "text") -> Data
     """
     words, speller = model.words, model.speller
     network = docs.sparkSession.sparkContext.broadcast(model.network)
+
+    def scored(texts: pa.Array) -> list:
+        return _score(texts, speller.value, network.value)
+
     schema = (
         "n_words long, n_common long, common_sum double, rare array<string>, "
         "n_subwords long, score double"
@@ -109,7 +112,7 @@ def score_texts(docs: DataFrame, model: CorpusModel, text: str = "text") -> Data
     results = ["n_tokens", "n_known", "base_score", "n_subwords", "score"]
     carried = docs.drop(text, *results).columns
     rows = docs.select(text_or_empty(text).alias("text"), F.struct(*carried).alias("carried"))
-    rows = annotate(rows, [F.col("text")], lambda t: _score(t, speller.value, network.value), schema)
+    rows = annotate(rows, [F.col("text")], scored, schema, _SLICE_BYTES)
     rows = rows.drop("text", *([] if carried else ["carried"]))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
 
@@ -148,7 +151,11 @@ class _Speller:
 
     def places(self, words: Words) -> np.ndarray:
         """Where each distinct word stands among the common ones, or -1."""
-        return pc.index_in(words.distinct, self.common).fill_null(-1).to_numpy()
+        # This way round, the hash table is built from the shorter list.
+        found = pc.index_in(self.common, words.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(words.distinct) + 1, -1, np.int32)
+        places[found] = np.arange(len(found))
+        return places[:-1]
 
     def sequences(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each closed by the end id, and the offsets of the texts."""
@@ -158,8 +165,9 @@ class _Speller:
         entries = places.copy()
         entries[rare] = len(self.common) + np.arange(len(rare))
         entries = np.insert(entries[words.codes], words.offsets[1:], len(sizes) - 1)
-        offsets = offsets_of(sizes[entries])[words.offsets + np.arange(len(words.offsets))]
-        return ids[ranges(offsets_of(sizes)[entries], sizes[entries])], offsets
+        starts, lengths = offsets_of(sizes).take(entries), sizes.take(entries)
+        offsets = offsets_of(lengths)[words.offsets + np.arange(len(words.offsets))]
+        return ids.take(ranges(starts, lengths)), offsets
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -183,13 +191,21 @@ def _count_words(texts: DataFrame) -> WordCounts:
             words = Words.of(part)
             yield [words.distinct, words.frequencies()]
 
-    partial = summarize(texts, count, "word string, n long", 4 * _SLICE_BYTES).where("n > 0")
+    partial = summarize(texts, count, "word string, n long", 2 * _SLICE_BYTES).where("n > 0")
     table = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_distinct = table.agg(total("n"), F.count("*")).first()
     n_texts = texts.count()
     return WordCounts(table, n_texts, n_words + n_texts, n_distinct + min(n_texts, 1))
 
 
+def _commonest(table: DataFrame, most: int) -> pa.Table:
+    """A histogram of the counts, which has few rows however many words there are, sets the cut."""
+    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
+    counts = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= most]
+    return short.where(F.col("n") >= int(counts[-1]) if len(counts) else F.lit(False)).toArrow()
+
+
 def _count_subwords(words: WordCounts, speller: Broadcast) -> np.ndarray:
     size = len(speller.value.subwords)
 
