@@ -39,7 +39,8 @@ URL_VERDICTS_SQL = f"""
 WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(str, URL_RULES))}),
 parts AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS part,
-           translate(part.h, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.p AS path
+           translate(part['h'], '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           part['p'] AS path
     FROM pages
 )
 SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
