@@ -4,6 +4,7 @@ A shingle's hash picks a bucket. The bucket's register keeps the least hash in f
 its number of leading zeros and the ten bits after the leading one, a quarter of the whole hash.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from math import sqrt
@@ -30,6 +31,7 @@ _MANTISSA_BITS = 10
 _COLLISION_RATE = 0.169919487 / 2**_MANTISSA_BITS
 # An estimate this many standard deviations under the threshold is still verified.
 _ESTIMATE_MARGIN = 5.5
+_FIRST_CANDIDATES = 64
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -126,9 +128,9 @@ def link_tile(tile: pa.Table, similarity: Similarity, band_size: int) -> pa.Tabl
     needed, out_of = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
 
     links = [np.empty((2, 0), np.int64)]
-    for row in range(1, len(nodes)):
-        is_open = (components[:row] != components[row]) & (compared_in[:row] != compared_in[row])
-        others = np.flatnonzero(is_open)
+    for row, part in _earlier_rows(len(nodes)):
+        is_open = (components[part] != components[row]) & (compared_in[part] != compared_in[row])
+        others = part.start + np.flatnonzero(is_open)
         others = others[(bands[others] == bands[row]).any(axis=1)]
         if not len(others):
             continue
@@ -144,6 +146,15 @@ def link_tile(tile: pa.Table, similarity: Similarity, band_size: int) -> pa.Tabl
     return pa.table(list(np.hstack(links)), names=["a", "b"])
 
 
+def _earlier_rows(count: int) -> Iterator[tuple[int, slice]]:
+    """Each row with ever larger parts of those before it. An early link spares most of the rest."""
+    for row in range(1, count):
+        start, end = 0, _FIRST_CANDIDATES
+        while start < row:
+            yield row, slice(start, min(end, row))
+            start, end = end, 8 * end
+
+
 class _Sets:
     """Sets held as their differences from the majority, which are short for near copies."""
 

@@ -183,27 +183,34 @@ class _Search:
     def _by_rare_shingles(self, seats: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Buckets by shingles rare enough to fill a tile at most, and the seats that remain.
 
-        The rarest shingle that two linked texts share is among the rarest few of both. If even that
-        one is common, both texts consist almost wholly of common shingles, and keep their seats.
+        Order each text's shingles from rare to common. All that two texts share lies from their
+        rarest shared shingle on, so for a link that one must come early in both. If even that one
+        is common, both texts consist almost wholly of common shingles, and keep their seats.
         """
-        threshold = self.similarity.threshold
         texts = seats.drop("tile").distinct().join(sets.select("node", "shingles"), "node")
         uses = texts.withColumn("bucket", F.explode("shingles")).drop("shingles")
         uses = materialize(uses, "shingle-uses")
-        uses = lookup(uses, uses.groupBy("bucket").agg(self.weight.alias("weight")), "bucket")
-        is_common = F.col("weight") > self.capacity
-        of_text = Window.partitionBy("node")
+        smallest = F.min("n_shingles").alias("smallest")
+        shingles = uses.groupBy("bucket").agg(self.weight.alias("weight"), smallest)
+        is_common, of_text = F.col("weight") > self.capacity, Window.partitionBy("node")
         rank = F.row_number().over(of_text.orderBy("weight", "bucket"))
-        uses = uses.withColumns({"rank": rank, "n_common": F.count_if(is_common).over(of_text)})
-        prefix = F.col("n_shingles") - F.ceil(threshold * F.col("n_shingles") - _SLACK) + 1
-        uses = materialize(uses.where(F.col("rank") <= prefix), "rarest-shingles")
-
-        seats = seats.join(uses.where("rank = 1").select("node", "n_common"), "node")
-        seats = seats.where(F.col("n_common") >= threshold * F.col("n_shingles") - _SLACK)
-        smallest = seats.groupBy("tile").agg(F.min("n_shingles").alias("smallest"))
-        least_overlap = threshold / (1 + threshold) * (F.col("n_shingles") + F.col("smallest"))
-        seats = lookup(seats, smallest, "tile").where(F.col("n_common") >= least_overlap - _SLACK)
-        return uses.where(~is_common), materialize(seats, "inseparable-members")
+        ranked = lookup(uses, shingles, "bucket").withColumns(
+            {"rank": rank, "n_common": F.count_if(is_common).over(of_text)}
+        )
+        may_link = ~is_common & self._is_enough(F.col("n_shingles") - F.col("rank") + 1)
+        ranked = materialize(ranked.where(may_link | (F.col("rank") == 1)), "rarest-shingles")
+
+        seats = seats.join(ranked.where("rank = 1").select("node", "n_common"), "node")
+        seats = seats.where(self._is_enough(F.col("n_common"), smallest=F.lit(0)))
+        seats = lookup(seats, seats.groupBy("tile").agg(smallest), "tile")
+        seats = materialize(seats.where(self._is_enough(F.col("n_common"))), "inseparable-members")
+        return ranked.where(may_link), seats
+
+    def _is_enough(self, overlap: Column, smallest: Column | str = "smallest") -> Column:
+        """Whether this overlap could link a text to one of ``smallest`` shingles or more."""
+        threshold, size = self.similarity.threshold, F.col("n_shingles")
+        partner = F.greatest(smallest, threshold * size)
+        return overlap >= threshold / (1 + threshold) * (size + partner) - _SLACK
 
     def _block_seats(self, seats: DataFrame) -> DataFrame:
         """Tiles of two blocks. Blocks of the heaviest component, the core, need not meet."""
