@@ -109,11 +109,10 @@ def score_texts(docs: DataFrame, model: CorpusModel, text: str = "text") -> Data
         "n_words long, n_common long, common_sum double, rare array<string>, "
         "n_subwords long, score double"
     )
-    results = ["n_tokens", "n_known", "base_score", "n_subwords", "score"]
-    carried = docs.drop(text, *results).columns
-    rows = docs.select(text_or_empty(text).alias("text"), F.struct(*carried).alias("carried"))
-    rows = annotate(rows, [F.col("text")], scored, schema, _SLICE_BYTES)
-    rows = rows.drop("text", *([] if carried else ["carried"]))
+    # Inside a struct, which must not be empty, the caller's columns cannot clash with working ones.
+    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text).alias("others")
+    rows = docs.select(text_or_empty(text).alias("text"), others)
+    rows = annotate(rows, [F.col("text")], scored, schema, _SLICE_BYTES).drop("text")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
 
     uses = lookup(rows.select("row", F.explode("rare").alias("word")), words.table, "word")
@@ -122,12 +121,16 @@ def score_texts(docs: DataFrame, model: CorpusModel, text: str = "text") -> Data
     rows = rows.drop("rare").join(rare, "row", "left").fillna(0, ["n_rare", "rare_sum"])
     n_tokens = F.col("n_words") + 1
     numerators = F.col("common_sum") + F.col("rare_sum") + log10(words.n_texts + 1)
-    derived = {
-        "n_tokens": n_tokens,
-        "n_known": F.col("n_common") + F.col("n_rare") + min(words.n_texts, 1),
-        "base_score": numerators - n_tokens * log10(words.n_tokens + words.n_distinct + 1),
-    }
-    return rows.withColumns(derived).select(*(["carried.*"] if carried else []), *results)
+    log_slots = log10(words.n_tokens + words.n_distinct + 1)
+    result = (
+        F.col("others")
+        .withField("n_tokens", n_tokens)
+        .withField("n_known", F.col("n_common") + F.col("n_rare") + min(words.n_texts, 1))
+        .withField("base_score", numerators - n_tokens * log_slots)
+        .withField("n_subwords", F.col("n_subwords"))
+        .withField("score", F.col("score"))
+    )
+    return rows.select(result.alias("result")).select("result.*")
 
 
 class _Speller:

@@ -91,3 +91,9 @@ def test_empty_tables_give_a_uniform_model_and_no_rows(spark, ranks):
     assert score_texts(documents(spark, []), model).collect() == []
     row = score_texts(documents(spark, ["the"]).select("text"), model).first()
     assert row[:3] == (2, 0, 0.0) and row.score == pytest.approx(-2 * log10(50_257), abs=1e-4)
+
+
+def test_extreme_weights_still_give_finite_probabilities(flat):
+    weights = (300 * flat).astype(np.float32)
+    logs = log_probabilities(TINY, weights, np.array([5, 7, 2, 11, 3, 3, 8, 0]), np.array([0, 8]))
+    assert np.isfinite(logs).all() and (logs <= 0).all()
