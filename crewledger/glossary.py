@@ -61,7 +61,7 @@ DESCRIPTIONS = {
     "review_date": "Day of the review.",
     "review_cycle": "Whether it was the mid-year or the year-end review.",
     "performance_rating": "The review's mark, from 1 (weakest) to 5 (strongest).",
-    "potential_flag": "The reviewer's view of how far the person can grow.",
+    "potential_flag": "The manager's view of how far the person can grow.",
     # Surveys
     "survey_id": "Identifies one person's answer to one survey.",
     "survey_date": "Day of the answer.",
