@@ -5,6 +5,7 @@ people: ann, bob and cy; then dee too; then bob has left; then cy has.
 """
 
 from datetime import date
+from math import log, sqrt
 from statistics import stdev
 
 import pytest
@@ -113,6 +114,14 @@ EXPECTED = {
     "exit_tenure_histogram": [(-6, 1), (0, 1), (12, 2), (None, 2)],
     "attrition_by_performance": [(4, 2, 2, 12.0), (None, 4, 0, (-5 + 3) / 2)],
     "enps_turnover_trend": [(date(2023, 10, 1), 4, 50.0, 0, 3.5, 0.0), (JAN, 0, None, 4, 2.5, 1.6)],
+    "org_dimensions dimension member_id member_type": [
+        ("department", "D1", None),
+        ("department", "__NO_DEPT__", None),
+        ("job", "J1", "IC1"),
+        ("job", "J2", "M1"),
+        ("location", "L1", None),
+        ("location", "__NO_LOC__", "UNKNOWN"),
+    ],
     "succession_coverage": [(3, 1, 1 / 3)],
     "span_of_control": [("ann", 3, 2.0), ("dee", 1, 2.0)],
     "enps_by_group": [
@@ -238,6 +247,14 @@ def test_the_rollforward_shows_a_repeated_exit_and_a_strangers(result_of):
     )
 
 
+def test_two_usual_ratings_lie_far_from_the_expected_shape(result_of):
+    """They are 3 and 5, of which 40% and 10% are expected."""
+    from_seen = 0.5 * log(0.5 / 0.45) + 0.5 * log(0.5 / 0.3)
+    from_expected = 0.5 * log(2) + 0.4 * log(0.4 / 0.45) + 0.1 * log(0.1 / 0.3)
+    row = result_of("distribution_check").where("measure = 'modal_rating'").first()
+    assert row[1:] == (2, pytest.approx(sqrt((from_seen + from_expected) / 2)), "FAIL")
+
+
 def test_samples_name_the_offending_rows(result_of):
     samples = result_of("violation_samples").where("rule <> 'not_null'")
     assert_same_rows(
