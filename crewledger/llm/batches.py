@@ -50,6 +50,7 @@ def annotate(
         for batch in batches:
             for columns in _slices(batch.flatten(), slice_bytes):
                 yield _record_batch(compute(*columns), fields).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     # Coming out of a generator, the result is not computed again for a filter on it.
@@ -71,6 +72,7 @@ def summarize(
         parts = (part for batch in batches for part in _slices(batch.columns, slice_bytes))
         for columns in compute(parts):
             yield _record_batch(columns, fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(summarized, schema)
 
