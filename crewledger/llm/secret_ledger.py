@@ -21,6 +21,7 @@ from crewledger.sources.scratch import materialize
 from crewledger.sources.table import Table
 
 _BLOB = "_blob"
+_PIECE_CHARS = 512
 _ENTRY = (
     f"{_BLOB} binary, rules array<string>, "
     "findings array<struct<rule: string, start: long, end: long>>"
@@ -124,20 +125,35 @@ class BlobLedger:
 
 
 def redact(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
-    """The text with one marker for each stretch that secrets cover. A null text stays null."""
+    """The text with one marker for each stretch that secrets cover. A null text stays null.
 
-    def masked(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
-        continues = (secret["start"] <= done["end"]) & (done["end"] > 0)
-        kept = F.when(continues, done["text"]).otherwise(F.concat(done["text"], gap, F.lit(marker)))
-        return F.struct(*named(text=kept, end=F.greatest(done["end"], secret["end"])))
+    Secrets may overlap, touch and come in any order: with their starts and their ends each sorted,
+    text survives exactly where an end lies before the next start.
+    """
+    starts = F.array_prepend(F.sort_array(secrets["end"]), 0)
+    ends = F.array_append(F.sort_array(secrets["start"]), F.length(text))
+    gaps = F.filter(
+        F.arrays_zip(*named(start=starts, end=ends)),
+        lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(secrets)),
+    )
+    return F.when(F.size(secrets) > 0, F.array_join(_excerpts(text, gaps), marker)).otherwise(text)
+
+
+def _excerpts(text: Column, spans: Column) -> Column:
+    """The text of each span.
+
+    A substring walks its text from the beginning, which is quadratic for many spans of a long
+    text. So the text is cut once into pieces of equal length, and a span reads only its own.
+    """
 
-    def finished(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    def excerpt(pieces: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / _PIECE_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substring(around, span["start"] % _PIECE_CHARS + 1, span["end"] - span["start"])
 
-    start = F.struct(*named(text=F.lit(""), end=F.lit(0).cast("long")))
-    redacted = F.aggregate(secrets, start, masked, finished)
-    return F.when(F.size(secrets) > 0, redacted).otherwise(text)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0)
+    # As the argument of a function, the pieces are computed once and not again for every span.
+    return F.transform(F.array(cut), lambda it: F.transform(spans, lambda s: excerpt(it, s)))[0]
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
