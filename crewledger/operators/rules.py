@@ -1,15 +1,15 @@
 """Declarative data tests.
 
-A suite is a list of rules. However long it is, it runs as one query with three branches: a scan
-per table for the rules that look at single rows, one aggregation for all uniqueness rules and
-one anti join for all relationships. Null offends only ``NotNull``.
+A suite is a list of rules. However long it is, it runs as one query that scans a table at most
+twice: for the rules that look at single rows, and for its keys, which one aggregation tests for
+uniqueness and for their relationships. Null offends only ``NotNull``.
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,35 +150,55 @@ def rule_names(rules: Sequence[Rule], tables: Tables) -> DataFrame:
     )
 
 
-def repeated_values(rules: Mapping[int, Rule], tables: Tables) -> DataFrame:
-    """Per ``rule_id``, each ``value`` of its column that occurs in ``n`` > 1 rows."""
-    values = union_all(_values(rule_id, rule, tables) for rule_id, rule in rules.items())
-    return values.groupBy("rule_id", "value").agg(F.count("*").alias("n")).where("n > 1")
+def judged_keys(rules: Mapping[int, Unique | Relationship], tables: Tables) -> DataFrame:
+    """Per ``rule_id``, each ``value`` of its column, its ``n`` rows and whether it ``offends``.
 
-
-def orphan_values(rules: Mapping[int, Relationship], tables: Tables) -> DataFrame:
-    """Per ``rule_id``, each ``value`` of its column that has no parent, and its ``n`` rows.
-
-    Values are counted before they meet the parents, so a popular one costs a single join row.
+    Of a ``Unique`` rule's values only the repeated ones are listed. Values are counted before they
+    meet the parents, so a popular one costs a single row for each rule.
     """
     parent_ids: dict[tuple[str, str], int] = {}
-    children = []
+    keys = []
     for rule_id, rule in rules.items():
-        parent_id = parent_ids.setdefault((rule.parent, rule.parent_column), len(parent_ids))
-        children.append(_values(rule_id, rule, tables, f"{parent_id} AS parent_id"))
-    parents = union_all(
-        tables[table].selectExpr(f"{parent_id} AS parent_id", _as_text(column, "value"))
-        for (table, column), parent_id in parent_ids.items()
-    )
+        parent_id = None
+        if isinstance(rule, Relationship):
+            parent_id = parent_ids.setdefault((rule.parent, rule.parent_column), len(parent_ids))
+        keys.append(_Key(rule.table, rule.column, rule_id, parent_id))
+    keys += [_Key(*parent, None, parent_id) for parent, parent_id in parent_ids.items()]
+    uses = F.collect_list(F.struct("rule_id", "n"))
     return (
-        union_all(children)
+        _key_values(keys, tables)
         .groupBy("rule_id", "parent_id", "value")
         .agg(F.count("*").alias("n"))
-        .join(parents, ["parent_id", "value"], "left_anti")
-        .select("rule_id", "value", "n")
+        .where("parent_id IS NOT NULL OR n > 1")
+        .groupBy("parent_id", "value")
+        .agg(*named(uses=uses, offends=F.every(F.isnotnull("rule_id"))))
+        .select(F.inline("uses"), "value", "offends")
+        .where("rule_id IS NOT NULL")
     )
 
 
+class _Key(NamedTuple):
+    """A key column in one role. As a parent it has no rule, and as a unique key no parent."""
+
+    table: str
+    column: str
+    rule_id: int | None
+    parent_id: int | None = None
+
+
+def _key_values(keys: Iterable[_Key], tables: Tables) -> DataFrame:
+    """A row for each filled ``value`` of each key, from one scan per table."""
+    structs = defaultdict(list)
+    for table, column, *ids in keys:
+        rule_id, parent_id = (f"int({'NULL' if one is None else one})" for one in ids)
+        value = _as_text(column, "value")
+        structs[table].append(f"struct({rule_id} AS rule_id, {parent_id} AS parent_id, {value})")
+    return union_all(
+        tables[table].selectExpr(f"inline(array({', '.join(of_table)}))", _row_key(tables[table]))
+        for table, of_table in structs.items()
+    ).where("value IS NOT NULL")
+
+
 def _as_text(column: str, alias: str) -> str:
     return f"CAST(`{column}` AS STRING) AS {alias}"
 
@@ -187,11 +207,6 @@ def _row_key(table: DataFrame) -> str:
     return _as_text(table.columns[0], "row_key")
 
 
-def _values(rule_id: int, rule: Rule, tables: Tables, *more: str) -> DataFrame:
-    filled = tables[rule.table].where(f"`{rule.column}` IS NOT NULL")
-    return filled.selectExpr(f"{rule_id} AS rule_id", _as_text(rule.column, "value"), *more)
-
-
 def _offences(rules: Sequence[Rule], tables: Tables, with_keys: bool) -> DataFrame:
     """Rows of ``rule_id``, the ``n`` failures they stand for and, if asked for, a ``row_key``."""
     row_rules, unique, relationships = defaultdict(dict), {}, {}
@@ -206,13 +221,13 @@ def _offences(rules: Sequence[Rule], tables: Tables, with_keys: bool) -> DataFra
             raise TypeError(f"{rule!r} is neither a RowRule, Unique nor a Relationship")
 
     found = [_row_offences(of_table, tables[table]) for table, of_table in row_rules.items()]
-    if unique:
-        repeated = repeated_values(unique, tables)
-        found.append(repeated.selectExpr("rule_id", "value AS row_key", "1L AS n"))
     if relationships and with_keys:
         found.append(_orphan_rows(relationships, tables))
-    elif relationships:
-        found.append(orphan_values(relationships, tables).drop("value"))
+    by_value = unique if with_keys else unique | relationships
+    if by_value:
+        failures = F.when(F.col("rule_id").isin(list(unique)), 1).otherwise(F.col("n"))
+        offending = judged_keys(by_value, tables).where("offends")
+        found.append(offending.select("rule_id", *named(row_key=F.col("value"), n=failures)))
     return union_all(found)
 
 
@@ -229,9 +244,8 @@ def _row_offences(rules: Mapping[int, RowRule], table: DataFrame) -> DataFrame:
 def _orphan_rows(rules: Mapping[int, Relationship], tables: Tables) -> DataFrame:
     """Orphan values are usually few. Storing them shows that, and spares the rows a shuffle."""
     link = "concat(rule_id, ':', value) AS link"
-    orphans = materialize(orphan_values(rules, tables).selectExpr(link, "1L AS n"), "orphans")
-    children = union_all(
-        _values(rule_id, rule, tables, _row_key(tables[rule.table]))
-        for rule_id, rule in rules.items()
-    )
+    offending = judged_keys(rules, tables).where("offends")
+    orphans = materialize(offending.selectExpr(link, "1L AS n"), "orphans")
+    keys = [_Key(rule.table, rule.column, rule_id) for rule_id, rule in rules.items()]
+    children = _key_values(keys, tables)
     return lookup(children.selectExpr("rule_id", "row_key", link), orphans, "link").where("n = 1")

@@ -10,13 +10,7 @@ from crewledger.functions.dates import MonthRange
 from crewledger.functions.workforce import DAYS_PER_YEAR
 from crewledger.operators.frames import Tables, named, total, union_all
 from crewledger.operators.latest import smallest
-from crewledger.operators.rules import (
-    Relationship,
-    Unique,
-    orphan_values,
-    repeated_values,
-    rule_names,
-)
+from crewledger.operators.rules import Relationship, Unique, judged_keys, rule_names
 from crewledger.operators.skew import lookup
 from crewledger.quality.suites import FOREIGN_KEYS, MANAGER_KEY
 from crewledger.schemas import RAW_SCHEMAS
@@ -35,7 +29,7 @@ UNIQUE_KEYS = (
 
 def duplicate_keys(tables: Tables, keys: Sequence[Unique] = UNIQUE_KEYS) -> DataFrame:
     """Every key value that occurs more than once, with its number of rows."""
-    repeated = repeated_values(dict(enumerate(keys)), tables)
+    repeated = judged_keys(dict(enumerate(keys)), tables)
     return repeated.join(F.broadcast(rule_names(keys, tables)), "rule_id").selectExpr(
         "table_name", "column_name", "value AS key_value", "n AS occurrences"
     )
@@ -71,22 +65,17 @@ def orphan_keys(
 
 
 def _orphan_findings(keys: Mapping[int, Relationship], tables: Tables) -> DataFrame:
-    filled = union_all(
-        tables[key.table].where(F.isnotnull(key.column)).selectExpr(f"{rule_id} AS rule_id")
-        for rule_id, key in keys.items()
-    )
-    orphans = materialize(orphan_values(keys, tables), "orphans")
+    """The values that have a parent are stored as one row per key, so one scan serves all."""
+    orphan = F.when(F.col("offends"), F.col("value")).alias("value")
+    counts = judged_keys(keys, tables).groupBy("rule_id", orphan).agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "orphans")
     examples = (
-        smallest(orphans, ["rule_id"], "value", ORPHAN_EXAMPLES, "place")
+        smallest(counts.dropna(subset="value"), ["rule_id"], "value", ORPHAN_EXAMPLES, "place")
         .groupBy("rule_id")
         .agg(F.array_join(F.sort_array(F.collect_list("value")), "|").alias("examples"))
     )
-    return (
-        filled.groupBy("rule_id")
-        .agg(F.count("*").alias("rows"))
-        .join(orphans.groupBy("rule_id").agg(F.count("*").alias("orphans")), "rule_id", "left")
-        .join(examples, "rule_id", "left")
-    )
+    totals = counts.groupBy("rule_id").agg(*named(rows=F.sum("n"), orphans=F.count("value")))
+    return totals.join(examples, "rule_id", "left")
 
 
 def event_timeline_problems(events: DataFrame, employees: DataFrame) -> DataFrame:
