@@ -21,14 +21,18 @@ from crewledger.llm import hyperminhash
 from crewledger.llm.batches import annotate, text_or_empty
 from crewledger.llm.bloom import BloomFilter, sparse_lookup
 from crewledger.llm.components import connected_components
-from crewledger.llm.hyperminhash import REGISTER_TYPE, REGISTERS, Similarity
+from crewledger.llm.hyperminhash import REGISTER_TYPE, REGISTERS, Similarity, link_tile
 from crewledger.operators.frames import named
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize, materialize_only_result
 
 TILE_SHINGLES = 1 << 21
-# A text weighs this much in a tile besides its shingles, which bounds a tile's number of texts.
-_TEXT_WEIGHT = 256
+# A text weighs at least this much besides its shingles, which bounds a tile's number of texts.
+_LEAST_TEXT_WEIGHT = 256
+# Hashing deals several tiles to some tasks, so one tile gets only a part of a task's fair share.
+_TILES_PER_TASK = 4
+# Smaller tiles would consist mostly of visitors.
+_FEWEST_TILE_TEXTS = 64
 _DIGEST = "_text_digest"
 _SEAT = ("tile", "node", "n_shingles", "component", "compared_in")
 # Keeps rounding from making a lower bound on an overlap too high.
@@ -50,7 +54,7 @@ def find_near_duplicates(
     a null id is never the least. Other columns are not returned.
     """
     sketches = _sketches(docs, similarity, doc_id, text)
-    groups = _Search(similarity, tile_shingles).groups(sketches, docs, text)
+    groups = _Search(sketches, similarity, tile_shingles).groups(docs, text)
     rows = lookup(sketches.select("id", _DIGEST, "n_shingles"), groups, _DIGEST)
     component_id = F.coalesce("component_id", "id")
     kept = component_id.eqNullSafe(F.col("id"))
@@ -67,7 +71,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with the least id, of each group; and all rows whose text has no words."""
     sketches = _sketches(docs, similarity, doc_id, text)
-    groups = _Search(similarity, tile_shingles).groups(sketches, docs, text)
+    groups = _Search(sketches, similarity, tile_shingles).groups(docs, text)
     keyed = docs.select(_digest(text), F.struct("*").alias("row"))
     grouped, alone = BloomFilter(groups, _DIGEST).split(keyed, _DIGEST)
     is_first = F.col("is_first_text") & F.col("row")[doc_id].eqNullSafe(F.col("component_id"))
@@ -92,20 +96,27 @@ def _sketches(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
     return materialize(numbered, "sketches")
 
 
+def _fair_share(rows: DataFrame) -> int:
+    """How many texts a tile may hold. A group that fits in memory can still hold up a stage."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(rows.count() // (_TILES_PER_TASK * tasks), _FEWEST_TILE_TEXTS)
+
+
 class _Search:
     """A ``node`` is a distinct text, a member is a node in a bucket, and a seat one in a tile."""
 
-    def __init__(self, similarity: Similarity, tile_shingles: int):
-        self.similarity, self.capacity = similarity, tile_shingles
-        self.weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
+    def __init__(self, sketches: DataFrame, similarity: Similarity, tile_shingles: int):
+        self.sketches, self.similarity, self.capacity = sketches, similarity, tile_shingles
+        text_weight = max(tile_shingles // _fair_share(sketches), _LEAST_TEXT_WEIGHT)
+        self.weight = F.sum(F.col("n_shingles") + text_weight)
 
-    def groups(self, sketches: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    def groups(self, docs: DataFrame, text: str) -> DataFrame:
         """The texts that have copies or links: digest, ``component_id`` and ``is_first_text``."""
-        return materialize_only_result(lambda: self._run(sketches, docs, text), "duplicate-groups")
+        return materialize_only_result(lambda: self._run(docs, text), "duplicate-groups")
 
-    def _run(self, sketches: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    def _run(self, docs: DataFrame, text: str) -> DataFrame:
         least = [F.min(name).alias(name) for name in ("node", "id", "n_shingles", "registers")]
-        distinct = sketches.dropna(subset=_DIGEST).groupBy(_DIGEST)
+        distinct = self.sketches.dropna(subset=_DIGEST).groupBy(_DIGEST)
         nodes = materialize(distinct.agg(F.count("*").alias("copies"), *least), "distinct-texts")
         members = self._members(nodes)
         homes = self._homes(members, nodes)
@@ -233,7 +244,7 @@ class _Search:
         similarity, band_size = self.similarity, self.similarity.band_size
 
         def linked(tile: pa.Table) -> pa.Table:
-            return hyperminhash.link_tile(tile, similarity, band_size)
+            return link_tile(tile, similarity, band_size)
 
         tiles = seats.join(sets, "node").groupBy("tile")
         return materialize(tiles.applyInArrow(linked, "a long, b long"), "links")

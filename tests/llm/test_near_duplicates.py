@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from crewledger.llm import hyperminhash, near_duplicates
 from crewledger.llm.components import connected_components
 from crewledger.llm.hyperminhash import Similarity, estimate_jaccard, sketch
 from crewledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -80,6 +81,22 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
+def test_a_third_of_the_rows_in_one_group_is_spread_over_tiles(spark, monkeypatch):
+    draw = random.Random(5)
+    popular = prose(draw, 60)
+    texts = [f"{popular} w{n}" for n in range(600)] + [prose(draw, 20) for _ in range(1200)]
+    tiles, link_tile = spark.sparkContext.accumulator(0), hyperminhash.link_tile
+
+    def counting(*arguments):
+        tiles.add(1)
+        return link_tile(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "link_tile", counting)
+    found = by_id(find_near_duplicates(documents(spark, texts)))
+    assert [row.component_id for row in found] == [0] * 600 + list(range(600, 1800))
+    assert tiles.value >= 8
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
