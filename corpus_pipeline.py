@@ -2,11 +2,16 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, and an empty table for an empty one.
+
+``python corpus_pipeline.py DATA TARGET`` keeps every stage's result, and resumes after a stop.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
 from crewledger.llm import bpe_stream
 from crewledger.llm.corpus_queries import WORD_TOKENIZER, read_table
 from crewledger.llm.decontamination import find_contamination
@@ -14,9 +19,14 @@ from crewledger.llm.language_id import identify_languages, learn_languages
 from crewledger.llm.near_duplicates import drop_near_duplicates
 from crewledger.llm.secret_ledger import BlobLedger, redact
 from crewledger.llm.vocabulary import tokenizer_path
+from crewledger.session import start_session
+from crewledger.sources.files import join_path
+from crewledger.sources.literals import literal_rows
 from crewledger.sources.scratch import materialize, scratch_folder
+from crewledger.sources.table import Table
 
 LEAST_KNOWN_SHARE = 0.5
+_REPORT = declare(stage=STRING, rows_in=BIGINT, rows_out=BIGINT, reused=BOOLEAN, folder=STRING)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +58,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.where("n_hit = 0").select("doc.*")
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None
+) -> DataFrame:
     """Replace every secret by a marker, and correct ``n_chars`` where one was found.
 
     Every row stays, repeated ones too. Texts without secrets, null ones included, are unchanged.
+    Name a ``ledger`` folder to reuse earlier scans.
     """
-    found = BlobLedger(spark, scratch_folder(spark, "ledger")).scan(_wrapped(docs))
+    found = BlobLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(_wrapped(docs))
     redacted = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -89,6 +102,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Store each stage's result as the table ``<target>/<stage>``, and report its rows and folder.
+
+    A table is labelled with the version of the input files that it came from. While they stay the
+    same, a second call carries on after the last finished stage. Once they change, all stages run
+    again, but the ledger in ``<target>/ledger`` spares the scan of texts that it has seen. A change
+    to the stages themselves or to the tokenizer is not noticed, and needs a new target.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    version = "-".join(map(_files_version, [docs, read_table(spark, data_dir, "benchmark")]))
+    options = {"secret_scan": {"ledger": join_path(target, "ledger")}}
+    report, rows_in, reused = [], docs.count(), True
+    for name, stage in STAGES:
+        table = Table(spark, join_path(target, name))
+        reused = reused and version in table.parts()
+        if not reused:
+            table.replace(stage(spark, docs, data_dir, **options.get(name, {})), version)
+        docs = table.read()
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, reused, table.path()))
+        rows_in = rows_out
+    return literal_rows(spark, report, _REPORT)
+
+
+def main() -> None:
+    """Publish the stages of the folders on the command line, and print the report."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="the folder that gets one table per stage")
+    folders = parser.parse_args()
+    publish(start_session(), folders.data, folders.target).show(truncate=False)
+
+
+def _files_version(stored: DataFrame) -> str:
+    """A hash of the path, size and time of each file that has rows. No column is read."""
+    file = stored.metadataColumn("_metadata")
+    stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return str(stored.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Inside a struct, the documents' own columns cannot be replaced by an operator's results."""
     return docs.select("text", F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()

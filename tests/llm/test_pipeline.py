@@ -65,6 +65,29 @@ def test_each_stage_acts_on_its_planted_cases_and_nothing_else(spark, folder, tm
     assert [row.ids for row in by_id(docs)] == [library.encode(text).ids for text in texts]
 
 
+def test_publishing_resumes_after_a_stop_and_restarts_on_new_input(spark, tmp_path, monkeypatch):
+    def stopping(*_):
+        raise InterruptedError
+
+    def publish(last_stage):
+        stages = [("decontamination", corpus_pipeline.drop_contaminated), ("last", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "target")).collect()
+
+    rows = [(n, text, "north", 0, "") for n, text in enumerate([QUESTION, *CLEAN[:3]])]
+    write_corpus(tmp_path, rows)
+    with pytest.raises(InterruptedError):
+        publish(stopping)
+    resumed = publish(corpus_pipeline.tokenize)
+    assert [row[:4] for row in resumed] == [("decontamination", 4, 3, True), ("last", 3, 3, False)]
+    assert [row.folder for row in publish(stopping)] == [row.folder for row in resumed]
+
+    write_corpus(tmp_path, rows[:2])
+    renewed = publish(corpus_pipeline.tokenize)
+    assert [row[1:4] for row in renewed] == [(2, 1, False), (1, 1, False)]
+    assert [row.doc_id for row in spark.read.parquet(renewed[-1].folder).collect()] == [1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
