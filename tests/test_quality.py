@@ -31,7 +31,7 @@ from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError, Table
 from crewledger.warehouse.staging import stage_events
 from crewledger.warehouse.staging import staging_views
-from tests.helpers import frame, in_order, rows_of, write_folder
+from tests.helpers import frame, in_order, plan_of, rows_of, write_folder
 
 
 @dataclass(frozen=True)
@@ -164,3 +164,8 @@ def test_core_tests_judge_the_stored_tables(spark, tidy_dir, tmp_path):
     assert rows_of(verdicts.where("NOT passed")) == [
         ("fact_survey_responses", "engagement_score", "accepted_range", 12, False)
     ]
+
+
+def test_a_suite_scans_each_table_at_most_twice(spark, as_if_large, messy_dir):
+    plan = plan_of(run_rules(SOURCE_RULES, DataFolder(spark, messy_dir)))
+    assert 0 < plan.count("FileScan") <= 2 * len({rule.table for rule in SOURCE_RULES})
