@@ -21,7 +21,6 @@ from crewledger.sources.scratch import scratch_folder
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 512
-_RESULT = "_computed_columns"
 _equipped_applications: set[str] = set()
 
 
@@ -30,6 +29,14 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that replaces none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -54,8 +61,9 @@ def annotate(
 
     packed = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     # Coming out of a generator, the result is not computed again for a filter on it.
-    result = rows.withColumn(_RESULT, F.explode(F.array(computed(packed))))
-    return result.drop(*struct.names).select("*", f"{_RESULT}.*").drop(_RESULT)
+    name = unused_name(rows, "_computed_columns")
+    result = rows.withColumn(name, F.explode(F.array(computed(packed))))
+    return result.drop(*struct.names).select("*", f"{name}.*").drop(name)
 
 
 def summarize(

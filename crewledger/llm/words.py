@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Ends each text, so that eight bytes can be read from wherever a word starts.
+_PADDING = "\n" * 8
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -47,6 +51,64 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self.codes]
 
 
+@dataclass(frozen=True)
+class WordSpans:
+    """Words left where they lie in ``data``, which is cheaper if their hashes are all that counts.
+
+    Word ``i`` runs from ``edges[2 * i]`` to ``edges[2 * i + 1]``, and text ``t`` has the words from
+    ``offsets[t]`` to ``offsets[t + 1]``. A line feed follows every text.
+    """
+
+    data: np.ndarray
+    edges: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> WordSpans:
+        """Split at runs of ASCII white space, keeping the case."""
+        padding, nothing = (pa.scalar(text, texts.type) for text in (_PADDING, ""))
+        data, bounds = utf8_bytes(pc.binary_join_element_wise(texts, padding, nothing))
+        in_word = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        return cls(data, edges, np.searchsorted(edges, bounds) // 2)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self.offsets)
+
+    def spelled(self, numbers: np.ndarray) -> pa.Array:
+        """The words with these numbers; the number after the last gives an empty one."""
+        words_and_gaps = as_texts(self.data, np.append(self.edges, [len(self.data)] * 2))
+        return words_and_gaps.take(2 * numbers)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, the same in any process."""
+        starts = self.edges[::2].copy()
+        sizes = self.edges[1::2] - starts
+        hashes = self._eight_bytes(starts, sizes) + sizes.view(np.uint64)
+        longer = np.flatnonzero(sizes > 8)
+        counts = (sizes[longer] - 1) // 8
+        word, skipped = np.repeat(longer, counts), 8 * ranges(np.ones_like(counts), counts)
+        rest = self._eight_bytes(starts[word] + skipped, sizes[word] - skipped)
+        hashes[longer] += run_sums(scramble(rest + skipped.view(np.uint64)), offsets_of(counts))
+        return hashes
+
+    def _eight_bytes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        from_each_byte = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=1)
+        beyond_word = (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
+        return scramble(from_each_byte[starts] << beyond_word)
+
+
+def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on, with zeros for those beyond the last."""
+    grams = hashes.copy()
+    for step in range(1, length):
+        grams *= _ODD_FACTOR
+        grams[:-step] += hashes[step:]
+    return grams
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
