@@ -32,6 +32,17 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
     return components
 
 
+def local_components(ends: np.ndarray) -> list[np.ndarray]:
+    """The nodes of edges in memory, given as two rows of ends, and each one's least reachable."""
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return [nodes, nodes[roots]]
+
+
 def _parents(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("priority"), F.col(name).alias("id"))
@@ -47,11 +58,4 @@ def _renamed(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
 
 
 def _solve(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
-    ends = np.hstack([np.empty((2, 0), np.int64), *map(np.array, slices)])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield [nodes, nodes[roots]]
+    yield local_components(np.hstack([np.empty((2, 0), np.int64), *map(np.array, slices)]))

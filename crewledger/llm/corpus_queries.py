@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from crewledger.llm import bpe_stream
 from crewledger.llm.bloom import sparse_lookup
+from crewledger.llm.collocations import mine_collocations
 from crewledger.llm.decontamination import find_contamination
 from crewledger.llm.hyperminhash import Similarity
+from crewledger.llm.jaccard_join import JoinSettings, jaccard_components
 from crewledger.llm.language_id import identify_languages, learn_languages
 from crewledger.llm.lm_scoring import score_texts, train_model
 from crewledger.llm.near_duplicates import find_near_duplicates
@@ -153,6 +155,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def similar_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, at an exact similarity of 0.85 on shingles of four words."""
+    return jaccard_components(_texts(spark, data_dir), JoinSettings(shingle_words=4, percent=85))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases among those that occur at least 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
