@@ -3,9 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared, f"{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, cutting their lineage.
 
     Unlike a cache, the result survives the loss of executors and has a known size. It is removed
-    when the application ends.
+    when the application ends. A filter on the column ``split_by`` reads only its own files.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    (rows.write.partitionBy(split_by) if split_by else rows.write).parquet(folder)
     file_system, location = locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
     _made_in_block.get([]).append((file_system, location))
@@ -46,17 +47,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialize_only_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Materialize what ``compute`` returns, then remove all that it materialized on the way."""
-    made: list[tuple] = []
-    token = _made_in_block.set(made)
-    try:
+    with _noting() as steps:
         rows = compute()
+    result = materialize(rows, purpose)
+    _remove(steps)
+    return result
+
+
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps one after another, removing each result once the next one is stored."""
+    previous: list[tuple] = []
+    for purpose, step in steps:
+        with _noting() as result:
+            rows = materialize_only_result(partial(step, rows), purpose)
+        _remove(previous)
+        previous = result
+    _made_in_block.get([]).extend(previous)
+    return rows
+
+
+@contextmanager
+def _noting() -> Iterator[list[tuple]]:
+    token = _made_in_block.set([])
+    try:
+        yield _made_in_block.get()
     finally:
         _made_in_block.reset(token)
-    result = materialize(rows, purpose)
+
+
+def _remove(made: list[tuple]) -> None:
     for file_system, location in made:
         file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)
-    return result
 
 
 @cache
