@@ -1,32 +1,32 @@
 """Finding passages of benchmark items in a corpus with an Aho-Corasick automaton.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased. The
-automaton's alphabet is the benchmark's words, so a window of ten words takes ten states at most
-and the position of a match is a word number.
+automaton's alphabet is the benchmark's words, so the position of a match is a word number.
 """
 
 import re
-import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
-from math import ceil
+from collections.abc import Iterable, Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.batches import annotate, text_or_empty
-from crewledger.llm.words import Words, as_texts, utf8_bytes
-from crewledger.sources.scratch import materialize
+from crewledger.llm.automaton import NO_SYMBOL, Automaton
+from crewledger.llm.batches import annotate, summarize, text_or_empty, unused_name
+from crewledger.llm.bloom import sparse_lookup
+from crewledger.llm.key_filter import KeyFilter
+from crewledger.llm.words import Words, WordSpans, as_texts, gram_hashes, owners, utf8_bytes
+from crewledger.operators.frames import named, total
+from crewledger.sources.scratch import materialize, materialize_only_result
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_BLANKED = np.array([byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)], np.uint8)
+_BLANKED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _SCHEMA = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+# What an item counts for besides its text, so that a benchmark of empty items is bounded too.
+_ITEM_BYTES = 8
 
 
 def find_contamination(
@@ -36,108 +36,117 @@ def find_contamination(
     text: str = "text",
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans``: where benchmark windows occur.
 
     A window is ``window`` consecutive words of one of an item's ``item_texts``, such as its
     question or answer, or all the words of a shorter one. ``spans`` are the maximal runs of hit
     words, with their code point offsets in the original text, ends exclusive. ``item_ids`` are
-    distinct and sorted as strings. Texts and items that are null or have no words match nothing;
-    an item with a null id hits words but is not listed.
+    distinct and sorted as strings. Texts and items of any length are read whole, and those that are
+    null or have no words match nothing. An item with a null id hits words but is not listed.
 
-    The corpus is scanned once and not shuffled. A benchmark of over ``automaton_bytes`` of text is
-    not broadcast whole: it is dealt into parts of about that size, each taking one more scan.
+    One automaton scans the corpus once, and nothing is shuffled. It takes about five times the
+    benchmark's size in each Python worker, so a benchmark of over ``automaton_bytes`` is not
+    broadcast. Its windows are then joined with those of the corpus, with the same result and still
+    without moving or copying a text.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     fields = F.explode(F.array(*map(text_or_empty, item_texts)))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), fields.alias("text"))
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0]
-    parts = ceil((size or 1) / automaton_bytes)
-    found = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for part in range(parts):
-        if part:
-            docs, found = materialize(docs, "contamination"), [F.col("item_ids"), F.col("spans")]
-        dealt = items.where(F.pmod(F.xxhash64("id", "text"), parts) == part).distinct().toArrow()
-        docs = _scan(docs, _WindowFinder(dealt, window), [text_or_empty(text), *found])
-    return docs
-
-
-def _scan(docs: DataFrame, finder: "_WindowFinder", inputs: list[Column]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(finder)
-    return annotate(docs, inputs, lambda *columns: zip(*shared.value.scan(*columns)), _SCHEMA)
+    size = F.octet_length(F.concat_ws(" ", "id", "text")) + _ITEM_BYTES
+    if items.agg(total(size)).first()[0] > automaton_bytes:
+        return _joined(docs, text, items, window)
+    finder = docs.sparkSession.sparkContext.broadcast(_WindowFinder(items.toArrow(), window))
+    return annotate(docs, [text_or_empty(text)], lambda it: zip(*finder.value.scan(it)), _SCHEMA)
 
 
 class _WindowFinder:
-    """The windows of some items. The automaton is built where it is first used."""
-
     def __init__(self, items: pa.Table, window: int):
-        self.item_ids = items["id"].to_pylist()
-        self.words = _normalized(items["text"].combine_chunks())
-        self.window = window
-        if len(self.words.distinct) >= sys.maxunicode:
-            raise ValueError("too many distinct words for one automaton; lower automaton_bytes")
-
-    def scan(self, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Iterator:
-        """The result for each text, adding to what other parts of the benchmark have found."""
-        words = _normalized(texts)
-        codes = pc.index_in(words.distinct, self.words.distinct).fill_null(-1).to_numpy()
-        symbols = _as_symbols(codes[words.codes])
-        known = zip(known_items.to_pylist(), known_spans.to_pylist())
-        for row, (items, spans) in enumerate(known):
-            sequence = symbols[words.offsets[row] : words.offsets[row + 1]]
-            hits = [(span["first_word"], span["end_word"]) for span in spans]
-            windows = set()
-            for last, window in self._automaton.iter(sequence) if self._owners else ():
-                hits.append((last + 1 - len(window), last + 1))
-                windows.add(window)
-            owners = set(items).union(*map(self._owners.get, windows)) - {None}
-            runs = _merged(hits)
-            n_hit = sum(end - first for first, end in runs)
-            yield len(sequence), n_hit, sorted(owners), _located(runs, texts[row])
-
-    @cached_property
-    def _owners(self) -> dict[str, list[str | None]]:
-        symbols = _as_symbols(self.words.codes)
-        owners = defaultdict(list)
-        for item, start, end in zip(self.item_ids, self.words.offsets, self.words.offsets[1:]):
-            width = min(self.window, end - start)
-            for first in range(start, end - width + 1) if width else ():
-                owners[symbols[first : first + width]].append(item)
-        return owners
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for window in self._owners:
-            automaton.add_word(window, window)
-        automaton.make_automaton()
-        return automaton
-
-
-def _normalized(texts: pa.Array) -> Words:
+        words = Words.of(_normalized(items["text"].combine_chunks()))
+        self.item_ids, self.vocabulary = items["id"].combine_chunks(), words.distinct
+        self.automaton = Automaton(words.codes, words.offsets, window)
+
+    def scan(self, texts: pa.Array) -> list[tuple]:
+        words = Words.of(_normalized(texts))
+        # This way round, the hash table is built from the slice and not from the benchmark.
+        found = pc.index_in(self.vocabulary, words.distinct).fill_null(-1).to_numpy()
+        symbols = np.full(len(words.distinct) + 1, NO_SYMBOL)
+        symbols[found] = np.arange(len(found))
+        separated = np.insert(symbols.take(words.codes), words.offsets[1:], NO_SYMBOL)
+        matches = self.automaton.matches(separated)
+
+        order = np.argsort(matches.firsts)
+        starts = words.offsets + np.arange(len(words.offsets))
+        bounds = matches.firsts[order].searchsorted(starts)
+        results = [(n_words, 0, [], []) for n_words in words.counts.tolist()]
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = order[bounds[row] : bounds[row + 1]]
+            hits = np.stack([matches.firsts[own], matches.ends[own]], axis=1) - starts[row]
+            ids = self.item_ids.take(self.automaton.sequences_of(matches.states[own]))
+            results[row] = _result(texts[row].as_py(), hits.tolist(), ids.to_pylist())
+        return results
+
+
+def _joined(docs: DataFrame, text: str, items: DataFrame, window: int) -> DataFrame:
+    """Only windows that pass a filter of the benchmark's are shuffled; hits return by digest."""
+    digest, hits = (unused_name(docs, name) for name in ("_digest", "_hits"))
+    docs = docs.withColumn(digest, F.sha2(text_or_empty(text), 256))
+
+    def hits_by_text() -> DataFrame:
+        windows = materialize(_passages(items, window, None), "benchmark-windows")
+        widths = windows.agg(F.collect_set(F.expr("end - first"))).first()[0]
+        texts = docs.select(digest, text_or_empty(text))
+        possible = _passages(texts, window, (widths, KeyFilter.of(windows))).drop("key").distinct()
+        met = possible.join(windows.selectExpr("passage", "id AS item").distinct(), "passage")
+        sets = named(places=F.collect_set(F.array("first", "end")), items=F.collect_set("item"))
+        return met.groupBy(F.col("id").alias(digest)).agg(F.struct(*sets).alias(hits))
+
+    def located(texts: pa.Array, found: pa.Array) -> Iterator[tuple]:
+        counts = WordSpans.of(_normalized(texts)).counts
+        for whole, n_words, hit in zip(texts, counts, found.to_pylist()):
+            yield _result(whole.as_py(), *hit.values()) if hit else (n_words, 0, [], [])
+
+    rows = sparse_lookup(docs, materialize_only_result(hits_by_text, "benchmark-hits"), digest)
+    rows = annotate(rows, [text_or_empty(text), F.col(hits)], lambda *c: zip(*located(*c)), _SCHEMA)
+    return rows.drop(digest, hits)
+
+
+def _passages(rows: DataFrame, window: int, sought: tuple[list, KeyFilter] | None) -> DataFrame:
+    """The windows of ids and texts, or else their passages of the sought widths and keys."""
+    shared = rows.sparkSession.sparkContext.broadcast(sought)
+
+    def listed(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
+        for ids, texts in slices:
+            words = WordSpans.of(_normalized(texts))
+            hashes, row_of, own = words.hashes(), owners(words.counts), words.counts.clip(1, window)
+            widths, keys = shared.value or (np.unique(own), None)
+            for width in widths:
+                grams = gram_hashes(hashes, width)
+                at = np.flatnonzero(own[row_of] == width) if keys is None else keys.find(grams)
+                at = at[at + width <= words.offsets[row_of[at] + 1]]
+                spelled = [words.spelled(at + step) for step in range(width)]
+                passage = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string()))
+                first, key = at - words.offsets[row_of[at]], grams[at].view(np.int64)
+                yield [ids.take(row_of[at]), passage, key, first, first + width]
+
+    return summarize(rows, listed, "id string, passage string, key long, first long, end long")
+
+
+def _normalized(texts: pa.Array) -> pa.Array:
     data, offsets = utf8_bytes(texts)
-    return Words.of(as_texts(_BLANKED[data], offsets))
-
+    return as_texts(np.frombuffer(data.tobytes().translate(_BLANKED), np.uint8), offsets)
 
-def _as_symbols(codes: np.ndarray) -> str:
-    """One character per word; code -1, a word that no item has, becomes U+0000."""
-    return (codes + 1).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
-
-def _merged(hits: list[tuple[int, int]]) -> list[list[int]]:
+def _result(text: str, hits: list[list[int]], item_ids: Iterable[str | None]) -> tuple:
     runs: list[list[int]] = []
     for first, end in sorted(hits):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([first, end])
-    return runs
-
-
-def _located(runs: list[list[int]], text: pa.Scalar) -> list[tuple[int, int, int, int]]:
-    if not runs:
-        return []
-    places = np.fromiter(map(re.Match.span, _WORD.finditer(text.as_py())), (np.int64, 2))
-    return [(first, end, places[first, 0], places[end - 1, 1]) for first, end in runs]
+    places = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (np.int64, 2))
+    spans = [(first, end, places[first, 0], places[end - 1, 1]) for first, end in runs]
+    n_hit = sum(end - first for first, end in runs)
+    return len(places), n_hit, sorted(set(item_ids) - {None}), spans

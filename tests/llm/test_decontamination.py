@@ -5,9 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from crewledger.llm.automaton import Automaton
 from crewledger.llm.decontamination import find_contamination
+from tests.helpers import plan_of, written_plans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
@@ -30,7 +33,7 @@ def found_by_hand(text, items, window):
     return len(words), len(hit), sorted(str(owner) for owner in owners - {None})
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 250], ids=["one automaton", "in parts"])
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 250], ids=["one automaton", "joined"])
 def test_hits_equal_those_of_a_direct_search(spark, automaton_bytes):
     draw = random.Random(1)
 
@@ -64,3 +67,34 @@ def test_empty_tables_give_no_hits(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert find_contamination(docs, benchmark).first()[2:] == (2, 0, [], [])
     assert find_contamination(docs.limit(0), benchmark).collect() == []
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 70])
+def test_the_automaton_finds_every_occurrence_and_its_sequences(window):
+    draw = random.Random(window)
+    sequences = [tuple(draw.choices(range(3), k=draw.choice([0, 3, 4, 9, 80]))) for _ in range(25)]
+    owners = defaultdict(set)
+    for number, sequence in enumerate(sequences):
+        for start in range(max(len(sequence) - window + 1, bool(sequence))):
+            owners[sequence[start : start + window]].add(number)
+    parts = draw.choices([*sequences, (-1,), (0,), (1, 2)], k=60)
+    text = sum((part[draw.randint(0, 1) :] for part in parts), ())
+    spans = {(at, at + n) for n in set(map(len, owners)) for at in range(len(text) - n + 1)}
+
+    offsets = np.cumsum([0, *map(len, sequences)])
+    automaton = Automaton(np.array(sum(sequences, ())), offsets, window)
+    found = sorted(zip(*automaton.matches(np.array(text))))
+    assert [(first, end, set(automaton.sequences_of([state]))) for first, end, state in found] == [
+        (a, b, owners[text[a:b]]) for a, b in sorted(spans) if text[a:b] in owners
+    ]
+
+
+def test_a_large_benchmark_takes_one_scan_and_no_copy(spark):
+    words = "transform(sequence(0, 99), n -> concat('w', pmod(xxhash64(id, n), 50000)))"
+    benchmark = spark.range(9000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    quotes = [f"so {row.text}" for row in benchmark.where("item_id IN (7, 8999)").collect()]
+    with written_plans() as written:
+        found = find_contamination(documents(spark, [*quotes, "w1 w2"]), benchmark)
+    assert not written and plan_of(found).count("ArrowEvalPython") == 1
+    hits = [(row.n_hit, row.item_ids) for row in by_id(found)]
+    assert hits == [(100, ["7"]), (100, ["8999"]), (0, [])]
