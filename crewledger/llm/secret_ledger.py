@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.llm.batches import unused_name
 from crewledger.llm.bloom import BloomFilter, sparse_lookup
 from crewledger.operators.frames import named
 from crewledger.sources.literals import literal_rows
@@ -57,15 +58,15 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
-# Secrets that their own format gives away.
+# Secrets that their own format gives away. A key that lacks its last line runs to the text's end.
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]{0,16384}(-----END [A-Z ]{1,32}-----)?",
+        r"(?s)-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----.*?(?:-----END [A-Z0-9 ]++-----|\z)",
     ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("prefixed_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
-    Rule("url_password", r"://[^\s/:@]{1,256}+:[^\s/@]{3,256}+@"),
+    Rule("url_password", r"://[^\s/:@]*+:[^\s/]+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
@@ -90,18 +91,20 @@ class BlobLedger:
 
         The other columns, such as path and revision, are the caller's own. Spans count code points,
         exclude their end, and are ordered by start and then as the rules are. A null text is the
-        empty blob and has none. The ledger holds positions only, never a secret.
+        empty blob and has none. Texts and secrets may be of any length. The ledger holds positions
+        only, never a secret.
         """
         rules = list(dict.fromkeys(rules))
         if not rules:
             raise ValueError("a scan needs at least one rule")
         content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-        addressed = versions.withColumn(_BLOB, F.unhex(F.sha2(content, 256)))
-        self._record(addressed.select(_BLOB, content.alias("text")), rules)
-        found = materialize(self._secrets(rules), "secrets")
+        blob = unused_name(versions, _BLOB)
+        addressed = versions.withColumn(blob, F.unhex(F.sha2(content, 256)))
+        self._record(addressed.select(F.col(blob).alias(_BLOB), content.alias("text")), rules)
+        found = materialize(self._secrets(rules).withColumnRenamed(_BLOB, blob), "secrets")
         none = F.array().cast(found.schema["secrets"].dataType)
-        rows = sparse_lookup(addressed.drop("secrets"), found, _BLOB)
-        return rows.withColumn("secrets", F.coalesce("secrets", none)).drop(_BLOB)
+        rows = sparse_lookup(addressed.drop("secrets"), found, blob)
+        return rows.withColumn("secrets", F.coalesce("secrets", none)).drop(blob)
 
     def _record(self, blobs: DataFrame, rules: Sequence[Rule]) -> None:
         """Only addresses meet the ledger; a text is shuffled only if it is likely to be unseen."""
