@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,14 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.batches import SLICE_BYTES, annotate, summarize, text_or_empty
 from crewledger.llm.words import Words, byte_grams, offsets_of, owners, ranges, run_sums
+from crewledger.operators.frames import total
+from crewledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _ORDERS = (2, 3, 4)
-_MOST_BITS = 18
+_BITS = 18
+_CELL_BYTES = 12
+_LABELS_AT_ONCE = 16
 _SPAN_WORDS = 4
 _EM_STEPS = 30
 _SETTLED = 1e-3
@@ -35,48 +40,58 @@ _SCHEMA = (
 )
 
 
+class Gains(NamedTuple):
+    """A language's log-probabilities of hashed n-grams, less those under uniformity."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+    unseen: float
+
+    @classmethod
+    def of(cls, buckets: np.ndarray, counts: np.ndarray) -> Gains:
+        """Witten-Bell smoothing: uniformity weighs as much as the kinds of n-gram seen."""
+        kinds, weight = len(counts), counts.sum() + len(counts)
+        values = np.log((counts * (1 << _BITS) + kinds) / weight).astype(np.float32)
+        return cls(buckets, values, float(np.log(kinds / weight)))
+
+    def by_bucket(self) -> np.ndarray:
+        """The gain of every bucket, seen or not."""
+        gains = np.full(1 << _BITS, self.unseen, np.float32)
+        gains[self.buckets] = self.values
+        return gains
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``gains[language, bucket]``: the log-probability of an n-gram, less that under uniformity."""
+    """The languages in text order, and the gains of each."""
 
     languages: list[str]
-    gains: np.ndarray
+    gains: list[Gains]
 
 
 def learn_languages(
-    docs: DataFrame, text: str = "text", label: str = "lang", model_bytes: int = 32 << 20
+    docs: DataFrame, text: str = "text", label: str = "lang", model_bytes: int = 256 << 20
 ) -> LanguageModel:
-    """Count the n-grams of every row that has a label.
+    """Count the n-grams of every whole text that has a label.
 
-    N-grams are hashed into as many buckets as keep the model within ``model_bytes``. Labels whose
-    texts hold no letters are not learned, so an empty table gives a model of no languages.
+    A language keeps only the buckets that it has filled, so a stray label costs little and changes
+    no other language. Counts of over ``model_bytes`` raise ``ValueError`` before any is collected.
+    Labels whose texts hold no letters are not learned, so an empty table gives no languages.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), text_or_empty(text)).dropna()
-    labels = sorted(row.label for row in labelled.select("label").distinct().collect())
-    bits = int(np.clip(np.log2(model_bytes / 4 / max(len(labels), 1)), 1, _MOST_BITS))
-
-    def count(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
-        totals = defaultdict(lambda: np.zeros(1 << bits))
-        for names, texts in slices:
-            for name in names.unique():
-                words = _lettered_words(texts.filter(pc.equal(names, name)))
-                for buckets, offsets in _grams(words, bits):
-                    weights = np.repeat(words.frequencies(), np.diff(offsets))
-                    totals[name.as_py()] += np.bincount(buckets, weights, 1 << bits)
-        for name, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield [(labels.index(name) << bits) + seen, total[seen]]
-
-    partial = summarize(labelled, count, "cell long, n double")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(labels), 1 << bits))
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    learned = np.flatnonzero(counts.any(axis=1))
-    counts = counts[learned]
-    # Witten-Bell smoothing: the uniform distribution weighs as much as the kinds of n-gram seen.
-    kinds = np.count_nonzero(counts, axis=1, keepdims=True)
-    gains = np.log((counts * (1 << bits) + kinds) / (counts.sum(axis=1, keepdims=True) + kinds))
-    return LanguageModel([labels[i] for i in learned], gains.astype(np.float32))
+    partial = summarize(labelled, _count_grams, "label string, bucket int, n double")
+    cells = partial.groupBy("label", "bucket").agg(F.sum("n").alias("n")).groupBy("label")
+    cells = materialize(cells.agg(F.collect_list(F.struct("bucket", "n")).alias("cells")), "grams")
+    size = F.octet_length("label") + _CELL_BYTES * F.size("cells")
+    n_labels, n_bytes = cells.agg(F.count("*"), total(size)).first()
+    if n_bytes > model_bytes:
+        raise ValueError(
+            f"the counts of {n_labels} labels take {n_bytes} bytes; "
+            f"clean the column {label} or raise model_bytes"
+        )
+    labels, counts = cells.toArrow().sort_by("label").columns
+    gains = [Gains.of(*(field.to_numpy() for field in one.values.flatten())) for one in counts]
+    return LanguageModel(labels.to_pylist(), gains)
 
 
 def identify_languages(
@@ -89,7 +104,8 @@ def identify_languages(
     ``known_share`` the share of all learned languages. A tie goes to the first label in text order.
 
     A text that is null or has no letter is ``und`` with score and known share 0. Under a model of
-    no languages every text is ``und``, and one with letters has a null known share.
+    no languages every text is ``und``, and one with letters has a null known share. Every span
+    counts, however long the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = SLICE_BYTES * 8 // max(len(model.languages), 8)
@@ -100,6 +116,26 @@ def identify_languages(
     return annotate(docs, [text_or_empty(text)], identify, _SCHEMA, slice_bytes)
 
 
+def _count_grams(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
+    totals = defaultdict(lambda: np.zeros(1 << _BITS))
+
+    def flushed() -> Iterator[list]:
+        while totals:
+            name, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            yield [pa.repeat(name, len(seen)), seen, counts[seen]]
+
+    for names, texts in slices:
+        for name in names.unique():
+            words = _lettered_words(texts.filter(pc.equal(names, name)))
+            for buckets, offsets in _grams(words):
+                weights = np.repeat(words.frequencies(), np.diff(offsets))
+                totals[name.as_py()] += np.bincount(buckets, weights, 1 << _BITS)
+            if len(totals) > _LABELS_AT_ONCE:
+                yield from flushed()
+    yield from flushed()
+
+
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list[tuple]:
     words = _lettered_words(texts)
     results = [(UNDETERMINED, 0.0, None if count else 0.0, []) for count in words.counts]
@@ -177,10 +213,11 @@ class _Spans:
 
 def _span_log_likelihoods(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """By component and span, relative to the span's best; and each text's number of spans."""
-    bits = model.gains.shape[1].bit_length() - 1
     by_word = np.zeros((len(model.languages) + 1, len(words.distinct)), np.float32)
-    for buckets, offsets in _grams(words, bits):
-        by_word[:-1] += run_sums(model.gains.take(buckets, axis=1), offsets) / len(_ORDERS)
+    grams = list(_grams(words))
+    for row, gains in zip(by_word, map(Gains.by_bucket, model.gains)):
+        for buckets, offsets in grams:
+            row += run_sums(gains.take(buckets), offsets) / len(_ORDERS)
     counts = -(-words.counts // _SPAN_WORDS)
     starts = words.offsets[owners(counts)] + _SPAN_WORDS * ranges(np.zeros_like(counts), counts)
     by_span = run_sums(by_word.take(words.codes, axis=1), np.append(starts, len(words.codes)))
@@ -192,7 +229,7 @@ def _lettered_words(texts: pa.Array) -> Words:
     return words.only(np.asarray(pc.match_substring_regex(words.distinct, r"\pL")))
 
 
-def _grams(words: Words, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lowered = pc.utf8_lower(words.distinct).cast(pa.string())
     padded = pc.binary_join_element_wise("", lowered, "", " ")
-    return (byte_grams(padded, order, bits) for order in _ORDERS)
+    return (byte_grams(padded, order, _BITS) for order in _ORDERS)

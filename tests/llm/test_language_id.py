@@ -1,10 +1,14 @@
 """Language mixtures on held-out texts in invented languages."""
 
 import random
+from math import exp
 
+import numpy as np
+import pyarrow
 import pytest
 
 from crewledger.llm.language_id import identify_languages, learn_languages
+from crewledger.llm.words import byte_grams
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
 
@@ -52,3 +56,31 @@ def test_nothing_learned_means_nothing_determined(spark):
     assert identify_languages(nothing, model).collect() == []
     rows = by_id(identify_languages(documents(spark, ["word", "1"]), model))
     assert [(row.lang_pred, row.known_share) for row in rows] == [("und", None), ("und", 0)]
+
+
+def test_proportions_equal_those_of_a_plain_loop(spark, model):
+    draw, gains = random.Random(4), [one.by_bucket() for one in model.gains]
+    words = " ".join(prose(draw, 7, draw.choice(model.languages)) for _ in range(40)).split()
+
+    def likelihoods(span):
+        spaced = pyarrow.array([f" {word} " for word in span])
+        grams = [bucket for order in (2, 3, 4) for bucket in byte_grams(spaced, order, 18)[0]]
+        logs = [sum(float(language[bucket]) for bucket in grams) / 3 for language in gains]
+        return [exp(one - max(logs)) for one in logs]
+
+    spans, shares = [likelihoods(words[at : at + 4]) for at in range(0, len(words), 4)], [1 / 3] * 3
+    for _ in range(200):
+        joint = [[share * value for share, value in zip(shares, span)] for span in spans]
+        shares = [sum(one[k] / sum(one) for one in joint) / len(spans) for k in range(3)]
+    found = identify_languages(documents(spark, [" ".join(words)]), model, penalty=60.0).first()
+    assert dict(found.languages) == pytest.approx(dict(zip(model.languages, shares)), abs=0.003)
+
+
+def test_stray_labels_change_no_language_and_too_many_are_refused(spark):
+    texts, strays = [prose(random.Random(5), 500)], [f"stray {n}" for n in range(1000)]
+    dirty = documents(spark, texts + strays, lang=["north", *strays])
+    alone, crowded = learn_languages(dirty.where("lang = 'north'")), learn_languages(dirty)
+    assert np.array_equal(alone.gains[0].by_bucket(), crowded.gains[0].by_bucket())
+    assert identify_languages(documents(spark, texts), crowded).first().lang_pred == "north"
+    with pytest.raises(ValueError, match="1001 labels"):
+        learn_languages(dirty, model_bytes=100_000)
