@@ -1,31 +1,36 @@
 """Merkle trees over the paragraphs and sections of texts.
 
-Equal roots mean equal texts. Where roots differ, only the sections whose hashes differ are opened,
-and their paragraphs locate the edits. A paragraph is a line with its line end. A section ends at an
-empty line, or where a paragraph's hash says so, so that an edit does not shift later sections.
+Equal roots mean equal texts. Where roots differ, only the branches whose hashes differ are opened,
+and their leaves locate the edits. A paragraph is a line with its line end. A section ends at an
+empty line, or where a paragraph's hash says so. A paragraph is cut into leaves of about fifty
+characters, where the last few say so. Thus an edit shifts no later section or leaf.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.llm.batches import annotate, text_or_empty
+from crewledger.operators.frames import named
 
-_PARAGRAPH = re.compile(r"[^\n]+\n?|\n")
 _MEAN_SECTION_PARAGRAPHS = 8
+_CUT_CONTEXT = 4
+_CUT_BITS = 5
+_SHORTEST_LEAF = 8
 _TREE = (
     "struct<root: binary, sections: array<binary>, section_bounds: array<int>, "
-    "paragraphs: array<binary>, paragraph_bounds: array<int>>"
+    "paragraphs: array<binary>, paragraph_bounds: array<int>, "
+    "leaves: array<binary>, leaf_bounds: array<int>>"
 )
 _SPANS = "array<struct<start: long, end: long>>"
 _COMPARISON = f"struct<fingerprint: string, likeness: double, removed: {_SPANS}, added: {_SPANS}>"
@@ -34,7 +39,8 @@ _COMPARISON = f"struct<fingerprint: string, likeness: double, removed: {_SPANS},
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the ``tree``, which can stand in for the text in ``compare``, and its root in hex.
 
-    A null text has the ``fingerprint`` of the empty one, a tree without sections.
+    A null text has the ``fingerprint`` of the empty one, a tree without sections. A text of any
+    length is hashed whole, and its tree takes under half its size.
     """
 
     def fingerprinted(texts: pa.Array) -> list:
@@ -49,8 +55,8 @@ def compare(rows: DataFrame, base: str, others: Mapping[str, str]) -> DataFrame:
 
     The columns hold texts or stored trees; null is the empty text. A comparison has the other
     ``fingerprint``, the code point spans ``removed`` from the base and ``added`` in the other, and
-    ``likeness``, the share of both texts in paragraphs that they have in common: 1 for equal texts,
-    even empty ones. A repeated paragraph matches from the front, and a moved one is not an edit.
+    ``likeness``, the share of both texts in leaves that they have in common: 1 for equal texts,
+    even empty ones. A repeated leaf matches from the front, and a moved one is not an edit.
     """
 
     def source(name: str) -> Column:
@@ -66,63 +72,104 @@ def compare(rows: DataFrame, base: str, others: Mapping[str, str]) -> DataFrame:
     return annotate(rows, [source(name) for name in (base, *others.values())], compared, schema)
 
 
+def edit_report(docs: DataFrame) -> DataFrame:
+    """Per ``doc_id``, how near its ``text`` is to its ``edited_text``, and where the edit begins.
+
+    The likeness to ``next_text``, an unrelated document, is the yardstick.
+    """
+    return compare(docs, "text", {"edit": "edited_text", "next": "next_text"}).select(
+        "doc_id",
+        *named(
+            n_chars=F.length(text_or_empty("text")).cast("long"),
+            edited_sha256=F.sha2(text_or_empty("edited_text"), 256),
+            fingerprint=F.col("fingerprint"),
+            edited_fingerprint=F.col("edit.fingerprint"),
+            near_edited=F.col("edit.likeness"),
+            near_next=F.col("next.likeness"),
+            edit_located_from=F.get("edit.removed.start", 0),
+        ),
+    )
+
+
 class _Tree(NamedTuple):
-    """Section bounds count paragraphs, and paragraph bounds count code points."""
+    """Section bounds count paragraphs, paragraph bounds leaves, and leaf bounds code points."""
 
     root: bytes
     sections: list[bytes]
     section_bounds: list[int]
     paragraphs: list[bytes]
     paragraph_bounds: list[int]
+    leaves: list[bytes]
+    leaf_bounds: list[int]
 
     @classmethod
     def of(cls, text: str) -> _Tree:
-        texts = _PARAGRAPH.findall(text)
-        leaves = [_digest(b"paragraph", paragraph.encode()) for paragraph in texts]
+        lines, cuts = _line_and_leaf_bounds(text)
+        leaves = [_digest(b"leaf", text[a:b].encode()) for a, b in pairwise(cuts.tolist())]
+        firsts = cuts.searchsorted(lines).tolist()
+        paragraphs = [_digest(b"paragraph", b"".join(leaves[a:b])) for a, b in pairwise(firsts)]
         bounds = [0] + [
             end
-            for end, (paragraph, leaf) in enumerate(zip(texts, leaves), 1)
-            if end == len(texts) or paragraph.isspace() or leaf[0] % _MEAN_SECTION_PARAGRAPHS == 0
+            for end, ((a, b), digest) in enumerate(zip(pairwise(lines.tolist()), paragraphs), 1)
+            if b == len(text) or text[a:b].isspace() or digest[0] % _MEAN_SECTION_PARAGRAPHS == 0
         ]
-        sections = [_digest(b"section", b"".join(leaves[a:b])) for a, b in pairwise(bounds)]
+        sections = [_digest(b"section", b"".join(paragraphs[a:b])) for a, b in pairwise(bounds)]
         root = _digest(b"document", b"".join(sections))
-        return cls(root, sections, bounds, leaves, list(accumulate(map(len, texts), initial=0)))
+        return cls(root, sections, bounds, paragraphs, firsts, leaves, cuts.tolist())
 
     def compare(self, other: _Tree) -> tuple:
         if self.root == other.root:
             return other.root.hex(), 1.0, [], []
-        own, others = self._opened(other), other._opened(self)
-        removed = self._spans(_unmatched(own, list(others.values())))
-        added = other._spans(_unmatched(others, list(own.values())))
+        own, others = range(len(self.sections)), range(len(other.sections))
+        for (ours, our_bounds), (theirs, their_bounds) in zip(self._levels, other._levels):
+            removed = _spans(our_bounds, _unmatched(ours, own, (theirs[n] for n in others)))
+            added = _spans(their_bounds, _unmatched(theirs, others, (ours[n] for n in own)))
+            if ours is not self.leaves:
+                own, others = ([n for span in it for n in range(*span)] for it in (removed, added))
         edited = sum(end - start for start, end in removed + added)
-        likeness = 1 - edited / (self.paragraph_bounds[-1] + other.paragraph_bounds[-1])
+        likeness = 1 - edited / (self.leaf_bounds[-1] + other.leaf_bounds[-1])
         return other.root.hex(), likeness, removed, added
 
-    def _opened(self, other: _Tree) -> dict[int, bytes]:
-        """The paragraphs, by number, of the sections that the other tree lacks."""
-        return {
-            number: self.paragraphs[number]
-            for section in _unmatched(dict(enumerate(self.sections)), other.sections)
-            for number in range(*self.section_bounds[section : section + 2])
-        }
-
-    def _spans(self, numbers: Iterator[int]) -> list[tuple[int, int]]:
-        spans: list[tuple[int, int]] = []
-        for number in numbers:
-            start, end = self.paragraph_bounds[number : number + 2]
-            spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
-        return spans
-
-
-def _unmatched(own: Mapping[int, bytes], others: Sequence[bytes]) -> Iterator[int]:
+    @property
+    def _levels(self) -> Iterator[tuple[list[bytes], list[int]]]:
+        return zip(self[1::2], self[2::2])
+
+
+def _line_and_leaf_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A cut depends only on the few characters around it, and never on another line."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    is_bound = np.append(True, points == ord("\n"))
+    is_bound[-1] = True
+    lines = np.flatnonzero(is_bound)
+    rolled = np.zeros(max(len(points) - _CUT_CONTEXT, 0), np.uint32)
+    for step in range(_CUT_CONTEXT):
+        rolled = (rolled + points[step : step + len(rolled)]) * np.uint32(0x9E3779B1)
+    offers = np.flatnonzero(rolled >> (32 - _CUT_BITS) == 1) + _CUT_CONTEXT
+    offers = offers[offers - lines[lines.searchsorted(offers, "right") - 1] >= _CUT_CONTEXT]
+    cuts = np.sort(np.append(lines, offers))
+    is_wide = cuts[1:] - cuts[:-1] >= _SHORTEST_LEAF
+    is_bound[cuts[1:-1][is_wide[1:] & is_wide[:-1]]] = True
+    return lines, np.flatnonzero(is_bound)
+
+
+def _unmatched(digests: list[bytes], opened: Iterable[int], others: Iterable[bytes]) -> Iterator:
     available = Counter(others)
-    for number, digest in own.items():
-        if available.get(digest):
-            available[digest] -= 1
+    for number in opened:
+        if available.get(digests[number]):
+            available[digests[number]] -= 1
         else:
             yield number
 
 
+def _spans(bounds: list[int], numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """What these nodes cover on the level below, with neighbours joined."""
+    spans: list[tuple[int, int]] = []
+    for number in numbers:
+        start, end = bounds[number : number + 2]
+        spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
+    return spans
+
+
 def _trees(column: pa.Array) -> list[_Tree]:
     values = column.to_pylist()
     return [_Tree(**one) if isinstance(one, dict) else _Tree.of(one or "") for one in values]

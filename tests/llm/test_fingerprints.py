@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
-from crewledger.llm.fingerprints import compare, fingerprint
+from crewledger.llm.fingerprints import compare, edit_report, fingerprint
+from crewledger.llm.neighbours import with_next_text
+from tests.helpers import in_order
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -39,3 +41,25 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     common = ["".join((Counter(a) & Counter(b)).elements()) for a, b in pairs]
     shares = [2 * len(both) / len("".join(a + b)) for both, (a, b) in zip(common, pairs)]
     assert [row.it.likeness for row in rows] == pytest.approx([*shares, 1.0, 0.0])
+
+
+def test_an_edit_inside_one_long_line_is_located_closely(spark):
+    line = prose(random.Random(3), 20_000)
+    edits = [f"{line[:60_000]}😀{line[60_010:]}", f"Dear {line}", line[: len(line) // 2]]
+    docs = documents(spark, [line] * 3, edited_text=edits, next_text=[line, "other", None])
+    inside, shifted, halved = by_id(edit_report(docs))
+    assert 59_700 < inside.edit_located_from <= 60_000 and shifted.edit_located_from == 0
+    assert 0.99 < inside.near_edited < 1 and 0.99 < shifted.near_edited < 1
+    assert halved.near_edited == pytest.approx(2 / 3, abs=0.01)
+    assert [row.near_next for row in (inside, shifted, halved)] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("size", [0, 1, 300])
+def test_each_document_is_paired_with_the_next_and_the_last_with_the_first(spark, size):
+    draw = random.Random(4)
+    ids = [draw.choice([None, 7, draw.randint(-(10**15), 10**15)]) for _ in range(size)]
+    texts = draw.choices(ODD_TEXTS, k=size)
+    rows = sorted((one is not None, one, text or "") for one, text in zip(ids, texts))
+    expected = [(*row[1:], after[2]) for row, after in zip(rows, rows[1:] + rows[:1])]
+    paired = with_next_text(documents(spark, texts, doc_id=ids))
+    assert in_order(paired.collect()) == in_order(expected)
