@@ -64,24 +64,30 @@ def train_classifier(
     cost: float = 1.0,
     sample_rows: int = 20_000,
     sample_bytes: int = 16 << 20,
+    sample_text_bytes: int = 1 << 20,
 ) -> QualityModel:
     """Learn from the rows whose label is 1 (good) or 0 (poor); others are ignored.
 
     Counts and calibration cover all rows. The support vector machine is fitted in one task, on a
-    random sample of at most ``sample_rows`` rows and ``sample_bytes`` of text. A repeated text
-    counts once per label, and a null text is empty. With no rows, every score is 0.5.
+    random sample of at most ``sample_rows`` rows and ``sample_bytes`` of text. So that no one
+    text crowds out the others, one of over ``sample_text_bytes`` is counted but not sampled. A
+    repeated text counts once per label, and a null text is empty. With no rows, every score is 0.5.
     """
     rows = examples.select(text_or_empty(text), F.col(label).cast("int")).toDF("text", "label")
     rows = rows.where(F.col("label").isin(0, 1)).withColumn("draw", F.xxhash64("text", "label"))
     rows = materialize(rows.dropDuplicates(["draw"]), "quality-examples")
     calibrates = F.pmod("draw", _CALIBRATION_FOLDS) == 0
     ratios = _log_count_ratios(rows.where(~calibrates))
-    sample = _bounded_sample(rows.where(~calibrates), sample_rows, sample_bytes)
+    eligible = rows.where(~calibrates & (F.octet_length("text") <= sample_text_bytes))
+    sample = _bounded_sample(eligible, sample_rows, sample_bytes)
     return _calibrated(_fit(sample, ratios, cost), rows.where(calibrates))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1. A null or empty text is scored by the bias."""
+    """Add ``score``, the probability of label 1, from the whole text however long it is.
+
+    A null or empty text is scored by the bias.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(texts: pa.Array) -> list:
@@ -171,8 +177,7 @@ def _log_count_ratios(rows: DataFrame) -> np.ndarray:
 
 
 def _bounded_sample(rows: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
-    """The rows with the lowest draws, within both bounds. No one text may crowd out the others."""
-    rows = rows.where(F.octet_length("text") <= most_bytes // 16)
+    """The rows with the lowest draws, within both bounds."""
     lowest = rows.select("draw", F.octet_length("text")).orderBy("draw").limit(most_rows).toArrow()
     draws = lowest[0].to_numpy()[np.cumsum(lowest[1].to_numpy()) <= most_bytes]
     return rows.where(F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False))

@@ -4,12 +4,15 @@ The poor texts are deliberately corrupted copies of made-up prose.
 """
 
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow
 import pytest
 
+from crewledger.llm import quality
 from crewledger.llm.quality import dual_coordinate_descent, score_quality, train_classifier
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 CORRUPTIONS = [
     lambda text: text.replace(" ", " | "),
@@ -57,3 +60,30 @@ def test_too_few_kinds_of_label_still_give_scores(spark, label, low, high):
     model = train_classifier(docs)
     assert low <= by_id(score_quality(docs, model))[-1].score <= high
     assert score_quality(docs.limit(0), model).collect() == []
+
+
+def features_by_hand(text):
+    def grams(kind, symbols, order):
+        return {(kind, *symbols[at : at + order]) for at in range(len(symbols) - order + 1)}
+
+    words = words_of(text)
+    recent = [words[max(at - 8, 0) : at][::-1] for at in range(len(words))]
+    ago = [past.index(word) + 1 if word in past else 0 for word, past in zip(words, recent)]
+    found = grams("word", words, 1) | grams("word", words, 2) | grams("byte", text.encode(), 3)
+    for order in range(3, 7):
+        found |= grams("ago", ago, order) | grams("again", list(map(bool, ago)), order)
+    return found
+
+
+def test_texts_share_as_many_features_as_a_plain_loop_finds():
+    texts = ["", "a", "A b a b a B c", "a b c d e f g h i a b", "b a b é😀 é😀", "c d e f g"]
+    features, offsets = quality._indicators(pyarrow.array(texts))
+    hashed, plain = map(set, np.split(features, offsets[1:-1])), map(features_by_hand, texts)
+    for (a, plain_a), (b, plain_b) in product(zip(hashed, plain), repeat=2):
+        assert len(a & b) == len(plain_a & plain_b)
+
+
+def test_the_longest_sampled_text_is_a_setting(spark):
+    texts, labels = labelled(3, 20)
+    model = train_classifier(documents(spark, texts, label=labels), sample_text_bytes=10)
+    assert model.ratios.any() and not model.weights.any()
