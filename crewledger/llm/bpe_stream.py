@@ -34,7 +34,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", packed: bool = F
 
     ``ids`` is an array of integers, or with ``packed`` a binary value ready for a training shard.
     A special string in a text is its special token, and none is added. A null or empty text has
-    no tokens.
+    no tokens. The transducer's memory is constant for texts of any length, with one exception: a
+    tokenizer that normalises may reorder combining marks, so an unbroken run of them is held whole.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(Vocabulary.load(tokenizer)))
 
@@ -190,7 +191,9 @@ class _EncodingStream:
 
     def _ordinary(self, text: str, is_last: bool) -> bytes:
         text = self.unnormalized + text
-        certain = len(text) if is_last else _last_starter(text)
+        certain = len(text)
+        if not is_last and not self.vocabulary.keeps_spaces:
+            certain = _last_starter(text, len(self.unnormalized))
         self.unnormalized = text[certain:]
         pieces = self._cut(self.uncut + self.vocabulary.normalize(text[:certain]), is_last)
         continued = b""
@@ -228,9 +231,9 @@ class _EncodingStream:
         return _pack(stable)
 
 
-def _last_starter(text: str) -> int:
-    """The last position whose character cannot combine with the one before it, or 0."""
-    for position in range(len(text) - 1, 0, -1):
+def _last_starter(text: str, first: int) -> int:
+    """The last position from ``first`` whose character cannot combine with the one before, or 0."""
+    for position in reversed(range(first, len(text))):
         character = text[position]
         is_conjoining_hangul = "\u1160" <= character <= "\u11ff"
         if not is_conjoining_hangul and not unicodedata.category(character).startswith("M"):

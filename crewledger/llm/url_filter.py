@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.llm.batches import unused_name
 from crewledger.llm.bloom import FILTER_BYTES, BloomFilter, sparse_lookup
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize
@@ -35,7 +36,8 @@ def judge_urls(
     its canonical URL is that of a ``url`` in ``blocked_urls``, and is otherwise allowed.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Rules without a
-    host or verdict are ignored, a null path is empty, and repeated entries count once.
+    host or verdict are ignored, a null path is empty, and repeated entries count once. A very long
+    URL is judged like any other, and has no more candidates than a short one.
     """
     listed = materialize(_listed(rules, blocked_urls), "url-list")
     urls = pages.select(F.col(url).cast("string").alias(_URL))
@@ -48,10 +50,12 @@ def judge_urls(
     best = hits.where(F.col("verdict").isNotNull()).groupBy(_URL).agg(F.max(precedence).alias("it"))
     decided = materialize(best.select(_URL, "it.rule", "it.verdict"), "url-verdicts")
 
-    keyed = pages.withColumn(_URL, F.col(url).cast("string")).drop("rule", "verdict")
+    key = unused_name(pages, _URL)
+    keyed = pages.withColumn(key, F.col(url).cast("string")).drop("rule", "verdict")
     verdict = F.coalesce("verdict", F.lit("allow"))
-    added = {"host": url_host(F.col(_URL)), "path": url_path(F.col(_URL)), "verdict": verdict}
-    return sparse_lookup(keyed, decided, _URL).withColumns(added).drop(_URL)
+    added = {"host": url_host(F.col(key)), "path": url_path(F.col(key)), "verdict": verdict}
+    judged = sparse_lookup(keyed, decided.withColumnRenamed(_URL, key), key)
+    return judged.withColumns(added).drop(key)
 
 
 def url_host(url: Column) -> Column:

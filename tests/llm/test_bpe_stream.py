@@ -3,6 +3,8 @@
 import itertools
 import json
 import random
+import unicodedata
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -93,3 +95,10 @@ def test_words_can_be_restored_and_bad_ids_are_skipped(spark):
     decoded = decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"), path, readable=True)
     whole, nothing, cut_short = [row.decoded for row in by_id(decoded)]
     assert (whole, nothing) == ("naïve 日本 ", "") and cut_short.endswith("�")
+
+
+def test_a_long_run_of_combining_marks_is_not_scanned_again_and_again(codec, library):
+    text = "e" + "\u0301\u0323" * 2000 + " end"
+    with patch("unicodedata.category", wraps=unicodedata.category) as looked_at:
+        assert list(streamed(codec, text, 50)) == library.encode(text, add_special_tokens=False).ids
+    assert looked_at.call_count <= len(text)

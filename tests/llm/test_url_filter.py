@@ -79,3 +79,10 @@ def test_the_filter_passes_all_members_and_few_others(spark):
     bloom = BloomFilter(spark.range(5000), "id")
     possible, absent = bloom.split(spark.range(100_000).select(F.col("id").cast("int")), "id")
     assert absent.agg(F.min("id")).first()[0] >= 5000 and possible.count() < 5300
+
+
+def test_very_long_urls_are_judged_and_the_callers_columns_stay(spark):
+    urls = [f"http://{'a.' * 200_000}shop.test/{part}/{'b/' * 200_000}" for part in ("en", "de")]
+    pages = spark.createDataFrame(zip(urls, ["block", "allow"]), "url string, _judged_url string")
+    judged = judge_urls(pages, rules_of(spark, RULES), pages.limit(0))
+    assert rows_of(judged, "_judged_url", "verdict") == [("allow",) * 2, ("block",) * 2]
