@@ -1,12 +1,15 @@
 """From raw documents to token ids: language filter, near-dedup, decontamination, redaction, BPE.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given, and an empty table for an empty one.
+but the last return the columns that they were given, and an empty table for an empty one. Each
+reads texts of any length whole.
 
 ``python corpus_pipeline.py DATA TARGET`` keeps every stage's result, and resumes after a stop.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,35 +18,47 @@ from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
 from crewledger.llm import bpe_stream
 from crewledger.llm.corpus_queries import WORD_TOKENIZER, read_table
 from crewledger.llm.decontamination import find_contamination
-from crewledger.llm.language_id import identify_languages, learn_languages
+from crewledger.llm.language_id import LanguageModel, identify_languages, learn_languages
 from crewledger.llm.near_duplicates import drop_near_duplicates
 from crewledger.llm.secret_ledger import BlobLedger, redact
 from crewledger.llm.vocabulary import tokenizer_path
 from crewledger.session import start_session
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows
-from crewledger.sources.scratch import materialize, scratch_folder
+from crewledger.sources.scratch import materialize_in_turn, scratch_folder
 from crewledger.sources.table import Table
 
 LEAST_KNOWN_SHARE = 0.5
 _REPORT = declare(stage=STRING, rows_in=BIGINT, rows_out=BIGINT, reused=BOOLEAN, folder=STRING)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents of which at least half is in the languages that ``lang`` labels.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    languages: Collection[str] | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Keep documents of which at least half is in the ``languages``, by default all learned ones.
 
-    Texts that are null or have no letter go. A document without a label is judged like any other,
-    and if none has a label, all with letters stay. Repeated rows stay or go together.
+    The text decides, never the row's label. Without a ``model``, one is learned from the labels in
+    ``lang``. Texts that are null or have no letter go. If no language is learned or asked for, all
+    with letters stay. Repeated rows stay or go together.
     """
-    judged = identify_languages(_wrapped(docs), learn_languages(docs))
-    return judged.where(F.coalesce("known_share", F.lit(1.0)) >= LEAST_KNOWN_SHARE).select("doc.*")
+    judged = identify_languages(_wrapped(docs), model or learn_languages(docs))
+    share = F.coalesce("known_share", F.lit(1.0))
+    if languages is not None:
+        wanted = F.filter("languages", lambda part: part["lang"].isin(*languages))
+        share = F.aggregate(wanted["share"], F.lit(0.0), lambda a, b: a + b)
+    return judged.where(share >= LEAST_KNOWN_SHARE).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least ``doc_id`` of each group of copies and near copies.
 
-    Near means a similarity of 0.8 on shingles of five words. Of repeated rows one stays. Texts
-    that are null or have no words belong to no group, and all stay.
+    Near means a similarity of 0.8 on shingles of five words. A tie in ``doc_id`` goes to the text
+    with the least SHA-256, and of repeated rows one stays. Texts that are null or have no words
+    belong to no group, and all stay.
     """
     return drop_near_duplicates(docs)
 
@@ -95,24 +110,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
 
+    A stage's input and working files are removed as soon as its result is stored.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
-def publish(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+
+def publish(
+    spark: SparkSession, data_dir: str, target: str, languages: Collection[str] | None = None
+) -> DataFrame:
     """Store each stage's result as the table ``<target>/<stage>``, and report its rows and folder.
 
-    A table is labelled with the version of the input files that it came from. While they stay the
+    A table is labelled with the input files' version and the ``languages``. While they stay the
     same, a second call carries on after the last finished stage. Once they change, all stages run
     again, but the ledger in ``<target>/ledger`` spares the scan of texts that it has seen. A change
     to the stages themselves or to the tokenizer is not noticed, and needs a new target.
     """
     docs = read_table(spark, data_dir, "documents")
-    version = "-".join(map(_files_version, [docs, read_table(spark, data_dir, "benchmark")]))
-    options = {"secret_scan": {"ledger": join_path(target, "ledger")}}
+    inputs = map(_files_version, [docs, read_table(spark, data_dir, "benchmark")])
+    version = repr([*inputs, languages and sorted(languages)])
+    options = {
+        "language_id": {"languages": languages},
+        "secret_scan": {"ledger": join_path(target, "ledger")},
+    }
     report, rows_in, reused = [], docs.count(), True
     for name, stage in STAGES:
         table = Table(spark, join_path(target, name))
@@ -131,8 +153,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="the folder that gets one table per stage")
-    folders = parser.parse_args()
-    publish(start_session(), folders.data, folders.target).show(truncate=False)
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all known)")
+    given = parser.parse_args()
+    publish(start_session(), given.data, given.target, given.languages).show(truncate=False)
 
 
 def _files_version(stored: DataFrame) -> str:
