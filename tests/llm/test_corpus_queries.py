@@ -11,10 +11,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from crewledger.llm import corpus_queries as queries
+from crewledger.llm.jaccard_join import JoinSettings
 from crewledger.llm.vocabulary import tokenizer_path
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, words_of
+from tests.llm.test_collocations import mined_by_hand
 from tests.llm.test_decontamination import found_by_hand
+from tests.llm.test_jaccard_join import components_by_hand
 from tests.llm.test_secret_ledger import secrets_by_hand
 
 
@@ -78,3 +81,21 @@ def test_held_out_languages_and_quality_are_predicted(spark, sample_dir, table):
     held_out = by_id(queries.quality_scores(spark, sample_dir).where("held_out"))
     assert [r.doc_id for r in held_out] == [n for n in languages if zlib.crc32(b"%d" % n) % 4 == 2]
     assert mean(r.predicted == labels[r.doc_id] for r in held_out if r.doc_id in labels) >= 0.95
+
+
+def test_the_language_model_learns_only_outside_its_fold(spark, sample_dir, table):
+    sizes = {n: len(words_of(text)) + 1 for n, text in table("documents", "doc_id", "text")}
+    held_out = [n for n in sizes if zlib.crc32(b"%d" % n) % 7 == 2]
+    rows = by_id(queries.language_model_scores(spark, sample_dir))
+    assert [row.doc_id for row in rows if row.held_out] == held_out
+    assert {row.train_tokens for row in rows} == {sum(sizes[n] for n in sizes.keys() - held_out)}
+    assert all(row.n_known == row.n_tokens for row in rows if not row.held_out)
+
+
+def test_similar_texts_and_collocations_match_a_direct_search(spark, sample_dir, table):
+    ids, texts, langs = zip(*table("documents", "doc_id", "text", "lang"))
+    expected = components_by_hand(texts, JoinSettings(shingle_words=4, percent=85))
+    found = by_id(queries.similar_text_components(spark, sample_dir))
+    assert found == [(ids[row], size, ids[least]) for row, size, least in expected]
+    mined = sorted(map(tuple, queries.top_collocations(spark, sample_dir).collect()))
+    assert mined and mined == mined_by_hand(texts, langs)

@@ -1,6 +1,7 @@
 """The pipeline and the ready-made queries, on a made-up corpus with planted cases."""
 
 import random
+from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
@@ -88,6 +89,24 @@ def test_publishing_resumes_after_a_stop_and_restarts_on_new_input(spark, tmp_pa
     assert [row.doc_id for row in spark.read.parquet(renewed[-1].folder).collect()] == [1]
 
 
+def test_the_chosen_languages_stay_whatever_their_labels_say(spark, folder):
+    docs = corpus_queries.read_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder, languages=["north"])
+    assert [row.doc_id for row in by_id(kept)] == [*range(0, 20, 2), 23, 24, 25, 26]
+
+
+def test_the_ends_of_very_long_texts_count_and_only_the_result_stays_stored(spark, tmp_path):
+    first, second = prose(DRAW, 150_000), prose(DRAW, 150_000)
+    texts = [f"{first} {PLANTED[26]}", f"{first} skor", f"{second} {QUESTION}"]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/"))
+    folder = write_corpus(tmp_path, [(n, text, "north", 0, "") for n, text in enumerate(texts)])
+    (row,) = corpus_pipeline.run(spark, folder).collect()
+    library = Tokenizer.from_file(tokenizer_path(corpus_queries.WORD_TOKENIZER))
+    assert row.ids == library.encode(texts[0].replace("password=not-a-real-one", "[REDACTED]")).ids
+    assert [path.name.split("-")[0] for path in set(shared.glob("*/")) - before] == ["bpe_encoding"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
@@ -108,6 +127,7 @@ def test_every_document_query_returns_a_row_per_row(spark, tmp_path, rows):
         corpus_queries.benchmark_contamination,
         corpus_queries.secret_findings,
         corpus_queries.quality_scores,
+        corpus_queries.similar_text_components,
     ]
     for query, result in run_together(spark, lambda q: q(spark, folder).collect(), queries).items():
         assert len(result) == len(rows), query.__name__
