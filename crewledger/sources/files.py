@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -38,6 +39,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def files_stamp(spark: SparkSession, path: str | None, **options: str) -> str | None:
+    """Changes with the names, sizes and times of the files at a path or pattern; none if absent."""
+    if path is None:
+        return None
+    file_system, location = locate(spark, path)
+    if not file_system.globStatus(location):
+        return None
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).options(**options)
+    return rows_stamp(reader.load(path).drop("content"))
+
+
+def rows_stamp(rows: DataFrame) -> str:
+    """Changes with the rows, whatever their order."""
+    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{count}:{digest}"
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a new path, which must be free."""
     file_system, location = locate(spark, path)

@@ -1,5 +1,7 @@
 """A folder of input tables."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,15 @@ def require_columns(stored: StructType, table: str, place: str) -> None:
         raise SourceColumnError(f"in {place}, {'; '.join(faults)}")
 
 
+def as_declared(rows: DataFrame, table: str, place: str) -> DataFrame:
+    """An input table's declared columns. Fails if one of them is missing or of another type."""
+    require_columns(rows.schema, table, place)
+    declared = [(field.name, field.dataType.simpleString()) for field in INPUT_SCHEMAS[table]]
+    if rows.dtypes == declared:
+        return rows
+    return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in declared])
+
+
 class DataFolder:
     """Input tables by name: ``<folder>/<name>.parquet``, or ``<folder>/<name>`` from a loader.
 
@@ -49,26 +60,26 @@ class DataFolder:
         """The table's declared columns. Fails if one of them is missing or of another type."""
         name = self._stand_ins.get(name, name)
         if name not in self._frames:
-            stored = self._as_stored(name)
-            require_columns(stored.schema, name, self.folder)
-            declared = [(f.name, f.dataType.simpleString()) for f in INPUT_SCHEMAS[name]]
-            if stored.dtypes != declared:
-                stored = stored.select(*[F.col(c).cast(kind).alias(c) for c, kind in declared])
-            self._frames[name] = stored
+            self._frames[name] = as_declared(self._as_stored(name), name, self.folder)
         return self._frames[name]
 
-    def require(self, names: Iterable[str]) -> None:
-        """Fail, before any work is done, unless these tables are there with all their columns."""
+    def require(self, names: Iterable[str]) -> DataFolder:
+        """Open these tables side by side, failing unless they are there with all their columns."""
         run_together(self.spark, self.__getitem__, set(names))
+        return self
+
+    def loaded(self, name: str) -> Table:
+        """Where a loader publishes the table."""
+        return Table(self.spark, join_path(self.folder, self._stand_ins.get(name, name)))
 
     def path_of(self, name: str) -> str | None:
         """The path or pattern of a table's files; none for a loaded table that has no files."""
         name = self._stand_ins.get(name, name)
-        return self._plain_path(name) if self._is_plain(name) else self._loaded(name).path()
+        return self._plain_path(name) if self._is_plain(name) else self.loaded(name).path()
 
     def raw_tables_as_stored(self) -> dict[str, DataFrame]:
         """The nine raw tables with the columns they really have. Fails if one is missing."""
-        missing = [n for n in RAW_SCHEMAS if not self._is_plain(n) and not self._loaded(n).exists()]
+        missing = [n for n in RAW_SCHEMAS if not self._is_plain(n) and not self.loaded(n).exists()]
         if missing:
             raise MissingTableError(f"{self.folder} lacks {', '.join(missing)}")
         return run_together(self.spark, self._as_stored, RAW_SCHEMAS)
@@ -76,13 +87,10 @@ class DataFolder:
     def _as_stored(self, name: str) -> DataFrame:
         if self._is_plain(name):
             return self.spark.read.parquet(self._plain_path(name))
-        return self._loaded(name).read()
+        return self.loaded(name).read()
 
     def _plain_path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
 
     def _is_plain(self, name: str) -> bool:
         return exists(self.spark, self._plain_path(name))
-
-    def _loaded(self, name: str) -> Table:
-        return Table(self.spark, join_path(self.folder, name))

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.files import join_path, locate
+from crewledger.sources.files import join_path, locate, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,12 +39,25 @@ def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> D
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     (rows.write.partitionBy(split_by) if split_by else rows.write).parquet(folder)
-    file_system, location = locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    _made_in_block.get([]).append((file_system, location))
+    _note(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """As ``materialize``, in one bucket per shuffle partition: a join on ``key`` won't move them.
+
+    Only the catalog can tell Spark about buckets, so they have a name until they have been read.
+    """
+    spark, name = rows.sparkSession, f"buckets_{uuid4().hex}"
+    folder, count = scratch_folder(spark, key), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=qualified(spark, folder))
+    _note(spark, folder)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_only_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Materialize what ``compute`` returns, then remove all that it materialized on the way."""
     with _noting() as steps:
@@ -68,6 +81,20 @@ def materialize_in_turn(
     return rows
 
 
+@contextmanager
+def working_files() -> Iterator[None]:
+    """Remove all that this thread materializes in the block, once the block has succeeded."""
+    with _noting() as made:
+        yield
+    _remove(made)
+
+
+def _note(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
+    _made_in_block.get([]).append((file_system, location))
+
+
 @contextmanager
 def _noting() -> Iterator[list[tuple]]:
     token = _made_in_block.set([])

@@ -7,8 +7,9 @@ record then says which folders make up the table::
     <table>/data-<id>/...          the files of one write
     <table>/_rows/00000007.json    the schema, and the current folders or just those that it adds
 
-What an earlier run wrote is never deleted; see ``Table.unused_folders``. One job writes a table at
-a time.
+Publishing also moves the SQL names that follow the table. A run, which is one Python process,
+remembers the folders that it creates and can free them once they are superseded. What an earlier
+run wrote is never deleted; see ``Table.unused_folders``. One job writes a table at a time.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crewledger.sources.files import Journal, exists, join_path, list_names, locate
+from crewledger.sources.files import Journal, exists, join_path, list_names, locate, qualified
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.names import move_followers
 
 WHOLE = "all"
 _DATA_PREFIX = "data-"
 _SPLIT_COLUMN = "split_value"
 
+# The folders that this run has written and published, under the folder of their table.
+_own_folders: dict[str, set[str]] = {}
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs is not there."""
@@ -44,7 +49,6 @@ class Draft:
         self._spark = table.spark
         self._name = f"{_DATA_PREFIX}{uuid4().hex}"
         self._path = join_path(table.folder, self._name)
-        table.own_folders.add(self._path)
         if split_by is None:
             rows.write.parquet(self._path)
             return
@@ -83,7 +87,6 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, journal: str = "rows"):
         self.spark = spark
         self.folder = str(folder)
-        self.own_folders: set[str] = set()
         self._journal = Journal(spark, join_path(folder, f"_{journal}"))
 
     @property
@@ -146,11 +149,12 @@ class Table:
         The table then consists of that part, those ``beside`` it, and if asked for all others.
         """
         schema = StructType([draft.schema[name] for name in columns or draft.schema.names])
-        self._record(schema, {**(beside or {}), label: draft.folder(split)}, keep_others)
+        self._record(draft, schema, {**(beside or {}), label: draft.folder(split)}, keep_others)
 
     def publish_splits(self, draft: Draft, splits: Collection[str]) -> None:
         """Make each of these splits the part of that label, all at once, and keep the others."""
-        self._record(draft.schema, {name: draft.folder(name) for name in splits}, keep_others=True)
+        parts = {name: draft.folder(name) for name in splits}
+        self._record(draft, draft.schema, parts, keep_others=True)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, safe to clear away while no job uses the table."""
@@ -166,11 +170,16 @@ class Table:
         return [join_path(self.folder, folder) for folder in folders if folder not in used]
 
     def free_own_folders(self) -> None:
-        """Remove those of the unused folders that were written through this very object."""
-        for folder in self.unused_folders():
-            if folder.startswith(tuple(self.own_folders)):
-                file_system, location = locate(self.spark, folder)
-                file_system.delete(location, True)
+        """Remove the folders that this run wrote and that no current part lies in any more."""
+        own = _own_folders.get(qualified(self.spark, self.folder), set())
+        # Only a later write can have superseded one.
+        if len(own) < 2:
+            return
+        used = {*self.parts().values(), *self.quarantine.parts().values()} - {None}
+        for name in own - {folder.partition("/")[0] for folder in used}:
+            file_system, location = locate(self.spark, join_path(self.folder, name))
+            file_system.delete(location, True)
+            own.discard(name)
 
     def _current(self) -> tuple[StructType | None, dict[str, str | None]]:
         records = []
@@ -181,6 +190,16 @@ class Table:
         parts = {label: folder for one in records[::-1] for label, folder in one["parts"].items()}
         return StructType.fromJson(records[0]["schema"]) if records else None, parts
 
-    def _record(self, schema: StructType, parts: Mapping, keep_others: bool) -> None:
+    def _record(self, draft: Draft, schema: StructType, parts: Mapping, keep_others: bool) -> None:
         record = {"schema": schema.jsonValue(), "parts": parts, "keep_others": keep_others}
         self._journal.append(record)
+        move_followers(self.spark, self.folder)
+        _own_folders.setdefault(qualified(self.spark, self.folder), set()).add(draft.folder())
+
+
+def free_superseded(spark: SparkSession, folder: str) -> None:
+    """Free what this run wrote and then superseded, in all the tables below a folder."""
+    below = join_path(qualified(spark, folder), "")
+    for table_folder in list(_own_folders):
+        if table_folder.startswith(below):
+            Table(spark, table_folder).free_own_folders()

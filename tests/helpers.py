@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.datatypes import DATE, TIMESTAMP
 from crewledger.schemas import INPUT_SCHEMAS
+from crewledger.sources.table import _own_folders
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +74,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def start_another_run() -> None:
+    """Make the library forget what it has written, as a new process would."""
+    _own_folders.clear()
+
+
 def failing_midway(rows: DataFrame) -> DataFrame:
     """The same rows, from a job that breaks down while it is being written."""
     return rows.where("assert_true(rand() < 0, 'stopped') IS NULL")

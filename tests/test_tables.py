@@ -11,7 +11,7 @@ from crewledger.session import run_together
 from crewledger.sources.files import Journal
 from crewledger.sources.scratch import materialize, materialize_only_result, scratch_folder
 from crewledger.sources.table import Draft, MissingTableError, Table
-from tests.helpers import failing_midway, rows_of
+from tests.helpers import failing_midway, rows_of, start_another_run
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
@@ -48,11 +48,16 @@ def test_a_record_does_not_grow_with_the_number_of_parts(spark, tmp_path):
     assert table.read().count() == 4 and table.replace(spark.range(2)).read().count() == 2
 
 
-def test_only_folders_that_this_object_wrote_and_superseded_are_freed(spark, tmp_path):
+def test_only_folders_that_this_run_wrote_and_superseded_are_freed(spark, tmp_path):
     (tmp_path / "data-mine").mkdir()
     earlier = Table(spark, tmp_path).replace(spark.range(1)).path()
-    table = Table(spark, tmp_path).replace(spark.range(2)).replace(spark.range(3))
+    start_another_run()
+    for size in (2, 2, 3):
+        table = Table(spark, tmp_path).replace(spark.range(size))
+    unpublished = Draft(table, spark.range(4))
     table.free_own_folders()
+    assert unpublished.read().count() == 4
+    unpublished.discard()
     assert table.unused_folders() == [earlier] and table.read().count() == 3
     assert (tmp_path / "data-mine").exists()
 
