@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import months_crossed
 from crewledger.operators.asof import join_as_of
-from crewledger.operators.frames import named
+from crewledger.operators.buckets import likely_among
+from crewledger.operators.frames import is_small, named
 from crewledger.operators.skew import HotKeys
 from crewledger.warehouse.facts import with_employee, with_job
 
@@ -42,7 +43,12 @@ def with_tenure(
 
 
 def with_last_rating(exits: DataFrame, ratings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add the latest review strictly before each exit; someone who left twice gets two answers."""
+    """Add the latest review strictly before each exit; someone who left twice gets two answers.
+
+    A filter of the leavers drops the stayers' reviews where they are read, before any is sorted.
+    """
+    if not is_small(ratings):
+        ratings = likely_among(ratings, exits, "employee_id")
     reviews = ratings.selectExpr(
         "employee_id",
         "review_date",

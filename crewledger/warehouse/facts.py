@@ -6,14 +6,28 @@ today, see ``history.events_as_of``.
 
 from pyspark.sql import DataFrame
 
+from crewledger.operators.buckets import Buckets
+from crewledger.operators.frames import is_small
 from crewledger.operators.skew import HotKeys, lookup
 
+Roster = DataFrame | Buckets
+_OF_EMPLOYEE = ("dept_id", "job_id", "location_id", "gender", "performance_tier")
+
+
+def roster_for_facts(employees: DataFrame) -> Roster:
+    """What several facts need of the roster. Unless it can be broadcast, it is bucketed."""
+    needed = employees.select("employee_id", *_OF_EMPLOYEE)
+    return needed if is_small(needed) else Buckets(needed, "employee_id")
+
 
 def with_employee(
-    rows: DataFrame, employees: DataFrame, *columns: str, hot: HotKeys | None = None
+    rows: DataFrame, employees: Roster, *columns: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add columns of each row's employee; they are null for an unknown one."""
-    joined = lookup(rows, employees.select("employee_id", *columns), "employee_id", hot)
+    if isinstance(employees, Buckets):
+        joined = employees.lookup(rows, *columns)
+    else:
+        joined = lookup(rows, employees.select("employee_id", *columns), "employee_id", hot)
     return joined.select(*rows.columns, *columns)
 
 
@@ -22,26 +36,23 @@ def with_job(rows: DataFrame, jobs: DataFrame, *columns: str) -> DataFrame:
     return lookup(rows, jobs.select("job_id", *columns), "job_id").select(*rows.columns, *columns)
 
 
-def event_fact(events: DataFrame, employees: DataFrame) -> DataFrame:
+def event_fact(events: DataFrame, employees: Roster) -> DataFrame:
     """Lifecycle events with department, job, location, gender and performance tier."""
-    return with_employee(
-        events, employees, "dept_id", "job_id", "location_id", "gender", "performance_tier"
-    )
+    return with_employee(events, employees, *_OF_EMPLOYEE)
 
 
-def compensation_fact(compensation: DataFrame, employees: DataFrame, jobs: DataFrame) -> DataFrame:
+def compensation_fact(compensation: DataFrame, employees: Roster, jobs: DataFrame) -> DataFrame:
     """Pay records with department, job, location, gender and the job's level, family and band."""
-    of_job = ("job_level", "job_family", "band_midpoint")
-    of_employee = ("dept_id", "job_id", "location_id", "gender")
-    return with_employee(compensation, with_job(employees, jobs, *of_job), *of_employee, *of_job)
+    placed = with_employee(compensation, employees, "dept_id", "job_id", "location_id", "gender")
+    return with_job(placed, jobs, "job_level", "job_family", "band_midpoint")
 
 
-def rating_fact(ratings: DataFrame, employees: DataFrame) -> DataFrame:
+def rating_fact(ratings: DataFrame, employees: Roster) -> DataFrame:
     """Reviews with department, job and gender."""
     return with_employee(ratings, employees, "dept_id", "job_id", "gender")
 
 
-def survey_fact(responses: DataFrame, employees: DataFrame) -> DataFrame:
+def survey_fact(responses: DataFrame, employees: Roster) -> DataFrame:
     """Survey answers with department, location and gender."""
     fact = with_employee(responses, employees, "dept_id", "location_id", "gender")
     scores = ("engagement_score", "manager_relationship_score")
