@@ -71,14 +71,21 @@ def count_changes(before: DataFrame, after: DataFrame, tolerance: float) -> tupl
 
 
 def _near_pairs(differing: DataFrame, tolerance: float) -> int:
-    """Each row covers as many places in its side's order as it has copies; overlaps are pairs."""
+    """Each row covers as many places in its side's order as it has copies; overlaps are pairs.
+
+    One sweep over the places where a row starts finds them, without pairing every row with all.
+    """
     in_order = Window.partitionBy("exact", F.col("surplus") > 0).orderBy("doubles")
     end = F.sum(F.abs("surplus")).over(in_order)
     placed = differing.withColumns({"start": end - F.abs("surplus"), "end": end})
-    removed, added = placed.where("surplus > 0"), placed.where("surplus < 0")
-    both = removed.alias("a").join(added.alias("b"), "exact")
+    so_far = Window.partitionBy("exact").orderBy("start")
+    current = {
+        side: F.max(F.max(F.when(F.expr(is_its), F.struct("end", "doubles")))).over(so_far)
+        for side, is_its in (("a", "surplus > 0"), ("b", "surplus < 0"))
+    }
+    both = placed.groupBy("exact", "start").agg(*named(**current))
     agree = F.zip_with(
         "a.doubles", "b.doubles", lambda a, b: a.eqNullSafe(b) | nearly_equal(a, b, tolerance)
     )
-    overlap = F.least("a.end", "b.end") - F.greatest("a.start", "b.start")
+    overlap = F.least("a.end", "b.end") - F.col("start")
     return both.where(F.forall(agree, lambda it: it) & (overlap > 0)).agg(total(overlap)).first()[0]

@@ -2,7 +2,8 @@
 
 A suite is a list of rules. However long it is, it runs as one query that scans a table at most
 twice: for the rules that look at single rows, and for its keys, which one aggregation tests for
-uniqueness and for their relationships. Null offends only ``NotNull``.
+uniqueness and for their relationships. Null offends only ``NotNull``. For a table that is being
+written, ``RuleWatch`` spares the first of these scans.
 """
 
 from abc import ABC, abstractmethod
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import BIGINT, STRING, declare
@@ -115,6 +116,24 @@ class Relationship(Rule):
         return judged.where("_orphan").drop("_orphan")
 
 
+class RuleWatch:
+    """Counts the failures of one table's row rules as its rows are written, with no other scan."""
+
+    def __init__(self, rules: Iterable[Rule]):
+        self.rules = [rule for rule in rules if isinstance(rule, RowRule)]
+        self._observation = Observation()
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The same rows. Write them as they are: before a shuffle, a retry would count twice."""
+        counts = [F.count_if(rule.is_broken()).alias(str(n)) for n, rule in enumerate(self.rules)]
+        return rows.observe(self._observation, *counts) if counts else rows
+
+    def failures(self) -> dict[Rule, int]:
+        """How many rows broke each rule. Ask once they have been written."""
+        counts = self._observation.get if self.rules else {}
+        return {rule: counts[str(number)] for number, rule in enumerate(self.rules)}
+
+
 def run_rules(rules: Sequence[Rule], tables: Tables) -> DataFrame:
     """One row per rule, passing or not, with its ``failures`` and whether it ``passed``."""
     counts = _offences(rules, tables, False).groupBy("rule_id").agg(F.sum("n").alias("failures"))

@@ -1,70 +1,93 @@
 """Publishing the warehouse, and reading it back in any later session."""
 
-from collections.abc import Collection, Iterable
+from __future__ import annotations
+
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from hashlib import sha256
-from uuid import uuid4
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.datatypes import BIGINT, STRING, declare
+from crewledger.operators.buckets import Buckets
+from crewledger.operators.rules import Rule, RuleWatch
+from crewledger.plans.namespaces import register
 from crewledger.plans.relations import (
     BUILD_STEPS,
+    FACTS,
     HISTORY,
-    MARTS,
+    RAW,
     RELATIONS,
+    ROSTER,
     BuildSettings,
     Relation,
     selected,
 )
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
-from crewledger.sources.files import Journal, join_path, qualified
+from crewledger.sources.files import Journal, files_stamp, join_path, qualified
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.literals import literal_rows
-from crewledger.sources.table import MissingTableError, Table
+from crewledger.sources.scratch import working_files
+from crewledger.sources.table import MissingTableError, Table, free_superseded
+from crewledger.warehouse.facts import roster_for_facts
 from crewledger.warehouse.history import merge_extracts
 
 
 class Warehouse:
-    """The relations under ``<target>/<layer>/<name>``, one folder for each layer.
+    """The relations under ``<target>/<layer>/<name>``, and the raw tables that they rest on.
+
+    A table is stored as Parquet. A view is stored as the settings it was published with, and a raw
+    table as the place where it lies; both show their inputs' present rows whenever they are read.
 
-    A table is stored as Parquet. A view is stored as the settings it was published with, and is
-    computed from the stored tables and the source whenever it is read.
+    Whatever publishes also keeps the SQL names ``<prefix><layer>.<name>`` on this warehouse's
+    current data. A ``prefix`` lets warehouses share a catalog, and with None there are no names.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.target = str(target)
-        self._frames: dict[str, DataFrame] = {}
-        self._sources: dict[tuple[str, str], DataFolder] = {}
-        self._tables = {name: Table(spark, self._folder(name)) for name in RELATIONS}
+    def __init__(self, spark: SparkSession, target: str, prefix: str | None = ""):
+        self.spark, self.target, self.prefix = spark, str(target), prefix
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A published relation."""
-        if name not in self._frames:
-            if RELATIONS[name].kind == "table":
-                self._frames[name] = self.table(name).read().drop("seen_through")
-            else:
-                source, settings = self.source_of(name), self._settings_of(name)
-                self._frames[name] = RELATIONS[name].compute(source, self, settings)
-        return self._frames[name]
+        """A published relation or raw table."""
+        return Frames(self)[name]
 
     def table(self, name: str) -> Table:
-        """Where a core table, or the rows of a mart, are stored."""
-        return self._tables[name]
+        """Where a core table, or a raw table that the warehouse holds itself, is stored."""
+        layer = RAW if name in RAW_SCHEMAS else RELATIONS[name].layer
+        return Table(self.spark, join_path(self.target, layer, name))
 
     def report(self, name: str) -> Table:
         """Where a build stores one of its reports."""
         return Table(self.spark, join_path(self.target, "reports", name))
 
-    def source_of(self, view: str) -> DataFolder:
-        """The raw tables that a view was published on."""
-        return self._source(self._settings_of(view))
+    def definitions(self, name: str) -> Journal:
+        """The settings that a relation was published with, or the sources of a raw table."""
+        return Journal(self.spark, join_path(self.target, "definitions", name))
+
+    def definition(self, name: str) -> dict:
+        """The latest of those. Fails if there is none."""
+        if (latest := self.definitions(name).latest()) is None:
+            raise MissingTableError(f"{name} has not been published in {self.target}")
+        return latest
+
+    def source_of(self, raw_table: str) -> DataFolder:
+        """The folder in which a raw table lies."""
+        stored = self.definition(raw_table)
+        return DataFolder(self.spark, stored["source"], stored["roster"])
+
+    def settings_of(self, name: str) -> BuildSettings:
+        """The dates that a relation was last published with, and no new source."""
+        stored = self.definitions(name).latest() or {}
+        dates = {setting: date.fromisoformat(day) for setting, day in stored.items()}
+        return BuildSettings(**{"source": None, "snapshot_date": None, **dates})
 
     def is_published(self, name: str) -> bool:
         """Whether this or an earlier build has published the relation."""
-        return self.table(name).exists() or self._definition(name).latest() is not None
+        if name in RELATIONS and RELATIONS[name].kind == "table":
+            return self.table(name).exists()
+        return self.definitions(name).latest() is not None
 
     def published(self) -> list[str]:
         """The published relations. Fails if there are none."""
@@ -72,54 +95,28 @@ class Warehouse:
             return names
         raise MissingTableError(f"nothing has been published in {self.target}")
 
-    def build(self, settings: BuildSettings, only: Collection[str] | None = None) -> None:
+    def build(
+        self, settings: BuildSettings, only: Collection[str] | None = None, free: bool = True
+    ) -> None:
         """Publish all relations, or ``only`` some, in dependency order. Nothing is cleaned."""
         relations = selected(only)
-        self.open_source(settings, [name for relation in relations for name in relation.reads])
-        for step in BUILD_STEPS:
-            self.publish([relation for relation in step if relation in relations], settings)
-
-    def open_source(self, settings: BuildSettings, names: Iterable[str]) -> DataFolder:
-        """Look at the source afresh, and fail unless the raw tables among ``names`` are usable."""
-        self._sources.clear()
-        source = self._source(settings)
-        source.require(name for name in names if name in RAW_SCHEMAS)
-        return source
-
-    def publish(self, relations: Collection[Relation], settings: BuildSettings) -> None:
-        """Publish relations that do not read each other, side by side. A view costs no job."""
-        raw = self._source(settings)
-        definition = {
-            "source": qualified(self.spark, settings.source),
-            "roster": settings.roster,
-            "snapshot_date": settings.snapshot_date.isoformat(),
-            "edition": uuid4().hex,
-        }
-        read = {name for relation in relations for name in relation.reads if name in RELATIONS}
-        if absent := sorted(name for name in read if not self.is_published(name)):
-            raise MissingTableError(f"{', '.join(absent)} has not been published in {self.target}")
-
-        def publish_one(relation: Relation) -> None:
-            if relation.kind == "view":
-                self._definition(relation.name).append(definition)
-            elif relation.name == HISTORY:
-                merge_extracts(self.table(HISTORY), relation.compute(raw, self, settings))
-            else:
-                self.table(relation.name).replace(relation.compute(raw, self, settings))
-
-        self._forget({relation.name for relation in relations})
-        run_together(self.spark, publish_one, relations)
-
-    def store_mart(self, name: str) -> None:
-        """Store a mart's rows, unless that was done since it or its inputs were last published."""
-        if (edition := self._edition(name)) not in self.table(name).parts():
-            self.table(name).replace(self[name], edition)
-
-    def stored(self, name: str) -> DataFrame:
-        """A published relation; for a mart, its stored rows if they are up to date."""
-        if RELATIONS[name].layer == MARTS and self._edition(name) in self.table(name).parts():
-            return self.table(name).read()
-        return self[name]
+        with self.publishing(settings, relations, free) as publisher:
+            for step in BUILD_STEPS:
+                publisher.publish([relation for relation in step if relation in relations])
+
+    @contextmanager
+    def publishing(
+        self, settings: BuildSettings, relations: Collection[Relation] = (), free: bool = True
+    ) -> Iterator[Publisher]:
+        """The one way to change the warehouse: publish, move the SQL names, and only then free.
+
+        Just the superseded data of this run is freed, and none of it if the block fails.
+        """
+        with working_files():
+            yield Publisher(self, settings, relations)
+        register(self)
+        if free:
+            free_superseded(self.spark, self.target)
 
     def unused_folders(self) -> list[str]:
         """The superseded data of all relations, safe to clear away while no job uses them."""
@@ -127,7 +124,9 @@ class Warehouse:
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of these published relations."""
-        return run_together(self.spark, lambda name: self.stored(name).count(), names)
+        frames, marts_first = Frames(self), list(names)[::-1]
+        counts = run_together(self.spark, lambda name: frames[name].count(), marts_first)
+        return dict(reversed(counts.items()))
 
     def inventory(self, names: Iterable[str] = RELATIONS) -> DataFrame:
         """The layer, kind and number of rows of published relations."""
@@ -138,35 +137,84 @@ class Warehouse:
         schema = declare(layer=STRING, relation=STRING, kind=STRING, row_count=BIGINT)
         return literal_rows(self.spark, rows, schema)
 
-    def _folder(self, name: str) -> str:
-        return join_path(self.target, RELATIONS[name].layer, name)
-
-    def _definition(self, name: str) -> Journal:
-        return Journal(self.spark, join_path(self._folder(name), "_view"))
-
-    def _settings_of(self, view: str) -> BuildSettings:
-        stored = self._definition(view).latest()
-        if stored is None:
-            raise MissingTableError(f"{view} has not been published in {self.target}")
-        day = date.fromisoformat(stored["snapshot_date"])
-        return BuildSettings(stored["source"], day, roster=stored.get("roster", "employees"))
-
-    def _source(self, settings: BuildSettings) -> DataFolder:
-        key = qualified(self.spark, settings.source), settings.roster
-        return self._sources.setdefault(key, settings.tables(self.spark))
-
-    def _edition(self, mart: str) -> str:
-        """Changes whenever the mart or a relation that it reads is published."""
-        relations = [RELATIONS[n] for n in (mart, *RELATIONS[mart].reads) if n in RELATIONS]
-        states = [
-            self._definition(r.name).latest() if r.kind == "view" else self.table(r.name).parts()
-            for r in relations
-        ]
-        return sha256(repr(states).encode()).hexdigest()
-
-    def _forget(self, stale: set[str]) -> None:
-        """Drop the frames held for relations about to change and for the views over them."""
-        for name, relation in RELATIONS.items():
-            if name in stale or (relation.kind == "view" and stale.intersection(relation.reads)):
-                stale.add(name)
-                self._frames.pop(name, None)
+
+class Frames(dict):
+    """A warehouse's relations and raw tables, each opened once, when it is first asked for."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__()
+        self.warehouse = warehouse
+
+    def __missing__(self, name: str) -> DataFrame:
+        if not self.warehouse.is_published(name):
+            raise MissingTableError(f"{name} has not been published in {self.warehouse.target}")
+        if name in RAW_SCHEMAS:
+            rows = self.warehouse.source_of(name)[name]
+        elif RELATIONS[name].kind == "table":
+            rows = self.warehouse.table(name).read().drop("seen_through")
+        else:
+            rows = RELATIONS[name].compute(self, self.warehouse.settings_of(name))
+        return self.setdefault(name, rows)
+
+
+class Publisher:
+    """One build of some relations. It fails at once unless the raw tables they read are usable."""
+
+    def __init__(self, warehouse: Warehouse, settings: BuildSettings, due: Collection[Relation]):
+        self.warehouse, self.settings, self.frames = warehouse, settings, Frames(warehouse)
+        self.source = settings.source and settings.tables(warehouse.spark)
+        self._planned_facts = FACTS.intersection(relation.name for relation in due)
+        self._adopted: set[str] = set()
+        if self.source:
+            self.source.require(_read_by(due).intersection(RAW_SCHEMAS))
+
+    def adopt(self, raw_tables: Iterable[str]) -> None:
+        """Make these tables of the build's source the warehouse's, noting their present files."""
+        spark, source = self.warehouse.spark, self.source
+
+        def adopt_one(name: str) -> None:
+            self.frames[name], path = source[name], source.path_of(name)
+            place = {"source": qualified(spark, source.folder), "roster": self.settings.roster}
+            files = {"path": path and qualified(spark, path), "stamp": files_stamp(spark, path)}
+            self.warehouse.definitions(name).append(place | files)
+
+        self._adopted.update(run_together(spark, adopt_one, set(raw_tables) - self._adopted))
+
+    def publish(self, relations: Collection[Relation], rules: Sequence[Rule] = ()) -> dict:
+        """Publish relations that do not read each other, side by side. A view costs no job.
+
+        Returns the failures of those ``rules`` that could be counted while a table was written.
+        """
+        warehouse, read = self.warehouse, _read_by(relations)
+        needed = sorted(read.intersection(RELATIONS))
+        if absent := ", ".join(name for name in needed if not warehouse.is_published(name)):
+            raise MissingTableError(f"{absent} has not been published in {warehouse.target}")
+        if self.source:
+            self.adopt(read.intersection(RAW_SCHEMAS))
+        has_facts = any(relation.name in FACTS for relation in relations)
+        for_facts = ChainMap({ROSTER: self._fact_roster} if has_facts else {}, self.frames)
+
+        def publish_one(relation: Relation) -> dict[Rule, int]:
+            name, failures = relation.name, {}
+            if name == HISTORY:
+                merge_extracts(warehouse.table(name), relation.compute(self.frames, self.settings))
+                return failures
+            if relation.kind == "table":
+                rows = relation.compute(for_facts if name in FACTS else self.frames, self.settings)
+                watch = RuleWatch(rule for rule in rules if rule.table == name)
+                warehouse.table(name).replace(watch.over(rows))
+                failures = watch.failures()
+            used = {use: getattr(self.settings, use).isoformat() for use in relation.uses}
+            warehouse.definitions(name).append(used)
+            return failures
+
+        return dict(ChainMap(*run_together(warehouse.spark, publish_one, relations).values()))
+
+    @cached_property
+    def _fact_roster(self) -> DataFrame | Buckets:
+        roster = self.frames[ROSTER]
+        return roster_for_facts(roster) if len(self._planned_facts) > 1 else roster
+
+
+def _read_by(relations: Iterable[Relation]) -> set[str]:
+    return {name for relation in relations for name in relation.reads}

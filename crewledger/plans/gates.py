@@ -18,13 +18,14 @@ from crewledger.features.declaration import (
 )
 from crewledger.operators.frames import Tables, union_all
 from crewledger.operators.rules import Rule, run_rules
-from crewledger.plans.build import Warehouse
+from crewledger.plans.build import Publisher, Warehouse
 from crewledger.plans.relations import (
     BUILD_STEPS,
     LAYERS,
     RELATIONS,
     STAGING_VIEW_OF,
     BuildSettings,
+    Relation,
     selected,
     with_ancestors,
 )
@@ -101,29 +102,31 @@ def gated_build(
     A relation is skipped, and its earlier version left in place, if anything that it reads was
     skipped or breaks a rule. One that breaks a rule of its own is published but marked as failed.
     With ``only``, what the named relations rest on is tested as it stands and not built again.
-    The broken rules are logged and stored as the warehouse's ``failed_rules`` report.
+    The broken rules are logged and stored as the warehouse's ``failed_rules`` report. A core
+    table's rules on single rows are counted while it is written, so only its key is read again.
     """
     wanted = selected(only)
     involved = with_ancestors(wanted)
-    raw = warehouse.open_source(settings, involved)
-    failures = broken_rules(raw, involved.intersection(RAW_SCHEMAS), source_rules)
-    blocked, status = {failure.table_name for failure in failures}, {}
-    for step in BUILD_STEPS:
-        due = [relation for relation in step if relation.name in involved]
-        ready = [relation for relation in due if blocked.isdisjoint(relation.reads)]
-        warehouse.publish([relation for relation in ready if relation in wanted], settings)
-        found = broken_rules(warehouse, [relation.name for relation in ready], relation_rules)
-        status |= {relation.name: PASSED if relation in ready else SKIPPED for relation in due}
-        status |= {failure.table_name: FAILED for failure in found}
-        blocked |= {relation.name for relation in due if relation not in ready}
-        blocked |= {name for name, *_ in found if RELATIONS[name].layer in blocking_layers}
-        failures += found
-
-    for failure in failures:
-        log.info("%s", failure)
-    schema = declare(table_name=STRING, column_name=STRING, rule=STRING, failures=BIGINT)
-    report = literal_rows(warehouse.spark, failures, schema)
-    warehouse.report(FAILED_RULES_REPORT).replace(report.coalesce(1))
+    with warehouse.publishing(settings, wanted) as publisher:
+        sources = involved.intersection(RAW_SCHEMAS)
+        raw = publisher.source.require(sources) if publisher.source else publisher.frames
+        failures = broken_rules(raw, sources, source_rules)
+        blocked, status = {failure.table_name for failure in failures}, {}
+        for step in BUILD_STEPS:
+            due = [relation.name for relation in step if relation.name in involved]
+            ready = [name for name in due if blocked.isdisjoint(RELATIONS[name].reads)]
+            found = _publish_and_test(publisher, ready, wanted, relation_rules)
+            status |= {name: PASSED if name in ready else SKIPPED for name in due}
+            status |= {failure.table_name: FAILED for failure in found}
+            blocked |= set(due).difference(ready)
+            blocked |= {name for name, *_ in found if RELATIONS[name].layer in blocking_layers}
+            failures += found
+
+        for failure in failures:
+            log.info("%s", failure)
+        schema = declare(table_name=STRING, column_name=STRING, rule=STRING, failures=BIGINT)
+        report = literal_rows(warehouse.spark, failures, schema)
+        warehouse.report(FAILED_RULES_REPORT).replace(report.coalesce(1))
     return GatedBuild(warehouse, {r.name: status[r.name] for r in wanted}, failures)
 
 
@@ -150,3 +153,12 @@ def broken_rules(
         return []
     broken = union_all(results).where("NOT passed").select(*BrokenRule._fields)
     return sorted(map(BrokenRule._make, broken.collect()))
+
+
+def _publish_and_test(
+    publisher: Publisher, ready: Sequence[str], wanted: Sequence[Relation], rules: Sequence[Rule]
+) -> list[BrokenRule]:
+    counted = publisher.publish([relation for relation in wanted if relation.name in ready], rules)
+    found = [BrokenRule(rule.table, rule.column, rule.name, n) for rule, n in counted.items() if n]
+    others = [rule for rule in rules if rule not in counted]
+    return sorted(found + broken_rules(publisher.frames, ready, others))

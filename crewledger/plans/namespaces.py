@@ -1,132 +1,115 @@
 """A published warehouse under the names ``<layer>.<relation>`` in the session's own catalog.
 
-The definitions are plain SQL over Parquet, so with a shared metastore any client can query them
-without this package. Core relations are external tables and staging views read the source. A mart's
-view reads rows that are stored whenever something under it has been published anew, so that
-dashboards neither repeat its joins nor lose their protection against hot keys.
+Only the names of raw and core tables point at files. Staging relations and marts are views over
+those names, so they show a replaced table at once, without being defined again.
 """
 
-from collections import Counter
-from collections.abc import Iterable
-from threading import RLock
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.datatypes import BIGINT, STRING, declare
-from crewledger.glossary import DESCRIPTION_KEY, DESCRIPTIONS
 from crewledger.operators.tags import tags_of
-from crewledger.plans.build import Warehouse
-from crewledger.plans.gates import declared_tests
-from crewledger.plans.relations import CORE, MARTS, RELATIONS
+from crewledger.plans.relations import CORE, LAYERS, MARTS, RAW, RELATIONS, STAGING
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import qualified
 from crewledger.sources.literals import literal_rows
-from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.names import NAMES_LOCK, Name, ensure_namespace
 from crewledger.warehouse.staging import staging_expression
 
-# The names are shared by all sessions of an application. Hold this to keep them on one warehouse.
-NAMES_LOCK = RLock()
-
-_OWN_TABLE = "Published by crewledger."
-_DICTIONARY = declare(
-    layer=STRING,
-    relation=STRING,
-    column_name=STRING,
-    data_type=STRING,
-    description=STRING,
-    mutability=STRING,
-    tests=BIGINT,
-    null_rows=BIGINT,
-)
-
-
-def full_name(name: str) -> str:
-    """A relation's name in SQL."""
-    return f"{RELATIONS[name].layer}.{name}"
-
-
-def register(warehouse: Warehouse, names: Iterable[str] = RELATIONS) -> None:
-    """Point the names of published relations at this warehouse's current data."""
-    spark, published = warehouse.spark, list(filter(warehouse.is_published, names))
-    paths = run_together(spark, lambda name: _files_behind(warehouse, name), published)
-
-    def define(name: str) -> None:
-        rows, source = warehouse.stored(name), f"parquet.`{paths[name].replace('`', '``')}`"
-        if RELATIONS[name].layer == CORE:
-            _define_table(spark, full_name(name), rows.schema, paths[name])
-        elif RELATIONS[name].layer == MARTS:
-            spark.sql(f"CREATE OR REPLACE VIEW {full_name(name)} AS SELECT * FROM {source}")
-        else:
-            columns = [f"{c} COMMENT {_quoted(DESCRIPTIONS[c])}" for c in rows.columns]
-            values = [f"CAST({staging_expression(c)} AS {kind}) AS {c}" for c, kind in rows.dtypes]
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {full_name(name)} ({', '.join(columns)}) "
-                f"AS SELECT {', '.join(values)} FROM {source}"
-            )
+if TYPE_CHECKING:
+    from crewledger.plans.build import Warehouse
 
-    with NAMES_LOCK:
-        for layer in {RELATIONS[name].layer for name in published}:
-            # Dropping a namespace deletes its folder, so that must not be the warehouse's.
-            folder = _quoted(qualified(spark, scratch_folder(spark, layer)))
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION {folder}")
-        run_together(spark, define, published)
-
-
-def data_dictionary(warehouse: Warehouse) -> DataFrame:
-    """Register the warehouse, and describe every column as it is then found by name."""
-    spark, tests = warehouse.spark, Counter(declared_tests())
-
-    def describe(name: str) -> list[tuple]:
-        rows = spark.table(full_name(name))
-        nulls = rows.agg(*[F.count_if(F.isnull(column)) for column in rows.columns]).first()
-        return [
-            (
-                RELATIONS[name].layer,
-                name,
-                field.name,
-                field.dataType.simpleString(),
-                field.metadata.get(DESCRIPTION_KEY),
-                tags_of(rows).get(field.name),
-                tests[name, field.name],
-                null_rows,
-            )
-            for field, null_rows in zip(rows.schema, nulls)
-        ]
+_LAYER_OF = dict.fromkeys(RAW_SCHEMAS, RAW) | {name: it.layer for name, it in RELATIONS.items()}
 
-    with NAMES_LOCK:
-        register(warehouse)
-        described = run_together(spark, describe, warehouse.published())
-    return literal_rows(spark, [row for rows in described.values() for row in rows], _DICTIONARY)
 
+def full_name(warehouse: Warehouse, name: str) -> str:
+    """The name in SQL of a relation or raw table."""
+    return f"{warehouse.prefix}{_LAYER_OF[name]}.{name}"
 
-def _files_behind(warehouse: Warehouse, name: str) -> str:
-    relation = RELATIONS[name]
-    if relation.layer == MARTS:
-        warehouse.store_mart(name)
-    if relation.layer in (CORE, MARTS):
-        path = warehouse.table(name).path()
-    else:
-        path = warehouse.source_of(name).path_of(*relation.reads)
-    # A table without rows may have no files, but SQL needs one to read.
-    path = path or warehouse.report(f"empty_{name}").replace(_no_rows(warehouse, name)).path()
-    return qualified(warehouse.spark, path)
 
+def register(warehouse: Warehouse) -> None:
+    """Bring all names into line with what the warehouse has published, and keep them there.
 
-def _no_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    is_table = RELATIONS[name].kind == "table"
-    return warehouse[name] if is_table else warehouse.source_of(name)[RELATIONS[name].reads[0]]
+    Only names that are out of date are touched. One that another warehouse left, and that this one
+    has not published, is dropped so that no query mixes the two. Publishing does all this by
+    itself; call it in a new application whose catalog does not know the warehouse yet.
+    """
+    if warehouse.prefix is None:
+        return
+    with NAMES_LOCK:
+        for layer in (RAW, *LAYERS):
+            ensure_namespace(warehouse.spark, warehouse.prefix + layer)
+        for layers in ((RAW, CORE), (STAGING,), (MARTS,)):
+            names = [name for name, layer in _LAYER_OF.items() if layer in layers]
+            run_together(warehouse.spark, partial(_update, warehouse), names)
 
 
-def _define_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path, "parquet", schema, description=_OWN_TABLE)
-    elif spark.catalog.getTable(name).description == _OWN_TABLE:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-    else:
-        raise ValueError(f"the catalog already has a table {name} that is not a warehouse's")
+@contextmanager
+def reading_by_name(warehouse: Warehouse) -> Iterator[dict[str, str]]:
+    """Gives the SQL names, which no other job of this application moves until the block ends."""
+    with NAMES_LOCK:
+        register(warehouse)
+        yield {name: full_name(warehouse, name) for name in _LAYER_OF}
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _update(warehouse: Warehouse, name: str) -> None:
+    in_catalog, followed = Name(warehouse.spark, full_name(warehouse, name)), None
+    if not warehouse.is_published(name):
+        in_catalog.drop()
+    elif _LAYER_OF[name] == RAW:
+        followed = _update_raw(warehouse, name, in_catalog)
+    elif _LAYER_OF[name] == CORE:
+        followed = _update_core(warehouse, name, in_catalog)
+    else:
+        _update_view(warehouse, name, in_catalog)
+    in_catalog.follow(followed, partial(_update, warehouse, name))
+
+
+def _update_raw(warehouse: Warehouse, name: str, in_catalog: Name) -> str:
+    """A view, since a table would remember its files, and a source may replace them in place."""
+    source, schema = warehouse.source_of(name), RAW_SCHEMAS[name]
+    path = _with_files(warehouse, name, source.path_of(name), schema)
+    values = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    query = f"SELECT {', '.join(values)} FROM parquet.`{path.replace('`', '``')}`"
+    if not in_catalog.is_at(query):
+        in_catalog.define_view(query, schema.names, query, {})
+    return source.loaded(name).folder
+
+
+def _update_core(warehouse: Warehouse, name: str, in_catalog: Name) -> str:
+    table = warehouse.table(name)
+    edition = qualified(warehouse.spark, table.path() or table.folder)
+    if not in_catalog.is_at(edition):
+        rows = warehouse[name]
+        path = _with_files(warehouse, name, table.path(), rows.schema)
+        in_catalog.define_table(path, rows.schema, edition, tags_of(rows))
+    return table.folder
+
+
+def _update_view(warehouse: Warehouse, name: str, in_catalog: Name) -> None:
+    spark, relation, settings = warehouse.spark, RELATIONS[name], warehouse.settings_of(name)
+    inputs = {read: full_name(warehouse, read) for read in relation.reads}
+    if relation.layer == MARTS:
+        dates = {use: getattr(settings, use) for use in relation.uses}
+        query, columns = relation.statement.format(**inputs, **dates), None
+    else:
+        (raw_table,) = relation.reads
+        columns = relation.build(literal_rows(spark, [], RAW_SCHEMAS[raw_table])).columns
+        values = [f"{staging_expression(column)} AS {column}" for column in columns]
+        query = f"SELECT {', '.join(values)} FROM {inputs[raw_table]}"
+    if not in_catalog.is_at(query):
+        in_catalog.define_view(query, columns or spark.sql(query).columns, query, relation.tags)
+
+
+def _with_files(warehouse: Warehouse, name: str, path: str | None, schema: StructType) -> str:
+    """A table without rows may have no files, but SQL needs one to read."""
+    if path is None:
+        blank = warehouse.report(f"empty_{name}")
+        path = blank.path() or blank.replace(literal_rows(warehouse.spark, [], schema)).path()
+    return qualified(warehouse.spark, path)

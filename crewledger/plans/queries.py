@@ -8,14 +8,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.frames import union_all
 from crewledger.periods import MIRROR_TIME, ROSTER_TIME, SNAPSHOT_DATE
+from crewledger.plans import live
 from crewledger.plans.build import Warehouse
+from crewledger.plans.dictionary import data_dictionary
 from crewledger.plans.gates import gated_build
-from crewledger.plans.namespaces import data_dictionary, register
 from crewledger.plans.rebuild import rebuild_from_delivery
 from crewledger.plans.refresh import refresh
 from crewledger.plans.relations import RELATIONS, BuildSettings
 from crewledger.plans.screening import screened_build
+from crewledger.schemas import RAW_SCHEMAS
+from crewledger.session import run_together
 from crewledger.sources.delivery import Delivery
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.scratch import scratch_folder
@@ -27,7 +31,6 @@ def warehouse_build(
     """Publish every layer, register it for SQL, and count the rows of what was published."""
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     warehouse.build(BuildSettings(data_dir, day))
-    register(warehouse)
     return warehouse.inventory()
 
 
@@ -81,3 +84,23 @@ def warehouse_refresh(
     if not all(map(warehouse.is_published, RELATIONS)):
         warehouse.build(BuildSettings(data_dir, day, MIRROR_TIME, roster="mirror_employees"))
     return refresh(warehouse, BuildSettings(data_dir, day, run_time))
+
+
+def live_marts(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Read the marts by name: built from the mirror, on the new roster, and with events rebuilt."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    mirrored = DataFolder(spark, data_dir, roster="mirror_employees").require(RAW_SCHEMAS)
+    roster = DataFolder(spark, data_dir)["employees"]
+
+    def dashboard(stage: int) -> DataFrame:
+        return live.department_months(warehouse).selectExpr(f"{stage}L AS stage", "*")
+
+    run_together(spark, lambda name: warehouse.table(name).replace(mirrored[name]), RAW_SCHEMAS)
+    warehouse.build(BuildSettings(live.own_source(warehouse), day))
+    built = dashboard(1)
+    live.replace_raw_table(warehouse, "employees", roster)
+    reloaded = dashboard(2)
+    live.rebuild_core_table(warehouse, "fact_workforce_events")
+    return union_all([built, reloaded, dashboard(3)])

@@ -8,6 +8,8 @@ from crewledger.ingest.lines import require_sound
 from crewledger.ingest.loads import load_with_quarantine
 from crewledger.operators.rules import run_rules
 from crewledger.plans.build import Warehouse
+from crewledger.plans.live import own_source
+from crewledger.plans.namespaces import register
 from crewledger.plans.relations import LAYERS, RELATIONS, BuildSettings
 from crewledger.quality.suites import SOURCE_RULES
 from crewledger.sources.delivery import Delivery
@@ -20,7 +22,11 @@ SOURCE_TESTS_REPORT = "source_tests"
 
 
 def rebuild_from_delivery(
-    delivery: Delivery, target: str, snapshot_date: date, accept_damaged: bool = False
+    delivery: Delivery,
+    target: str,
+    snapshot_date: date,
+    accept_damaged: bool = False,
+    prefix: str | None = "",
 ) -> Warehouse:
     """Load ``<target>/raw`` from the delivery, test it and build the warehouse on it.
 
@@ -32,8 +38,8 @@ def rebuild_from_delivery(
     is told to ``accept_damaged`` deliveries.
     """
     spark = delivery.spark
-    warehouse = Warehouse(spark, target)
-    settings = BuildSettings(join_path(target, "raw"), snapshot_date)
+    warehouse = Warehouse(spark, target, prefix)
+    settings = BuildSettings(own_source(warehouse), snapshot_date)
 
     def load() -> None:
         lines = delivery.lines() if accept_damaged else require_sound(delivery.lines())
@@ -61,4 +67,6 @@ def rebuild_from_delivery(
         stage()
         finished.append(name)
         progress.append({"run": run, "finished": finished})
+    # If every stage had finished in an earlier application, nothing has been published in this one.
+    register(warehouse)
     return warehouse

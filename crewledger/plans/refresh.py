@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame
 from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.features.parity import TOLERANCE
 from crewledger.operators.compare import count_changes
-from crewledger.plans.build import Warehouse
+from crewledger.plans.build import Frames, Warehouse
 from crewledger.plans.relations import RELATIONS, BuildSettings
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
+from crewledger.sources.files import files_stamp
+from crewledger.sources.folder import as_declared
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.table import free_superseded
 
 _CHANGES = declare(
     relation=STRING, rows_before=BIGINT, rows_after=BIGINT, rows_removed=BIGINT, rows_added=BIGINT
@@ -18,17 +22,40 @@ _CHANGES = declare(
 def refresh(warehouse: Warehouse, settings: BuildSettings) -> DataFrame:
     """Merge the roster into the history, replace the rest, and count each relation's changes.
 
-    Once they are counted, the superseded data that this ``Warehouse`` object wrote is removed. What
-    earlier runs wrote may still have readers; ``Warehouse.unused_folders`` lists it for retention.
+    A view's earlier rows come from the files that it was published on. If those have since been
+    overwritten or removed, its ``rows_before``, ``rows_removed`` and ``rows_added`` are null.
+
+    The SQL names move first. Once the changes are counted, the superseded data that this run wrote
+    is removed. What earlier runs wrote is left, and ``Warehouse.unused_folders`` lists it.
     """
-    spark = warehouse.spark
-    before = {name: warehouse.stored(name) for name in RELATIONS}
-    warehouse.build(settings)
+    spark, before = warehouse.spark, _as_published(warehouse)
+    warehouse.build(settings, free=False)
+    after = Frames(warehouse)
 
     def compare(name: str) -> tuple:
-        return name, *count_changes(before[name], warehouse[name], TOLERANCE)
+        if name not in before:
+            return name, None, after[name].count(), None, None
+        return name, *count_changes(before[name], after[name], TOLERANCE)
 
     changes = run_together(spark, compare, RELATIONS)
-    for name in RELATIONS:
-        warehouse.table(name).free_own_folders()
+    free_superseded(spark, warehouse.target)
     return literal_rows(spark, changes.values(), _CHANGES)
+
+
+def _as_published(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The relations as the last build left them, as far as that can still be read."""
+    spark, frames = warehouse.spark, Frames(warehouse)
+
+    def reopen(name: str) -> None:
+        path, stamp = map(warehouse.definition(name).get, ("path", "stamp"))
+        if path is None:
+            frames[name] = literal_rows(spark, [], RAW_SCHEMAS[name])
+        elif files_stamp(spark, path) == stamp:
+            frames[name] = as_declared(spark.read.parquet(path), name, path)
+
+    run_together(spark, reopen, RAW_SCHEMAS)
+    lost = set(RAW_SCHEMAS).difference(frames)
+    for name, relation in RELATIONS.items():
+        if relation.kind == "view" and lost.intersection(relation.reads):
+            lost.add(name)
+    return {name: frames[name] for name in RELATIONS if name not in lost}

@@ -1,20 +1,21 @@
-"""The warehouse's relations: their layers, what each reads and the function that builds it."""
+"""The warehouse's relations: their layers, what each reads and how it is built."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.features.declaration import FEATURE_MART, require_declared_schema
-from crewledger.features.snapshots import attrition_features
+from crewledger.features.declaration import FEATURE_MART, FEATURE_TAGS, require_declared_schema
 from crewledger.glossary import with_descriptions
 from crewledger.operators.frames import Tables
-from crewledger.schemas import RAW_SCHEMAS
+from crewledger.operators.tags import with_tags
 from crewledger.sources.folder import DataFolder
-from crewledger.warehouse import dimensions, exits, facts, history, overview
+from crewledger.warehouse import dimensions, facts, history
 from crewledger.warehouse.staging import STAGE_BY_TABLE
 
+RAW = "raw"
 STAGING, CORE, MARTS = LAYERS = ("staging", "core", "marts")
 
 ROSTER = "stg_employees_current"
@@ -24,10 +25,13 @@ STAGING_VIEW_OF = {table: f"stg_{table}" for table in STAGE_BY_TABLE} | {"employ
 
 @dataclass(frozen=True)
 class BuildSettings:
-    """What a build reads, the date of its features, and the time it stamps on history."""
+    """What a build reads, the date of its features, and the time it stamps on history.
 
-    source: str
-    snapshot_date: date
+    Without a ``source``, it reads the raw tables that the warehouse already rests on.
+    """
+
+    source: str | None
+    snapshot_date: date | None
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     calendar_start: date = dimensions.CALENDAR_START
     calendar_end: date = dimensions.CALENDAR_END
@@ -40,11 +44,14 @@ class BuildSettings:
 
 @dataclass(frozen=True)
 class Relation:
-    """``build`` takes the frames that the relation ``reads``, then the settings it ``uses``."""
+    """``build`` takes the frames that the relation ``reads``, then the settings it ``uses``.
+
+    A mart has a SQL ``statement`` instead, which serves as its view in the catalog too.
+    """
 
     layer: str
     name: str
-    build: Callable[..., DataFrame]
+    build: Callable[..., DataFrame] | None
     reads: tuple[str, ...]
     uses: tuple[str, ...] = ()
 
@@ -53,25 +60,35 @@ class Relation:
         """Core is stored because many marts read it; the other layers are views."""
         return "table" if self.layer == CORE else "view"
 
-    def compute(self, raw: Tables, built: Tables, settings: BuildSettings) -> DataFrame:
-        """The relation's rows, given the raw tables and the relations before it."""
-        frames = [raw[name] if name in RAW_SCHEMAS else built[name] for name in self.reads]
-        used = [getattr(settings, name) for name in self.uses]
-        return with_descriptions(self.build(*frames, *used))
+    @property
+    def statement(self) -> str:
+        """A mart's SQL, with a place in braces for everything that it reads or uses."""
+        return (files("crewledger.plans") / "views" / f"{self.name}.sql").read_text("utf-8")
 
+    @property
+    def tags(self) -> Mapping[str, str]:
+        """The mutability tags that a view gives its columns."""
+        return FEATURE_TAGS if self.name == FEATURE_MART else {}
 
-def _overview(calendar: DataFrame, *frames: DataFrame) -> DataFrame:
-    return overview.workforce_overview(*frames, dimensions.calendar_months(calendar))
+    def compute(self, tables: Tables, settings: BuildSettings) -> DataFrame:
+        """The relation's rows, given the raw tables and the relations before it."""
+        inputs = {name: tables[name] for name in self.reads}
+        inputs |= {name: getattr(settings, name) for name in self.uses}
+        if self.build:
+            return with_descriptions(self.build(*inputs.values()))
+        rows = tables[self.reads[0]].sparkSession.sql(self.statement, **inputs)
+        if self.name == FEATURE_MART:
+            rows = with_tags(require_declared_schema(rows), self.tags)
+        return with_descriptions(rows)
 
 
-def _features(
-    roster: DataFrame, jobs: DataFrame, plans: DataFrame, responses: DataFrame, day: date
-) -> DataFrame:
-    return require_declared_schema(attrition_features(roster, jobs, plans, responses, [day]))
+def _mart(name: str, *reads: str, uses: tuple[str, ...] = ()) -> Relation:
+    return Relation(MARTS, name, None, reads, uses)
 
 
 _EVENTS, _PAY = "fact_workforce_events", "fact_compensation_snapshot"
 _RATINGS, _SURVEYS = "fact_performance_ratings", "fact_survey_responses"
+FACTS = frozenset({_EVENTS, _PAY, _RATINGS, _SURVEYS})
 _CALENDAR_BOUNDS = ("calendar_start", "calendar_end")
 
 # A relation reads only raw tables and earlier steps, so those of one step can be built at once.
@@ -95,25 +112,11 @@ BUILD_STEPS = (
         Relation(CORE, "dim_date", dimensions.calendar_dimension, (_EVENTS,), _CALENDAR_BOUNDS),
     ),
     (
-        Relation(MARTS, "v_monthly_hires", overview.monthly_hires, ("workforce_events",)),
-        Relation(
-            MARTS,
-            "v_workforce_overview",
-            _overview,
-            ("dim_date", ROSTER, _EVENTS, "dim_job", "dim_department"),
-        ),
-        Relation(
-            MARTS,
-            "v_attrition_analysis",
-            exits.attrition_analysis,
-            (_EVENTS, ROSTER, "dim_job", _RATINGS),
-        ),
-        Relation(
-            MARTS,
-            FEATURE_MART,
-            _features,
-            (ROSTER, "dim_job", "succession_plan", _SURVEYS),
-            ("snapshot_date",),
+        _mart("v_monthly_hires", "workforce_events"),
+        _mart("v_workforce_overview", "dim_date", ROSTER, _EVENTS, "dim_job", "dim_department"),
+        _mart("v_attrition_analysis", _EVENTS, ROSTER, "dim_job", _RATINGS),
+        _mart(
+            FEATURE_MART, ROSTER, "dim_job", "succession_plan", _SURVEYS, uses=("snapshot_date",)
         ),
     ),
 )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.functions.dates import MonthRange
 from crewledger.operators.rules import run_rules, sample_offenders
 from crewledger.periods import CLOSING_DATE, LOG_START, SNAPSHOT_DATE
-from crewledger.plans.build import Warehouse
+from crewledger.plans.build import Frames, Warehouse
 from crewledger.plans.relations import MARTS, RELATIONS, BuildSettings
 from crewledger.quality import benchmarks, integrity
 from crewledger.quality.quarantine import quarantine_staging, quarantine_tally
@@ -19,6 +19,7 @@ from crewledger.quality.validation import family_verdicts, validate
 from crewledger.reports.pay import latest_ratios
 from crewledger.reports.queries import employee_analysis_frame
 from crewledger.reports.reviews import modal_ratings
+from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.table import Table
@@ -28,7 +29,7 @@ from crewledger.warehouse.staging import staged, staging_views
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tests of the raw tables."""
-    return run_rules(SOURCE_RULES, DataFolder(spark, data_dir))
+    return run_rules(SOURCE_RULES, DataFolder(spark, data_dir).require(RAW_SCHEMAS))
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +39,14 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The declared tests of a warehouse's stored core tables, which are built if it lacks any."""
-    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    # A warehouse that is built only to be tested must not take the SQL names from the real one.
+    prefix = "" if target else None
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"), prefix)
     needed = [name for name, relation in RELATIONS.items() if relation.layer != MARTS]
     absent = [name for name in needed if not warehouse.is_published(name)]
-    warehouse.build(BuildSettings(data_dir, SNAPSHOT_DATE), only=absent)
-    return run_rules(CORE_RULES, warehouse)
+    if absent:
+        warehouse.build(BuildSettings(data_dir, SNAPSHOT_DATE), only=absent)
+    return run_rules(CORE_RULES, Frames(warehouse))
 
 
 def violation_samples(spark: SparkSession, data_dir: str, per_rule: int = 5) -> DataFrame:

@@ -11,13 +11,19 @@ from crewledger.plain_sql import plain_sql
 from crewledger.plans import queries, rebuild
 from crewledger.plans.build import Warehouse
 from crewledger.plans.gates import FAILED_RULES_REPORT, gated_build
-from crewledger.plans.namespaces import register
 from crewledger.plans.relations import BUILD_STEPS, RELATIONS, BuildSettings
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.delivery import Delivery
 from crewledger.sources.folder import DataFolder, SourceColumnError
 from crewledger.sources.table import MissingTableError, Table
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_files, write_folder
+from tests.helpers import (
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    start_another_run,
+    write_files,
+    write_folder,
+)
 from tests.made_up import csv_lines, tidy_company
 
 DAY = date(2025, 1, 1)
@@ -33,7 +39,6 @@ def test_every_relation_comes_after_what_it_reads():
 
 def test_published_relations_hold_the_models_rows(spark, messy_dir, tmp_path):
     Warehouse(spark, tmp_path).build(BuildSettings(messy_dir, DAY))
-    register(Warehouse(spark, tmp_path))
     statements = {
         "staging.stg_succession_plan": "succession_risk",
         "core.dim_date": "calendar_dimension",
@@ -180,7 +185,6 @@ def test_a_screened_build_publishes_everything_from_clean_rows(spark, tmp_path,
     assert rules == {"staging": 51, "core": 54, "marts": 23}
     assert report.where("relation RLIKE '^(stg|fact)' AND failed_rules > 0").isEmpty()
 
-    register(Warehouse(spark, tmp_path))
     answers = spark.table("core.fact_survey_responses")
     roster = spark.table("staging.stg_employees_current")
     held_back = Table(spark, tmp_path / "screened" / "survey_responses").quarantine.read()
@@ -219,6 +223,7 @@ def test_a_refresh_carries_the_history_forward_and_counts_changes(spark, tmp_pat
     assert changes["dim_date"] == (2191, 2191, 0, 0)
     assert Warehouse(spark, target).unused_folders() == []
 
+    start_another_run()
     again = queries.warehouse_refresh(spark, source, target)
     assert again.where("rows_removed + rows_added > 0").isEmpty()
     assert len(Warehouse(spark, target).unused_folders()) == 9
@@ -231,7 +236,6 @@ def test_publishing_again_points_the_names_at_the_new_data(spark, tmp_path):
         company = tidy_company(size)
         company["employees"][0]["manager_id"] = str(size)
         warehouse.build(BuildSettings(write_folder(tmp_path / str(size), company), DAY))
-        register(warehouse)
         assert [spark.table(name).count() for name in names] == [size, size, versions]
 
 
