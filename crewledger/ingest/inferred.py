@@ -28,6 +28,8 @@ _COMMON_TYPES = {
 
 # A column named like this is a date, and what is not a date in it becomes null.
 DATE_SUFFIX = "_date"
+# Each table takes jobs of its own, so a delivery with more names than this is refused as garbled.
+MOST_TABLES = 10_000
 
 
 def infer_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -64,7 +66,9 @@ def load_inferred(lines: DataFrame, target: str) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         # The name comes from the delivery, so it must not be able to point outside the target.
         folder_name = quote(name, safe="").replace(".", "%2E") or "%"
-        return Table(spark, join_path(target, folder_name)).replace(tables[name]).read()
+        table = Table(spark, join_path(target, folder_name)).replace(tables[name])
+        table.free_own_folders()
+        return table.read()
 
     return run_together(spark, store, tables)
 
@@ -94,8 +98,11 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _headers(lines: DataFrame) -> dict[str, list[str]]:
     earliest = F.regexp_replace(F.min_by("line_text", "line_id"), "^\ufeff", "").alias("text")
     first = lines.where("line_no = 1").groupBy("table_name").agg(earliest)
+    found = first.select("table_name", split_fields(F.col("text"))).take(MOST_TABLES + 1)
+    if len(found) > MOST_TABLES:
+        raise ValueError(f"the delivery names more than {MOST_TABLES} tables")
     headers = {}
-    for table, fields in first.select("table_name", split_fields(F.col("text"))).collect():
+    for table, fields in found:
         names = [name.lower() for name in fields or []]
         fault = f"the header of {table} does not give every column a name of its own"
         if names and "" not in names and len(set(names)) == len(names):

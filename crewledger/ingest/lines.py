@@ -39,8 +39,9 @@ def require_sound(lines: DataFrame, expected: Iterable[str] = RAW_SCHEMAS) -> Da
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``; they are null if its quoting is wrong."""
-    return with_computed_once(lines, fields=split_fields(F.col("line_text")))
+    """Add each line's ``fields``; they are null if its quoting is wrong or it ``is_cut``."""
+    is_cut = F.col("is_cut") if "is_cut" in lines.columns else F.lit(False)
+    return with_computed_once(lines, fields=F.when(~is_cut, split_fields(F.col("line_text"))))
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -67,7 +68,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         .withColumn("fault", _first_fault(schema))
         .withColumn("status", status)
         .selectExpr(
-            *[name for name in LINE_COLUMNS if name != "line_text"],
+            *[name for name in (*LINE_COLUMNS[:-1], "line_count") if name in lines.columns],
             f"if(status = '{GOOD}', NULL, line_text) AS line_text",
             "fault[0] AS reason",
             "fault[1] AS column_name",

@@ -1,24 +1,35 @@
 """Loading a delivery into the nine typed raw tables under ``target``.
 
 A table's lines are parsed once and written once, sorted into good, bad and skipped on the way.
-What happens next differs only in which of those get published.
+What happens next differs only in which of those get published. A load frees the data that it
+supersedes if this run wrote it.
 """
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.datatypes import BIGINT, BOOLEAN, STRING, declare
 from crewledger.ingest.export import exported_files
-from crewledger.ingest.lines import BAD, GOOD, QUARANTINE_COLUMNS, WRONG_HEADER, parse_lines
+from crewledger.ingest.lines import (
+    BAD,
+    GOOD,
+    QUARANTINE_COLUMNS,
+    WRONG_HEADER,
+    parse_lines,
+    require_sound,
+)
 from crewledger.operators.frames import any_of
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.csv_files import read_csv
+from crewledger.sources.delivery import read_delivery
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.scratch import working_files
 from crewledger.sources.table import WHOLE, Draft, Table
 
 log = logging.getLogger(__name__)
@@ -28,6 +39,13 @@ _LOAD_REPORT = declare(
 )
 
 
+class Loaded(NamedTuple):
+    """The nine tables, and one row for each with its loaded and quarantined rows."""
+
+    tables: dict[str, Table]
+    counts: DataFrame
+
+
 def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
     """Replace each table whole, or refuse it and leave its old contents; one report row each.
 
@@ -42,6 +60,7 @@ def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
         accepted = bool(draft.splits) and draft.splits.isdisjoint({BAD, WRONG_HEADER})
         if accepted:
             table.publish(draft, split=GOOD, columns=RAW_SCHEMAS[name].names)
+            table.free_own_folders()
         else:
             draft.discard()
         return name, good + bad, bad, accepted, good if accepted else 0
@@ -50,7 +69,7 @@ def load_all_or_nothing(lines: DataFrame, target: str) -> DataFrame:
 
 
 def load_export(spark: SparkSession, export: str, target: str) -> DataFrame:
-    """Load the output of ``export_tables``, whose fields, unlike a delivery's, may span lines.
+    """Load the output of ``export_tables``.
 
     A wrong header or value stops the load. A table with an empty required field is refused.
     """
@@ -64,6 +83,7 @@ def load_export(spark: SparkSession, export: str, target: str) -> DataFrame:
             draft.discard()
         else:
             table.publish(draft)
+            table.free_own_folders()
         return name, records, bad, not bad, 0 if bad else records
 
     return literal_rows(spark, run_together(spark, load, RAW_SCHEMAS).values(), _LOAD_REPORT)
@@ -74,7 +94,8 @@ def load_with_quarantine(
 ) -> dict[str, Table]:
     """Replace each table with its good lines, and its quarantine with its bad ones.
 
-    With ``last_per_key``, of good lines that share a key only the last delivered is loaded.
+    With ``last_per_key``, of good lines that share a key only the last delivered is loaded. Rows
+    that come from ``read_delivery`` keep their ``file_name``, ``first_line`` and ``line_count``.
     """
 
     def load(name: str) -> Table:
@@ -82,12 +103,38 @@ def load_with_quarantine(
         if last_per_key:
             parsed = _last_per_key(parsed, RAW_SCHEMAS[name].names[0])
         table = Table(lines.sparkSession, join_path(target, name))
-        store_lines(table, parsed, RAW_SCHEMAS[name].names)
+        columns = RAW_SCHEMAS[name].names
+        if "line_count" in lines.columns:
+            parsed = parsed.withColumn("first_line", F.col("line_no"))
+            columns = [*columns, "file_name", "first_line", "line_count"]
+        store_lines(table, parsed, columns)
+        table.free_own_folders()
         return table
 
     return run_together(lines.sparkSession, load, RAW_SCHEMAS)
 
 
+def load_delivery(
+    spark: SparkSession, folder: str, target: str, accept_damaged: bool = False
+) -> Loaded:
+    """Load the CSV files in a folder with ``load_with_quarantine``, and count what came of it.
+
+    A wrong header or a table without a file stops the load before it replaces anything, unless it
+    is told to ``accept_damaged`` deliveries.
+    """
+    with working_files():
+        records = read_delivery(spark, folder)
+        tables = load_with_quarantine(records if accept_damaged else require_sound(records), target)
+
+    def tally(name: str) -> tuple:
+        counts = name, tables[name].read().count(), tables[name].quarantine.read().count()
+        log.info("%s: %d rows loaded, %d quarantined", *counts)
+        return counts
+
+    schema = declare(table_name=STRING, loaded_rows=BIGINT, quarantined_rows=BIGINT)
+    return Loaded(tables, literal_rows(spark, run_together(spark, tally, tables).values(), schema))
+
+
 def store_lines(
     table: Table, parsed: DataFrame, columns: Sequence[str], part: str | None = None
 ) -> Draft:

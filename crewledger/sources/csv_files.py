@@ -19,7 +19,7 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, schema: StructType, folder: str) -> None:
+def write_csv(rows: DataFrame, schema: StructType, folder: str, header: bool = True) -> None:
     """Write the schema's columns of ``rows`` to a new folder, with booleans as True and False."""
     columns = [
         F.when(F.col(field.name), "True").when(~F.col(field.name), "False").alias(field.name)
@@ -27,7 +27,8 @@ def write_csv(rows: DataFrame, schema: StructType, folder: str) -> None:
         else field.name
         for field in schema
     ]
-    rows.select(*columns).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    writer = rows.select(*columns).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(folder, header=header)
 
 
 def read_csv(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV deliveries, seen as a table with one row per line of a file."""
+"""CSV deliveries, seen as a table with one row per record of a file."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import named
-from crewledger.operators.ranks import running_sum
-from crewledger.schemas import INPUT_SCHEMAS
-from crewledger.sources.files import locate, qualified
-from crewledger.sources.scratch import materialize
+from crewledger.sources.files import files_stamp, locate, qualified, rows_stamp
+from crewledger.sources.records import MOST_RECORD_LINES, assemble_records
 from crewledger.sources.table import MissingTableError
 
-# Reader options that find a delivery's files.
-DELIVERY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz}"}
+# Reader options that find a delivery's files, and end their lines at line feeds alone.
+DELIVERY_FILES = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.{csv,CSV,csv.gz}",
+    "lineSep": "\n",
+}
 
 
 @dataclass(frozen=True)
@@ -24,31 +26,33 @@ class Delivery:
     """A delivery's ``lines``, read only when asked for, and a ``fingerprint`` of its contents."""
 
     spark: SparkSession
-    fingerprint: str
+    fingerprint: str | None
     lines: Callable[[], DataFrame]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Delivery:
         """The files in a folder, recognised by their names, sizes and times."""
-        listing = spark.read.format("binaryFile").options(**DELIVERY_FILES).load(folder)
-        fingerprint = _fingerprint(listing.drop("content"))
+        fingerprint = files_stamp(spark, folder, **DELIVERY_FILES)
         return cls(spark, fingerprint, lambda: read_delivery(spark, folder))
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Delivery:
         """Lines that have already landed in a table."""
-        return cls(lines.sparkSession, _fingerprint(lines), lambda: lines)
+        return cls(lines.sparkSession, rows_stamp(lines), lambda: lines)
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of ``<folder>/<table>.csv`` and ``<folder>/<table>/*.csv``.
+def read_delivery(
+    spark: SparkSession, folder: str, most_lines: int = MOST_RECORD_LINES
+) -> DataFrame:
+    """The records of ``<folder>/<table>.csv`` and ``<folder>/<table>/*.csv``.
 
+    Records end in LF or CRLF, and quoted fields may span lines; see ``assemble_records``.
     A folder without any is an error, since loading it would empty every table.
     """
     text = spark.read.options(**DELIVERY_FILES).text(folder)
     if text.isEmpty():
         raise MissingTableError(f"{folder} holds no CSV lines")
-    return number_lines(with_origin(text, folder))
+    return assemble_records(with_origin(text, folder), most_lines)
 
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
@@ -65,26 +69,3 @@ def with_origin(text: DataFrame, folder: str) -> DataFrame:
             line_text=F.col("value"),
         )
     )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give the lines of ``with_origin`` a ``line_no`` within their file and an overall ``line_id``.
-
-    A large file is read in blocks by many tasks. Each numbers its own lines, and only the blocks'
-    sizes are added up, so no file passes through one task.
-    """
-    counted = materialize(located.withColumn("position", F.monotonically_increasing_id()), "lines")
-    block = ["file_name", "block_start"]
-    blocks = counted.groupBy(*block).agg(*named(lines=F.count("*"), first=F.min("position")))
-    for keys, order, name in (([], block, "in_delivery"), (block[:1], block[1:], "in_file")):
-        blocks = running_sum(blocks, keys, order, "lines").withColumnRenamed("before", name)
-        blocks = blocks.drop("overall")
-    in_block = F.expr("position - first + 1")
-    numbers = {"line_id": F.col("in_delivery") + in_block, "line_no": F.col("in_file") + in_block}
-    numbered = counted.join(materialize(blocks, "blocks"), block).withColumns(numbers)
-    return numbered.select(*INPUT_SCHEMAS["landing_lines"].names)
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    return f"{count}:{digest}"

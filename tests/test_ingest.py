@@ -99,7 +99,8 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, as_if_large,
     Path(folder, "locations.csv.gz").write_bytes(gzip.compress(b"packed\r\nrow\r\n"))
     expected = landing_rows(files | {"locations.csv.gz": ["packed", "row"]})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_same_rows(read_delivery(spark, folder).collect(), [row.values() for row in expected])
+        records = read_delivery(spark, folder).collect()
+    assert_same_rows(records, [(*row.values(), 1, False) for row in expected])
 
 
 def test_a_refused_table_keeps_its_old_contents(spark, tmp_path):
