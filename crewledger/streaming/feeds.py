@@ -31,7 +31,7 @@ def read_feed(
 def read_csv_feed(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the CSV files that land in a delivery folder, not yet numbered."""
+    """The lines of the CSV files that land in a delivery folder, not yet joined into records."""
     reader = spark.readStream.options(**DELIVERY_FILES, maxFilesPerTrigger=files_per_batch)
     return with_origin(reader.text(folder), folder)
 

@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.features.snapshots import survey_summary
+from crewledger.functions.dates import utc_literal
 from crewledger.functions.workforce import net_promoter_score
 from crewledger.ingest.lines import BAD, GOOD, parse_lines, require_sound
 from crewledger.ingest.loads import store_lines
-from crewledger.operators.frames import is_small, named, union_all
+from crewledger.operators.frames import is_small, named, union_all, with_computed_once
 from crewledger.operators.latest import latest_record
+from crewledger.operators.versions import OPEN_END
 from crewledger.reports.pay import RECORD_ORDER
 from crewledger.schemas import EXIT_TYPES, HIRE, RAW_SCHEMAS
 from crewledger.session import run_together
-from crewledger.sources.delivery import number_lines
 from crewledger.sources.files import join_path
+from crewledger.sources.records import assemble_records
+from crewledger.sources.scratch import materialize, working_files
 from crewledger.sources.table import Table
 from crewledger.streaming.feeds import first_arrivals
-from crewledger.streaming.sinks import StreamJob, TotalsJob, UpsertJob, batch_label
+from crewledger.streaming.sinks import RetractionJob, StreamJob, TotalsJob, UpsertJob, batch_label
 from crewledger.warehouse import history
 from crewledger.warehouse.staging import stage_events, stage_surveys
 
@@ -135,36 +138,42 @@ class CurrentPay(UpsertJob):
         return latest_record(stream.where("effective_date IS NOT NULL"), self.keys, RECORD_ORDER)
 
 
-class EmployeeHistory(UpsertJob):
+class EmployeeHistory(RetractionJob):
     """The type-2 history, from ``roster_extracts``, corrected when earlier rows arrive late.
 
-    A late row can turn an unchanged sighting into the start of a version, or the reverse. So every
-    sighting is kept in the stream's state, under its employee and month; the month also splits a
-    busy employee. A batch stores the changes within the months that it touches, and reads nothing
-    from the table. The months are joined up when the result is read.
+    A late row can turn an unchanged sighting into the start of a version, or the reverse. So the
+    stream's state keeps each employee's sightings, which are as many as there were runs; copies in
+    a batch collapse before the shuffle. A batch works out its employees' versions with and without
+    its own rows, stores the new ones and retracts those that no longer hold. It reads nothing from
+    the table, and writes nothing for an employee whose versions stay the same.
     """
 
-    keys = ("employee_id", "month")
+    keys = ("employee_id", "valid_from")
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sighting = F.struct("valid_from", F.struct(*history.TRACKED_COLUMNS).alias("placement"))
-        monthly = history.placements(stream).groupBy(
-            "employee_id", F.trunc(F.col("valid_from").cast("date"), "month").alias("month")
-        )
-
-        def is_change(seen: Column, number: Column) -> Column:
-            return ~seen["placement"].eqNullSafe(F.get("sightings", number - 1)["placement"])
+        # In a stream this is the time of the batch, which a repeat after a stop has again.
+        this_batch = {"batch": F.current_timestamp()}
+        placement = F.struct(*history.TRACKED_COLUMNS).alias("placement")
+        sightings = F.sort_array(F.collect_set(F.struct("valid_from", placement, "batch")))
+        arrived = history.placements(stream).withColumns(this_batch).groupBy("employee_id")
+        timelines = arrived.agg(sightings.alias("now")).withColumns(this_batch)
+        earlier = F.filter("now", lambda seen: seen["batch"] != F.col("batch"))
+        timelines = _as_versions(with_computed_once(timelines, before=earlier), "before")
+        changed = _as_versions(timelines, "now").where("before != now")
+        signed = changed.selectExpr("employee_id", "stack(2, now, 1, before, -1) AS (each, sign)")
+        versions = signed.select("employee_id", F.inline("each"), "sign")
+        return versions.select("employee_id", "placement.*", "valid_from", "valid_to", "sign")
 
-        sightings = F.sort_array(F.collect_set(sighting)).alias("sightings")
-        changes = F.filter("sightings", is_change).alias("changes")
-        return monthly.agg(sightings).select(*self.keys, changes)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        net = batch.groupBy(*batch.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        changes = net.where("sign != 0").withColumn("_retracted", F.col("sign") < 0).drop("sign")
+        # A fold reads the changes twice, and the stream's state must advance only once.
+        with working_files():
+            super().store(materialize(changes, "version-changes"), batch_id)
 
     def result(self) -> DataFrame:
-        changes = super().result().select("employee_id", F.inline("changes"))
-        placements = changes.select("employee_id", "placement.*", "valid_from")
-        versions = history.EMPLOYEE_VERSIONING.versions(placements)
-        return history.for_consumers(versions.select(*placements.columns, "valid_to"))
+        return history.for_consumers(super().result())
 
 
 class FileIngest(StreamJob):
@@ -183,8 +192,9 @@ class FileIngest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("table_name").isin(*RAW_SCHEMAS))
 
+    @working_files()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = (batch if "line_no" in batch.columns else number_lines(batch)).persist()
+        lines = (batch if "line_no" in batch.columns else assemble_records(batch)).persist()
         file, label = ("table_name", "file_name"), batch_label(batch_id)
 
         def append(name: str) -> DataFrame:
@@ -215,6 +225,20 @@ class FileIngest(StreamJob):
         return per_file.agg(*[F.sum(name).alias(name) for name in counts])
 
 
+def _as_versions(timelines: DataFrame, name: str) -> DataFrame:
+    """Turn an ordered array of sightings into that of the versions which they open."""
+
+    def opens(seen: Column, number: Column) -> Column:
+        return ~seen["placement"].eqNullSafe(F.get(name, number - 1)["placement"])
+
+    def closed(seen: Column, number: Column) -> Column:
+        valid_to = F.coalesce(F.get("openers", number + 1)["valid_from"], utc_literal(OPEN_END))
+        return seen.dropFields("batch").withField("valid_to", valid_to)
+
+    timelines = with_computed_once(timelines, openers=F.filter(name, opens)).drop(name)
+    return with_computed_once(timelines, **{name: F.transform("openers", closed)}).drop("openers")
+
+
 def _distinct_responses(stream: DataFrame) -> DataFrame:
     dated = stream.where("survey_date IS NOT NULL").drop("enps_score")
     return stage_surveys(first_arrivals(dated, "survey_id"))

@@ -1,7 +1,8 @@
 """Exactly-once output to Parquet tables.
 
 Spark repeats the last batch after a stop. A batch is published under a label with its number, in
-the same atomic step as its rows, so a repeat is recognised and changes nothing.
+the same atomic step as its rows, so a repeat is recognised and changes nothing. Data that a batch
+supersedes is freed by a later batch of the same run, which gives its readers time to finish.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.operators.frames import total, union_all
+from crewledger.operators.frames import named, total, union_all
 from crewledger.operators.latest import latest_record
 from crewledger.sources.files import join_path
 from crewledger.sources.table import Draft, Table
@@ -100,6 +101,7 @@ class TotalsJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """The batch holds the ``keys`` and the amounts to add; a group may have several rows."""
+        self.table.free_own_folders()
         amounts = batch
         if self.table.exists():
             amounts = union_all([amounts, self.table.read()])
@@ -126,18 +128,39 @@ class UpsertJob(StreamJob):
         if span == 1:
             self.table.add(changes, batch_label(batch_id))
             return
+        self.table.free_own_folders()
         parts = self.table.parts()
         older = {label: parts[label] for label in parts if _batch_of(label) <= batch_id - span}
-        folded = self._newest(union_all([changes, self.table.read(parts.keys() - older)]))
-        self.table.publish(Draft(self.table, folded), batch_label(batch_id), beside=older)
+        newer = union_all([changes, self.table.read(parts.keys() - older)])
+        folded = Draft(self.table, self.fold(newer, is_everything=not older))
+        self.table.publish(folded, batch_label(batch_id), beside=older)
 
     def result(self) -> DataFrame:
-        return self._newest(self.table.read()).drop("_batch")
+        return self.fold(self.table.read(), is_everything=True).drop("_batch")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def fold(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        """Those rows of the latest batches, or of all, that still matter."""
         return latest_record(rows, self.keys, ["_batch"])
 
 
+class RetractionJob(UpsertJob):
+    """Keeps rows that a later batch may take back, by storing their key as ``_retracted``.
+
+    Readers drop the retracted rows with an anti join, so the table is neither grouped nor sorted
+    while the retractions are few enough to broadcast. A fold of everything leaves none.
+    """
+
+    def fold(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        retractions = rows.where("_retracted")
+        later = retractions.select(*named(key=F.struct(*self.keys), since=F.col("_batch")))
+        is_gone = (F.struct(*self.keys) == F.col("key")) & (F.col("since") > F.col("_batch"))
+        current = rows.where("NOT _retracted").join(later, is_gone, "left_anti")
+        return current if is_everything else current.unionByName(retractions)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("_retracted")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it lacks; a query takes them along as it starts."""

@@ -15,6 +15,7 @@ from tests.helpers import (
     arrow_table,
     assert_same_rows,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     settings,
@@ -168,10 +169,44 @@ def test_a_batch_of_history_does_not_read_the_stored_one(spark, tmp_path, monkey
     with monkeypatch.context() as unreadable:
         unreadable.delattr(Table, "read")
         job.start(read_feed(spark, str(tmp_path / "feed"), "roster_extracts", 1)).awaitTermination()
-    assert job.table.read().count() == 3
+    assert [job.table.read([label]).count() for label in job.table.parts()] == [1, 0, 4]
     assert rows_of(job.result(), "job_id") == [("01",), ("01",), ("15",)]
 
 
+def test_a_batch_stores_and_retracts_only_the_versions_that_it_changes(spark, tmp_path):
+    job = jobs.EmployeeHistory(spark, str(tmp_path / "out"))
+    job.most_parts = 3
+
+    def arrive(*sightings):
+        names = ("employee_id", "extracted_at", "job_id")
+        rows = [dict(zip(names, (who, f"2024-01-0{day}", job))) for who, day, job in sightings]
+        land(tmp_path / "feed", "roster_extracts", rows)
+        job.catch_up(read_feed(spark, str(tmp_path / "feed"), "roster_extracts"))
+        newest = job.table.read(job.table.newest_labels()[-1:])
+        days = newest.selectExpr("employee_id", "day(valid_from)", "day(valid_to)", "_retracted")
+        return rows_of(days)
+
+    assert len(arrive("a1X", "a3Y", "a6Z", "b1X", "c1X")) == 5
+    # The late row moves a version's start back, the copy and the unchanged sighting do nothing.
+    assert arrive("a5Z", "b1X", "c2X") == [
+        ("a", 3, 5, False),
+        ("a", 3, 6, True),
+        ("a", 5, 31, False),
+        ("a", 6, 31, True),
+    ]
+    assert not re.search("Exchange hash|Sort|Window|Aggregate", plan_of(job.result()))
+    folded = arrive("b2Y")
+    assert len(folded) == job.result().count() == 6 and not any(row[-1] for row in folded)
+
+
+def test_a_running_stream_keeps_just_one_superseded_version(spark, tmp_path):
+    job = jobs.MonthlyFlows(spark, str(tmp_path), frame(spark, "employees"))
+    hire = {"employee_id": "7", "event_date": "2024-01-05", "event_type": "hire"}
+    for number in range(4):
+        job.process(job.prepare(frame(spark, "workforce_events", hire)), number)
+    assert job.result().first().hire_count == 4 and len(list(tmp_path.glob("data-*"))) == 2
+
+
 def test_only_the_newest_parts_are_folded(spark, tmp_path):
     job = jobs.CurrentPay(spark, str(tmp_path))
     job.most_parts = 2
