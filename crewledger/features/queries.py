@@ -46,7 +46,8 @@ def attrition_features(
 ) -> DataFrame:
     """Publish the feature mart for one date; None or empty text means twelve months ago."""
     day = snapshots.resolve_snapshot_date(snapshot_date)
-    features = declaration.require_declared_schema(features_of(staged(spark, data_dir), [day]))
+    data = staged(spark, data_dir, *snapshots.SOURCES)
+    features = declaration.require_declared_schema(features_of(data, [day]))
     return Table(spark, target or scratch_folder(spark, "features")).replace(features).read()
 
 
@@ -57,9 +58,10 @@ def feature_backfill(
     dates: Collection[date] = periods.BACKFILL_DATES,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Complete a feature store for the dates and read them back from it."""
+    """Complete a feature store for the dates, register it for SQL, and read them back from it."""
     store = FeatureStore(spark, target or scratch_folder(spark, "feature-store"))
     store.backfill(partial(features_of, staged(spark, data_dir)), dates, rebuild)
+    store.register()
     return store.read(dates)
 
 
@@ -71,8 +73,9 @@ def feature_drift(
     dates: Collection[date] = periods.BACKFILL_DATES,
 ) -> DataFrame:
     """Complete a feature store, and measure how far each date has drifted from the training one."""
-    stored = feature_backfill(spark, data_dir, target, {baseline, *dates})
-    return drift.feature_drift(stored, baseline, dates)
+    store = FeatureStore(spark, target or scratch_folder(spark, "feature-store"))
+    store.backfill(partial(features_of, staged(spark, data_dir)), {baseline, *dates})
+    return drift.feature_drift(store.read({baseline, *dates}), baseline, dates)
 
 
 def training_extract(
@@ -86,6 +89,7 @@ def training_extract(
     store = FeatureStore(spark, target or scratch_folder(spark, "feature-store"))
     dates = [periods.TRAINING_DATE, day, SNAPSHOT_DATE]
     store.backfill(partial(features_of, staged(spark, data_dir)), dates)
+    store.register()
     return store.extract(day, tags)
 
 
@@ -155,5 +159,5 @@ def parity_row_diff(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAT
 
 
 def _both_marts(spark: SparkSession, data_dir: str, day: date) -> list[DataFrame]:
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, *snapshots.SOURCES, "mirror_employees")
     return [features_of(data, [day], roster) for roster in ("employees", "mirror_employees")]

@@ -26,6 +26,8 @@ from crewledger.operators.tags import with_tags
 from crewledger.warehouse.facts import with_job
 from crewledger.warehouse.staging import Staging, current_plans, stage_employees
 
+SOURCES = ("employees", "jobs", "succession_plan", "survey_responses")
+
 
 def resolve_snapshot_date(given: date | str | None, today: date | None = None) -> date:
     """The given date. Absent or empty means a year ago, the latest date with a complete label."""

@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.features.declaration import require_declared_schema
+from crewledger.features.declaration import FEATURE_SCHEMA, FEATURE_TAGS, require_declared_schema
 from crewledger.operators.tags import columns_tagged
+from crewledger.sources.files import join_path, qualified
+from crewledger.sources.names import NAMES_LOCK, Name, ensure_namespace
 from crewledger.sources.table import Draft, Table
 
 ROW_KEY = ("employee_id", "snapshot_date")
 DATES_PER_PASS = 12
+SQL_NAME = "features.attrition_snapshots"
 
 
 class FeatureStore:
@@ -55,6 +58,25 @@ class FeatureStore:
             self.write(build(group), group)
         return wanted
 
+    def register(self, name: str = SQL_NAME) -> None:
+        """Make the store a catalog table with a partition per date, which follows later writes.
+
+        A query on one ``snapshot_date`` then lists and reads only that date's files. The columns'
+        tags are the table's properties ``mutability.<column>``.
+        """
+        spark, folder = self.table.spark, qualified(self.table.spark, self.table.folder)
+        in_catalog = Name(spark, name)
+
+        def define() -> None:
+            parts = self.table.parts().items()
+            paths = {day: join_path(folder, part) for day, part in parts if part}
+            in_catalog.define_partitions(paths, "snapshot_date", FEATURE_SCHEMA, FEATURE_TAGS)
+
+        with NAMES_LOCK:
+            ensure_namespace(spark, name.rpartition(".")[0])
+            define()
+            in_catalog.follow(folder, define)
+
     def extract(self, day: date, tags: Collection[str]) -> DataFrame:
         """One date's rows, with their key and the columns stored under one of the tags."""
         rows = self.read([day])

@@ -21,12 +21,13 @@ def headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page's key figures, per year and overall."""
-    return workforce.workforce_kpis(*_company_activity(staged(spark, data_dir)))
+    data = staged(spark, data_dir, "employees", "workforce_events")
+    return workforce.workforce_kpis(*_company_activity(data))
 
 
 def org_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, flows and attrition by department, by job level and by both."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, *overview.SOURCES)
     months = observed_months(data.events)
     events = with_employee(data.events, data.employees, "dept_id", "job_id")
     mart = overview.workforce_overview(
@@ -55,7 +56,7 @@ def workforce_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attrition page's key figures over the observed months."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "workforce_events")
     months = observed_months(data.events)
     exits = with_tenure(terminations(data.events), data.employees)
     headcount = overview.monthly_headcount(data.employees, months)

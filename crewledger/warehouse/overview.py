@@ -14,6 +14,7 @@ from crewledger.operators.spans import count_by_month, with_span
 from crewledger.schemas import HIRE
 from crewledger.warehouse.facts import with_job
 
+SOURCES = ("employees", "workforce_events", "jobs", "departments")
 ORGANISATION = ("dept_id", "job_level", "job_family")
 MEASURES = (
     "headcount",

@@ -85,27 +85,27 @@ def calendar_dimension(
 
 def event_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the lifecycle events with each employee's current organisation."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "workforce_events")
     return _publish(facts.event_fact(data.events, data.employees), target, "fact_workforce_events")
 
 
 def compensation_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the pay records with each employee's current organisation and pay band."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "compensation", "jobs")
     fact = facts.compensation_fact(data.compensation, data.employees, data.raw["jobs"])
     return _publish(fact, target, "fact_compensation_snapshot")
 
 
 def rating_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the reviews with each employee's current organisation."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "performance_ratings")
     fact = facts.rating_fact(data.ratings, data.employees)
     return _publish(fact, target, "fact_performance_ratings")
 
 
 def survey_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the survey answers with each employee's current organisation."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "survey_responses")
     fact = facts.survey_fact(data.surveys, data.employees)
     return _publish(fact, target, "fact_survey_responses")
 
@@ -148,7 +148,7 @@ def monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main dashboard mart: monthly headcount, hires and exits across the organisation."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, *overview.SOURCES)
     return overview.workforce_overview(
         data.employees,
         facts.with_employee(data.events, data.employees, "dept_id", "job_id"),
@@ -172,7 +172,7 @@ def last_rating_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exits mart: each termination with tenure, last rating, organisation and job."""
-    data = staged(spark, data_dir)
+    data = staged(spark, data_dir, "employees", "workforce_events", "jobs", "performance_ratings")
     return exits.attrition_analysis(data.events, data.employees, data.raw["jobs"], data.ratings)
 
 

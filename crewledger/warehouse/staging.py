@@ -145,6 +145,9 @@ class Staging:
         return stage_succession(self.raw["succession_plan"])
 
 
-def staged(spark: SparkSession, data_dir: str) -> Staging:
-    """The staging views over a folder of input tables."""
-    return Staging(DataFolder(spark, data_dir))
+def staged(spark: SparkSession, data_dir: str, *needed: str) -> Staging:
+    """The staging views over a folder of input tables.
+
+    Opening a table takes a small job, so those named as ``needed`` are opened side by side.
+    """
+    return Staging(DataFolder(spark, data_dir).require(needed))

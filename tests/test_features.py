@@ -1,18 +1,22 @@
 """Feature snapshots, their store and the parity check."""
 
+import re
 from datetime import date
 from functools import partial
+from math import log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewledger.features import queries
 from crewledger.features.declaration import SchemaDriftError, check_coverage, check_features
+from crewledger.features.drift import feature_drift
 from crewledger.features.parity import compare_profiles
 from crewledger.features.snapshots import features_of, resolve_snapshot_date
-from crewledger.features.store import FeatureStore
+from crewledger.features.store import SQL_NAME, FeatureStore
+from crewledger.sources.names import Name
 from crewledger.warehouse.staging import staged
-from tests.helpers import assert_same_rows, failing_midway, rows_of, write_folder
+from tests.helpers import assert_same_rows, failing_midway, plan_of, rows_of, write_folder
 
 DAY = date(2024, 1, 1)
 DATES = [date(2020, 1, 1), DAY, date(2025, 1, 1)]
@@ -124,6 +128,48 @@ def test_rebuilding_one_date_leaves_the_files_of_the_others(spark, build, tmp_pa
         store.write(build(DATES), [DAY])
 
 
+def test_sql_reads_one_date_of_the_store_and_follows_its_writes(spark, build, tmp_path):
+    def counts():
+        return dict(spark.table(SQL_NAME).groupBy("snapshot_date").count().collect())
+
+    store = FeatureStore(spark, tmp_path / "it's a store")
+    store.backfill(build, DATES[:2])
+    store.register()
+    store.backfill(build, DATES)
+    assert counts() == {DAY: 12, DATES[2]: 12}
+    one_date = spark.sql(f"SELECT * FROM {SQL_NAME} WHERE snapshot_date = '2025-01-01'")
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_date#\d+ = 2025-01-01", plan_of(one_date))
+    assert rows_of(one_date, *store.read().columns) == rows_of(store.read(DATES[2:]))
+    assert len(one_date.inputFiles()) == len(store.read(DATES[2:]).inputFiles())
+    assert Name(spark, SQL_NAME).tags()["enps"] == "mutable"
+
+    store.write(build([DAY]).limit(1), DATES)
+    assert counts() == {DAY: 1}
+    FeatureStore(spark, tmp_path / "another").register()
+    store.backfill(build, DATES, rebuild=True)
+    assert counts() == {} and store.read().count() == 24
+
+
+def test_drift_by_hand_at_a_bins_edge_in_nulls_and_on_an_empty_date(spark, build):
+    def snapshot(day, *ratios):
+        ratio = F.explode(F.lit(list(ratios)).cast("array<double>"))
+        one = build([DAY]).limit(1).withColumn("snapshot_date", F.lit(day))
+        return one.withColumn("compa_ratio", ratio)
+
+    # 0.98 is 14 bins of 0.07, although dividing the doubles gives a little less. So the shares of
+    # that bin and of null go from (1, 0) to (1/2, 1/2), and their mean is (3/4, 1/4).
+    features = snapshot(DAY, 0.98, 1.04).union(snapshot(DATES[2], 1.0, None))
+    distance = sqrt((log(4 / 3) + log(2 / 3) / 2 + log(2) / 2) / 2)
+    drift = feature_drift(features, DAY, DATES).where("feature IN ('compa_ratio', 'gender')")
+    expected = [
+        (DATES[0], "compa_ratio", 0, 0, None, "SKIP"),
+        (DATES[0], "gender", 0, 0, None, "SKIP"),
+        (DATES[2], "compa_ratio", 2, 1, distance, "FAIL"),
+        (DATES[2], "gender", 2, 0, 0.0, "PASS"),
+    ]
+    assert_same_rows(drift.collect(), expected, tolerance=1e-6)
+
+
 def test_an_extract_chooses_columns_by_their_stored_tags(spark, build, tmp_path):
     FeatureStore(spark, tmp_path).backfill(build, [DAY])
     extract = FeatureStore(spark, tmp_path).extract(DAY, ["slowly_mutable"])
