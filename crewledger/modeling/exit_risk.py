@@ -6,7 +6,7 @@ score decides who gets a retention offer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -72,16 +72,21 @@ class ExitRiskModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def train(cls, features: DataFrame) -> ExitRiskModel:
-        """Fit to all rows of a stored snapshot. Without any, every risk is one half."""
+    def train(cls, features: DataFrame, without: Collection[str] = ()) -> ExitRiskModel:
+        """Fit to all rows of stored snapshots. Without any, every risk is one half.
+
+        The terms of the feature columns that it is to do ``without`` get no weight.
+        """
+        unweighted = dict.fromkeys([INTERCEPT, *TERMS], 0.0)
         if features.isEmpty():
-            return cls(dict.fromkeys([INTERCEPT, *TERMS], 0.0))
-        inputs = array_to_vector(F.array(*[term(F.col(column)) for column, term in TERMS.values()]))
+            return cls(unweighted)
+        used = {name: term(F.col(of)) for name, (of, term) in TERMS.items() if of not in without}
+        inputs = array_to_vector(F.array(*used.values()))
         label = F.col("voluntary_exit_label").cast("double")
         vectors = features.select(*named(features=inputs, label=label))
         fitted = LogisticRegression(family="binomial", regParam=_REGULARIZATION).fit(vectors)
         coefficients = fitted.coefficients.toArray().tolist()
-        return cls({INTERCEPT: fitted.intercept, **dict(zip(TERMS, coefficients))})
+        return cls(unweighted | dict(zip(used, coefficients)) | {INTERCEPT: fitted.intercept})
 
     @classmethod
     def load(cls, table: Table) -> ExitRiskModel:

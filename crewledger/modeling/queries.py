@@ -1,17 +1,26 @@
 """The statistical models, each run on a folder of input tables."""
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.features.snapshots import features_of
 from crewledger.features.store import FeatureStore
+from crewledger.modeling.backtest import backtest
 from crewledger.modeling.counterfactuals import HIGH_RISK, retention_plans
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
 from crewledger.modeling.outlook import audit_fairness, expected_exits
 from crewledger.modeling.pay_equity import pay_gap
 from crewledger.modeling.tenure_model import tenure_by_tier
-from crewledger.periods import CLOSING_DATE, SNAPSHOT_DATE, TRAINING_DATE
+from crewledger.periods import (
+    BACKFILL_DATES,
+    BACKTEST_DATES,
+    CLOSING_DATE,
+    SNAPSHOT_DATE,
+    TRAINING_DATE,
+)
 from crewledger.sources.files import join_path
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.table import Table
@@ -35,6 +44,19 @@ def attrition_risk_model(
     return stored.select("employee_id", "risk", "voluntary_exit_label")
 
 
+def attrition_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    test_dates: Collection[date] = BACKTEST_DATES,
+) -> DataFrame:
+    """How well past dates' exits could have been predicted, with surveys and on HR data alone."""
+    target = target or scratch_folder(spark, "exit-risk")
+    store = FeatureStore(spark, join_path(target, "features"))
+    store.backfill(partial(features_of, staged(spark, data_dir)), {*BACKFILL_DATES, *test_dates})
+    return backtest(store, test_dates, Table(spark, join_path(target, "backtest_predictions")))
+
+
 def attrition_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None, day: date = CLOSING_DATE
 ) -> DataFrame:

@@ -28,3 +28,5 @@ BACKFILL_DATES = (
     date(2024, 10, 1),
     date(2025, 1, 1),
 )
+# Those that have a snapshot a full label horizon before them to learn from.
+BACKTEST_DATES = BACKFILL_DATES[-4:]

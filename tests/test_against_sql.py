@@ -76,6 +76,7 @@ def test_a_query_matches_its_sql(checks, name, company):
 
 def test_the_other_queries_are_those_with_tests_of_their_own():
     assert set(QUERIES) - set(STATED) == {
+        "attrition_backtest",
         "attrition_forecast",
         "attrition_risk_model",
         "fairness_audit",
