@@ -19,16 +19,19 @@ from crewledger.features.snapshots import resolve_snapshot_date
 from crewledger.features.store import FeatureStore
 from crewledger.ingest.export import export_tables
 from crewledger.ingest.inferred import describe_columns, infer_tables, load_inferred
-from crewledger.ingest.lines import DamagedDeliveryError, require_sound
-from crewledger.ingest.loads import load_all_or_nothing, load_export, load_with_quarantine
+from crewledger.ingest.lines import DamagedDeliveryError
+from crewledger.ingest.loads import load_all_or_nothing, load_delivery, load_export
+from crewledger.modeling.backtest import backtest
 from crewledger.modeling.exit_risk import ExitRiskModel, write_predictions
 from crewledger.modeling.outlook import audit_fairness
 from crewledger.modeling.queries import attrition_forecast
 from crewledger.operators.frames import union_all
 from crewledger.operators.tags import TAGS
-from crewledger.plans.build import Warehouse
-from crewledger.plans.gates import FAILED_RULES_REPORT, SKIPPED, broken_rules, gated_build
-from crewledger.plans.namespaces import data_dictionary, register
+from crewledger.plans.build import Frames, Warehouse
+from crewledger.plans.dictionary import data_dictionary
+from crewledger.plans.gates import FAILED_RULES_REPORT, broken_rules, gated_build
+from crewledger.plans.live import rebuild_core_table, replace_raw_table
+from crewledger.plans.namespaces import register
 from crewledger.plans.rebuild import SOURCE_TESTS_REPORT, rebuild_from_delivery
 from crewledger.plans.refresh import refresh
 from crewledger.plans.relations import RELATIONS, BuildSettings
@@ -79,14 +82,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Load a folder of CSV files into the raw tables."""
+    if args.mode == "quarantine":
+        loaded = load_delivery(spark, args.delivery, args.target, args.accept_damaged)
+        _show(loaded.counts)
+        bad_lines = union_all(table.quarantine.read() for table in loaded.tables.values())
+        return _show(bad_lines.groupBy("table_name", "reason", "column_name").count())
     lines = read_delivery(spark, args.delivery)
     if args.mode == "inferred":
         return _show(describe_columns(load_inferred(lines, args.target)))
-    if args.mode == "quarantine":
-        accepted = lines if args.accept_damaged else require_sound(lines)
-        tables = load_with_quarantine(accepted, args.target).values()
-        bad_lines = union_all(table.quarantine.read() for table in tables)
-        return _show(bad_lines.groupBy("table_name", "reason", "column_name").count())
     return _show(load_all_or_nothing(lines, args.target), fails_if="NOT loaded")
 
 
@@ -112,32 +115,37 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Publish the warehouse from raw tables."""
-    warehouse = Warehouse(spark, args.target)
+    warehouse = Warehouse(spark, args.target, args.prefix)
     first_day, last_day = args.calendar
     day = resolve_snapshot_date(args.snapshot_date)
     settings = BuildSettings(args.data, day, calendar_start=first_day, calendar_end=last_day)
     if not (args.gated or args.screened):
         warehouse.build(settings, args.only)
-        register(warehouse)
         return _show(warehouse.inventory(args.only or RELATIONS))
     outcome = (screened_build if args.screened else gated_build)(warehouse, settings, args.only)
-    register(warehouse, [name for name in RELATIONS if outcome.status.get(name) != SKIPPED])
     _show(outcome.summary())
     return _show(warehouse.report(FAILED_RULES_REPORT).read(), fails_if="true")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Bring a published warehouse up to date, and count what changed in each relation."""
-    warehouse, day = Warehouse(spark, args.warehouse), resolve_snapshot_date(args.snapshot_date)
-    run_time = datetime.fromisoformat(args.run_time)
-    changes = refresh(warehouse, BuildSettings(args.data, day, run_time))
-    register(warehouse)
-    return _show(changes)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    day, run_time = resolve_snapshot_date(args.snapshot_date), datetime.fromisoformat(args.run_time)
+    return _show(refresh(warehouse, BuildSettings(args.data, day, run_time)))
+
+
+def _replace(spark: SparkSession, args: Namespace) -> None:
+    """Replace one raw table by --rows, or rebuild one core table; the marts show it at once."""
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    if args.rows:
+        replace_raw_table(warehouse, args.table, _read(spark, args.rows))
+    else:
+        rebuild_core_table(warehouse, args.table)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Register a published warehouse as <layer>.<name>, and describe all its columns."""
-    _deliver(data_dictionary(Warehouse(spark, args.warehouse)), args.output)
+    _deliver(data_dictionary(Warehouse(spark, args.warehouse, args.prefix)), args.output)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +161,7 @@ def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the declared tests on everything that a warehouse has published."""
     warehouse = Warehouse(spark, args.warehouse)
     published = warehouse.published()
-    failures = broken_rules(warehouse, published)
+    failures = broken_rules(Frames(warehouse), published)
     print(*failures, f"{len(failures)} rules broken in {len(published)} relations", sep="\n")
     return CHECK_FAILED if failures else OK
 
@@ -162,8 +170,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Load a delivery, test it and publish the warehouse; goes on where a stopped run ended."""
     day = resolve_snapshot_date(args.snapshot_date)
     delivery = Delivery.in_folder(spark, args.delivery)
-    warehouse = rebuild_from_delivery(delivery, args.target, day, args.accept_damaged)
-    register(warehouse)
+    warehouse = rebuild_from_delivery(delivery, args.target, day, args.accept_damaged, args.prefix)
     _show(warehouse.report(SOURCE_TESTS_REPORT).read().where("NOT passed"))
     return _show(warehouse.inventory())
 
@@ -212,6 +219,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     write_predictions(Table(spark, args.predictions), scored, day)
 
 
+def _backtest(spark: SparkSession, args: Namespace) -> int:
+    """Train and test exit models through time on a feature store, and store their predictions."""
+    store, predictions = FeatureStore(spark, args.store), Table(spark, args.predictions)
+    return _show(backtest(store, args.dates, predictions).orderBy("test_date", "feature_set"))
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast resignations with the model in <target>/model, storing <target>/predictions."""
     day = date.fromisoformat(args.date)
@@ -249,9 +262,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL on a published warehouse, whose relations are named <layer>.<name>."""
-    mentioned = [name for name in RELATIONS if name in args.statement.lower()]
-    register(Warehouse(spark, args.warehouse), mentioned)
+    """Run SQL on a warehouse, as <layer>.<name>, or a store, as features.attrition_snapshots."""
+    store, warehouse = FeatureStore(spark, args.folder), Warehouse(spark, args.folder, args.prefix)
+    if store.table.exists():
+        store.register()
+    elif warehouse.published():
+        register(warehouse)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -285,6 +301,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crewledger", description=__doc__)
     parser.add_argument("-v", "--verbose", action="store_true", help="log progress")
+    parser.add_argument("--prefix", default="", help="of a warehouse's namespaces, such as dev_")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *positional: str) -> ArgumentParser:
@@ -317,6 +334,7 @@ def _parser() -> ArgumentParser:
     refreshing = add(_refresh, "data", "warehouse", "run_time")
     for dated in (build, rebuild, refreshing, add(_features, "data", "target")):
         dated.add_argument("--snapshot-date", help="of the features; default: twelve months ago")
+    add(_replace, "warehouse", "table").add_argument("--rows", help="Parquet or a loaded table")
     add(_test, "warehouse")
     add(_superseded, "folder")
     add(_history, "roster", "run_time", "history")
@@ -329,6 +347,7 @@ def _parser() -> ArgumentParser:
     add(_parity, "mart_a", "mart_b")
     add(_train, "store", "date", "model")
     add(_score, "store", "date", "model", "predictions")
+    add(_backtest, "store", "predictions").add_argument("dates", nargs="+", type=date.fromisoformat)
     forecast = add(_forecast, "data", "date", "target")
     add(_audit, "predictions", "date")
     add(_drift, "store", "date")
@@ -349,7 +368,7 @@ def _parser() -> ArgumentParser:
     query.epilog = "\n".join(f"{name}\n    {known[name].__doc__}" for name in known)
     query.add_argument("name", choices=known, metavar="name", help="one of those below")
     query.add_argument("data")
-    catalog, sql = add(_catalog, "warehouse"), add(_sql, "warehouse", "statement")
+    catalog, sql = add(_catalog, "warehouse"), add(_sql, "folder", "statement")
     for with_rows in (extract, forecast, query, catalog, sql):
         with_rows.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

@@ -4,7 +4,7 @@ import pytest
 
 from crewledger.cli import CHECK_FAILED, COULD_NOT_RUN, OK, main
 from crewledger.sources.table import Table
-from tests.helpers import write_files
+from tests.helpers import start_another_run, write_files
 from tests.made_up import csv_lines, tidy_company
 
 FILES = {f"{table}.csv": csv_lines(table, rows) for table, rows in tidy_company().items()}
@@ -35,6 +35,7 @@ def test_from_a_delivery_to_sql_and_parity(run, spark, tmp_path):
 def test_screening_refreshing_and_describing(run, tidy_dir, tmp_path, capsys):
     assert run("refresh", tidy_dir, tmp_path, "2999-01-01") == COULD_NOT_RUN
     assert run("build", tidy_dir, tmp_path, "--screened") == OK
+    start_another_run()
     assert run("refresh", tidy_dir, tmp_path, "2999-01-01") == OK
     assert run("catalog", tmp_path) == OK
     assert "Day of birth." in capsys.readouterr().out
