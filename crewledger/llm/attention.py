@@ -8,8 +8,10 @@ product, and the value matrix only through the next layer, so each pair is a sin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise, repeat, starmap
 from math import ceil, log, prod, sqrt
 from types import SimpleNamespace
 
@@ -21,9 +23,10 @@ _FLOAT = np.float32
 # Sums of exponentials between this and its reciprocal have neither underflowed nor overflowed.
 _LEAST_TOTAL = 1e-20
 # Training starts with small batches, which learn most per token, and works up to the fastest size.
-_FIRST_BATCH_TOKENS = 2048
-_BATCH_TOKENS = 16_384
-_BLOCK_TOKENS = 32
+_FIRST_BATCH_TOKENS = 1024
+_BATCH_TOKENS = 7680
+# BLAS has much faster kernels for products over no more rows than this.
+_PRODUCT_ROWS = 1920
 
 
 @dataclass(frozen=True)
@@ -90,30 +93,44 @@ def log_probabilities(
 
 
 class Trainer:
-    """Adam on the mean negative log-likelihood, with a rate that falls as steps add up."""
+    """Adam on the mean negative log-likelihood, with a rate that falls as steps add up.
 
-    def __init__(self, shape: Shape, flat: np.ndarray, steps_before: float, rate: float = 0.02):
-        self.shape, self.flat, self.steps_before, self.rate = shape, flat.copy(), steps_before, rate
-        self.steps = self.tokens = 0
-        self._gradient, self._mean, self._square = np.zeros((3, len(flat)), _FLOAT)
+    Its ``state`` holds the weights, their mean squared gradients and the number of steps. Training
+    carries on from a state, or from the mean of several, without a jolt.
+    """
+
+    def __init__(self, shape: Shape, state: np.ndarray, rate: float = 0.02):
+        self.shape, self.steps, self.rate = shape, float(state[-1]), rate
+        self.flat, self._square = state[:-1].astype(_FLOAT).reshape(2, -1)
+        self._gradient, self._mean = np.zeros((2, len(self.flat)), _FLOAT)
+
+    @classmethod
+    def starting_at(cls, shape: Shape, flat: np.ndarray) -> Trainer:
+        """A trainer that has taken no step."""
+        return cls(shape, np.append(flat, np.zeros(len(flat) + 1)))
+
+    @property
+    def state(self) -> np.ndarray:
+        """All that another trainer needs to carry on."""
+        return np.concatenate([self.flat, self._square, [self.steps]])
 
     def learn(self, codes: np.ndarray, offsets: np.ndarray) -> None:
         """Train on every token of the sequences once, taking their windows in random order."""
         weights, gradient = self.shape.unpack(self.flat), self.shape.unpack(self._gradient)
-        shuffler = np.random.default_rng(self.steps)
-        growth = 1 + (self.steps_before + self.steps) / 50
-        tokens = min(_FIRST_BATCH_TOKENS * growth, _BATCH_TOKENS)
-        for batch in _batches(codes, offsets, self.shape.context, 0, tokens, shuffler):
+        shuffler = np.random.default_rng(int(self.steps))
+        tokens = min(_FIRST_BATCH_TOKENS * (1 + self.steps / 500), _BATCH_TOKENS)
+        batches = _batches(codes, offsets, self.shape.context, 0, tokens, shuffler)
+        for number, batch in enumerate(batches):
             Pass(weights, *batch).backward(gradient)
             self.steps += 1
             self._mean += 0.1 * (self._gradient - self._mean)
             self._square += 0.01 * (self._gradient**2 + 1e-12 - self._square)
-            rate = self.rate / sqrt(1 + (self.steps_before + self.steps) / 100)
+            rate = self.rate / sqrt(1 + self.steps / 100)
             rate *= sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
             self.flat -= rate * self._mean / np.sqrt(self._square)
-        # Moments of unused weights decay into subnormal numbers, on which arithmetic is slow.
-        self._mean[np.abs(self._mean) < 1e-20] = 0
-        self.tokens += len(codes)
+            if number % 100 == 0:
+                # Moments of unused weights decay into subnormal numbers, which are slow to work on.
+                self._mean[np.abs(self._mean) < 1e-20] = 0
 
 
 class Pass:
@@ -126,90 +143,88 @@ class Pass:
     def __init__(
         self, weights: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
     ):
-        w = self.weights = weights
-        self.inputs, self.counted = inputs, counted
+        w, self.weights, self.inputs = weights, weights, inputs
         self.embedded = w.embedding.take(inputs, axis=0)
         self.embedded += w.position
         self.keys = np.ascontiguousarray(self.embedded.swapaxes(1, 2))
         self.queries = self.embedded @ w.query
-        visible = np.tri(len(w.position), dtype=_FLOAT)
-        self.attention, totals = _odds(self.queries, self.keys, visible)
+        self.attention, totals = _odds(lambda: self.queries @ self.keys, _mask(len(w.position)))
         self.attention *= 1 / totals.reshape(*inputs.shape, 1)
         self.read = self.attention @ self.embedded
-        self.hidden = self.read @ w.value
-        self.hidden += self.embedded @ w.current
-        self.is_active = self.hidden > 0
-        self.hidden *= self.is_active
-        # The last unit is constant, which makes its weights the biases.
-        self.hidden[..., -1], self.is_active[..., -1] = 1, False
+        hidden = self.read @ w.value
+        hidden += self.embedded @ w.current
 
-        # The predicting positions are seated in blocks of one class, for one product over them all.
+        # The predicting positions are sorted by class, so that each class takes one product.
         n_classes, _, n_slots = w.slot_weight.shape
-        classes = targets // n_slots
-        self.seats, self.block_classes = _seat_by_class(classes)
-        self.chosen = [self.seats * n_classes + classes, (self.seats - classes) * n_slots + targets]
-        seated = np.zeros(len(self.block_classes) * _BLOCK_TOKENS, np.intp)
-        seated[self.seats] = counted
-        self.state = _rows(self.hidden).take(seated.reshape(-1, _BLOCK_TOKENS), axis=0)
-        matrices = [w.class_weight, w.slot_weight.take(self.block_classes, axis=0)]
-        self.odds, self.totals = zip(*(_odds(self.state, matrix) for matrix in matrices))
+        classes = (targets // n_slots).astype(np.min_scalar_type(n_classes))
+        self.order = np.argsort(classes, kind="stable")
+        self.counted, targets = counted.take(self.order), targets.take(self.order)
+        classes, rows = targets // n_slots, np.arange(len(targets))
+        self.by_class = list(starmap(slice, pairwise(classes.searchsorted(range(n_classes + 1)))))
+        self.chosen = [rows * n_classes + classes, (rows - classes) * n_slots + targets]
+        self.state = _rows(hidden).take(self.counted, axis=0)
+        np.maximum(self.state, 0, out=self.state)
+        # The last unit is constant, which makes its weights the biases.
+        self.state[:, -1] = 1
+        self.odds, self.totals = zip(
+            _odds(lambda: _products(self.state, repeat(w.class_weight), _pieces(self.state))),
+            _odds(lambda: _products(self.state, w.slot_weight, self.by_class)),
+        )
 
     def log_probabilities(self) -> np.ndarray:
         """Those of the targets."""
-        return sum(
-            np.log(odds.take(chosen) / totals.take(self.seats) + np.finfo(_FLOAT).tiny)
+        logs = np.empty_like(self.totals[0])
+        logs[self.order] = sum(
+            np.log(odds.take(chosen) / totals + np.finfo(_FLOAT).tiny)
             for odds, chosen, totals in zip(self.odds, self.chosen, self.totals)
         )
+        return logs
 
     def backward(self, gradient: SimpleNamespace) -> None:
         """Write the gradient of the targets' mean negative log-probability. Uses the pass up."""
-        w, g, share = self.weights, gradient, log(2) / len(self.seats)
-        shares = np.zeros_like(self.totals[0])
-        shares[self.seats] = share
-        for odds, chosen, totals in zip(self.odds, self.chosen, self.totals):
-            odds *= (shares / totals).reshape(len(odds), -1, 1)
-            odds.ravel()[chosen] -= share
-        d_class, d_slot = self.odds
-        g.class_weight[:] = (self.state.swapaxes(1, 2) @ d_class).sum(axis=0)
-        by_block = (self.state.swapaxes(1, 2) @ d_slot).reshape(len(d_slot), -1)
-        membership = np.eye(len(w.slot_weight), dtype=_FLOAT)[:, self.block_classes]
-        g.slot_weight[:] = (membership @ by_block).reshape(g.slot_weight.shape)
-        d_state = d_class @ w.class_weight.T.copy()
-        d_state += d_slot @ w.slot_weight.swapaxes(1, 2).take(self.block_classes, axis=0)
-
-        seats = np.full(self.inputs.size, -1)
-        seats[self.counted] = self.seats
-        d_hidden = _rows(d_state).take(seats.reshape(self.inputs.shape), axis=0)
-        _rows(d_hidden)[seats < 0] = 0
-        d_hidden *= self.is_active
+        w, g = self.weights, gradient
+        d_hidden = self._back_through_softmax(gradient)
         d_read = d_hidden @ w.value.T.copy()
+        g.value[:] = _summed_outer(self.read, d_hidden)
+        g.current[:] = _summed_outer(self.embedded, d_hidden)
+        d_embedded = d_hidden @ w.current.T.copy()
+        d_embedded += self.attention.swapaxes(1, 2) @ d_read
+
+        d_read *= log(2)
         d_scores = d_read @ self.keys
-        d_scores -= _row_sums(d_scores * self.attention).reshape(*self.inputs.shape, 1)
+        d_read *= self.read
+        d_scores -= _row_sums(d_read).reshape(*self.inputs.shape, 1)
         d_scores *= self.attention
-        d_scores *= log(2)
         d_queries = d_scores @ self.embedded
-        g.value[:] = _rows(self.read).T @ _rows(d_hidden)
-        g.current[:] = _rows(self.embedded).T @ _rows(d_hidden)
-        g.query[:] = _rows(self.embedded).T @ _rows(d_queries)
-
-        d_embedded = self.attention.swapaxes(1, 2) @ d_read
+        g.query[:] = _summed_outer(self.embedded, d_queries)
         d_embedded += d_scores.swapaxes(1, 2) @ self.queries
         d_embedded += d_queries @ w.query.T.copy()
-        d_embedded += d_hidden @ w.current.T.copy()
+
         g.position[:] = d_embedded.sum(axis=0)
+        g.embedding[:] = 0
         inputs = self.inputs.ravel().astype(np.intp)
-        for dimension, column in enumerate(_rows(d_embedded).T.astype(float, order="C")):
-            g.embedding[:, dimension] = np.bincount(inputs, column, len(w.embedding))
+        for sums, values in zip(_paired(g.embedding).T, _paired(_rows(d_embedded)).T):
+            np.add.at(sums, inputs, values)
 
+    def _back_through_softmax(self, g: SimpleNamespace) -> np.ndarray:
+        w, share = self.weights, log(2) / len(self.state)
+        for odds, chosen, totals in zip(self.odds, self.chosen, self.totals):
+            odds *= share / totals[:, None]
+            np.subtract.at(odds.ravel(), chosen, odds.dtype.type(share))
+        d_class, d_slot = self.odds
+        g.class_weight[:] = _summed_outer(self.state, d_class)
+        for matrix, rows in zip(g.slot_weight, self.by_class):
+            np.matmul(self.state[rows].T, d_slot[rows], out=matrix)
+        d_state = _products(d_class, repeat(w.class_weight.T.copy()), _pieces(d_class))
+        d_state += _products(d_slot, w.slot_weight.swapaxes(1, 2).copy(), self.by_class)
+        self.state[:, -1] = 0
+        d_state *= self.state > 0
 
-def _seat_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's seat, and each block's class. The last block of a class has empty seats."""
-    counts = np.bincount(classes)
-    blocks = -(-counts // _BLOCK_TOKENS)
-    seats = np.empty(len(classes), np.intp)
-    order = np.argsort(classes.astype(np.min_scalar_type(len(counts))), kind="stable")
-    seats[order] = ranges(offsets_of(blocks)[:-1] * _BLOCK_TOKENS, counts)
-    return seats, owners(blocks)
+        sources = np.full(self.inputs.size, -1)
+        sources[self.counted] = np.arange(len(d_state))
+        d_hidden = d_state.take(sources, axis=0)
+        d_hidden[np.flatnonzero(sources < 0)] = 0
+        return d_hidden.reshape(*self.inputs.shape, -1)
 
 
 def _batches(
@@ -232,18 +247,19 @@ def _batches(
     windows = np.arange(offsets_of(counts)[-1])
     if shuffler:
         shuffler.shuffle(windows)
+    steps = np.arange(context)
     for batch in np.array_split(windows, ceil(len(windows) * context / tokens)):
-        places = starts[batch, None] + np.arange(context)
+        places = starts[batch, None] + steps
         counted = ranges(np.arange(len(batch)) * context + repeated[batch], predicted[batch])
         if len(counted):
             yield previous.take(places, mode="clip"), codes.take(places.take(counted)), counted
 
 
 def _odds(
-    left: np.ndarray, right: np.ndarray, visible: np.ndarray | None = None
+    compute_logits: Callable[[], np.ndarray], visible: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators of a softmax along the rows of a product, and each row's denominator."""
-    odds = left @ right
+    """The numerators of a softmax along the rows of the logits, and each row's denominator."""
+    odds = compute_logits()
     with np.errstate(over="ignore", invalid="ignore"):
         np.exp2(odds, out=odds)
         if visible is not None:
@@ -251,12 +267,40 @@ def _odds(
         totals = _row_sums(odds)
     # Subtracting each row's maximum is slow, so it is done only when it turns out to be needed.
     if not _LEAST_TOTAL < totals.min() <= totals.max() < 1 / _LEAST_TOTAL:
-        logits = np.where(True if visible is None else visible, left @ right, -np.inf)
+        logits = np.where(True if visible is None else visible, compute_logits(), -np.inf)
         odds = np.exp2(logits - logits.max(axis=-1, keepdims=True))
         totals = _row_sums(odds)
     return odds, totals
 
 
+@cache
+def _mask(context: int) -> np.ndarray:
+    return np.tri(context, dtype=_FLOAT)
+
+
+def _pieces(rows: np.ndarray) -> list[slice]:
+    return [slice(start, start + _PRODUCT_ROWS) for start in range(0, len(rows), _PRODUCT_ROWS)]
+
+
+def _products(rows: np.ndarray, matrices: Iterable[np.ndarray], pieces: list[slice]) -> np.ndarray:
+    """Each piece of the rows times its own matrix."""
+    factors = list(zip(pieces, matrices))
+    result = np.empty((len(rows), factors[0][1].shape[1]), rows.dtype)
+    for piece, matrix in factors:
+        np.matmul(rows[piece], matrix, out=result[piece])
+    return result
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _rows(left), _rows(right)
+    return sum(left[piece].T @ right[piece] for piece in _pieces(left))
+
+
+def _paired(rows: np.ndarray) -> np.ndarray:
+    """Seen as complex numbers, two columns are scattered for the price of one."""
+    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+
+
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 

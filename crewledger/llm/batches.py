@@ -130,7 +130,7 @@ class Memo(dict):
 def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(sizes)]):

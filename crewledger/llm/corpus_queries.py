@@ -12,7 +12,7 @@ from crewledger.llm.decontamination import find_contamination
 from crewledger.llm.hyperminhash import Similarity
 from crewledger.llm.jaccard_join import JoinSettings, jaccard_components
 from crewledger.llm.language_id import identify_languages, learn_languages
-from crewledger.llm.lm_scoring import score_texts, train_model
+from crewledger.llm.lm_scoring import train_and_score
 from crewledger.llm.near_duplicates import find_near_duplicates
 from crewledger.llm.quality import score_quality, train_classifier
 from crewledger.llm.secret_ledger import BASE_RULES, BlobLedger
@@ -106,10 +106,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log-probability, under models that have not seen a seventh of them."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, folds=7))
-    model = train_model(docs.where("NOT held_out"), tokenizer_path(SUBWORD_RANKS))
+    model, scored = train_and_score(docs, tokenizer_path(SUBWORD_RANKS), ~F.col("held_out"))
     train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
     counts, scores = ("n_tokens", "n_known", train_tokens), ("base_score", "score")
-    return score_texts(docs, model).select("doc_id", "held_out", *counts, *scores, "n_subwords")
+    return scored.select("doc_id", "held_out", *counts, *scores, "n_subwords")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Scoring texts under a self-attention model of the corpus, beside a word-unigram baseline.
 
 Both read a text as its words, cut at ASCII white space with A-Z lower-cased, and then one end
-token. The network sees the words as subword ids. It predicts the commonest subwords itself, and all
-others as one code that their corpus counts divide up, so every text has a probability.
+token. The network sees the words as subword ids. The commonest subwords have a code each. The rest
+are dealt over shared codes that their corpus counts divide up, so every text has a probability.
+
+Texts are spelled once and stored as packed ids. For training they are dealt into shards of a fixed
+size, however the table is partitioned. Each round trains as many shards side by side as all earlier
+rounds together and then averages their weights, so copies part only once they have little to learn.
 """
 
 from __future__ import annotations
@@ -11,15 +15,14 @@ from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
-from math import log, log10
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.attention import Shape, Trainer, initial_weights, log_probabilities
@@ -29,9 +32,9 @@ from crewledger.operators.frames import named, total
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize
 
-# The epoch is cut into parts, in 64ths of the texts; the tasks' weights are averaged after each.
-# The first parts are short because weights move most then, and would drift apart.
-_EPOCH_CUTS = (0, 1, 8, 64)
+SHARD_WORDS = 1 << 20
+COMMON_WORDS = 400_000
+_SHARED_CODES = 1 / 16
 _LONGEST_COMMON_WORD = 32
 _SLICE_BYTES = 5 << 20
 
@@ -48,12 +51,16 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Network:
-    """Weights, each subword's code, and its log-probability among the subwords of that code."""
+    """Weights, each subword's code, and its log-probability among the subwords of that code.
+
+    ``shared_share`` is the share of the training subwords that have no code of their own.
+    """
 
     shape: Shape
     weights: np.ndarray
     codes: np.ndarray
     within_code: np.ndarray
+    shared_share: float
 
 
 @dataclass(frozen=True)
@@ -70,55 +77,104 @@ def train_model(
     ranks_file: str,
     shape: Shape = Shape(),
     text: str = "text",
-    common_words: int = 400_000,
+    common_words: int = COMMON_WORDS,
+    shard_words: int = SHARD_WORDS,
 ) -> CorpusModel:
     """Count all words and train the network for one epoch over every token of every row.
 
     ``ranks_file`` is a subword vocabulary in tiktoken's format. The word counts stay distributed;
-    at most ``common_words`` frequent short words are broadcast. Repeated rows count each
-    time, a null text is just an end token, and an empty table gives a uniform model. The weights
-    depend on how the rows are partitioned; the counts do not.
+    at most ``common_words`` frequent short words are broadcast. Repeated rows count each time, a
+    null text is just an end token, a very long one is learned whole, and an empty table gives a
+    uniform model. The partitioning decides which rows share a shard, and so acts as a random seed.
     """
-    texts = docs.select(text_or_empty(text).alias("text"))
-    words = _count_words(texts)
-    common = _commonest(words.table, common_words)
-    with open(ranks_file, "rb") as file:
-        speller = docs.sparkSession.sparkContext.broadcast(_Speller(file.read(), common))
-
-    network, steps = _untrained(shape, speller.value, _count_subwords(words, speller)), 0.0
-    part = F.pmod(F.xxhash64("text"), _EPOCH_CUTS[-1])
-    for first, end in pairwise(_EPOCH_CUTS):
-        network, steps = _train(network, steps, texts.where(part.between(first, end - 1)), speller)
-    return CorpusModel(words, speller, network)
+    rows = _wrapped(docs.select(text), text, F.lit(True))
+    return _learn(rows, ranks_file, shape, common_words, shard_words)[0]
 
 
 def score_texts(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``n_known``, ``base_score``, ``n_subwords`` and ``score``.
 
-    Both scores are log10 probabilities of the whole text; the baseline's are smoothed by adding one
-    to every count, with one more slot for unknown words. A null or empty text is an end token.
-    Common words are looked up where the text lies, and only the others are shuffled.
+    Both scores are log10 probabilities of the whole text, however long; the baseline's are smoothed
+    by adding one to every count, with one more slot for unknown words. A null or empty text is an
+    end token. Common words are looked up where the text lies, and only the others are shuffled.
     """
-    words, speller = model.words, model.speller
-    network = docs.sparkSession.sparkContext.broadcast(model.network)
+    rows = _spelled(_wrapped(docs, text, F.lit(False)), model.speller)
+    return _scored(materialize(rows, "spelled-texts"), model)
 
-    def scored(texts: pa.Array) -> list:
-        return _score(texts, speller.value, network.value)
 
-    schema = (
-        "n_words long, n_common long, common_sum double, rare array<string>, "
-        "n_subwords long, score double"
-    )
+def train_and_score(
+    docs: DataFrame, ranks_file: str, teaches: Column, shape: Shape = Shape(), text: str = "text"
+) -> tuple[CorpusModel, DataFrame]:
+    """Train on the rows where ``teaches`` holds and score all, spelling each text only once."""
+    rows = _wrapped(docs, text, teaches)
+    model, spelled = _learn(rows, ranks_file, shape, COMMON_WORDS, SHARD_WORDS)
+    return model, _scored(spelled, model)
+
+
+def _wrapped(docs: DataFrame, text: str, teaches: Column) -> DataFrame:
     # Inside a struct, which must not be empty, the caller's columns cannot clash with working ones.
-    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text).alias("others")
-    rows = docs.select(text_or_empty(text).alias("text"), others)
-    rows = annotate(rows, [F.col("text")], scored, schema, _SLICE_BYTES).drop("text")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text)
+    return docs.select(*named(text=text_or_empty(text), teaches=teaches, others=others))
+
+
+def _learn(
+    rows: DataFrame, ranks_file: str, shape: Shape, common_words: int, shard_words: int
+) -> tuple[CorpusModel, DataFrame]:
+    words = _count_words(rows.where("teaches").select("text"))
+    common = _commonest(words.table, common_words)
+    with open(ranks_file, "rb") as file:
+        speller = rows.sparkSession.sparkContext.broadcast(_Speller(file.read(), common))
+
+    n_shards = max(ceil(words.n_tokens / shard_words), 1)
+    shard = F.when(F.col("teaches"), F.pmod(F.xxhash64("row"), n_shards))
+    rows = _spelled(rows, speller).withColumn("shard", shard)
+    rows = rows.withColumn("round", F.length(F.bin(2 * F.col("shard") + 1)) - 1)
+    rows = materialize(rows, "spelled-texts", split_by="round")
+
+    network = _untrained(shape, speller.value, _count_subwords(rows.where("round >= 0"), speller))
+    state = Trainer.starting_at(shape, network.weights).state
+    for number in range((n_shards - 1).bit_length() + 1):
+        shards = rows.where(F.col("round") == number)
+        state = _train(shards, ceil(2 ** (number - 1)), network, state, speller.value.id_type)
+    return CorpusModel(words, speller, replace(network, weights=Trainer(shape, state).flat)), rows
+
+
+def _spelled(rows: DataFrame, speller: Broadcast) -> DataFrame:
+    """Numbers each ``row``, and replaces its text by all that the two models need of it."""
+
+    def spelled(texts: pa.Array) -> list:
+        words = Words.of(texts)
+        places = speller.value.places(words)
+        logs = np.log10(np.append(speller.value.common_counts, 0)[places] + 1.0)
+        rare = words.only(places < 0)
+        return [
+            words.counts,
+            words.counts - rare.counts,
+            run_sums(logs.take(words.codes), words.offsets),
+            pa.ListArray.from_arrays(rare.offsets, rare.distinct.take(rare.codes)),
+            _packed(*speller.value.sequences(words, places)),
+        ]
+
+    schema = "n_words long, n_common long, common_sum double, rare array<string>, ids binary"
+    rows = annotate(rows, [F.col("text")], spelled, schema, _SLICE_BYTES).drop("text")
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
+def _scored(rows: DataFrame, model: CorpusModel) -> DataFrame:
+    words, id_type = model.words, model.speller.value.id_type
+    shared = rows.sparkSession.sparkContext.broadcast(model.network)
+
+    def scored(packed: pa.Array) -> list:
+        network, (ids, offsets) = shared.value, _unpacked(packed, id_type)
+        logs = log_probabilities(network.shape, network.weights, network.codes.take(ids), offsets)
+        logs += network.within_code.take(ids)
+        return [np.diff(offsets), run_sums(logs, offsets, np.float64) / log(10)]
 
     uses = lookup(rows.select("row", F.explode("rare").alias("word")), words.table, "word")
     sums = named(n_rare=F.count("n"), rare_sum=F.sum(F.log10(F.col("n") + 1)))
     rare = uses.dropna(subset="n").groupBy("row").agg(*sums)
-    rows = rows.drop("rare").join(rare, "row", "left").fillna(0, ["n_rare", "rare_sum"])
+    rows = annotate(rows.drop("rare"), [F.col("ids")], scored, "n_subwords long, score double")
+    rows = rows.drop("ids").join(rare, "row", "left").fillna(0, ["n_rare", "rare_sum"])
     n_tokens = F.col("n_words") + 1
     numerators = F.col("common_sum") + F.col("rare_sum") + log10(words.n_texts + 1)
     log_slots = log10(words.n_tokens + words.n_distinct + 1)
@@ -146,10 +202,14 @@ class _Speller:
         lines = sorted(map(bytes.split, self.ranks_text.splitlines()), key=lambda x: int(x[-1]))
         return [b64decode(b"".join(line[:-1])) for line in lines] + [b""]
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.subwords))
+
     def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words, each with a space before it, and how many each word has."""
         data, offsets = utf8_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
+        ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(self.id_type)
         return ids, np.diff(np.searchsorted(offsets_of(self._sizes[ids]), offsets))
 
     def places(self, words: Words) -> np.ndarray:
@@ -164,7 +224,8 @@ class _Speller:
         """The ids of all the texts, each closed by the end id, and the offsets of the texts."""
         rare = np.flatnonzero(places < 0)
         spellings = [self._common_spellings, self.spell(words.distinct.take(rare))]
-        ids, sizes = map(np.concatenate, zip(*spellings, ([len(self.subwords) - 1], [1])))
+        end = np.array([len(self.subwords) - 1], self.id_type)
+        ids, sizes = map(np.concatenate, zip(*spellings, (end, [1])))
         entries = places.copy()
         entries[rare] = len(self.common) + np.arange(len(rare))
         entries = np.insert(entries[words.codes], words.offsets[1:], len(sizes) - 1)
@@ -189,89 +250,86 @@ class _Speller:
 
 
 def _count_words(texts: DataFrame) -> WordCounts:
+    """The end token is counted with the words, as the empty one."""
+
     def count(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
         for (part,) in slices:
             words = Words.of(part)
             yield [words.distinct, words.frequencies()]
+            yield [[""], [len(part)]]
 
-    partial = summarize(texts, count, "word string, n long", 2 * _SLICE_BYTES).where("n > 0")
+    partial = summarize(texts, count, "word string, n long", 2 * _SLICE_BYTES)
     table = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_words, n_distinct = table.agg(total("n"), F.count("*")).first()
-    n_texts = texts.count()
-    return WordCounts(table, n_texts, n_words + n_texts, n_distinct + min(n_texts, 1))
+    ends = F.when(F.col("word") == "", F.col("n"))
+    return WordCounts(table, *table.agg(total(ends), total("n"), F.count("*")).first())
 
 
 def _commonest(table: DataFrame, most: int) -> pa.Table:
     """A histogram of the counts, which has few rows however many words there are, sets the cut."""
-    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    short = table.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
     histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
     counts = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= most]
     return short.where(F.col("n") >= int(counts[-1]) if len(counts) else F.lit(False)).toArrow()
 
 
-def _count_subwords(words: WordCounts, speller: Broadcast) -> np.ndarray:
-    size = len(speller.value.subwords)
+def _count_subwords(rows: DataFrame, speller: Broadcast) -> np.ndarray:
+    size, id_type = len(speller.value.subwords), speller.value.id_type
 
     def count(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
         totals = np.zeros(size)
-        for spelled, counts in slices:
-            ids, sizes = speller.value.spell(spelled)
-            totals += np.bincount(ids, np.repeat(counts.to_numpy(), sizes), size)
+        for (packed,) in slices:
+            totals += np.bincount(_unpacked(packed, id_type)[0], minlength=size)
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
-    found = summarize(words.table, count, "id long, n double").groupBy("id").sum("n").toArrow()
-    counts = np.bincount(found[0].to_numpy(), found[1].to_numpy(), size).astype(float)
-    counts[-1] = words.n_texts
-    return counts
+    partial = summarize(rows.select("ids"), count, "id long, n double")
+    found = partial.groupBy("id").sum("n").toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size).astype(float)
 
 
 def _untrained(shape: Shape, speller: _Speller, counts: np.ndarray) -> Network:
-    """The commonest subwords get codes in spelling order, which makes classes of similar ones."""
-    end = len(counts) - 1
-    commonest = [end, *np.argsort(-counts[:end], kind="stable")[: shape.codes - 2]]
-    codes = np.full(len(counts), shape.codes - 1, np.int32)
-    codes[sorted(commonest, key=speller.subwords.__getitem__)] = range(len(commonest))
-    smoothed = counts + 0.01
+    """Codes follow the spelling, which groups similar subwords. Shared ones are equally common."""
+    end, smoothed = len(counts) - 1, counts + 0.01
+    n_shared = ceil(shape.codes * _SHARED_CODES)
+    ranked = [end, *np.argsort(-counts[:end], kind="stable")]
+    own = sorted(ranked[: shape.codes - n_shared], key=speller.subwords.__getitem__)
+    rare = sorted(ranked[shape.codes - n_shared :], key=speller.subwords.__getitem__)
+    codes = np.empty(len(counts), np.int32)
+    codes[own] = range(len(own))
+    before = np.cumsum(smoothed[rare]) - smoothed[rare]
+    codes[rare] = len(own) + n_shared * before // (smoothed[rare].sum() + 1)
+
     by_code = np.bincount(codes, smoothed, shape.codes).clip(1e-9)
     weights = initial_weights(shape, by_code / by_code.sum())
-    return Network(shape, weights, codes, np.log(smoothed / by_code[codes]).astype(np.float32))
+    within_code = np.log(smoothed / by_code[codes]).astype(np.float32)
+    return Network(shape, weights, codes, within_code, counts[rare].sum() / max(counts.sum(), 1))
 
 
 def _train(
-    network: Network, steps: float, texts: DataFrame, speller: Broadcast
-) -> tuple[Network, float]:
-    """Every task trains a copy on its own rows; the copies are averaged by their tokens."""
-
-    def train(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
-        trainer = Trainer(network.shape, network.weights, steps)
-        for (part,) in slices:
-            words = Words.of(part)
-            ids, offsets = speller.value.sequences(words, speller.value.places(words))
-            trainer.learn(network.codes[ids], offsets)
-        if trainer.tokens:
-            values = np.append(trainer.flat, trainer.steps)
-            yield [np.arange(len(values)), values, np.full(len(values), trainer.tokens)]
-
-    copies = summarize(texts, train, "place long, value double, tokens long", _SLICE_BYTES)
+    rows: DataFrame, n_shards: int, network: Network, state: np.ndarray, id_type: np.dtype
+) -> np.ndarray:
+    """Every shard carries on from ``state``; the results are averaged by their tokens."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        ids, offsets = _unpacked(shard.sort_by("row")["ids"].combine_chunks(), id_type)
+        trainer = Trainer(network.shape, state)
+        trainer.learn(network.codes.take(ids), offsets)
+        places, tokens = np.arange(len(state)), np.full(len(state), len(ids))
+        return pa.table({"place": places, "value": trainer.state, "tokens": tokens})
+
+    tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.select("row", "ids", "shard", (F.col("shard") % tasks).cast("int").alias("task"))
+    shards = rows.repartitionById(tasks, "task").groupBy("task", "shard")
+    copies = shards.applyInArrow(train, "place long, value double, tokens long")
     mean = F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")
     means = copies.groupBy("place").agg(mean).toArrow().sort_by("place")[1].to_numpy()
-    if not len(means):
-        return network, steps
-    return replace(network, weights=means[:-1].astype(np.float32)), steps + means[-1]
-
-
-def _score(texts: pa.Array, speller: _Speller, network: Network) -> list:
-    words = Words.of(texts)
-    places = speller.places(words)
-    common, rare = words.only(places >= 0), words.only(places < 0)
-    common_logs = np.log10(speller.common_counts[places[common.codes]] + 1.0)
-    ids, offsets = speller.sequences(words, places)
-    logs = log_probabilities(network.shape, network.weights, network.codes[ids], offsets)
-    return [
-        words.counts,
-        common.counts,
-        run_sums(common_logs, common.offsets),
-        pa.ListArray.from_arrays(rare.offsets, rare.distinct.take(rare.codes)),
-        np.diff(offsets),
-        run_sums(logs + network.within_code[ids], offsets, np.float64) / log(10),
-    ]
+    return means if len(means) else state
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8_bytes(packed)
+    return data.view(id_type).astype(np.intp), offsets // id_type.itemsize

@@ -39,6 +39,33 @@ def test_gradients_match_finite_differences(flat):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_batch_scores_as_a_plain_loop_over_its_tokens_does(flat):
+    draw, w = np.random.default_rng(5), TINY.unpack(flat)
+    inputs, targets = draw.integers(0, 12, (2, 4, 6))
+
+    def softmax(logits):
+        return 2.0 ** np.array(logits) / sum(2.0**logit for logit in logits)
+
+    expected = []
+    for (row, place), target in np.ndenumerate(targets):
+        past = [w.embedding[inputs[row, n]] + w.position[n] for n in range(place + 1)]
+        attention = softmax([past[-1] @ w.query @ earlier for earlier in past])
+        read = sum(share * earlier for share, earlier in zip(attention, past))
+        state = np.append(np.maximum(read @ w.value + past[-1] @ w.current, 0)[:-1], 1)
+        group, slot = divmod(target, TINY.slots)
+        of_class, of_slot = softmax(state @ w.class_weight), softmax(state @ w.slot_weight[group])
+        expected.append(np.log(of_class[group] * of_slot[slot]))
+    batch = Pass(w, inputs, targets.ravel(), np.arange(targets.size))
+    assert batch.log_probabilities() == pytest.approx(expected)
+
+
+def test_rare_subwords_are_dealt_over_several_codes(spark, ranks):
+    docs = documents(spark, [" ".join(map(str, range(400)))])
+    network = train_model(docs, ranks, Shape(classes=8, slots=8)).network
+    assert (np.bincount(network.codes) > 1).sum() == 4 and 0.8 < network.shared_share < 0.9
+    assert np.bincount(network.codes, np.exp(network.within_code)) == pytest.approx(1, abs=1e-4)
+
+
 def test_the_next_tokens_probabilities_sum_to_one(flat):
     inputs, last = np.tile([3, 1, 4, 1, 5, 9], (12, 1)), np.arange(5, 72, 6)
     logs = Pass(TINY.unpack(flat), inputs, np.arange(12), last).log_probabilities()
@@ -77,10 +104,12 @@ def test_the_baseline_counts_common_and_rare_words_alike(spark, as_if_large, ran
         assert isfinite(row.score) and row.score < 0 and row.rare == text
 
 
-def test_attention_learns_what_came_several_words_before(spark, ranks):
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_attention_learns_what_came_several_words_before(spark, ranks, partitions):
     animals = random.Random(4).choices(["cat", "dog", "bird", "fish"], k=150_000)
     training = [f"{it} is just like a {it} {n}" for n, it in enumerate(animals)]
-    model = train_model(documents(spark, training).coalesce(1), ranks)
+    docs = documents(spark, training).repartition(partitions)
+    model = train_model(docs, ranks, shard_words=250_000)
     texts = ["cat is just like a cat 0", "cat is just like a dog 0", "like cat a just cat is 0"]
     consistent, inconsistent, shuffled = by_id(score_texts(documents(spark, texts), model))
     assert consistent.score > inconsistent.score + 1 > shuffled.score
