@@ -29,7 +29,7 @@ from crewledger.sources.scratch import materialize, materialize_only_result
 TILE_SHINGLES = 1 << 21
 # A text weighs at least this much besides its shingles, which bounds a tile's number of texts.
 _LEAST_TEXT_WEIGHT = 256
-# Hashing deals several tiles to some tasks, so one tile gets only a part of a task's fair share.
+# Tiles are dealt out whole, so one tile gets only a part of a task's fair share.
 _TILES_PER_TASK = 4
 # Smaller tiles would consist mostly of visitors.
 _FEWEST_TILE_TEXTS = 64
@@ -51,7 +51,7 @@ def find_near_duplicates(
     ``component_id`` is the least id reachable over links, and the rows with that id are kept. Words
     are cut at ASCII white space and have A-Z lower-cased. A text that is null or has no words is
     linked with nothing, not even its copies. Rows are told apart by their texts, so ids may repeat;
-    a null id is never the least. Other columns are not returned.
+    a null id is never the least. Texts of any length count whole. Other columns are not returned.
     """
     sketches = _sketches(docs, similarity, doc_id, text)
     groups = _Search(sketches, similarity, tile_shingles).groups(docs, text)
@@ -69,7 +69,10 @@ def drop_near_duplicates(
     text: str = "text",
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """Exactly one row, with the least id, of each group; and all rows whose text has no words."""
+    """Exactly one row, with the least id, of each group; and all rows whose text has no words.
+
+    Among rows with that id the text with the least SHA-256 stays, and of its rows any one.
+    """
     sketches = _sketches(docs, similarity, doc_id, text)
     groups = _Search(sketches, similarity, tile_shingles).groups(docs, text)
     keyed = docs.select(_digest(text), F.struct("*").alias("row"))
@@ -246,7 +249,8 @@ class _Search:
         def linked(tile: pa.Table) -> pa.Table:
             return link_tile(tile, similarity, band_size)
 
-        tiles = seats.join(sets, "node").groupBy("tile")
+        # Ranges give each task as many seats; hashing would deal several full tiles to some.
+        tiles = seats.join(sets, "node").repartitionByRange("tile").groupBy("tile")
         return materialize(tiles.applyInArrow(linked, "a long, b long"), "links")
 
     def _blocks(self, weight: Column) -> Column:
