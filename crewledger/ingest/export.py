@@ -12,7 +12,7 @@ from crewledger.operators.frames import Tables, total, union_all
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.csv_files import read_csv, write_csv
-from crewledger.sources.files import Journal, exists, join_path, list_names, locate, move
+from crewledger.sources.files import Journal, exists, join_path, list_names, locate, move, qualified
 from crewledger.sources.literals import literal_rows
 from crewledger.sources.table import MissingTableError
 
@@ -22,6 +22,9 @@ _EXPORT_REPORT = declare(
     table_name=STRING, header=STRING, row_count=BIGINT, empty_fields=BIGINT, differing_rows=BIGINT
 )
 
+# The names of the files that this run last exported to each folder.
+_own_exports: dict[str, set[str]] = {}
+
 
 class RoundTrip(NamedTuple):
     """What reading an export back found."""
@@ -35,8 +38,8 @@ def export_tables(raw: Tables, target: str) -> DataFrame:
     """Make ``<target>/<table>`` a folder of each raw table's CSV files, and report on them.
 
     The files are written and read back elsewhere, and replace those of an earlier export only once
-    every row has come back identical. The earlier ones are kept under ``<target>/_exports``. Files
-    that no export wrote stay where they are.
+    every row has come back identical. The earlier ones are removed if this run wrote them, and
+    else kept under ``<target>/_exports``. Files that no export wrote stay where they are.
     """
     spark = raw["employees"].sparkSession
 
@@ -103,10 +106,14 @@ def _publish(spark: SparkSession, verified: str, target: str, table: str) -> Non
             move(spark, join_path(folder, name), join_path(superseded, name))
         for name in sorted(new, key=lambda name: name == _COMPLETE):
             move(spark, join_path(verified, name), join_path(folder, name))
-        return
-    if present is not None:
-        move(spark, folder, superseded)
-    move(spark, verified, folder)
+    else:
+        if present is not None:
+            move(spark, folder, superseded)
+        move(spark, verified, folder)
+
+    if old == _own_exports.get(place := qualified(spark, folder)):
+        file_system.delete(locate(spark, superseded)[1], True)
+    _own_exports[place] = new
 
 
 def _working_path(target: str, table: str, name: str) -> str:

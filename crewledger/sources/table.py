@@ -170,16 +170,13 @@ class Table:
         return [join_path(self.folder, folder) for folder in folders if folder not in used]
 
     def free_own_folders(self) -> None:
-        """Remove the folders that this run wrote and that no current part lies in any more."""
+        """Remove those of the unused folders that this run wrote and published."""
         own = _own_folders.get(qualified(self.spark, self.folder), set())
         # Only a later write can have superseded one.
-        if len(own) < 2:
-            return
-        used = {*self.parts().values(), *self.quarantine.parts().values()} - {None}
-        for name in own - {folder.partition("/")[0] for folder in used}:
-            file_system, location = locate(self.spark, join_path(self.folder, name))
-            file_system.delete(location, True)
-            own.discard(name)
+        for folder in self.unused_folders() if len(own) > 1 else ():
+            if folder.removeprefix(join_path(self.folder, "")).partition("/")[0] in own:
+                file_system, location = locate(self.spark, folder)
+                file_system.delete(location, True)
 
     def _current(self) -> tuple[StructType | None, dict[str, str | None]]:
         records = []

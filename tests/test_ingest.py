@@ -25,6 +25,7 @@ from tests.helpers import (
     plan_of,
     rows_of,
     settings,
+    start_another_run,
     write_files,
     write_folder,
     written_plans,
@@ -191,6 +192,11 @@ def test_a_new_export_replaces_the_earlier_one(spark, tidy_dir, empty_dir, tmp_p
     export_tables(DataFolder(spark, empty_dir), tmp_path)
     assert all(exported(table) == [TIDY_FILES[f"{table}.csv"][:1]] for table in RAW_SCHEMAS)
     assert (tmp_path / "jobs" / "notes.txt").read_text() == "keep"
+    assert not list(tmp_path.glob("_exports/*/superseded-*"))
+
+    start_another_run()
+    export_tables(DataFolder(spark, empty_dir), tmp_path)
+    assert len(list(tmp_path.glob("_exports/*/superseded-*/*.csv"))) == len(RAW_SCHEMAS)
 
 
 def test_inference_ignores_a_byte_order_mark_and_outlives_a_stray_file(spark, caplog):

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from crewledger.session import run_together
 from crewledger.sources.files import Journal
-from crewledger.sources.scratch import materialize, materialize_only_result, scratch_folder
+from crewledger.sources.scratch import (
+    materialize,
+    materialize_in_turn,
+    materialize_only_result,
+    scratch_folder,
+)
 from crewledger.sources.table import Draft, MissingTableError, Table
 from tests.helpers import failing_midway, rows_of, start_another_run
 
@@ -62,6 +67,14 @@ def test_only_folders_that_this_run_wrote_and_superseded_are_freed(spark, tmp_pa
     assert (tmp_path / "data-mine").exists()
 
 
+def test_a_superseded_split_is_freed_while_its_sibling_is_in_use(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.publish_splits(Draft(table, spark.range(4), split_by=F.col("id") % 2), ["0", "1"])
+    table.add(spark.range(7, 8), "1")
+    table.free_own_folders()
+    assert table.unused_folders() == [] and rows_of(table.read()) == [(0,), (2,), (7,)]
+
+
 def test_a_draft_is_invisible_and_discarding_it_touches_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     table = Table(spark, tmp_path)
@@ -100,6 +113,13 @@ def test_steps_are_removed_once_their_result_is_stored(spark):
     assert is_stored(outside) and not is_stored(steps[0])
 
 
+def test_a_chain_of_steps_keeps_only_its_last_result(spark):
+    steps = [(f"link{number}", lambda rows: rows.selectExpr("id + 1 AS id")) for number in range(3)]
+    assert rows_of(materialize_in_turn(spark.range(1), steps)) == [(3,)]
+    (kept,) = Path(spark.conf.get("spark.checkpoint.dir")).glob("link[0-9]-*")
+    assert kept.name.startswith("link2")
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
