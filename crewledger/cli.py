@@ -45,6 +45,7 @@ from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError, Table
 from crewledger.streaming import jobs
 from crewledger.streaming.feeds import read_csv_feed, read_feed
+from crewledger.streaming.sinks import UpsertJob
 from crewledger.warehouse.dimensions import CALENDAR_END, CALENDAR_START
 from crewledger.warehouse.history import as_extract, merge_extracts
 
@@ -259,6 +260,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         else:
             raise ValueError(f"{args.job} needs --roster")
     job.start(feed, args.every).awaitTermination()
+    if args.compact and isinstance(job, UpsertJob):
+        job.compact()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -358,6 +361,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("target")
     stream.add_argument("--roster", help="the employees, for the jobs that group by department")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="at the end, keep only current rows")
     for lenient in (load, rebuild, stream):
         lenient.add_argument(
             "--accept-damaged", action="store_true", help="despite wrong headers or absent tables"

@@ -135,6 +135,11 @@ class UpsertJob(StreamJob):
         folded = Draft(self.table, self.fold(newer, is_everything=not older))
         self.table.publish(folded, batch_label(batch_id), beside=older)
 
+    def compact(self) -> None:
+        """While the stream is stopped, fold all parts into one that holds only the current rows."""
+        if len(parts := self.table.parts()) > 1:
+            self.table.replace(self.fold(self.table.read(), True), max(parts, key=_batch_of))
+
     def result(self) -> DataFrame:
         return self.fold(self.table.read(), is_everything=True).drop("_batch")
 

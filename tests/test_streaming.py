@@ -198,6 +198,11 @@ def test_a_batch_stores_and_retracts_only_the_versions_that_it_changes(spark, tm
     folded = arrive("b2Y")
     assert len(folded) == job.result().count() == 6 and not any(row[-1] for row in folded)
 
+    arrive("c3Y")
+    job.compact()
+    assert job.table.read().count() == job.result().count() == 7
+    assert arrive("c4Y") == [] and job.result().count() == 7
+
 
 def test_a_running_stream_keeps_just_one_superseded_version(spark, tmp_path):
     job = jobs.MonthlyFlows(spark, str(tmp_path), frame(spark, "employees"))
