@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.datatypes import DATE, TIMESTAMP
+from crewledger.ingest.export import _own_exports
 from crewledger.schemas import INPUT_SCHEMAS
 from crewledger.sources.table import _own_folders
 
@@ -77,6 +78,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def start_another_run() -> None:
     """Make the library forget what it has written, as a new process would."""
     _own_folders.clear()
+    _own_exports.clear()
 
 
 def failing_midway(rows: DataFrame) -> DataFrame:
