@@ -42,10 +42,9 @@ class Incidence:
         """The number of ones in each row."""
         return np.diff(self.offsets)
 
-    def as_lists(self, share: float = 1.0) -> pa.Array:
-        """Each row's columns, or those within the first ``share`` of all possible columns."""
-        kept = np.flatnonzero(self.columns < round(share * 2**64) - 2**63)
-        return pa.ListArray.from_arrays(np.searchsorted(kept, self.offsets), self.columns[kept])
+    def as_lists(self, ones: np.ndarray) -> pa.Array:
+        """Those of each row's columns that lie at the rising places ``ones``."""
+        return pa.ListArray.from_arrays(ones.searchsorted(self.offsets), self.columns[ones])
 
     def overlaps(self, other: Incidence) -> np.ndarray:
         """The product with the other's transpose: how many shingles each two rows share.

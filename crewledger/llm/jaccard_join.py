@@ -18,14 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import annotate, text_or_empty
 from crewledger.llm.bloom import BloomFilter
 from crewledger.llm.components import connected_components, local_components
 from crewledger.llm.incidence import Incidence
-from crewledger.operators.frames import named, total
+from crewledger.llm.key_filter import KeyFilter
+from crewledger.llm.words import sorted_distinct
+from crewledger.operators.buckets import likely_among
+from crewledger.operators.frames import named, total, union_all
 from crewledger.operators.ranks import running_sum
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize, materialize_only_result
@@ -123,11 +126,12 @@ def _digest() -> Column:
 
 def _texts(docs: DataFrame, settings: JoinSettings, doc_id: str, text: str) -> DataFrame:
     """Each row's digest, size and least shingle, and whether it ``may_link`` to another text."""
-    share = _SCREEN_MARGIN * (100 - settings.percent) / 100
+    beyond_block = round(_SCREEN_MARGIN * (100 - settings.percent) / 100 * 2**64) - 2**63
 
     def first_block(texts: pa.Array) -> list:
         rows = Incidence.of(texts, settings.shingle_words)
-        return [rows.sizes, np.append(rows.columns, 0)[rows.offsets[:-1]], rows.as_lists(share)]
+        least = np.append(rows.columns, 0)[rows.offsets[:-1]]
+        return [rows.sizes, least, rows.as_lists(np.flatnonzero(rows.columns < beyond_block))]
 
     def screened() -> DataFrame:
         rows = docs.select(*named(id=F.col(doc_id), text=text_or_empty(text)))
@@ -165,10 +169,10 @@ class _Matrix:
 
         ordered = running_sum(nodes, [], ["least", "n_shingles", "node"], "weight")
         nodes = ordered.withColumn("block", F.floor(F.col("before") / self.capacity))
-        self.nodes = materialize(nodes.select("digest", "node", "block"), "blocks")
+        nodes = materialize(nodes.select("digest", "node", "n_shingles", "block"), "blocks")
         addressed = docs.withColumn("digest", _digest())
-        wanted = BloomFilter(self.nodes, "digest").possible(addressed, "digest")
-        rows = wanted.dropDuplicates(["digest"]).join(self.nodes, "digest")
+        wanted = BloomFilter(nodes, "digest").possible(addressed, "digest")
+        rows = wanted.dropDuplicates(["digest"]).join(nodes, "digest")
         self.rows = materialize(rows.drop("digest"), "matrix-rows")
         self.openings = materialize(self._openings(), "openings")
 
@@ -180,17 +184,22 @@ class _Matrix:
         """
         shingle_words, percent = self.settings.shingle_words, self.settings.percent
 
-        def listed(texts: pa.Array) -> list:
-            rows = Incidence.of(texts, shingle_words)
-            return [rows.sizes, rows.as_lists()]
+        def columns_of(block: pa.Table) -> pa.Table:
+            rows = Incidence.of(block["text"].combine_chunks(), shingle_words)
+            return pa.table({"column": sorted_distinct(rows.columns)})
 
-        def ones(rows: DataFrame) -> DataFrame:
-            rows = annotate(rows, [F.col("text")], listed, "n_shingles long, columns array<long>")
-            return rows.select("node", "block", "n_shingles", F.explode("columns").alias("column"))
+        def shared_columns(texts: pa.Array) -> list:
+            rows = Incidence.of(texts, shingle_words)
+            ones = in_several_blocks.value.find(rows.columns.view(np.uint64))
+            counts = np.diff(ones.searchsorted(rows.offsets))
+            return [rows.as_lists(ones[np.repeat(100 * counts >= percent * rows.sizes, counts)])]
 
-        by_block = ones(self.rows.repartition("block")).select("block", "column").distinct()
+        by_block = self._dealt(self.rows, "block").applyInArrow(columns_of, "column long")
         spread = materialize(by_block.groupBy("column").count().where("count > 1"), "columns")
-        shared = BloomFilter(spread, "column").possible(ones(self.rows), "column")
+        keys = KeyFilter.of(spread.select(F.col("column").alias("key")))
+        in_several_blocks = spread.sparkSession.sparkContext.broadcast(keys)
+        shared = annotate(self.rows, [F.col("text")], shared_columns, "columns array<long>")
+        shared = shared.select("node", "block", "n_shingles", F.explode("columns").alias("column"))
         common_first = Window.partitionBy("node").orderBy(F.desc("count"), "column")
         ranked = shared.join(spread, "column").withColumn("left", F.row_number().over(common_first))
         reach = F.expr(f"{100 + percent}L * left div {percent} - n_shingles AS reach")
@@ -226,24 +235,31 @@ class _Matrix:
     def _multiplied(
         self, visits: DataFrame, with_diagonal: bool, multiply: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
-        """A tile is a block and a bounded party of its visitors. Tiles are dealt out in turn."""
+        """A tile is a block and a bounded party of its visitors."""
+        settings, rows = self.settings, self.rows.select("node", "block", "text")
         parties = F.ceil(F.sum(self.weight) / self.capacity).alias("parties")
-        loads = visits.groupBy("block").agg(parties)
-        party = F.pmod(F.xxhash64("node"), "parties").alias("party")
-        visitors = lookup(visits, loads, "block").select("node", "block", party, F.lit(True))
-        hosts = self.nodes.join(loads, "block", "left" if with_diagonal else "inner")
-        each_party = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parties") - 1, F.lit(0))))
-        hosts = hosts.select("node", "block", *named(party=each_party, is_visitor=F.lit(False)))
-        task = (F.expr("block + party * 7919") % self.tasks).cast("int")
-        seats = hosts.union(visitors).join(self.rows.drop("block"), "node").withColumn("task", task)
-        settings = self.settings
+        loads = materialize(visits.groupBy("block").agg(parties), "loads")
+        visitors = lookup(visits, loads, "block").select(
+            "node", "block", *named(party=F.pmod(F.xxhash64("node"), "parties"))
+        )
+        visitors = visitors.join(likely_among(rows.drop("block"), visits, "node"), "node")
+        hosts = lookup(rows, loads, "block").fillna(int(with_diagonal), ["parties"])
+        each_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+        hosts = hosts.where("parties > 0").withColumn("party", each_party).drop("parties")
+        seats = union_all([hosts, visitors.withColumn("is_visitor", F.lit(True))]).fillna(False)
 
         def multiplied(tile: pa.Table) -> pa.Table:
             return multiply(tile, with_diagonal and tile["party"][0].as_py() == 0, settings)
 
-        tiles = seats.repartitionById(self.tasks, "task").groupBy("task", "block", "party")
+        tiles = self._dealt(seats, "block", "party")
         return materialize(tiles.applyInArrow(multiplied, schema), "links")
 
+    def _dealt(self, rows: DataFrame, *numbers: str) -> GroupedData:
+        """Groups of equal weight go to the tasks in turn; hashing would give some tasks several."""
+        task = (sum(map(F.col, numbers)) % self.tasks).cast("int")
+        dealt = rows.withColumn("task", task).repartitionById(self.tasks, "task")
+        return dealt.groupBy("task", *numbers)
+
 
 def _visits(openings: DataFrame) -> DataFrame:
     """The blocks that each row which ``travels`` must visit. Of two such rows, the later goes."""
