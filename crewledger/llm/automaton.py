@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from crewledger.llm.words import offsets_of, owners, ranges
+from crewledger.llm.words import offsets_of, ranges
 
 NO_SYMBOL = -1
 _LANE_SYMBOLS = 64
@@ -38,18 +38,18 @@ class Automaton:
         self.least_depth, self.link = np.zeros(size, small), np.zeros(size, np.int32)
         self.shortest = np.full(size, window + 1, small)
 
-        sequence_of = owners(sizes + 1).astype(np.int32)
         so_far = ranges(np.zeros_like(sizes), sizes + 1).clip(max=window).astype(small)
         last_places = offsets_of(sizes + 1)[1:] - 1
         first_end, branches, windows = np.zeros(size, np.int32), [], []
         for depth in range(1, window + 1):
-            places = np.flatnonzero(so_far >= depth)
+            places = np.flatnonzero(so_far >= depth).astype(np.int32)
             first_end = self._add_level(depth, places, first_end, branches)
             ends = places if depth == window else last_places[sizes == depth]
             is_window = np.zeros(size, bool)
             is_window[first_end[ends]] = True
             self.shortest[is_window[first_end] & (self.shortest > depth)] = depth
-            windows.append((self._name(depth, first_end[ends]), sequence_of[ends]))
+            sequences = last_places.searchsorted(ends).astype(np.int32)
+            windows.append((self._name(depth, first_end[ends]), sequences))
         self.branch_keys, self.branch_ends = _sorted_table(branches)
         self.window_states, self.window_sequences = _sorted_table(windows)
 
@@ -76,16 +76,16 @@ class Automaton:
     ) -> np.ndarray:
         """Record a level's exceptions; return where the symbols ending at each place first end."""
         keys = self._name(depth - 1, shallower[places - 1]) * self.alphabet + self.symbols[places]
-        order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], places[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        ends = places[firsts].astype(np.int32)
-        branching = shallower[ends - 1] != ends - 1
-        branches.append((keys[firsts[branching]], ends[branching]))
+        places = places[np.argsort(keys, kind="stable")]
+        keys.sort()
+        is_first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        branching = is_first & (shallower[places - 1] != places - 1)
+        branches.append((keys[branching], places[branching]))
+        ends = places[is_first]
         shallowest = ends[shallower[ends] != ends]
         self.least_depth[shallowest], self.link[shallowest] = depth, shallower[shallowest]
         first_end = np.zeros_like(shallower)
-        first_end[places] = np.repeat(ends, np.diff(firsts, append=len(keys)))
+        first_end[places] = ends[np.cumsum(is_first, dtype=np.int32) - 1]
         return first_end
 
     def _states(self, symbols: np.ndarray) -> np.ndarray:
@@ -126,7 +126,9 @@ class Automaton:
 
 
 def _sorted_table(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order with their values. A greatest key at the end keeps searches in range."""
+    """Uses the parts up for one table. A greatest key at its end keeps searches in range."""
     keys, values = map(np.concatenate, zip(*parts, (np.int64([2**63 - 1]), np.int32([0]))))
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    parts.clear()
+    values = values[np.argsort(keys)]
+    keys.sort()
+    return keys, values
