@@ -11,13 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from crewledger.llm import corpus_queries as queries
-from crewledger.llm.jaccard_join import JoinSettings
 from crewledger.llm.vocabulary import tokenizer_path
+from crewledger.plain_sql import plain_sql
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import by_id, words_of
-from tests.llm.test_collocations import mined_by_hand
 from tests.llm.test_decontamination import found_by_hand
-from tests.llm.test_jaccard_join import components_by_hand
 from tests.llm.test_secret_ledger import secrets_by_hand
 
 
@@ -92,10 +90,11 @@ def test_the_language_model_learns_only_outside_its_fold(spark, sample_dir, tabl
     assert all(row.n_known == row.n_tokens for row in rows if not row.held_out)
 
 
-def test_similar_texts_and_collocations_match_a_direct_search(spark, sample_dir, table):
-    ids, texts, langs = zip(*table("documents", "doc_id", "text", "lang"))
-    expected = components_by_hand(texts, JoinSettings(shingle_words=4, percent=85))
-    found = by_id(queries.similar_text_components(spark, sample_dir))
-    assert found == [(ids[row], size, ids[least]) for row, size, least in expected]
-    mined = sorted(map(tuple, queries.top_collocations(spark, sample_dir).collect()))
-    assert mined and mined == mined_by_hand(texts, langs)
+@pytest.mark.parametrize("query", [queries.similar_text_components, queries.top_collocations])
+def test_a_query_over_the_documents_matches_its_sql(spark, sample_dir, query):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        stated = database.sql(plain_sql(query.__name__))
+        found = query(spark, sample_dir)
+        assert found.columns == stated.columns and not found.isEmpty()
+        assert_same_rows(found.collect(), stated.fetchall())
