@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.llm.batches import unused_name
 from crewledger.operators.frames import is_small
-from crewledger.operators.skew import HotKeys, lookup
+from crewledger.operators.skew import SALT, HotKeys, lookup
 from crewledger.sources.scratch import materialize
 
 FILTER_BYTES = 32 << 20
@@ -67,5 +68,8 @@ def sparse_lookup(
     """
     if is_small(table):
         return lookup(rows, table, key)
-    possible, absent = BloomFilter(table, key).split(rows, key)
-    return lookup(possible, table, key, hot).unionByName(absent, allowMissingColumns=True)
+    clashing = [name for name in rows.columns if name.lower() in (SALT, _BLOCK, *_WORDS)]
+    aside = {name: unused_name(rows, name.lower()) for name in clashing}
+    possible, absent = BloomFilter(table, key).split(rows.withColumnsRenamed(aside), key)
+    joined = lookup(possible, table, key, hot).unionByName(absent, allowMissingColumns=True)
+    return joined.withColumnsRenamed({stand_in: name for name, stand_in in aside.items()})

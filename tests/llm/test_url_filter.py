@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.llm.bloom import BloomFilter
+from crewledger.llm.bloom import BloomFilter, sparse_lookup
 from crewledger.llm.url_filter import judge_urls
 from tests.helpers import in_order, plan_of, rows_of, written_plans
 
@@ -86,3 +86,10 @@ def test_very_long_urls_are_judged_and_the_callers_columns_stay(spark):
     pages = spark.createDataFrame(zip(urls, ["block", "allow"]), "url string, _judged_url string")
     judged = judge_urls(pages, rules_of(spark, RULES), pages.limit(0))
     assert rows_of(judged, "_judged_url", "verdict") == [("allow",) * 2, ("block",) * 2]
+
+
+def test_a_sparse_lookup_keeps_columns_named_like_its_own(spark, as_if_large):
+    rows = spark.range(9000).selectExpr("id % 2 AS id", "'a' AS _salt", "'b' AS _Bloom_Block")
+    found = sparse_lookup(rows, spark.range(1).selectExpr("id", "'c' AS value"), "id")
+    assert found.columns == [*rows.columns, "value"]
+    assert rows_of(found.distinct()) == [(0, "a", "b", "c"), (1, "a", "b", None)]
