@@ -49,14 +49,11 @@ class Draft:
         self._spark = table.spark
         self._name = f"{_DATA_PREFIX}{uuid4().hex}"
         self._path = join_path(table.folder, self._name)
-        if split_by is None:
-            rows.write.parquet(self._path)
-            return
-        marked = rows.withColumn(_SPLIT_COLUMN, split_by)
-        marked.write.partitionBy(_SPLIT_COLUMN).parquet(self._path)
-        for name in list_names(self._spark, self._path):
-            if name.startswith(f"{_SPLIT_COLUMN}="):
-                self.splits.add(name.partition("=")[2])
+        try:
+            self._write(rows, split_by)
+        except Exception:
+            self.discard()
+            raise
 
     def folder(self, split: str | None = None) -> str | None:
         """Where the rows, or those of one split, lie within the table; none for an empty split."""
@@ -80,6 +77,16 @@ class Draft:
         file_system, location = locate(self._spark, self._path)
         file_system.delete(location, True)
 
+    def _write(self, rows: DataFrame, split_by: Column | None) -> None:
+        if split_by is None:
+            rows.write.parquet(self._path)
+            return
+        marked = rows.withColumn(_SPLIT_COLUMN, split_by)
+        marked.write.partitionBy(_SPLIT_COLUMN).parquet(self._path)
+        for name in list_names(self._spark, self._path):
+            if name.startswith(f"{_SPLIT_COLUMN}="):
+                self.splits.add(name.partition("=")[2])
+
 
 class Table:
     """A published table, made of labelled parts: a whole load, a snapshot date or a batch."""
