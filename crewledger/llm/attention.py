@@ -16,6 +16,7 @@ from math import ceil, log, prod, sqrt
 from types import SimpleNamespace
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from crewledger.llm.words import offsets_of, owners, ranges
 
@@ -237,22 +238,22 @@ def _batches(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Windows in which every token is predicted exactly once, and only from its own sequence."""
     # Every sequence follows an end code, which so serves as its start.
-    previous = np.roll(codes, 1)
+    stream = np.concatenate([codes[-1:], codes, np.zeros(context + 1, codes.dtype)])
+    stretches = sliding_window_view(stream, context + 1)
     stride = context - overlap
     counts = np.maximum(-(-(np.diff(offsets) - overlap) // stride), 1)
     sequence, number = owners(counts), ranges(np.zeros_like(counts), counts)
     starts = offsets[sequence] + number * stride
-    repeated = overlap * (number > 0)
-    predicted = np.minimum(offsets[sequence + 1] - starts, context) - repeated
+    lengths = np.minimum(offsets[sequence + 1] - starts, context)
+    is_before = np.tri(context + 1, context, -1, bool)
+    predicts = is_before.take(lengths, axis=0) > is_before.take(overlap * (number > 0), axis=0)
     windows = np.arange(offsets_of(counts)[-1])
     if shuffler:
         shuffler.shuffle(windows)
-    steps = np.arange(context)
     for batch in np.array_split(windows, ceil(len(windows) * context / tokens)):
-        places = starts[batch, None] + steps
-        counted = ranges(np.arange(len(batch)) * context + repeated[batch], predicted[batch])
+        seen, counted = stretches[starts[batch]], np.flatnonzero(predicts.take(batch, axis=0))
         if len(counted):
-            yield previous.take(places, mode="clip"), codes.take(places.take(counted)), counted
+            yield seen[:, :-1].astype(np.intp), seen[:, 1:].take(counted), counted
 
 
 def _odds(

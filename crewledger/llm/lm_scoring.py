@@ -35,6 +35,8 @@ from crewledger.sources.scratch import materialize
 SHARD_WORDS = 1 << 20
 COMMON_WORDS = 400_000
 _SHARED_CODES = 1 / 16
+# A trainer's state is averaged in rows of this many values, since Spark's costs go by the row.
+_VALUES = [f"value_{number}" for number in range(16)]
 _LONGEST_COMMON_WORD = 32
 _SLICE_BYTES = 5 << 20
 
@@ -237,7 +239,7 @@ class _Speller:
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {subword: rank for rank, subword in enumerate(self.subwords) if subword}
         # No piece crosses the space before a word, and none is so long that merging it is slow.
-        pieces = r" ?(?:\p{L}{1,48}|[^ \p{L}]{1,48})| "
+        pieces = " ?[^ ]{1,48}| "
         return tiktoken.Encoding("words", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
@@ -293,7 +295,7 @@ def _untrained(shape: Shape, speller: _Speller, counts: np.ndarray) -> Network:
     ranked = [end, *np.argsort(-counts[:end], kind="stable")]
     own = sorted(ranked[: shape.codes - n_shared], key=speller.subwords.__getitem__)
     rare = sorted(ranked[shape.codes - n_shared :], key=speller.subwords.__getitem__)
-    codes = np.empty(len(counts), np.int32)
+    codes = np.empty(len(counts), np.min_scalar_type(shape.codes))
     codes[own] = range(len(own))
     before = np.cumsum(smoothed[rare]) - smoothed[rare]
     codes[rare] = len(own) + n_shared * before // (smoothed[rare].sum() + 1)
@@ -308,21 +310,22 @@ def _train(
     rows: DataFrame, n_shards: int, network: Network, state: np.ndarray, id_type: np.dtype
 ) -> np.ndarray:
     """Every shard carries on from ``state``; the results are averaged by their tokens."""
+    places = np.arange(ceil(len(state) / len(_VALUES)))
 
     def train(shard: pa.Table) -> pa.Table:
         ids, offsets = _unpacked(shard.sort_by("row")["ids"].combine_chunks(), id_type)
         trainer = Trainer(network.shape, state)
         trainer.learn(network.codes.take(ids), offsets)
-        places, tokens = np.arange(len(state)), np.full(len(state), len(ids))
-        return pa.table({"place": places, "value": trainer.state, "tokens": tokens})
+        values = dict(zip(_VALUES, np.resize(trainer.state, (len(_VALUES), len(places)))))
+        return pa.table({"place": places, "tokens": np.full(len(places), len(ids)), **values})
 
     tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.select("row", "ids", "shard", (F.col("shard") % tasks).cast("int").alias("task"))
     shards = rows.repartitionById(tasks, "task").groupBy("task", "shard")
-    copies = shards.applyInArrow(train, "place long, value double, tokens long")
-    mean = F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")
-    means = copies.groupBy("place").agg(mean).toArrow().sort_by("place")[1].to_numpy()
-    return means if len(means) else state
+    schema = ", ".join(["place long, tokens long", *(f"{name} double" for name in _VALUES)])
+    means = [F.sum(F.col(name) * F.col("tokens")) / F.sum("tokens") for name in _VALUES]
+    found = shards.applyInArrow(train, schema).groupBy("place").agg(*means).toArrow()
+    return np.concatenate(found.sort_by("place").columns[1:])[: len(state)] if len(found) else state
 
 
 def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
