@@ -201,6 +201,7 @@ class _Matrix:
         shared = annotate(self.rows, [F.col("text")], shared_columns, "columns array<long>")
         shared = shared.select("node", "block", "n_shingles", F.explode("columns").alias("column"))
         common_first = Window.partitionBy("node").orderBy(F.desc("count"), "column")
+        # Both sides come straight from a shuffle, so adaptive execution splits the hot columns.
         ranked = shared.join(spread, "column").withColumn("left", F.row_number().over(common_first))
         reach = F.expr(f"{100 + percent}L * left div {percent} - n_shingles AS reach")
         early = ranked.where(f"100L * left >= {percent} * n_shingles")
