@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A session would go on reading the old files of a table that another session has rebuilt.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # A build has several hundred stages, far more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building a plan.

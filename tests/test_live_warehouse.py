@@ -68,8 +68,10 @@ def test_every_way_to_publish_moves_the_names_and_then_frees(spark, warehouse, t
 
 
 def test_marts_show_each_change_without_being_defined_again(spark, warehouse, monkeypatch):
+    dashboard = spark.newSession()
+
     def leaver():
-        return spark.sql("SELECT dept_id, tenure_months FROM marts.v_attrition_analysis").first()
+        return dashboard.table("marts.v_attrition_analysis")["dept_id", "tenure_months"].first()
 
     def stored():
         return set(Path(warehouse.target).glob("*/*/data-*"))
