@@ -6,17 +6,15 @@ results depend neither on the order of arrival nor on where the batches are cut.
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.features.snapshots import survey_summary
-from crewledger.functions.dates import utc_literal
 from crewledger.functions.workforce import net_promoter_score
 from crewledger.ingest.lines import BAD, GOOD, parse_lines, require_sound
 from crewledger.ingest.loads import store_lines
-from crewledger.operators.frames import is_small, named, union_all, with_computed_once
+from crewledger.operators.frames import is_small, named, union_all
 from crewledger.operators.latest import latest_record
-from crewledger.operators.versions import OPEN_END
 from crewledger.reports.pay import RECORD_ORDER
 from crewledger.schemas import EXIT_TYPES, HIRE, RAW_SCHEMAS
 from crewledger.session import run_together
@@ -142,35 +140,41 @@ class EmployeeHistory(RetractionJob):
     """The type-2 history, from ``roster_extracts``, corrected when earlier rows arrive late.
 
     A late row can turn an unchanged sighting into the start of a version, or the reverse. So the
-    stream's state keeps each employee's sightings, which are as many as there were runs; copies in
-    a batch collapse before the shuffle. A batch works out its employees' versions with and without
-    its own rows, stores the new ones and retracts those that no longer hold. It reads nothing from
-    the table, and writes nothing for an employee whose versions stay the same.
+    stream's state keeps each employee's sightings, spread over several ``pieces`` in case the
+    employee is a busy one. A batch works out its employees' versions with and without its own rows,
+    stores the new ones and retracts those that no longer hold. It reads nothing from the table, and
+    writes nothing for an employee whose versions stay the same.
     """
 
     keys = ("employee_id", "valid_from")
     output_mode = "update"
+    # May be raised between runs, but not lowered.
+    pieces = 16
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """All sightings of the batch's employees. A row touches every piece, so that all report."""
         # In a stream this is the time of the batch, which a repeat after a stop has again.
-        this_batch = {"batch": F.current_timestamp()}
-        placement = F.struct(*history.TRACKED_COLUMNS).alias("placement")
-        sightings = F.sort_array(F.collect_set(F.struct("valid_from", placement, "batch")))
-        arrived = history.placements(stream).withColumns(this_batch).groupBy("employee_id")
-        timelines = arrived.agg(sightings.alias("now")).withColumns(this_batch)
-        earlier = F.filter("now", lambda seen: seen["batch"] != F.col("batch"))
-        timelines = _as_versions(with_computed_once(timelines, before=earlier), "before")
-        changed = _as_versions(timelines, "now").where("before != now")
-        signed = changed.selectExpr("employee_id", "stack(2, now, 1, before, -1) AS (each, sign)")
-        versions = signed.select("employee_id", F.inline("each"), "sign")
-        return versions.select("employee_id", "placement.*", "valid_from", "valid_to", "sign")
+        this_batch = F.current_timestamp()
+        arrived = history.placements(stream).withColumn("batch", this_batch)
+        is_own = F.col("piece") == F.pmod(F.xxhash64("valid_from"), self.pieces)
+        sighting = F.when(is_own, F.struct(*arrived.drop("employee_id").columns))
+        spread = arrived.withColumn("piece", F.explode(F.lit(list(range(self.pieces)))))
+        kept = spread.groupBy("employee_id", "piece").agg(F.collect_set(sighting).alias("seen"))
+        sightings = kept.select("employee_id", F.inline("seen"))
+        return sightings.withColumn("is_new", F.col("batch") == this_batch).drop("batch")
 
+    @working_files()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        net = batch.groupBy(*batch.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        changes = net.where("sign != 0").withColumn("_retracted", F.col("sign") < 0).drop("sign")
-        # A fold reads the changes twice, and the stream's state must advance only once.
-        with working_files():
-            super().store(materialize(changes, "version-changes"), batch_id)
+        sightings = materialize(batch, "sightings")
+        columns = [*sightings.drop("is_new").columns, "valid_to"]
+
+        def versions(rows: DataFrame, sign: int) -> DataFrame:
+            found = history.EMPLOYEE_VERSIONING.versions(rows.drop("is_new"))
+            return found.select(*columns, F.lit(sign).alias("sign"))
+
+        signed = versions(sightings, 1).union(versions(sightings.where("NOT is_new"), -1))
+        net = signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        super().store(net.selectExpr(*columns, "sign < 0 AS _retracted"), batch_id)
 
     def result(self) -> DataFrame:
         return history.for_consumers(super().result())
@@ -225,20 +229,6 @@ class FileIngest(StreamJob):
         return per_file.agg(*[F.sum(name).alias(name) for name in counts])
 
 
-def _as_versions(timelines: DataFrame, name: str) -> DataFrame:
-    """Turn an ordered array of sightings into that of the versions which they open."""
-
-    def opens(seen: Column, number: Column) -> Column:
-        return ~seen["placement"].eqNullSafe(F.get(name, number - 1)["placement"])
-
-    def closed(seen: Column, number: Column) -> Column:
-        valid_to = F.coalesce(F.get("openers", number + 1)["valid_from"], utc_literal(OPEN_END))
-        return seen.dropFields("batch").withField("valid_to", valid_to)
-
-    timelines = with_computed_once(timelines, openers=F.filter(name, opens)).drop(name)
-    return with_computed_once(timelines, **{name: F.transform("openers", closed)}).drop("openers")
-
-
 def _distinct_responses(stream: DataFrame) -> DataFrame:
     dated = stream.where("survey_date IS NOT NULL").drop("enps_score")
     return stage_surveys(first_arrivals(dated, "survey_id"))
