@@ -6,8 +6,9 @@ are ever listed: candidates meet in *tiles* of bounded size, which return only s
 1. Every candidate goes to one home tile, near the first text that it shares a band with. This
    settles most buckets and moves each shingle set once.
 2. A bucket whose texts are neither connected nor from one tile becomes a tile itself.
-3. A bucket too large for that is divided by its texts' rare shingles. What these cannot tell apart
-   is cut into blocks, and every two blocks meet unless both lie in one component already.
+3. A bucket too large for that is divided by its texts' rare shingles. Of what these cannot tell
+   apart, only the texts outside the bucket's heaviest component visit its other texts' home tiles:
+   each at most once, however many bands they share, and only if their sizes allow a link.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from crewledger.llm.batches import annotate, text_or_empty
 from crewledger.llm.bloom import BloomFilter, sparse_lookup
 from crewledger.llm.components import connected_components
 from crewledger.llm.hyperminhash import REGISTER_TYPE, REGISTERS, Similarity, link_tile
-from crewledger.operators.frames import named
+from crewledger.operators.frames import named, union_all
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize, materialize_only_result
 
@@ -191,7 +192,7 @@ class _Search:
         if not crowded.isEmpty():
             crowded = materialize(_open_seats(crowded), "crowded-members")
             rare_members, inseparable = self._by_rare_shingles(crowded, sets)
-            seats = seats.union(_open_seats(rare_members)).union(self._block_seats(inseparable))
+            seats = seats.union(_open_seats(rare_members)).union(self._visit_seats(inseparable))
         return seats
 
     def _by_rare_shingles(self, seats: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -226,22 +227,37 @@ class _Search:
         partner = F.greatest(smallest, threshold * size)
         return overlap >= threshold / (1 + threshold) * (size + partner) - _SLACK
 
-    def _block_seats(self, seats: DataFrame) -> DataFrame:
-        """Tiles of two blocks. Blocks of the heaviest component, the core, need not meet."""
-        parts = seats.groupBy("tile", "component").agg(self.weight.alias("weight"))
-        layout = parts.groupBy("tile").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
-            self._blocks(F.max("weight")).alias("core_blocks"),
-            self._blocks(F.sum("weight") - F.max("weight")).alias("loose_blocks"),
+    def _visit_seats(self, seats: DataFrame) -> DataFrame:
+        """Tiles of the texts of one home and a bounded party of visitors, who meet only those."""
+        visits = materialize(self._visits(seats), "visits")
+        loads = visits.groupBy("host").agg(self._blocks(self.weight).alias("parties"))
+        visitors = lookup(visits, loads, "host").withColumns(
+            {"party": _block(F.col("parties")), "compared_in": F.bitwise_not("host")}
         )
-        core, loose = F.col("core_blocks"), F.col("loose_blocks")
-        in_core = F.col("component") == F.col("core")
-        own = F.when(in_core, loose + _block(core)).otherwise(_block(loose))
-        partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
-        seats = lookup(seats, layout, "tile").where(loose > 0)
-        seats = seats.withColumn("partner", F.explode(partners))
-        tile = F.xxhash64("tile", F.least(own, "partner"), F.greatest(own, "partner"))
-        return seats.withColumn("tile", tile).select(*_SEAT)
+        hosts = seats.drop("tile").distinct().withColumn("host", F.col("compared_in"))
+        each_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+        met = union_all([visitors, hosts.join(loads, "host").withColumn("party", each_party)])
+        return met.withColumn("tile", F.xxhash64("host", "party")).select(*_SEAT)
+
+    def _visits(self, seats: DataFrame) -> DataFrame:
+        """Each loose text with every ``host`` that it must visit.
+
+        Of two loose texts, only the one from the smaller home goes, so small homes get few visits.
+        """
+        homes = seats.groupBy("compared_in").agg(F.count_distinct("node").alias("residents"))
+        parts = seats.groupBy("tile", "component").agg(self.weight.alias("weight"))
+        core = F.max(F.struct("weight", "component"))["component"].alias("core")
+        seats = lookup(seats, parts.groupBy("tile").agg(core), "tile").join(homes, "compared_in")
+        is_loose, size = F.col("component") != F.col("core"), F.col("n_shingles")
+        facts = named(all_loose=F.bool_and(is_loose), least=F.min(size), most=F.max(size))
+        home = F.struct("residents", "compared_in")
+        hosts = seats.groupBy("tile", *named(host=F.col("compared_in"), other=home)).agg(*facts)
+        nearest = F.least(F.greatest(size, "least"), "most")
+        ratio = F.least(size, nearest) / F.greatest(size, nearest)
+        met = seats.where(is_loose).join(hosts, "tile")
+        met = met.where((home < F.col("other")) | (home > F.col("other")) & ~F.col("all_loose"))
+        possible = met.where(ratio >= self.similarity.threshold - _SLACK)
+        return possible.select("host", "node", "n_shingles", "component").distinct()
 
     def _links(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
         similarity, band_size = self.similarity, self.similarity.band_size

@@ -97,6 +97,21 @@ def test_a_third_of_the_rows_in_one_group_is_spread_over_tiles(spark, monkeypatc
     assert tiles.value >= 8
 
 
+def test_almost_linked_texts_visit_each_home_once_for_all_bands(spark, monkeypatch):
+    draw, similarity = random.Random(6), Similarity(1, 0.85)
+    texts = [" ".join(f"w{n}" for n in draw.sample(range(200), 176)) for _ in range(300)]
+    visits, find_visits = [], near_duplicates._Search._visits
+
+    def noting(*arguments):
+        visits.extend((found := find_visits(*arguments)).collect())
+        return found
+
+    monkeypatch.setattr(near_duplicates._Search, "_visits", noting)
+    found = find_near_duplicates(documents(spark, texts), similarity, tile_shingles=8000)
+    assert by_id(found) == groups_by_hand(texts, similarity)
+    assert 0 < len(visits) < 0.6 * len(texts) * len({visit.host for visit in visits})
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
