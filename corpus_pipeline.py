@@ -25,7 +25,7 @@ from crewledger.llm.vocabulary import tokenizer_path
 from crewledger.session import start_session
 from crewledger.sources.files import join_path
 from crewledger.sources.literals import literal_rows
-from crewledger.sources.scratch import materialize_in_turn, scratch_folder
+from crewledger.sources.scratch import materialize_in_turn, working_folder
 from crewledger.sources.table import Table
 
 LEAST_KNOWN_SHARE = 0.5
@@ -81,7 +81,7 @@ def redact_secrets(
     Every row stays, repeated ones too. Texts without secrets, null ones included, are unchanged.
     Name a ``ledger`` folder to reuse earlier scans.
     """
-    found = BlobLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(_wrapped(docs))
+    found = BlobLedger(spark, ledger or working_folder(spark, "ledger")).scan(_wrapped(docs))
     redacted = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -31,6 +31,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared, f"{purpose}-{uuid4().hex}")
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed as a materialized result would be."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    _note(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, cutting their lineage.
 
