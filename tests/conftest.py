@@ -10,6 +10,8 @@ from tests.made_up import messy_company, tidy_company
 
 # The tests run thousands of tiny jobs, too short to repay optimising compilation.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop starts a process for every local file that it creates.
+QUICK_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
