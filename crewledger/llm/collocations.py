@@ -49,8 +49,8 @@ def mine_collocations(
     greater ``a`` and then to the phrase that comes first in UTF-8.
 
     A null text is empty, a null language is ``und``, and repeated rows count each time. Texts of
-    any length are read whole. A language without candidates has no rows, and no other column of
-    ``docs`` is read or returned.
+    any length are read whole. A language without candidates has no rows, nor has an empty table,
+    and no other column of ``docs`` is read or returned.
     """
     if top < 1 or least_count < 1 or most_words < 2:
         raise ValueError("top and least_count must be positive, and a phrase needs two words")

@@ -75,8 +75,9 @@ def jaccard_components(
 
     Words are cut at ASCII white space and have A-Z lower-cased, and shingles are compared by 64-bit
     hashes. A text that is null or has no words is linked with nothing, not even its copies. A text
-    of any length is one whole row. Ids may repeat, a null id is never the least, and other columns
-    are not returned.
+    of any length is one whole row. A pair exactly at the threshold is linked. Ids and whole rows
+    may repeat, and a null id is never the least. Other columns are neither read nor returned, and
+    an empty table gives an empty result.
 
     Links that cannot change a component are not sought: first only the most central row of each
     column visits other blocks, and then those rows that have not joined the column's largest

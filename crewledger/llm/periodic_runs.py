@@ -35,7 +35,9 @@ def find_runs(
     collapsed text lacks the words that any run has after its first period, and has single spaces.
 
     A null or empty text has no runs and collapses to the empty text. Texts of any length are read
-    whole, with memory in proportion to the longest one. Nothing is shuffled.
+    whole, with memory in proportion to the longest one. Every row gives one row, repeated ones too,
+    and an empty table none. Other columns stay, unless they have a result's name. Nothing is
+    shuffled.
     """
     if least_repeats < 2:
         raise ValueError("a run has at least two periods")
