@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.operators.buckets import Buckets
 from crewledger.operators.rules import Rule, RuleWatch
-from crewledger.plans.namespaces import register
+from crewledger.plans.namespaces import register, require_names
 from crewledger.plans.relations import (
     BUILD_STEPS,
     FACTS,
@@ -112,6 +112,7 @@ class Warehouse:
 
         Just the superseded data of this run is freed, and none of it if the block fails.
         """
+        require_names(self)
         with working_files():
             yield Publisher(self, settings, relations)
         register(self)

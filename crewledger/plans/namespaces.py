@@ -6,6 +6,7 @@ those names, so they show a replaced table at once, without being defined again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -30,9 +31,19 @@ _LAYER_OF = dict.fromkeys(RAW_SCHEMAS, RAW) | {name: it.layer for name, it in RE
 
 def full_name(warehouse: Warehouse, name: str) -> str:
     """The name in SQL of a relation or raw table."""
+    if warehouse.prefix is None or not re.fullmatch(r"\w*", warehouse.prefix, re.ASCII):
+        raise ValueError(f"the prefix {warehouse.prefix!r} gives no SQL names")
     return f"{warehouse.prefix}{_LAYER_OF[name]}.{name}"
 
 
+def require_names(warehouse: Warehouse) -> None:
+    """Fail if somebody else has one of the names, in which case the warehouse needs a prefix."""
+    if warehouse.prefix is not None:
+        names = [Name(warehouse.spark, full_name(warehouse, name)) for name in _LAYER_OF]
+        with NAMES_LOCK:
+            run_together(warehouse.spark, Name.exists, names)
+
+
 def register(warehouse: Warehouse) -> None:
     """Bring all names into line with what the warehouse has published, and keep them there.
 

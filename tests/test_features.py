@@ -122,7 +122,7 @@ def test_rebuilding_one_date_leaves_the_files_of_the_others(spark, build, tmp_pa
     store.backfill(build, DATES)
     files = store.read(DATES[2:]).inputFiles()
     store.backfill(lambda dates: build(dates).where("employee_id = 'E01'"), [DAY], rebuild=True)
-    assert store.read([DAY]).count() == 1
+    assert store.read([DAY]).count() == 1 and store.table.unused_folders() == []
     assert store.read(DATES[2:]).inputFiles() == files and all("2025-01-01" in f for f in files)
     with pytest.raises(ValueError, match="other dates"):
         store.write(build(DATES), [DAY])

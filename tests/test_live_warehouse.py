@@ -136,5 +136,6 @@ def test_warehouses_never_mix_and_foreign_names_are_spared(spark, warehouse, tid
 
     spark.sql("CREATE VIEW dev_marts.v_monthly_hires AS SELECT 'mine'")
     with pytest.raises(ForeignNameError, match=re.escape("dev_marts.v_monthly_hires")):
-        publish_roster("dev_")
+        Warehouse(spark, tmp_path / "refused", "dev_").build(BuildSettings(tidy_dir, DAY))
+    assert not (tmp_path / "refused").exists()
     assert rows_of(spark.table("dev_marts.v_monthly_hires")) == [("mine",)]
