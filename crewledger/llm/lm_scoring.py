@@ -130,6 +130,7 @@ def _learn(
     n_shards = max(ceil(words.n_tokens / shard_words), 1)
     shard = F.when(F.col("teaches"), F.pmod(F.xxhash64("row"), n_shards))
     rows = _spelled(rows, speller).withColumn("shard", shard)
+    # A shard's round is the bit length of its number.
     rows = rows.withColumn("round", F.length(F.bin(2 * F.col("shard") + 1)) - 1)
     rows = materialize(rows, "spelled-texts", split_by="round")
 
