@@ -87,6 +87,7 @@ def _scanned_within_blocks(lines: DataFrame) -> DataFrame:
                     block, numbers = its_block, [0]
                     inside, first = np.array([[False], [True]]), np.zeros((2, 1), np.int64)
                 if_outside, if_inside = np.array([rows["inside_0"], rows["inside_1"]])
+                # A state is the last one settled, or the block's first, flipped as often as since.
                 flips = np.logical_xor.accumulate(if_outside & ~if_inside)
                 settled = np.maximum.accumulate(np.where(if_outside == if_inside, places, -1))
                 before, numbers = inside[:, -1:], numbers[-1] + 1 + places
