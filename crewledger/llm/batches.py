@@ -21,6 +21,7 @@ from crewledger.sources.scratch import scratch_folder
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 512
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 _equipped_applications: set[str] = set()
 
 
@@ -48,7 +49,7 @@ def annotate(
 
     Only the inputs travel to Python. Nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -73,7 +74,7 @@ def summarize(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Reduce each partition: ``compute`` reads its slices and yields columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +128,13 @@ class Memo(dict):
         return value
 
 
+def _prepare(spark: SparkSession) -> None:
+    """The JVM and Python each hold a whole batch off the heap, so by default batches are small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
