@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 _SMOOTHING = 1e-10
 
 
-def tally(rows: DataFrame, value: str, scale: Sequence[int]) -> DataFrame:
+def tally(rows: DataFrame, value: str, scale: Sequence[int], times: str | None = None) -> DataFrame:
     """One row per ``score`` of the scale, with its ``observations`` and their ``share``.
 
-    Rows off the scale, nulls too, have no row of their own but stay in the denominator.
+    Rows off the scale, nulls too, have no row of their own but stay in the denominator. If the rows
+    are already counted, the column ``times`` says how many observations each one stands for.
     """
-    entries = ", ".join(f"{score}L, count_if(`{value}` = {score})" for score in scale)
-    counted = rows.selectExpr(f"map({entries}) AS per_score", "count(*) AS all_rows")
+    weight = f"`{times}`" if times else "1L"
+    entries = ", ".join(
+        f"{score}L, coalesce(sum(if(`{value}` = {score}, {weight}, 0L)), 0L)" for score in scale
+    )
+    counted = rows.selectExpr(f"map({entries}) AS per_score", f"sum({weight}) AS all_rows")
     return counted.selectExpr("explode(per_score) AS (score, observations)", "all_rows").select(
         "score", "observations", F.try_divide("observations", "all_rows").alias("share")
     )

@@ -14,7 +14,7 @@ from crewledger.functions.workforce import (
     scores_as_promoter,
 )
 from crewledger.operators.distributions import with_jensen_shannon
-from crewledger.operators.frames import named, union_all
+from crewledger.operators.frames import named, total, union_all
 from crewledger.operators.ranks import spearman
 from crewledger.reports.organisation import direct_reports
 from crewledger.reports.pay import RATIO_EDGES, compa_ratio_histogram
@@ -52,21 +52,24 @@ def workforce_metrics(
     employees: DataFrame,
     events: DataFrame,
     ratios: DataFrame,
-    responses: DataFrame,
+    scores: DataFrame,
     years: float = YEARS_COVERED,
 ) -> DataFrame:
-    """The ``value`` of each benchmarked ``metric``. ``ratios`` holds the latest compa-ratios."""
+    """The ``value`` of each benchmarked ``metric``.
+
+    ``ratios`` holds the latest compa-ratios, and ``scores`` the number of responses per eNPS score.
+    """
     exits_per_head = F.try_divide("exits", employees.agg(F.count("*")).scalar())
     regretted = F.when(F.count_if("is_voluntary_term") == 0, 0.0).otherwise(regrettable_share())
-    enps = net_promoter_score(
-        F.count_if(scores_as_promoter()), F.count_if(scores_as_detractor()), F.count("*")
-    )
+    promoters = total(F.when(scores_as_promoter(), F.col("responses")))
+    detractors = total(F.when(scores_as_detractor(), F.col("responses")))
+    enps = net_promoter_score(promoters, detractors, total("responses"))
     ratio, mean_span = "latest_compa_ratio", F.zeroifnull(F.avg("direct_reports"))
     summaries = [
         events.agg(*named(exits=F.count_if("is_any_term"), regrettable_share=regretted)).select(
             (exits_per_head / years).alias("annual_attrition"), "regrettable_share"
         ),
-        responses.agg(enps.alias("enps")),
+        scores.agg(enps.alias("enps")),
         ratios.agg(*named(compa_mean=F.avg(ratio), compa_std=F.stddev_samp(ratio))),
         direct_reports(employees).agg(mean_span.alias("span_of_control")),
     ]
@@ -96,7 +99,7 @@ def grade_metrics(
 def check_distributions(
     modal: DataFrame,
     ratios: DataFrame,
-    responses: DataFrame,
+    scores: DataFrame,
     shapes: Mapping[str, Mapping[int, float]] = EXPECTED_SHAPES,
     max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
@@ -104,7 +107,7 @@ def check_distributions(
     ratio_bins = compa_ratio_histogram(ratios).selectExpr(
         "'compa_ratio' AS measure", "bin AS score", "employees AS observations"
     )
-    observed = union_all([score_shares(modal, responses), ratio_bins])
+    observed = union_all([score_shares(modal, scores), ratio_bins])
     expected = literal_rows(
         modal.sparkSession,
         [(measure, *weighted) for measure, shape in shapes.items() for weighted in shape.items()],

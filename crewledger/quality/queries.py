@@ -18,7 +18,7 @@ from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
 from crewledger.quality.validation import family_verdicts, validate
 from crewledger.reports.pay import latest_ratios
 from crewledger.reports.queries import employee_analysis_frame
-from crewledger.reports.reviews import modal_ratings
+from crewledger.reports.reviews import modal_ratings, score_counts
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.scratch import scratch_folder
@@ -97,7 +97,8 @@ def benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attrition, regretted share, eNPS, pay level, pay spread and span against their benchmarks."""
     data = staged(spark, data_dir)
     ratios = latest_ratios(data.compensation)
-    metrics = benchmarks.workforce_metrics(data.employees, data.events, ratios, data.surveys)
+    scores = score_counts(data.surveys)
+    metrics = benchmarks.workforce_metrics(data.employees, data.events, ratios, scores)
     return benchmarks.grade_metrics(metrics)
 
 
@@ -105,7 +106,7 @@ def distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ratings, compa-ratios and survey scores have their expected shapes."""
     data = staged(spark, data_dir)
     modal, ratios = modal_ratings(data.ratings), latest_ratios(data.compensation)
-    return benchmarks.check_distributions(modal, ratios, data.surveys)
+    return benchmarks.check_distributions(modal, ratios, score_counts(data.surveys))
 
 
 def correlation_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from crewledger.operators.frames import Tables, named
 from crewledger.quality import benchmarks
 from crewledger.quality.integrity import orphan_keys
 from crewledger.reports.pay import latest_ratios
-from crewledger.reports.reviews import analysis_frame, modal_ratings
+from crewledger.reports.reviews import analysis_frame, modal_ratings, score_counts
 from crewledger.reports.tenure import survival_summary, tenure_spells
 from crewledger.session import run_together
 from crewledger.sources.literals import literal_rows
@@ -19,22 +19,26 @@ from crewledger.warehouse.staging import Staging
 def validate(raw: Tables) -> DataFrame:
     """Run all five families of checks: one row per check with its ``value`` and ``verdict``.
 
-    The two per-employee measures that several families need are computed once. The families then
-    run side by side, and a failing one stops none of the others.
+    The ratings, compa-ratios and survey scores that several families need are summed up once. The
+    families then run side by side, and a failing one stops none of the others.
     """
     data = Staging(raw)
-    employees, events, responses = data.employees, data.events, data.surveys
+    employees, events = data.employees, data.events
     spark = employees.sparkSession
-    shared = {"ratings": modal_ratings(data.ratings), "ratios": latest_ratios(data.compensation)}
+    shared = {
+        "ratings": modal_ratings(data.ratings),
+        "ratios": latest_ratios(data.compensation),
+        "scores": score_counts(data.surveys),
+    }
     stored = run_together(spark, lambda name: materialize(shared[name], name), shared)
-    modal, ratios = stored["ratings"], stored["ratios"]
+    modal, ratios, scores = stored["ratings"], stored["ratios"], stored["scores"]
 
     def scalars() -> DataFrame:
-        metrics = benchmarks.workforce_metrics(employees, events, ratios, responses)
+        metrics = benchmarks.workforce_metrics(employees, events, ratios, scores)
         return benchmarks.grade_metrics(metrics).select("metric", "value", "verdict")
 
     def distributions() -> DataFrame:
-        checked = benchmarks.check_distributions(modal, ratios, responses)
+        checked = benchmarks.check_distributions(modal, ratios, scores)
         return checked.select("measure", "distance", "verdict")
 
     def survival() -> DataFrame:

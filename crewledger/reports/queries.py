@@ -226,7 +226,8 @@ def employee_analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual ratings and survey scores spread over their scales."""
     data = staged(spark, data_dir)
-    return reviews.score_shares(reviews.modal_ratings(data.ratings), data.surveys)
+    modal = reviews.modal_ratings(data.ratings)
+    return reviews.score_shares(modal, reviews.score_counts(data.surveys))
 
 
 def classify_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,19 @@ def analysis_frame(
     )
 
 
-def score_shares(modal: DataFrame, responses: DataFrame) -> DataFrame:
-    """How modal ratings and eNPS scores spread over their scales."""
-    measures = {"modal_rating": (modal, RATING_SCALE), "enps_score": (responses, ENPS_SCALE)}
+def score_counts(responses: DataFrame) -> DataFrame:
+    """The number of ``responses`` with each ``enps_score``, be it null or off the scale."""
+    return responses.groupBy("enps_score").agg(F.count("*").alias("responses"))
+
+
+def score_shares(modal: DataFrame, scores: DataFrame) -> DataFrame:
+    """How modal ratings and eNPS scores, as ``score_counts`` gives them, spread over the scales."""
+    tallies = {
+        "modal_rating": tally(modal, "modal_rating", RATING_SCALE),
+        "enps_score": tally(scores, "enps_score", ENPS_SCALE, times="responses"),
+    }
     return union_all(
-        tally(rows, measure, scale).select(F.lit(measure).alias("measure"), "*")
-        for measure, (rows, scale) in measures.items()
+        counted.select(F.lit(measure).alias("measure"), "*") for measure, counted in tallies.items()
     )
 
 

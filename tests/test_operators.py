@@ -201,6 +201,13 @@ def test_bins_take_their_lower_edge_and_the_tails(spark):
     assert_same_rows(counted, [(1, 2, 2 / 6), (2, 1, 1 / 6), (3, 2, 2 / 6), (4, 0, 0.0)])
 
 
+def test_counted_rows_are_tallied_by_their_counts(spark):
+    counts = spark.createDataFrame([(1, 5), (1, 1), (3, 2), (7, 1), (None, 1)], "v int, n long")
+    counted = tally(counts, "v", [1, 2, 3], times="n").collect()
+    assert_same_rows(counted, [(1, 6, 0.6), (2, 0, 0.0), (3, 2, 0.2)])
+    assert tally(counts.where("n < 0"), "v", [1], times="n").collect() == [(1, 0, None)]
+
+
 def test_jensen_shannon_distance(spark):
     bins = [("apart", 1, 0), ("apart", 0, 1), ("near", 2, 1), ("near", 2, 3), ("same", 1, 1)]
     rows = spark.createDataFrame(bins, "key string, p int, q int")
