@@ -27,10 +27,10 @@ from crewledger.quality.suites import (
     SOURCE_RULES,
     STAGING_RULES,
 )
+from crewledger.quality.validation import validate
 from crewledger.sources.folder import DataFolder
 from crewledger.sources.table import MissingTableError, Table
-from crewledger.warehouse.staging import stage_events
-from crewledger.warehouse.staging import staging_views
+from crewledger.warehouse.staging import stage_events, staging_views
 from tests.helpers import frame, in_order, plan_of, rows_of, write_folder
 
 
@@ -169,3 +169,17 @@ def test_core_tests_judge_the_stored_tables(spark, tidy_dir, tmp_path):
 def test_a_suite_scans_each_table_at_most_twice(spark, as_if_large, messy_dir):
     plan = plan_of(run_rules(SOURCE_RULES, DataFolder(spark, messy_dir)))
     assert 0 < plan.count("FileScan") <= 2 * len({rule.table for rule in SOURCE_RULES})
+
+
+def test_validation_reads_each_survey_score_once(spark, tidy_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def watched(score):
+        reads.add(1)
+        return score
+
+    raw = DataFolder(spark, tidy_dir).raw_tables_as_stored()
+    responses = raw["survey_responses"]
+    validate({**raw, "survey_responses": responses.withColumn("enps_score", watched("enps_score"))})
+    assert reads.value == responses.count() > 0
