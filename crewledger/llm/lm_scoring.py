@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.attention import Shape, Trainer, initial_weights, log_probabilities
 from crewledger.llm.batches import annotate, summarize, text_or_empty
-from crewledger.llm.words import Words, offsets_of, ranges, run_sums, utf8_bytes
+from crewledger.llm.words import Words, offsets_of, run_sums, utf8_bytes
 from crewledger.operators.frames import named, total
 from crewledger.operators.skew import lookup
 from crewledger.sources.scratch import materialize
@@ -39,6 +39,8 @@ _SHARED_CODES = 1 / 16
 _VALUES = [f"value_{number}" for number in range(16)]
 _LONGEST_COMMON_WORD = 32
 _SLICE_BYTES = 5 << 20
+# Ids are worked on in slices whose arrays stay in the processor's cache and need no fresh memory.
+_ID_SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -155,7 +157,7 @@ def _spelled(rows: DataFrame, speller: Broadcast) -> DataFrame:
             words.counts - rare.counts,
             run_sums(logs.take(words.codes), words.offsets),
             pa.ListArray.from_arrays(rare.offsets, rare.distinct.take(rare.codes)),
-            _packed(*speller.value.sequences(words, places)),
+            speller.value.sequences(words, places),
         ]
 
     schema = "n_words long, n_common long, common_sum double, rare array<string>, ids binary"
@@ -176,7 +178,8 @@ def _scored(rows: DataFrame, model: CorpusModel) -> DataFrame:
     uses = lookup(rows.select("row", F.explode("rare").alias("word")), words.table, "word")
     sums = named(n_rare=F.count("n"), rare_sum=F.sum(F.log10(F.col("n") + 1)))
     rare = uses.dropna(subset="n").groupBy("row").agg(*sums)
-    rows = annotate(rows.drop("rare"), [F.col("ids")], scored, "n_subwords long, score double")
+    schema = "n_subwords long, score double"
+    rows = annotate(rows.drop("rare"), [F.col("ids")], scored, schema, _ID_SLICE_BYTES)
     rows = rows.drop("ids").join(rare, "row", "left").fillna(0, ["n_rare", "rare_sum"])
     n_tokens = F.col("n_words") + 1
     numerators = F.col("common_sum") + F.col("rare_sum") + log10(words.n_texts + 1)
@@ -209,11 +212,11 @@ class _Speller:
     def id_type(self) -> np.dtype:
         return np.min_scalar_type(len(self.subwords))
 
-    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words, each with a space before it, and how many each word has."""
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, with a space before it."""
         data, offsets = utf8_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
         ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(self.id_type)
-        return ids, np.diff(np.searchsorted(offsets_of(self._sizes[ids]), offsets))
+        return _packed(ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets))
 
     def places(self, words: Words) -> np.ndarray:
         """Where each distinct word stands among the common ones, or -1."""
@@ -223,18 +226,18 @@ class _Speller:
         places[found] = np.arange(len(found))
         return places[:-1]
 
-    def sequences(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, each closed by the end id, and the offsets of the texts."""
+    def sequences(self, words: Words, places: np.ndarray) -> pa.Array:
+        """The packed ids of each text, closed by the end id."""
         rare = np.flatnonzero(places < 0)
-        spellings = [self._common_spellings, self.spell(words.distinct.take(rare))]
-        end = np.array([len(self.subwords) - 1], self.id_type)
-        ids, sizes = map(np.concatenate, zip(*spellings, (end, [1])))
+        end = _packed(np.array([len(self.subwords) - 1], self.id_type), offsets_of([1]))
+        spellings = pa.concat_arrays(
+            [self._common_spellings, self.spell(words.distinct.take(rare)), end]
+        )
         entries = places.copy()
         entries[rare] = len(self.common) + np.arange(len(rare))
-        entries = np.insert(entries[words.codes], words.offsets[1:], len(sizes) - 1)
-        starts, lengths = offsets_of(sizes).take(entries), sizes.take(entries)
-        offsets = offsets_of(lengths)[words.offsets + np.arange(len(words.offsets))]
-        return ids.take(ranges(starts, lengths)), offsets
+        entries = np.insert(entries[words.codes], words.offsets[1:], len(spellings) - 1)
+        ids, offsets = _unpacked(spellings.take(entries), self.id_type)
+        return _packed(ids, offsets[words.offsets + np.arange(len(words.offsets))])
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -248,7 +251,7 @@ class _Speller:
         return np.array([len(subword) for subword in self.subwords])
 
     @cached_property
-    def _common_spellings(self) -> tuple[np.ndarray, np.ndarray]:
+    def _common_spellings(self) -> pa.Array:
         return self.spell(self.common)
 
 
@@ -284,7 +287,7 @@ def _count_subwords(rows: DataFrame, speller: Broadcast) -> np.ndarray:
             totals += np.bincount(_unpacked(packed, id_type)[0], minlength=size)
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
-    partial = summarize(rows.select("ids"), count, "id long, n double")
+    partial = summarize(rows.select("ids"), count, "id long, n double", _ID_SLICE_BYTES)
     found = partial.groupBy("id").sum("n").toArrow()
     return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size).astype(float)
 
@@ -316,7 +319,8 @@ def _train(
     def train(shard: pa.Table) -> pa.Table:
         ids, offsets = _unpacked(shard.sort_by("row")["ids"].combine_chunks(), id_type)
         trainer = Trainer(network.shape, state)
-        trainer.learn(network.codes.take(ids), offsets)
+        # Indexing, unlike ``take``, makes no 64-bit copy of the whole shard.
+        trainer.learn(network.codes[ids], offsets)
         values = dict(zip(_VALUES, np.resize(trainer.state, (len(_VALUES), len(places)))))
         return pa.table({"place": places, "tokens": np.full(len(places), len(ids)), **values})
 
@@ -336,4 +340,4 @@ def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _unpacked(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(packed)
-    return data.view(id_type).astype(np.intp), offsets // id_type.itemsize
+    return data.view(id_type), offsets // id_type.itemsize
