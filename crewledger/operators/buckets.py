@@ -1,10 +1,14 @@
 """Sparing shuffles in joins: a table bucketed once, and a filter of keys applied at the scan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.checksums import both_sides, compare_whole, digest_of
+from crewledger.operators.frames import named
 from crewledger.operators.skew import HotKeys
-from crewledger.sources.scratch import materialize_in_buckets
+from crewledger.sources.scratch import materialize, materialize_in_buckets
 
 FILTER_WORDS = 1 << 20
 
@@ -29,15 +33,58 @@ class Buckets:
         return joined.union(crowded.join(F.broadcast(hot.split(table)[1]), self.key, "left"))
 
 
+class RepeatedLookup:
+    """A lookup in ``buckets`` whose result over an older table is stored in ``earlier``."""
+
+    def __init__(self, buckets: Buckets, earlier: DataFrame):
+        self.buckets, self.earlier = buckets, earlier
+
+    def lookup(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows that ``Buckets.lookup`` gives.
+
+        If a checksum shows that the earlier result holds just these rows, only those whose key now
+        finds something else are shuffled. Otherwise all of them are.
+        """
+        key, looked_up = self.buckets.key, self.buckets.rows.select(*columns).dtypes
+        if not ({*rows.dtypes, *looked_up} <= set(self.earlier.dtypes) and self._holds(rows)):
+            return self.buckets.lookup(rows, *columns)
+        stale = materialize(self._stale_keys(columns), "stale-keys")
+        renewed = self.buckets.lookup(likely_among(rows, stale, key), *columns)
+        return renewed.union(surely_not_among(self.earlier, stale, key).select(*renewed.columns))
+
+    def _holds(self, rows: DataFrame) -> bool:
+        sides = both_sides(rows, self.earlier).withColumn("_digest", digest_of(rows.schema))
+        return compare_whole(sides, "_digest")[-1]
+
+    def _stale_keys(self, columns: Sequence[str]) -> DataFrame:
+        """The keys that do not find, exactly once, the values that all their earlier rows have."""
+        key, table = self.buckets.key, self.buckets.rows
+        digest = digest_of(table.select(*columns).schema)
+        had = self.earlier.groupBy(key).agg(*named(_low=F.min(digest), _high=F.max(digest)))
+        is_same = (F.col("_low") == digest) & (F.col("_high") == digest)
+        is_current = (F.bool_and(is_same) & (F.count("*") == 1)).alias("is_current")
+        found = had.join(table.select(key, *columns), key, "left")
+        return found.groupBy(key).agg(is_current).where("NOT is_current").select(key)
+
+
 def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``keys``, and a few others, without shuffling the rows.
 
     Each key sets one bit in at most ``FILTER_WORDS`` words, so the broadcast is bounded however
     many keys there are; more of them only let more other rows through.
     """
+    return _filtered(rows, keys, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``likely_among`` leaves out."""
+    return _filtered(rows, keys, key, "left_anti")
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     word = F.xxhash64(key).bitwiseAND(FILTER_WORDS - 1)
     place = F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)

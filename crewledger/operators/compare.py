@@ -1,13 +1,21 @@
 """Comparing two tables that should hold the same rows, or a table with its declared schema."""
 
+from collections.abc import Collection, Sequence
+from math import log1p
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crewledger.functions.statistics import nearly_equal
+from crewledger.operators.buckets import likely_among
+from crewledger.operators.checksums import SIDE, both_sides, compare_whole, digest_of, sides_differ
 from crewledger.operators.frames import named, total
 from crewledger.sources.scratch import materialize
 
+# Below this, the rounding of a logarithm could put values that disagree on one step of a scale.
+_FINEST_TOLERANCE = 1e-9
+
 
 def schema_differences(actual: StructType, declared: StructType) -> dict[str, str]:
     """What is wrong with each column that is missing, undeclared, repeated or of another type."""
@@ -48,26 +56,60 @@ def diff_rows(a: DataFrame, b: DataFrame, key: str, tolerance: float) -> DataFra
     return compared.where("NOT changed_columns <=> ''")
 
 
-def count_changes(before: DataFrame, after: DataFrame, tolerance: float) -> tuple[int, ...]:
+def count_changes(
+    before: DataFrame, after: DataFrame, tolerance: float, grouped_by: Collection[str] = ()
+) -> tuple[int, ...]:
     """The rows before and after, and how many of each have no partner among the others.
 
-    Repeats pair one to one. Identical rows pair first, in one shuffle. The rest pair in order of
-    their doubles, if they are otherwise equal and those agree within a relative ``tolerance``.
+    Repeats pair one to one. Identical rows pair first. The rest pair in order of their doubles,
+    if they are otherwise equal and those agree within a relative ``tolerance``.
+
+    The sides are compared by sums of 64-bit row hashes, first whole and then group by group, and
+    only the rows of groups that differ are shuffled. So each side is read up to three times.
+    ``grouped_by`` names columns whose rows tend to lie and to change together. It affects only
+    the cost; doubles and columns that the tables lack are passed over.
     """
     doubles = [field.name for field in before.schema if isinstance(field.dataType, DoubleType)]
-    exact = F.struct(*[name for name in before.columns if name not in doubles])
-    row = named(exact=exact, doubles=F.array(*doubles).cast("array<double>"))
-    sides = before.select(*row, F.lit(1).alias("side")).union(after.select(*row, F.lit(-1)))
-    counts = sides.groupBy("exact", "doubles").agg(*named(rows=F.count("*"), surplus=F.sum("side")))
-    # Of rows that have all found their partners, only the counts are worth storing.
-    unpaired = [F.when(F.col("surplus") != 0, F.col(n)).alias(n) for n in ("exact", "doubles")]
-    counts = counts.select("rows", "surplus", *unpaired)
-    if doubles:
-        counts = materialize(counts, "changed-rows")
-    rows, surplus, odd = counts.agg(*map(total, ("rows", "surplus", F.abs("surplus")))).first()
-    near = _near_pairs(counts.where("surplus <> 0"), tolerance) if doubles and odd else 0
-    removed, added = (odd + surplus) // 2 - near, (odd - surplus) // 2 - near
-    return (rows + surplus) // 2, (rows - surplus) // 2, removed, added
+    exact = [name for name in before.columns if name not in doubles]
+    sides = both_sides(before, after).select(
+        SIDE,
+        *named(
+            exact=F.struct(*exact),
+            doubles=F.array(*doubles).cast("array<double>"),
+            group=F.hash(F.struct(*([name for name in exact if name in grouped_by] or exact))),
+            digest=_row_digest(before.schema, doubles, tolerance),
+        ),
+    )
+    rows_before, rows_after, all_pair = compare_whole(sides, "digest")
+    if all_pair:
+        return rows_before, rows_after, 0, 0
+    changed = sides.groupBy("group").agg(sides_differ("digest").alias("differ")).where("differ")
+    suspects = likely_among(sides, changed, "group")
+    return rows_before, rows_after, *_count_unpaired(suspects, bool(doubles), tolerance)
+
+
+def _row_digest(schema: StructType, doubles: Sequence[str], tolerance: float) -> Column:
+    """A hash that rows share only if they agree, and that rounding of the last double rarely moves.
+
+    That double counts by its step on a scale whose steps are half the tolerance wide. Earlier
+    doubles count exactly, because they decide the order in which rows pair.
+    """
+    if not doubles or tolerance < _FINEST_TOLERANCE:
+        return digest_of(schema)
+    last = doubles[-1]
+    step = F.rint(F.log(F.abs(last)) / log1p(tolerance / 2))
+    return digest_of((field for field in schema if field.name != last), F.signum(last), step)
+
+
+def _count_unpaired(sides: DataFrame, has_doubles: bool, tolerance: float) -> tuple[int, int]:
+    """How many earlier and how many later rows have no partner, judged by their values."""
+    counts = sides.groupBy("exact", "doubles").agg(F.sum(SIDE).alias("surplus"))
+    differing = counts.where("surplus <> 0")
+    if has_doubles:
+        differing = materialize(differing, "changed-rows")
+    surplus, odd = differing.agg(total("surplus"), total(F.abs("surplus"))).first()
+    near = _near_pairs(differing, tolerance) if has_doubles and odd else 0
+    return (odd + surplus) // 2 - near, (odd - surplus) // 2 - near
 
 
 def _near_pairs(differing: DataFrame, tolerance: float) -> int:
@@ -77,7 +119,9 @@ def _near_pairs(differing: DataFrame, tolerance: float) -> int:
     """
     in_order = Window.partitionBy("exact", F.col("surplus") > 0).orderBy("doubles")
     end = F.sum(F.abs("surplus")).over(in_order)
-    placed = differing.withColumns({"start": end - F.abs("surplus"), "end": end})
+    # This one shuffle serves both windows and the grouping between them.
+    together = differing.repartition("exact")
+    placed = together.withColumns({"start": end - F.abs("surplus"), "end": end})
     so_far = Window.partitionBy("exact").orderBy("start")
     current = {
         side: F.max(F.max(F.when(F.expr(is_its), F.struct("end", "doubles")))).over(so_far)

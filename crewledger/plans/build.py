@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.datatypes import BIGINT, STRING, declare
-from crewledger.operators.buckets import Buckets
+from crewledger.operators.buckets import Buckets, RepeatedLookup
 from crewledger.operators.rules import Rule, RuleWatch
 from crewledger.plans.namespaces import register, require_names
 from crewledger.plans.relations import (
@@ -96,13 +96,21 @@ class Warehouse:
         raise MissingTableError(f"nothing has been published in {self.target}")
 
     def build(
-        self, settings: BuildSettings, only: Collection[str] | None = None, free: bool = True
+        self,
+        settings: BuildSettings,
+        only: Collection[str] | None = None,
+        free: bool = True,
+        earlier: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Publish all relations, or ``only`` some, in dependency order. Nothing is cleaned."""
+        """Publish all relations, or ``only`` some, in dependency order. Nothing is cleaned.
+
+        The ``earlier`` rows of facts can spare a shuffle. They never change what is published.
+        """
         relations = selected(only)
         with self.publishing(settings, relations, free) as publisher:
             for step in BUILD_STEPS:
-                publisher.publish([relation for relation in step if relation in relations])
+                due = [relation for relation in step if relation in relations]
+                publisher.publish(due, earlier=earlier)
 
     @contextmanager
     def publishing(
@@ -181,7 +189,12 @@ class Publisher:
 
         self._adopted.update(run_together(spark, adopt_one, set(raw_tables) - self._adopted))
 
-    def publish(self, relations: Collection[Relation], rules: Sequence[Rule] = ()) -> dict:
+    def publish(
+        self,
+        relations: Collection[Relation],
+        rules: Sequence[Rule] = (),
+        earlier: Mapping[str, DataFrame] | None = None,
+    ) -> dict:
         """Publish relations that do not read each other, side by side. A view costs no job.
 
         Returns the failures of those ``rules`` that could be counted while a table was written.
@@ -193,7 +206,14 @@ class Publisher:
         if self.source:
             self.adopt(read.intersection(RAW_SCHEMAS))
         has_facts = any(relation.name in FACTS for relation in relations)
-        for_facts = ChainMap({ROSTER: self._fact_roster} if has_facts else {}, self.frames)
+        roster = self._fact_roster if has_facts else None
+
+        def inputs_of(name: str) -> Mapping:
+            if name not in FACTS:
+                return self.frames
+            if isinstance(roster, Buckets) and name in (earlier or ()):
+                return ChainMap({ROSTER: RepeatedLookup(roster, earlier[name])}, self.frames)
+            return ChainMap({ROSTER: roster}, self.frames)
 
         def publish_one(relation: Relation) -> dict[Rule, int]:
             name, failures = relation.name, {}
@@ -201,9 +221,10 @@ class Publisher:
                 merge_extracts(warehouse.table(name), relation.compute(self.frames, self.settings))
                 return failures
             if relation.kind == "table":
-                rows = relation.compute(for_facts if name in FACTS else self.frames, self.settings)
                 watch = RuleWatch(rule for rule in rules if rule.table == name)
-                warehouse.table(name).replace(watch.over(rows))
+                with working_files():
+                    rows = relation.compute(inputs_of(name), self.settings)
+                    warehouse.table(name).replace(watch.over(rows))
                 failures = watch.failures()
             used = {use: getattr(self.settings, use).isoformat() for use in relation.uses}
             warehouse.definitions(name).append(used)

@@ -6,12 +6,13 @@ from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.features.parity import TOLERANCE
 from crewledger.operators.compare import count_changes
 from crewledger.plans.build import Frames, Warehouse
-from crewledger.plans.relations import RELATIONS, BuildSettings
+from crewledger.plans.relations import MARTS, RELATIONS, BuildSettings
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.session import run_together
 from crewledger.sources.files import files_stamp
 from crewledger.sources.folder import as_declared
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.scratch import materialize, working_files
 from crewledger.sources.table import free_superseded
 
 _CHANGES = declare(
@@ -29,13 +30,18 @@ def refresh(warehouse: Warehouse, settings: BuildSettings) -> DataFrame:
     is removed. What earlier runs wrote is left, and ``Warehouse.unused_folders`` lists it.
     """
     spark, before = warehouse.spark, _as_published(warehouse)
-    warehouse.build(settings, free=False)
+    warehouse.build(settings, free=False, earlier=before)
     after = Frames(warehouse)
 
     def compare(name: str) -> tuple:
         if name not in before:
             return name, None, after[name].count(), None, None
-        return name, *count_changes(before[name], after[name], TOLERANCE)
+        sides = before[name], after[name]
+        with working_files():
+            # Counting reads each side several times, and a mart would repeat its joins each time.
+            if RELATIONS[name].layer == MARTS:
+                sides = [materialize(side, name) for side in sides]
+            return name, *count_changes(*sides, TOLERANCE, grouped_by=["employee_id"])
 
     changes = run_together(spark, compare, RELATIONS)
     free_superseded(spark, warehouse.target)

@@ -6,11 +6,11 @@ today, see ``history.events_as_of``.
 
 from pyspark.sql import DataFrame
 
-from crewledger.operators.buckets import Buckets
+from crewledger.operators.buckets import Buckets, RepeatedLookup
 from crewledger.operators.frames import is_small
 from crewledger.operators.skew import HotKeys, lookup
 
-Roster = DataFrame | Buckets
+Roster = DataFrame | Buckets | RepeatedLookup
 _OF_EMPLOYEE = ("dept_id", "job_id", "location_id", "gender", "performance_tier")
 
 
@@ -24,7 +24,7 @@ def with_employee(
     rows: DataFrame, employees: Roster, *columns: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add columns of each row's employee; they are null for an unknown one."""
-    if isinstance(employees, Buckets):
+    if isinstance(employees, Buckets | RepeatedLookup):
         joined = employees.lookup(rows, *columns)
     else:
         joined = lookup(rows, employees.select("employee_id", *columns), "employee_id", hot)

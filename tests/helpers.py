@@ -1,11 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow
@@ -104,6 +105,21 @@ def written_plans() -> Iterator[list[tuple[str, str]]]:
         yield plans
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> tuple[object, int]:
+    """What ``work`` returns, and how many rows its jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark type names, and the rows that DuckDB gives."""
     with duckdb.connect() as database:
