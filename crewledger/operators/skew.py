@@ -35,12 +35,15 @@ class HotKeys:
     hashes_by_pieces: Mapping[int, Sequence[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Scan the key column. At most two keys per shuffle partition can be hot, null included."""
+    def find(cls, rows: DataFrame, key: str, partitions: int | None = None) -> HotKeys:
+        """Scan the key column. At most two keys per shuffle partition can be hot, null included.
+
+        Pass ``partitions`` if the shuffle will not have the session's number of them.
+        """
         key_type = rows.schema[key].dataType
         if is_small(rows):
             return cls(key, key_type, {})
-        slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = 2 * int(partitions or rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         probed = rows.select(key).sample(_PROBE_SHARE, seed=0).select(F.xxhash64(key).alias("hash"))
         commonest = probed.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(slots + 1)
         sightings = dict(commonest.collect())

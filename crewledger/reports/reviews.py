@@ -1,6 +1,7 @@
 """Reviews and surveys: when they are due, whether they happened and how they were scored."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from crewledger.functions.workforce import category_of_score, potential_of_ratin
 from crewledger.operators.distributions import tally
 from crewledger.operators.frames import named, union_all, with_computed_once
 from crewledger.operators.latest import most_frequent
+from crewledger.operators.skew import HotKeys
 from crewledger.schemas import ENPS_SCALE, RATING_SCALE, REVIEW_CYCLES
 from crewledger.warehouse.facts import with_employee
 
 CADENCE_MONTHS = {"review": 6, "survey": 3}
 GRACE_DAYS = 30
+ROWS_PER_TASK = 400_000
 
 
 def modal_ratings(ratings: DataFrame) -> DataFrame:
@@ -94,18 +97,26 @@ def review_compliance(
 
     Due dates lie over two grace periods apart, so a record can meet only the one nearest to it.
     That one is computed from the record, which spares a range join of records and due dates.
+
+    One shuffle by employee serves both the lookup and the removal of repeats. It has a partition
+    for every ``ROWS_PER_TASK`` rows, so more input makes more tasks rather than larger ones.
     """
     records = union_all(
         [
             ratings.selectExpr("employee_id", "'review' AS kind", "review_date AS held_on"),
             responses.selectExpr("employee_id", "'survey' AS kind", "survey_date AS held_on"),
         ]
-    ).where("held_on IS NOT NULL")
+    )
+    rows = union_all([records.select(), employees.select()]).count()
+    fewest_tasks = int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(rows / ROWS_PER_TASK), fewest_tasks)
+    dated = _by_employee(records.where("held_on IS NOT NULL"), tasks)
+    none_hot = HotKeys("employee_id", dated.schema["employee_id"].dataType, {})
     part_month = (F.day("held_on") - F.day("hire_date")) / 31
     months_since_hire = months_crossed("hire_date", "held_on") + part_month
     cadence = _cadences()[F.col("kind")]
     nearest = with_computed_once(
-        with_employee(records, employees, "hire_date", "exit_date", "dept_id"),
+        with_employee(dated, employees, "hire_date", "exit_date", "dept_id", hot=none_hot),
         cadence=cadence,
         step=F.floor(months_since_hire / cadence + 0.5),
     ).where("step >= 1")
@@ -124,6 +135,13 @@ def review_compliance(
     )
 
 
+def _by_employee(records: DataFrame, tasks: int) -> DataFrame:
+    """Each employee's records in one partition. The busiest keep just one per kind and day."""
+    ordinary, crowded = HotKeys.find(records, "employee_id", tasks).split(records)
+    thinned = ordinary if crowded is None else ordinary.union(crowded.distinct())
+    return thinned.repartition(tasks, "employee_id")
+
+
 def _cadences() -> Column:
     return F.create_map(*[F.lit(item) for pair in CADENCE_MONTHS.items() for item in pair])
 

@@ -1,12 +1,14 @@
 """Hand-worked boundary cases for the reports."""
 
+import re
 from datetime import date
 
 import pytest
 
+from crewledger.plain_sql import plain_sql
 from crewledger.reports import queries
 from crewledger.reports.tenure import survival_summary
-from tests.helpers import assert_same_rows, rows_of, write_folder
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, shuffled_rows, write_folder
 
 
 def pay_record(day, salary, currency="USD"):
@@ -45,6 +47,30 @@ def test_a_month_end_hire_does_not_drift_and_thirty_days_is_in_time(spark, tmp_p
     assert rows_of(compliance, "kind", "due", "met") == [("review", 1, 0), ("survey", 2, 1)]
 
 
+@pytest.mark.parametrize(("staff", "tasks"), [(1000, 11), (3000, 33)])
+def test_more_records_make_more_compliance_tasks(
+    spark, as_if_large, tmp_path, monkeypatch, staff, tasks
+):
+    monkeypatch.setattr("crewledger.reports.reviews.ROWS_PER_TASK", 1000, raising=False)
+    everyone = list(map(str, range(staff)))
+    tables = {
+        "employees": [{"employee_id": who, "hire_date": "2024-01-31"} for who in everyone],
+        "survey_responses": [
+            {"employee_id": who, "survey_date": date(2025, 1 + number % 12, 15)}
+            for number, who in enumerate(everyone + ["0"] * 9 * staff)
+        ],
+    }
+    folder = write_folder(tmp_path, tables)
+    compliance = queries.review_compliance(spark, folder)
+    by_employee = re.findall(r"hashpartitioning\(employee_id#\d+, (\d+)\)", plan_of(compliance))
+    assert by_employee == [str(tasks)] * 2
+    assert not re.search(r"hashpartitioning\(employee_id.*due_date", plan_of(compliance))
+    rows, shuffled = shuffled_rows(spark, compliance.collect)
+    assert_same_rows(rows, run_sql(plain_sql("review_compliance"), folder)[1])
+    # The roster and one answer each; the busy employee's repeats stay behind.
+    assert 2 * staff <= shuffled < 3 * staff
+
+
 def test_regret_follows_the_revised_plan_and_has_a_ceiling(spark, tmp_path):
     tiers = {"star": 5, "unplanned": 2, "off the scale": 9}
     tables = {
