Stop rereading unchanged rows in warehouse_refresh

Symptom: warehouse_refresh passed over each fact and its feed twelve times, and hashed views over unchanged files against themselves.
Evidence: At 10 times sf0.1 it read 118,576,752 rows in 217 scans and 366 stages, shuffled 578 MB and took 2537 JVM CPU seconds a GB.
Fix: Set a fact's outdated rows aside once, renew those, and count the changes on them alone; views whose files stayed the same are only counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2842 -> 2823 s, shuffle 5.95 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 9.01 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 335 -> 327 MB; at 6 GB of input CPU 8626 -> 8473 s, shuffle 35.73 -> 33.68 GB, spill 0.00 -> 0.00 GB, read 81.06 -> 51.97 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 780 -> 537 MB; with hot keys, at 1 GB of input CPU 3488 -> 2202 s, shuffle 6.82 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 9.22 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 327 MB.

@@ -1,6 +1,7 @@
 """Sparing shuffles in joins: a table bucketed once, and a filter of keys applied at the scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,24 @@ class Buckets:
         return joined.union(crowded.join(F.broadcast(hot.split(table)[1]), self.key, "left"))
 
 
+class Patch(NamedTuple):
+    """Of a table's ``earlier_rows``, the ``outdated`` give way to the ``renewed``. Others stay."""
+
+    earlier_rows: int
+    outdated: DataFrame
+    renewed: DataFrame
+
+
 class RepeatedLookup:
-    """A lookup in ``buckets`` whose result over an older table is stored in ``earlier``."""
+    """A lookup in ``buckets`` whose result over an older table is stored in ``earlier``.
 
-    def __init__(self, buckets: Buckets, earlier: DataFrame):
-        self.buckets, self.earlier = buckets, earlier
+    ``on_patch`` is told which rows were replaced, if all others stay as they are in every column.
+    """
+
+    def __init__(
+        self, buckets: Buckets, earlier: DataFrame, on_patch: Callable[[Patch], None] | None = None
+    ):
+        self.buckets, self.earlier, self.on_patch = buckets, earlier, on_patch
 
     def lookup(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows that ``Buckets.lookup`` gives.
@@ -46,15 +60,23 @@ class RepeatedLookup:
         finds something else are shuffled. Otherwise all of them are.
         """
         key, looked_up = self.buckets.key, self.buckets.rows.select(*columns).dtypes
-        if not ({*rows.dtypes, *looked_up} <= set(self.earlier.dtypes) and self._holds(rows)):
+        if not {*rows.dtypes, *looked_up} <= set(self.earlier.dtypes):
+            return self.buckets.lookup(rows, *columns)
+        earlier_rows, holds = self._holds(rows)
+        if not holds:
             return self.buckets.lookup(rows, *columns)
         stale = materialize(self._stale_keys(columns), "stale-keys")
-        renewed = self.buckets.lookup(likely_among(rows, stale, key), *columns)
+        outdated = materialize(likely_among(self.earlier, stale, key), "outdated-rows")
+        renewed = self.buckets.lookup(outdated.select(*rows.columns), *columns)
+        if self.on_patch and set(renewed.columns) == set(outdated.columns):
+            renewed = materialize(renewed, "renewed-rows")
+            self.on_patch(Patch(earlier_rows, outdated, renewed))
         return renewed.union(surely_not_among(self.earlier, stale, key).select(*renewed.columns))
 
-    def _holds(self, rows: DataFrame) -> bool:
+    def _holds(self, rows: DataFrame) -> tuple[int, bool]:
+        """How many rows the earlier result holds, and whether they are just these."""
         sides = both_sides(rows, self.earlier).withColumn("_digest", digest_of(rows.schema))
-        return compare_whole(sides, "_digest")[-1]
+        return compare_whole(sides, "_digest")[1:]
 
     def _stale_keys(self, columns: Sequence[str]) -> DataFrame:
         """The keys that do not find, exactly once, the values that all their earlier rows have."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crewledger.functions.statistics import nearly_equal
-from crewledger.operators.buckets import likely_among
+from crewledger.operators.buckets import Patch, likely_among
 from crewledger.operators.checksums import SIDE, both_sides, compare_whole, digest_of, sides_differ
 from crewledger.operators.frames import named, total
 from crewledger.sources.scratch import materialize
@@ -69,9 +69,33 @@ def count_changes(
     ``grouped_by`` names columns whose rows tend to lie and to change together. It affects only
     the cost; doubles and columns that the tables lack are passed over.
     """
-    doubles = [field.name for field in before.schema if isinstance(field.dataType, DoubleType)]
+    sides = _comparable(before, after, tolerance, grouped_by)
+    rows_before, rows_after, all_pair = compare_whole(sides, "digest")
+    if all_pair:
+        return rows_before, rows_after, 0, 0
+    changed = sides.groupBy("group").agg(sides_differ("digest").alias("differ")).where("differ")
+    suspects = likely_among(sides, changed, "group")
+    return rows_before, rows_after, *_count_unpaired(suspects, bool(_doubles(before)), tolerance)
+
+
+def count_patch_changes(patch: Patch, tolerance: float) -> tuple[int, ...]:
+    """``count_changes`` for a table before and after a patch, without reading the other rows."""
+    sides = _comparable(patch.outdated, patch.renewed, tolerance)
+    removed, added = _count_unpaired(sides, bool(_doubles(patch.outdated)), tolerance)
+    return patch.earlier_rows, patch.earlier_rows - removed + added, removed, added
+
+
+def _doubles(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+
+
+def _comparable(
+    before: DataFrame, after: DataFrame, tolerance: float, grouped_by: Collection[str] = ()
+) -> DataFrame:
+    """Both sides' rows as ``exact`` values and ``doubles``, with their ``group`` and ``digest``."""
+    doubles = _doubles(before)
     exact = [name for name in before.columns if name not in doubles]
-    sides = both_sides(before, after).select(
+    return both_sides(before, after).select(
         SIDE,
         *named(
             exact=F.struct(*exact),
@@ -80,12 +104,6 @@ def count_changes(
             digest=_row_digest(before.schema, doubles, tolerance),
         ),
     )
-    rows_before, rows_after, all_pair = compare_whole(sides, "digest")
-    if all_pair:
-        return rows_before, rows_after, 0, 0
-    changed = sides.groupBy("group").agg(sides_differ("digest").alias("differ")).where("differ")
-    suspects = likely_among(sides, changed, "group")
-    return rows_before, rows_after, *_count_unpaired(suspects, bool(doubles), tolerance)
 
 
 def _row_digest(schema: StructType, doubles: Sequence[str], tolerance: float) -> Column:

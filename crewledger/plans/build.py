@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.datatypes import BIGINT, STRING, declare
-from crewledger.operators.buckets import Buckets, RepeatedLookup
+from crewledger.operators.buckets import Buckets, Patch, RepeatedLookup
 from crewledger.operators.rules import Rule, RuleWatch
 from crewledger.plans.namespaces import register, require_names
 from crewledger.plans.relations import (
@@ -101,16 +101,19 @@ class Warehouse:
         only: Collection[str] | None = None,
         free: bool = True,
         earlier: Mapping[str, DataFrame] | None = None,
+        on_patch: Callable[[str, Patch], None] | None = None,
     ) -> None:
         """Publish all relations, or ``only`` some, in dependency order. Nothing is cleaned.
 
         The ``earlier`` rows of facts can spare a shuffle. They never change what is published.
+        Where a fact is made by replacing some of them, ``on_patch`` gets its name and the patch,
+        whose rows can be read only during that call.
         """
         relations = selected(only)
         with self.publishing(settings, relations, free) as publisher:
             for step in BUILD_STEPS:
                 due = [relation for relation in step if relation in relations]
-                publisher.publish(due, earlier=earlier)
+                publisher.publish(due, earlier=earlier, on_patch=on_patch)
 
     @contextmanager
     def publishing(
@@ -194,6 +197,7 @@ class Publisher:
         relations: Collection[Relation],
         rules: Sequence[Rule] = (),
         earlier: Mapping[str, DataFrame] | None = None,
+        on_patch: Callable[[str, Patch], None] | None = None,
     ) -> dict:
         """Publish relations that do not read each other, side by side. A view costs no job.
 
@@ -212,7 +216,8 @@ class Publisher:
             if name not in FACTS:
                 return self.frames
             if isinstance(roster, Buckets) and name in (earlier or ()):
-                return ChainMap({ROSTER: RepeatedLookup(roster, earlier[name])}, self.frames)
+                tell = on_patch and partial(on_patch, name)
+                return ChainMap({ROSTER: RepeatedLookup(roster, earlier[name], tell)}, self.frames)
             return ChainMap({ROSTER: roster}, self.frames)
 
         def publish_one(relation: Relation) -> dict[Rule, int]:

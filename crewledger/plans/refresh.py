@@ -1,10 +1,13 @@
 """Bringing a published warehouse up to date, and saying what that changed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from crewledger.datatypes import BIGINT, STRING, declare
 from crewledger.features.parity import TOLERANCE
-from crewledger.operators.compare import count_changes
+from crewledger.operators.buckets import Patch
+from crewledger.operators.compare import count_changes, count_patch_changes
 from crewledger.plans.build import Frames, Warehouse
 from crewledger.plans.relations import MARTS, RELATIONS, BuildSettings
 from crewledger.schemas import RAW_SCHEMAS
@@ -30,12 +33,22 @@ def refresh(warehouse: Warehouse, settings: BuildSettings) -> DataFrame:
     is removed. What earlier runs wrote is left, and ``Warehouse.unused_folders`` lists it.
     """
     spark, before = warehouse.spark, _as_published(warehouse)
-    warehouse.build(settings, free=False, earlier=before)
-    after = Frames(warehouse)
+    earlier_files, patched = _raw_files(warehouse), {}
+
+    def count_patch(name: str, patch: Patch) -> None:
+        patched[name] = count_patch_changes(patch, TOLERANCE)
+
+    warehouse.build(settings, free=False, earlier=before, on_patch=count_patch)
+    after, untouched = Frames(warehouse), _on_same_files(earlier_files, _raw_files(warehouse))
 
     def compare(name: str) -> tuple:
         if name not in before:
             return name, None, after[name].count(), None, None
+        if name in patched:
+            return name, *patched[name]
+        if name in untouched:
+            rows = after[name].count()
+            return name, rows, rows, 0, 0
         sides = before[name], after[name]
         with working_files():
             # Counting reads each side several times, and a mart would repeat its joins each time.
@@ -48,6 +61,21 @@ def refresh(warehouse: Warehouse, settings: BuildSettings) -> DataFrame:
     return literal_rows(spark, changes.values(), _CHANGES)
 
 
+def _raw_files(warehouse: Warehouse) -> dict[str, tuple]:
+    """The path and stamp of the files that each raw table was last published on."""
+    definitions = {name: warehouse.definition(name) for name in RAW_SCHEMAS}
+    return {name: (it.get("path"), it.get("stamp")) for name, it in definitions.items()}
+
+
+def _on_same_files(earlier: Mapping[str, tuple], later: Mapping[str, tuple]) -> set[str]:
+    """The raw tables whose files stayed the same, and the views that depend on nothing else."""
+    same = {name for name in RAW_SCHEMAS if earlier[name] == later[name]}
+    for name, relation in RELATIONS.items():
+        if relation.kind == "view" and not relation.uses and same.issuperset(relation.reads):
+            same.add(name)
+    return same
+
+
 def _as_published(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The relations as the last build left them, as far as that can still be read."""
     spark, frames = warehouse.spark, Frames(warehouse)

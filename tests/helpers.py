@@ -107,6 +107,11 @@ def written_plans() -> Iterator[list[tuple[str, str]]]:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> tuple[object, int]:
     """What ``work`` returns, and how many rows its jobs write to shuffles."""
+    return measured(spark, work, "shuffleWriteRecords")
+
+
+def measured(spark: SparkSession, work: Callable[[], object], counter: str) -> tuple[object, int]:
+    """What ``work`` returns, and the sum of one of Spark's counters over its stages."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -116,8 +121,9 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> tuple[obje
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # In a long session Spark forgets skipped stages first. They have nothing to count.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return result, sum(getattr(store.lastStageAttempt(stage), counter)() for stage in stages)
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:

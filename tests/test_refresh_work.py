@@ -3,15 +3,18 @@
 from datetime import date
 from math import inf, nan
 
+import pyarrow.parquet
 import pytest
 
 from crewledger.operators.buckets import Buckets, RepeatedLookup
-from crewledger.operators.compare import count_changes
+from crewledger.operators.compare import count_changes, count_patch_changes
 from crewledger.plans import queries
 from crewledger.plans.build import Warehouse
+from crewledger.plans.refresh import refresh
 from crewledger.plans.relations import FACTS, BuildSettings
 from crewledger.sources.scratch import materialize
-from tests.helpers import rows_of, shuffled_rows, written_plans
+from tests.helpers import arrow_table, measured, rows_of, shuffled_rows, write_folder, written_plans
+from tests.made_up import tidy_company
 
 
 @pytest.mark.parametrize(
@@ -74,3 +77,39 @@ def test_refreshed_facts_equal_those_of_a_fresh_build(spark, as_if_large, messy_
     for name in FACTS:
         assert refreshed[name].schema == fresh[name].schema
         assert rows_of(refreshed[name]) == rows_of(fresh[name])
+
+
+@pytest.mark.parametrize("size", [0, 600])
+def test_a_patch_counts_as_the_whole_tables_do(spark, as_if_large, size):
+    columns = "id div 2 AS id", "nullif(id div 60, 9) AS key", "nullif(id div 4, 3) / 7D AS score"
+    rows = spark.range(size).selectExpr(*columns)
+    old = spark.range(1, 8).selectExpr("id AS key", "nullif(id, 4) AS place")
+    earlier, patches = materialize(rows.join(old, "key", "left"), "earlier"), []
+    # Every row comes twice. Key 0 arrives, 1 vanishes, 4 gets a place and 5 is listed twice.
+    keys = spark.range(8).where("id <> 1").union(spark.range(5, 6))
+    new = Buckets(keys.selectExpr("id AS key", "id AS place"), "key")
+    later = RepeatedLookup(new, earlier, patches.append).lookup(rows, "place")
+    expected = (600, 660, 180, 240) if size else (0, 0, 0, 0)
+    assert count_patch_changes(*patches, 0.001) == count_changes(earlier, later, 0.001) == expected
+
+
+def test_a_refresh_does_not_compare_what_it_carried_over(spark, as_if_large, tmp_path):
+    company, answers = tidy_company(size=4), 40_000
+    answer, *others = company["survey_responses"]
+    company["survey_responses"] = others + [answer | {"survey_id": f"{n}"} for n in range(answers)]
+    source, warehouse = write_folder(tmp_path / "data", company), Warehouse(spark, tmp_path / "out")
+    warehouse.build(BuildSettings(source, date(2025, 1, 1)))
+
+    company["employees"][1]["dept_id"] = None
+    company["jobs"] = [job | {"job_family": "renamed"} for job in company["jobs"]]
+    for file, table in (("mirror_employees", "employees"), ("jobs", "jobs")):
+        pyarrow.parquet.write_table(arrow_table(table, company[table]), f"{source}/{file}.parquet")
+    later = BuildSettings(source, date(2025, 1, 1), roster="mirror_employees")
+    report, read = measured(spark, lambda: refresh(warehouse, later), "inputRecords")
+    changes = {row[0]: row[1:] for row in rows_of(report)}
+    assert changes["stg_survey_responses"] == (answers + 3, answers + 3, 0, 0)
+    assert changes["fact_survey_responses"] == (answers + 3, answers + 3, 1, 1)
+    assert changes["stg_employees_current"] == (4, 4, 1, 1)
+    assert changes["fact_compensation_snapshot"] == (4, 4, 4, 4)
+    # Five passes renew the fact, one counts the staging view, and each feature mart takes one.
+    assert read // answers == 8
