@@ -42,6 +42,8 @@ FEATURE_RULES = (
     AcceptedRange(FEATURE_MART, "manager_relationship_score", 1, 5),
 )
 MIN_COVERAGE_PCT = 60
+# The columns whose values the rules and the coverage check look at.
+TESTED_COLUMNS = frozenset({"engagement_score", *(rule.column for rule in FEATURE_RULES)})
 
 
 class SchemaDriftError(ValueError):
@@ -55,11 +57,12 @@ def require_declared_schema(features: DataFrame) -> DataFrame:
     return features
 
 
-def check_features(features: DataFrame) -> DataFrame:
+def check_features(features: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per column and rule of one snapshot, with its ``failures`` and whether it ``passed``.
 
     An undeclared column gets a failing ``declared`` row. A column that is missing or of another
-    type fails ``data_type``, and its values are not examined.
+    type fails ``data_type``, and its values are not examined. If the snapshot's ``TESTED_COLUMNS``
+    are ``stored``, their values are read from there.
     """
     wrong = schema_differences(features.schema, FEATURE_SCHEMA)
     shape = [(name, "data_type", int(name in wrong)) for name in FEATURE_SCHEMA.names]
@@ -68,7 +71,8 @@ def check_features(features: DataFrame) -> DataFrame:
         features.sparkSession, shape, declare(column_name=STRING, rule=STRING, failures=BIGINT)
     ).withColumn("passed", F.col("failures") == 0)
     if rules := [rule for rule in FEATURE_RULES if rule.column not in wrong]:
-        report = report.unionByName(run_rules(rules, {FEATURE_MART: features}).drop("table_name"))
+        values = features if stored is None else stored
+        report = report.unionByName(run_rules(rules, {FEATURE_MART: values}).drop("table_name"))
     return report
 
 

@@ -3,7 +3,7 @@
 A suite is a list of rules. However long it is, it runs as one query that scans a table at most
 twice: for the rules that look at single rows, and for its keys, which one aggregation tests for
 uniqueness and for their relationships. Null offends only ``NotNull``. For a table that is being
-written, ``RuleWatch`` spares the first of these scans.
+written, ``RuleWatch`` spares the first of these scans. A table with a ``RowCount`` is scanned once.
 """
 
 from abc import ABC, abstractmethod
@@ -23,6 +23,7 @@ from crewledger.sources.literals import literal_rows
 from crewledger.sources.scratch import materialize
 
 RULE_COLUMNS = ("table_name", "column_name", "rule")
+_ROW_RULES_ID = -1
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,21 @@ class AcceptedRange(RowRule):
         return F.expr(self.where) & ~F.col(self.column).between(self.lowest, self.highest)
 
 
+@dataclass(frozen=True)
+class RowCount(Rule):
+    """Not a test: every row counts as a failure, so the suite's scan tells the table's size too."""
+
+    name = "row_count"
+    column: str = "*"
+
+    def is_broken(self) -> Column:
+        """True for every row."""
+        return F.lit(True)
+
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        return tables[self.table]
+
+
 @dataclass(frozen=True)
 class Unique(Rule):
     """No value occurs twice. Each repeated value is one failure."""
@@ -169,26 +185,37 @@ def rule_names(rules: Sequence[Rule], tables: Tables) -> DataFrame:
     )
 
 
-def judged_keys(rules: Mapping[int, Unique | Relationship], tables: Tables) -> DataFrame:
+def judged_keys(rules: Mapping[int, Rule], tables: Tables) -> DataFrame:
     """Per ``rule_id``, each ``value`` of its column, its ``n`` rows and whether it ``offends``.
 
     Of a ``Unique`` rule's values only the repeated ones are listed. Values are counted before they
     meet the parents, so a popular one costs a single row for each rule.
+
+    Row rules share the scan. They are listed under one ``rule_id`` of their own, with the ids of
+    those that a row breaks, joined by commas, as its ``value``.
     """
     parent_ids: dict[tuple[str, str], int] = {}
-    keys = []
+    keys, broken = [], defaultdict(list)
     for rule_id, rule in rules.items():
+        if isinstance(rule, RowRule | RowCount):
+            broken[rule.table].append(F.when(rule.is_broken(), str(rule_id)))
+            continue
         parent_id = None
         if isinstance(rule, Relationship):
             parent_id = parent_ids.setdefault((rule.parent, rule.parent_column), len(parent_ids))
         keys.append(_Key(rule.table, rule.column, rule_id, parent_id))
     keys += [_Key(*parent, None, parent_id) for parent, parent_id in parent_ids.items()]
+    keys += [_Key(table, "_broken", _ROW_RULES_ID) for table in broken]
+    scanned = {key.table: tables[key.table] for key in keys}
+    for table, rule_ids in broken.items():
+        listed = F.nullif(F.concat_ws(",", *rule_ids), F.lit(""))
+        scanned[table] = scanned[table].withColumn("_broken", listed)
     uses = F.collect_list(F.struct("rule_id", "n"))
     return (
-        _key_values(keys, tables)
+        _key_values(keys, scanned)
         .groupBy("rule_id", "parent_id", "value")
         .agg(F.count("*").alias("n"))
-        .where("parent_id IS NOT NULL OR n > 1")
+        .where(f"parent_id IS NOT NULL OR n > 1 OR rule_id = {_ROW_RULES_ID}")
         .groupBy("parent_id", "value")
         .agg(*named(uses=uses, offends=F.every(F.isnotnull("rule_id"))))
         .select(F.inline("uses"), "value", "offends")
@@ -228,9 +255,13 @@ def _row_key(table: DataFrame) -> str:
 
 def _offences(rules: Sequence[Rule], tables: Tables, with_keys: bool) -> DataFrame:
     """Rows of ``rule_id``, the ``n`` failures they stand for and, if asked for, a ``row_key``."""
-    row_rules, unique, relationships = defaultdict(dict), {}, {}
+    # A scan for offending rows alone can skip sound row groups, but not if all rows are counted.
+    counted = {rule.table for rule in rules if isinstance(rule, RowCount) and not with_keys}
+    row_rules, on_key_scan, unique, relationships = defaultdict(dict), {}, {}, {}
     for rule_id, rule in enumerate(rules):
-        if isinstance(rule, RowRule):
+        if isinstance(rule, RowRule | RowCount) and rule.table in counted:
+            on_key_scan[rule_id] = rule
+        elif isinstance(rule, RowRule):
             row_rules[rule.table][rule_id] = rule
         elif isinstance(rule, Unique):
             unique[rule_id] = rule
@@ -242,10 +273,14 @@ def _offences(rules: Sequence[Rule], tables: Tables, with_keys: bool) -> DataFra
     found = [_row_offences(of_table, tables[table]) for table, of_table in row_rules.items()]
     if relationships and with_keys:
         found.append(_orphan_rows(relationships, tables))
-    by_value = unique if with_keys else unique | relationships
+    by_value = unique if with_keys else unique | relationships | on_key_scan
     if by_value:
         failures = F.when(F.col("rule_id").isin(list(unique)), 1).otherwise(F.col("n"))
         offending = judged_keys(by_value, tables).where("offends")
+        if on_key_scan:
+            listed = F.split("value", ",").cast("array<int>")
+            ids = F.when(F.col("rule_id") == _ROW_RULES_ID, listed).otherwise(F.array("rule_id"))
+            offending = offending.withColumn("rule_id", F.explode(ids))
         found.append(offending.select("rule_id", *named(row_key=F.col("value"), n=failures)))
     return union_all(found)
 

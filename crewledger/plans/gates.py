@@ -13,11 +13,12 @@ from crewledger.features.declaration import (
     FEATURE_MART,
     FEATURE_RULES,
     FEATURE_SCHEMA,
+    TESTED_COLUMNS,
     check_coverage,
     check_features,
 )
 from crewledger.operators.frames import Tables, union_all
-from crewledger.operators.rules import Rule, run_rules
+from crewledger.operators.rules import RowCount, Rule, Unique, run_rules
 from crewledger.plans.build import Publisher, Warehouse
 from crewledger.plans.relations import (
     BUILD_STEPS,
@@ -32,6 +33,7 @@ from crewledger.plans.relations import (
 from crewledger.quality.suites import CORE_RULES, SOURCE_RULES, STAGING_RULES
 from crewledger.schemas import RAW_SCHEMAS
 from crewledger.sources.literals import literal_rows
+from crewledger.sources.scratch import materialize, working_files
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +59,18 @@ class BrokenRule(NamedTuple):
 
 @dataclass(frozen=True)
 class GatedBuild:
-    """Each relation's status, and the rules that were broken."""
+    """Each relation's status, the rules that were broken, and the rows that the tests counted."""
 
     warehouse: Warehouse
     status: dict[str, str]
     failures: list[BrokenRule]
+    row_counts: dict[str, int]
 
     def summary(self) -> DataFrame:
         """One row per relation with its status and, unless it was skipped, its number of rows."""
         built = [name for name, status in self.status.items() if status != SKIPPED]
-        counts = self.warehouse.row_counts(built)
+        uncounted = [name for name in built if name not in self.row_counts]
+        counts = self.row_counts | self.warehouse.row_counts(uncounted)
         rows = [(name, status, counts.get(name)) for name, status in self.status.items()]
         schema = declare(relation=STRING, status=STRING, row_count=BIGINT)
         return literal_rows(self.warehouse.spark, rows, schema)
@@ -104,6 +108,7 @@ def gated_build(
     With ``only``, what the named relations rest on is tested as it stands and not built again.
     The broken rules are logged and stored as the warehouse's ``failed_rules`` report. A core
     table's rules on single rows are counted while it is written, so only its key is read again.
+    The scan that tests a published relation's key also counts its rows.
     """
     wanted = selected(only)
     involved = with_ancestors(wanted)
@@ -111,23 +116,24 @@ def gated_build(
         sources = involved.intersection(RAW_SCHEMAS)
         raw = publisher.source.require(sources) if publisher.source else publisher.frames
         failures = broken_rules(raw, sources, source_rules)
-        blocked, status = {failure.table_name for failure in failures}, {}
+        blocked, status, row_counts = {failure.table_name for failure in failures}, {}, {}
         for step in BUILD_STEPS:
             due = [relation.name for relation in step if relation.name in involved]
             ready = [name for name in due if blocked.isdisjoint(RELATIONS[name].reads)]
-            found = _publish_and_test(publisher, ready, wanted, relation_rules)
+            found, sizes = _publish_and_test(publisher, ready, wanted, relation_rules)
             status |= {name: PASSED if name in ready else SKIPPED for name in due}
             status |= {failure.table_name: FAILED for failure in found}
             blocked |= set(due).difference(ready)
             blocked |= {name for name, *_ in found if RELATIONS[name].layer in blocking_layers}
             failures += found
+            row_counts |= sizes
 
         for failure in failures:
             log.info("%s", failure)
         schema = declare(table_name=STRING, column_name=STRING, rule=STRING, failures=BIGINT)
         report = literal_rows(warehouse.spark, failures, schema)
         warehouse.report(FAILED_RULES_REPORT).replace(report.coalesce(1))
-    return GatedBuild(warehouse, {r.name: status[r.name] for r in wanted}, failures)
+    return GatedBuild(warehouse, {r.name: status[r.name] for r in wanted}, failures, row_counts)
 
 
 def broken_rules(
@@ -137,28 +143,40 @@ def broken_rules(
     results = []
     if due := [rule for rule in rules if rule.table in names]:
         results.append(run_rules(due, tables))
-    if FEATURE_MART in names:
-        of_mart = f"'{FEATURE_MART}' AS table_name"
-        results.append(check_features(tables[FEATURE_MART]).selectExpr(of_mart, "*"))
-        results.append(
-            check_coverage(tables[FEATURE_MART]).selectExpr(
-                of_mart,
-                "'engagement_score' AS column_name",
-                "'coverage' AS rule",
-                "total - non_null_count AS failures",
-                "passed",
-            )
-        )
-    if not results:
-        return []
-    broken = union_all(results).where("NOT passed").select(*BrokenRule._fields)
-    return sorted(map(BrokenRule._make, broken.collect()))
+    with working_files():
+        if FEATURE_MART in names:
+            results.append(_feature_tests(tables[FEATURE_MART]))
+        if not results:
+            return []
+        broken = union_all(results).where("NOT passed").select(*BrokenRule._fields)
+        return sorted(map(BrokenRule._make, broken.collect()))
+
+
+def _feature_tests(mart: DataFrame) -> DataFrame:
+    """The mart is a view over all survey answers, so it is computed once for all its tests."""
+    tested = [name for name in mart.columns if name in TESTED_COLUMNS]
+    stored = materialize(mart.select(*tested), "tested-features")
+    coverage = check_coverage(stored).selectExpr(
+        "'engagement_score' AS column_name",
+        "'coverage' AS rule",
+        "total - non_null_count AS failures",
+        "passed",
+    )
+    results = check_features(mart, stored).unionByName(coverage)
+    return results.selectExpr(f"'{FEATURE_MART}' AS table_name", "*")
 
 
 def _publish_and_test(
     publisher: Publisher, ready: Sequence[str], wanted: Sequence[Relation], rules: Sequence[Rule]
-) -> list[BrokenRule]:
+) -> tuple[list[BrokenRule], dict[str, int]]:
+    """The broken rules, and the rows of each relation that had to be read to test its key."""
     counted = publisher.publish([relation for relation in wanted if relation.name in ready], rules)
     found = [BrokenRule(rule.table, rule.column, rule.name, n) for rule, n in counted.items() if n]
     others = [rule for rule in rules if rule not in counted]
-    return sorted(found + broken_rules(publisher.frames, ready, others))
+    sizes = {rule.table: 0 for rule in others if isinstance(rule, Unique) and rule.table in ready}
+    for result in broken_rules(publisher.frames, ready, [*others, *map(RowCount, sizes)]):
+        if result.rule == RowCount.name:
+            sizes[result.table_name] = result.failures
+        else:
+            found.append(result)
+    return sorted(found), sizes
