Write parsed lines without sorting them in multiline_csv_load

Symptom: Each task of a load held all its parsed rows to sort them by status before writing, so it spilled once they outgrew its memory.
Evidence: At 10 times sf0.1 the plans had 13 sorts and the parsing tasks held up to 126 MB, the most of any stage. That input is too small to spill.
Fix: A load with quarantine keeps one file open per status and writes rows as they are parsed. A session's own limit on open files is respected.
Effect: at 1 GB of input CPU 1192 -> 1249 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 12.57 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 1376 -> 109 MB; at 6 GB of input CPU 6445 -> 6208 s, shuffle 1.92 -> 1.92 GB, spill 1.50 -> 0.00 GB, read 75.25 -> 75.25 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 1040 -> 185 MB; with hot keys, at 1 GB of input CPU 1752 -> 1594 s, shuffle 0.32 -> 0.32 GB, spill 0.23 -> 0.00 GB, read 12.41 -> 12.41 GB, longest task 48 -> 51 s, peak JVM execution memory of a task 805 -> 109 MB.

@@ -11,7 +11,7 @@ from crewledger.functions.csv_fields import is_header_for, parse_value, split_fi
 from crewledger.operators.frames import any_of, with_computed_once
 from crewledger.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
-GOOD, BAD, SKIPPED, WRONG_HEADER = "good", "bad", "skipped", "wrong_header"
+GOOD, BAD, SKIPPED, WRONG_HEADER = STATUSES = "good", "bad", "skipped", "wrong_header"
 LINE_COLUMNS = tuple(INPUT_SCHEMAS["landing_lines"].names)
 QUARANTINE_COLUMNS = (*LINE_COLUMNS, "reason", "column_name")
 

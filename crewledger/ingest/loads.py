@@ -6,7 +6,8 @@ supersedes if this run wrote it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from crewledger.ingest.lines import (
     BAD,
     GOOD,
     QUARANTINE_COLUMNS,
+    STATUSES,
     WRONG_HEADER,
     parse_lines,
     require_sound,
@@ -34,6 +36,7 @@ from crewledger.sources.table import WHOLE, Draft, Table
 
 log = logging.getLogger(__name__)
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _LOAD_REPORT = declare(
     table_name=STRING, data_lines=BIGINT, bad_lines=BIGINT, loaded=BOOLEAN, loaded_rows=BIGINT
 )
@@ -111,7 +114,8 @@ def load_with_quarantine(
         table.free_own_folders()
         return table
 
-    return run_together(lines.sparkSession, load, RAW_SCHEMAS)
+    with _one_open_file_per_status(lines.sparkSession):
+        return run_together(lines.sparkSession, load, RAW_SCHEMAS)
 
 
 def load_delivery(
@@ -146,6 +150,23 @@ def store_lines(
     return draft
 
 
+@contextmanager
+def _one_open_file_per_status(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write lines as they are parsed, unless the session has a setting of its own.
+
+    By default a task keeps one file open, so it must first hold all its rows to sort them by
+    status. Spark goes back to that sort on reaching the limit, hence one file more than is needed.
+    """
+    is_lent = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_lent:
+        spark.conf.set(_OPEN_FILES_SETTING, len(STATUSES) + 1)
+    try:
+        yield
+    finally:
+        if is_lent:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _draft(table: Table, parsed: DataFrame) -> Draft:
     draft = Draft(table, parsed, split_by=F.col("status"))
     if not draft.splits:
